@@ -1,0 +1,78 @@
+"""The few file operations that DataFrames do not offer, on any file system that Spark can reach."""
+
+import json
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.exists(hadoop_path)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.isFile(hadoop_path)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names inside a folder; none if it does not exist."""
+    file_system, hadoop_path = _locate(spark, folder)
+    if not file_system.exists(hadoop_path):
+        return []
+    return [status.getPath().getName() for status in file_system.listStatus(hadoop_path)]
+
+
+def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
+    """Make a new folder under ``parent`` that is removed when the application ends."""
+    path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    file_system, hadoop_path = _locate(spark, path)
+    file_system.mkdirs(hadoop_path)
+    file_system.deleteOnExit(hadoop_path)
+    return path
+
+
+class Journal:
+    """A folder of small numbered JSON records. Each appears whole or not at all, and only once."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._folder = folder
+
+    def latest(self) -> int | None:
+        """The highest record number, if there is a record."""
+        names = list_names(self._spark, self._folder)
+        return max((int(name) for name in names if name.isdigit()), default=None)
+
+    def has(self, number: int) -> bool:
+        """Whether the record was written."""
+        return exists(self._spark, f"{self._folder}/{number}")
+
+    def read(self, number: int) -> dict:
+        """One record."""
+        file_system, hadoop_path = _locate(self._spark, f"{self._folder}/{number}")
+        stream = file_system.open(hadoop_path)
+        try:
+            return json.loads(self._spark._jvm.org.apache.commons.io.IOUtils.toByteArray(stream))
+        finally:
+            stream.close()
+
+    def write(self, number: int, record: dict) -> None:
+        """Add a record; raises ``FileExistsError`` if another writer took the number first."""
+        file_system, draft = _locate(self._spark, f"{self._folder}/draft-{uuid.uuid4().hex}")
+        stream = file_system.create(draft)
+        try:
+            stream.write(json.dumps(record).encode())
+        finally:
+            stream.close()
+        _, target = _locate(self._spark, f"{self._folder}/{number}")
+        if file_system.exists(target) or not file_system.rename(draft, target):
+            raise FileExistsError(f"{self._folder}/{number} was written by someone else")

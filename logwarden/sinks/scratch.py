@@ -1,0 +1,58 @@
+"""Intermediate tables in the cluster's shared checkpoint folder.
+
+A written table cuts lineage, survives the loss of any executor and gives the optimizer true sizes.
+"""
+
+import tempfile
+import uuid
+from functools import cache
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from logwarden.sinks import files
+
+CHECKPOINT_DIR = "spark.checkpoint.dir"
+
+
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="logwarden-")
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named in ``spark.checkpoint.dir``; only a local session may go without one."""
+    folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
+    return _local_folder()
+
+
+def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
+    """``output`` if given, otherwise a new folder for this run of ``job`` in the shared folder."""
+    if output is not None:
+        return str(output).rstrip("/")
+    return f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
+
+
+def _scratch_path(spark: SparkSession) -> str:
+    return f"{files.make_temporary_folder(spark, shared_folder(spark), 'scratch')}/rows"
+
+
+def save(rows: DataFrame, path: str) -> DataFrame:
+    """Make ``rows`` the content of the table at ``path`` and read them back from there."""
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into a table that lasts until the application ends."""
+    return save(rows, _scratch_path(rows.sparkSession))
+
+
+def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """Like :func:`materialize`, also returning aggregates that are taken during the same pass."""
+    observation = Observation()
+    observed = rows.observe(observation, *[value.alias(name) for name, value in measures.items()])
+    return materialize(observed), observation.get
