@@ -12,6 +12,7 @@ LOGIN_FIELDS = {
     "eventType": "event_type",
     "eventTime": "event_time",
 }
+NUMERIC_FIELDS = ("userId", "eventTime")
 
 
 def field_as(
@@ -44,9 +45,11 @@ def group_key(names: Sequence[str], fields: Mapping[str, str] = LOGIN_FIELDS) ->
 
 def row_group_key(names: Column, fields: Mapping[str, str] = LOGIN_FIELDS) -> Column:
     """Like :func:`group_key`, for a list of names that differs from row to row."""
-    return F.aggregate(
-        names,
-        F.lit(""),
-        lambda key, name: F.concat(key, F.lit(";"), name, F.lit("="), field_as(name, fields=fields)),
-        lambda key: F.concat(F.lit("{"), F.substr(key, F.lit(2)), F.lit("}")),
-    )
+
+    def append(key: Column, name: Column) -> Column:
+        return F.concat(key, F.lit(";"), name, F.lit("="), field_as(name, fields=fields))
+
+    def enclose(key: Column) -> Column:
+        return F.concat(F.lit("{"), F.substr(key, F.lit(2)), F.lit("}"))
+
+    return F.aggregate(names, F.lit(""), append, enclose)

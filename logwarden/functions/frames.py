@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,8 @@ from pyspark.sql.types import StructType
 
 def empty(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """No rows, in a form that the optimizer recognises as empty."""
-    return spark.createDataFrame([], schema).limit(0)
+    row_type = f"struct<{schema}>" if isinstance(schema, str) else schema.simpleString()
+    return spark.sql(f"SELECT inline(CAST(NULL AS array<{row_type}>)) LIMIT 0")
 
 
 def literal_array(items: Sequence[dict], fields: str) -> Column:
@@ -23,14 +25,9 @@ def literal_rows(spark: SparkSession, items: Sequence[dict], fields: str) -> Dat
     return spark.range(1, numPartitions=1).select(F.inline(literal_array(items, fields)))
 
 
-def with_pinned_columns(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns that are computed once per row, however often later filters use them.
-
-    Catalyst pushes a filter below a projection by copying the projected expressions into it, which
-    would split a line again for every check. A filter cannot move below a generator.
-    """
-    pinned = F.struct(*[column.alias(name) for name, column in columns.items()])
-    return rows.select("*", F.inline(F.array(pinned)))
+def stacked(*frames: DataFrame) -> DataFrame:
+    """The rows of all ``frames``, matched by column name; a column that one lacks is null there."""
+    return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)
 
 
 def one_row_each(*alternatives: dict[str, Column]) -> Column:
@@ -43,3 +40,12 @@ def one_row_each(*alternatives: dict[str, Column]) -> Column:
         for columns in alternatives
     ]
     return F.inline(F.array(*structs))
+
+
+def computed_once(**columns: Column) -> Column:
+    """Columns that are computed once per row, however often later filters use them.
+
+    Catalyst pushes a filter below a projection by copying the projected expressions into it, which
+    would split a line again for every check. A filter cannot move below a generator.
+    """
+    return one_row_each(columns)

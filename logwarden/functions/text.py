@@ -10,17 +10,22 @@ PADDING = "".join(map(chr, range(0x21)))
 LATEST_TIME = 253_402_300_799_999
 
 
+def _without_trailing(text: Column, character: str) -> Column:
+    """Trimming walks the whole text and hardly any line needs it, so look at the end first."""
+    return F.when(text.endswith(character), F.rtrim(text, F.lit(character))).otherwise(text)
+
+
 def comma_fields(line: Column, needed: int) -> Column:
     """The first ``needed`` fields of a line, then any surplus as one more element.
 
     Empty fields at the end of the line do not count.
     """
-    return F.split(F.rtrim(line, F.lit(",")), ",", needed + 1)
+    return F.split(_without_trailing(line, ","), ",", needed + 1)
 
 
 def has_value(field: Column) -> Column:
     """Whether a ``label:value`` field has more than colons after its first colon."""
-    return F.contains(F.rtrim(field, F.lit(":")), F.lit(":"))
+    return _without_trailing(field, ":").contains(":")
 
 
 def field_label(field: Column) -> Column:
@@ -29,8 +34,8 @@ def field_label(field: Column) -> Column:
 
 
 def field_value(field: Column) -> Column:
-    """The text between the first colon and the next; null if the field has no value."""
-    return F.when(has_value(field), F.substring_index(F.substring_index(field, ":", 2), ":", -1))
+    """The text between the first colon and the next; null if there is no colon."""
+    return F.when(field.contains(":"), F.substring_index(F.substring_index(field, ":", 2), ":", -1))
 
 
 def unpadded(text: Column) -> Column:
@@ -38,9 +43,10 @@ def unpadded(text: Column) -> Column:
     return F.btrim(text, F.lit(PADDING))
 
 
-def integer(text: Column, data_type: str) -> Column:
-    """An optional sign and ASCII digits that fit ``data_type``. A bare cast would allow blanks."""
-    return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast(data_type))
+def integer(text: Column, data_type: str, *, padded: bool = False) -> Column:
+    """An optional sign and ASCII digits that fit ``data_type``. A bare cast would allow more."""
+    padding = r"[\x00-\x20]*+" if padded else ""
+    return F.when(text.rlike(rf"\A{padding}[+-]?[0-9]++{padding}\z"), text.try_cast(data_type))
 
 
 def is_time(number: Column) -> Column:

@@ -6,21 +6,28 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logwarden.operators.intervals import Reach, activity_buckets, near, neighbour_counts
+from logwarden.functions.frames import one_row_each, stacked
+from logwarden.functions.times import floor_to
+from logwarden.operators.intervals import activity_buckets, near
+from logwarden.operators.joins import skew_join
 from logwarden.operators.timeline import Timeline, so_far
-from logwarden.sinks.scratch import materialize, materialize_measured
+from logwarden.sinks.scratch import materialize
 from logwarden.sinks.store import FLAG_LIFE
 
+_BEFORE_ALL_MESSAGES = -(2**63)
 
-def flag_periods(warnings: DataFrame, life: int = FLAG_LIFE) -> DataFrame:
-    """``user_id, start_time, expire_time, n_alerts`` for each stretch that a user stayed flagged.
 
-    Warnings are reduced to one row per user and ``life`` before they are put in order.
-    """
+def warning_buckets(warnings: DataFrame, life: int = FLAG_LIFE) -> DataFrame:
+    """Warnings reduced to one row per user and ``life``, which is all that a flag depends on."""
+    return activity_buckets(warnings, ["user_id"], "last_fail_time", life)
+
+
+def periods_flagged(warnings: DataFrame, life: int = FLAG_LIFE) -> DataFrame:
+    """``user_id, start_time, expire_time, n_alerts`` for each stretch that a user was flagged."""
     in_order = Window.partitionBy("user_id").orderBy("bucket")
     renewed = F.col("first") < F.lag("last").over(in_order) + life
     return (
-        activity_buckets(warnings, ["user_id"], "last_fail_time", life)
+        warning_buckets(warnings, life)
         .withColumn("start", F.when(renewed, None).otherwise(F.col("first")))
         .withColumn("start_time", F.max("start").over(so_far(in_order)))
         .groupBy("user_id", "start_time")
@@ -28,71 +35,44 @@ def flag_periods(warnings: DataFrame, life: int = FLAG_LIFE) -> DataFrame:
     )
 
 
-def while_flagged(rows: DataFrame, time: str, warnings: DataFrame, life: int = FLAG_LIFE) -> DataFrame:
-    """The ``rows`` whose user was flagged at their ``time``, with the latest ``alert_time``."""
-    alerts = materialize(
-        warnings.select("user_id", F.col("last_fail_time").alias(time)).withColumns(
-            {"alert_time": F.col(time), "_turn": F.lit(-(2**63))}
-        )
-    )
-    candidates = near(rows, time, alerts, ["user_id"], life).withColumn("_turn", F.col("msg_id"))
-    both = materialize(candidates.unionByName(alerts, allowMissingColumns=True))
-    seen = Timeline.plan(both, ["user_id"], (time, "_turn")).running(
-        both, alert_time=(F.max, F.col("alert_time"))
-    )
-    flagged = F.col("msg_id").isNotNull() & (F.col(time) < F.col("alert_time") + life)
-    return seen.where(flagged).select(*rows.columns, "alert_time")
-
-
-def cooled_down(warnings: DataFrame, wait: int = FLAG_LIFE) -> DataFrame:
-    """``user_id, notice_time, n_held``: notices at least ``wait`` apart, each as early as possible.
+def already_flagged(
+    rows: DataFrame, time: str, buckets: DataFrame, life: int = FLAG_LIFE
+) -> DataFrame:
+    """The ``rows`` whose user had a live flag from before their ``time``.
 
-    Every notice depends on the one before, but the chain can be followed in parallel. A warning
-    after a quiet ``wait`` is certainly a notice. Each warning points at the first one that its own
-    wait would let through, and every pass doubles the reach of the pointers, so a chain of ``n``
-    notices takes ``log2(n)`` joins.
+    Such a flag comes from the first warning of the row's own bucket or the last of the one before.
     """
-    instants = neighbour_counts(
-        warnings,
-        ["user_id"],
-        "last_fail_time",
-        {"recent": Reach(1, wait - 1), "covered": Reach(1 - wait, 0), "past": Reach(1, 2**61)},
-    )
-    # A warning is addressed by the number of its user's warnings before it.
-    hops, measured = materialize_measured(
-        instants.select(
+    bucket, nothing = F.col("bucket"), F.lit(None)
+    cover = (
+        buckets.select(
             "user_id",
-            F.col("last_fail_time").alias("notice_time"),
-            (F.col("covered") - 1).alias("n_held"),
-            F.col("past").alias("place"),
-            (F.col("past") + F.col("covered")).alias("target"),
-            (F.col("recent") == 0).alias("is_notice"),
-        ),
-        notices=F.count_if("is_notice"),
+            one_row_each(
+                {"bucket": bucket, "set_at": F.col("first"), "lapses_at": nothing},
+                {"bucket": bucket + life, "set_at": nothing, "lapses_at": F.col("last") + life},
+            ),
+        )
+        .groupBy("user_id", "bucket")
+        .agg(F.max("set_at").alias("set_at"), F.max("lapses_at").alias("lapses_at"))
     )
-    known = 0
-    while measured["notices"] > known:
-        known = measured["notices"]
-        hops, measured = materialize_measured(_double_hops(hops), notices=F.count_if("is_notice"))
-    return hops.where("is_notice").select("user_id", "notice_time", "n_held")
+    met = skew_join(rows.withColumn("bucket", floor_to(time, life)), cover, ["user_id", "bucket"])
+    return met.where(f"set_at < {time} OR {time} < lapses_at").select(*rows.columns)
 
 
-def _double_hops(hops: DataFrame) -> DataFrame:
-    """Mark the targets of notices, point past the targets, and drop what nothing points at."""
-    pointed_at = hops.groupBy("user_id", F.col("target").alias("place")).agg(
-        F.bool_or("is_notice").alias("by_notice")
-    )
-    onward = hops.select("user_id", F.col("place").alias("target"), F.col("target").alias("beyond"))
-    return (
-        hops.join(pointed_at, ["user_id", "place"], "left")
-        .where(F.col("is_notice") | F.col("by_notice").isNotNull())
-        .join(onward, ["user_id", "target"], "left")
-        .select(
-            "user_id",
-            "notice_time",
-            "n_held",
-            "place",
-            F.coalesce("beyond", "target").alias("target"),
-            (F.col("is_notice") | F.col("by_notice").eqNullSafe(True)).alias("is_notice"),
+def while_flagged(
+    rows: DataFrame, time: str, warnings: DataFrame, life: int = FLAG_LIFE
+) -> DataFrame:
+    """The ``rows`` whose user was flagged at their ``time``, with the latest ``alert_time``."""
+    alerts = materialize(warnings.selectExpr("user_id", "last_fail_time AS alert_time"))
+    both = materialize(
+        stacked(
+            near(rows, time, alerts, "alert_time", ["user_id"], life).withColumn(
+                "_turn", F.col("msg_id")
+            ),
+            alerts.withColumns({time: F.col("alert_time"), "_turn": F.lit(_BEFORE_ALL_MESSAGES)}),
         )
     )
+    seen = Timeline.plan(both, ["user_id"], (time, "_turn")).running(
+        both, alert_time=(F.max, F.col("alert_time"))
+    )
+    flagged = seen.where(f"msg_id IS NOT NULL AND {time} < alert_time + {life}")
+    return flagged.select(*rows.columns, "alert_time")

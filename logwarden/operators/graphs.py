@@ -1,8 +1,8 @@
 """Iterative graph algorithms as joins and aggregations.
 
 Each pass is written to the shared folder, so a lost executor costs at most one pass. Nodes with very
-many edges are harmless: aggregations combine before they shuffle, and adaptive execution splits the
-large partitions of a join.
+many edges are harmless: aggregations combine before they shuffle, and the large partitions of a join
+are split.
 """
 
 import math
@@ -11,17 +11,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logwarden.functions.frames import one_row_each
+from logwarden import settings
+from logwarden.functions.frames import one_row_each, stacked
+from logwarden.operators.joins import skew_join
 from logwarden.sinks.scratch import materialize, materialize_measured
 
-
-def _counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    stored, measured = materialize_measured(rows, rows=F.count("*"))
-    return stored, measured["rows"]
-
-
-def _union(first: DataFrame, second: DataFrame) -> DataFrame:
-    return first.unionByName(second)
+_WALK_STEPS_PER_PASS = 6
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -55,19 +50,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return reduce(_follow_merge, reversed(merges))
 
 
-def _simple(edges: DataFrame) -> DataFrame:
-    ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return ordered.where("a < b").distinct()
-
-
-def _follow_merge(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Send each node of an earlier pass on to where its representative ended up."""
-    onward = later.select(F.col("node").alias("component"), F.col("component").alias("final"))
-    return earlier.join(onward, "component", "left").select(
-        "node", F.coalesce("final", "component").alias("component")
-    )
-
-
 def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     """``node, hops, source`` for every node that a breadth-first search from ``sources`` reaches.
 
@@ -77,64 +59,93 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     """
     links = materialize(links)
     levels = [materialize(sources.select("node", F.col("node").alias("source")))]
+    nearest = F.min("source").alias("source")
     while True:
-        crossed = links.join(levels[-1], "node").groupBy("via").agg(F.min("source").alias("source"))
-        reached = links.join(crossed, "via").groupBy("node").agg(F.min("source").alias("source"))
+        crossed = links.join(levels[-1], "node").groupBy("via").agg(nearest)
+        reached = skew_join(links, crossed, ["via"]).groupBy("node").agg(nearest)
         # Links run both ways, so a neighbour seen before lies in one of the last two levels.
-        seen = reduce(_union, levels[-2:])
-        level, size = _counted(reached.join(seen, "node", "left_anti"))
+        level, size = _counted(reached.join(stacked(*levels[-2:]), "node", "left_anti"))
         if not size:
             break
         levels.append(level)
-    return reduce(
-        _union,
-        [level.select("node", F.lit(hops).alias("hops"), "source") for hops, level in enumerate(levels)],
+    return stacked(
+        *[level.selectExpr("node", f"{hops} AS hops", "source") for hops, level in enumerate(levels)]
     )
 
 
 def page_rank(
     nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3
 ) -> DataFrame:
-    """``node, score``: each node's long-run share of a random walk, to a relative ``tolerance``.
+    """Add ``score``: each ``node``'s long-run share of a random walk, to a relative ``tolerance``.
 
-    ``edges`` has ``src, dst, weight``. With chance ``damping`` the walk follows an edge in proportion
-    to its weight; otherwise, and from nodes without one, it jumps to any node.
+    ``edges`` has one row per ``src, dst`` with a ``weight``. With chance ``damping`` the walk follows
+    an edge in proportion to its weight; otherwise, and from nodes without one, it jumps to any node.
     """
-    totals = edges.groupBy("src").agg(F.sum("weight").alias("total"))
-    shares = materialize(
-        edges.join(totals, "src").select(
-            F.col("src").alias("node"), "dst", (F.col("weight") / F.col("total")).alias("share")
-        )
+    # The edges of a hub are dealt to several lanes, and its score is sent to each.
+    lane_size = settings.MIN_SLICE_ROWS.of(nodes.sparkSession)
+    outgoing = edges.groupBy(F.col("src").alias("node")).agg(
+        F.sum("weight").alias("total"), F.ceil(F.count("*") / lane_size).alias("lanes")
     )
-    # Scores are kept at a mean of 1 until the end.
-    linked = totals.select(F.col("src").alias("node"), F.lit(True).alias("linked"))
-    following = F.sum(F.when(F.col("linked"), F.col("score")).otherwise(0.0))
-    scores, measured = materialize_measured(
-        nodes.join(linked, "node", "left").withColumn("score", F.lit(1.0)),
-        size=F.count("*"),
-        following=following,
+    masses = {"mass": F.sum("score"), "moving": F.sum(F.expr("IF(lanes IS NULL, 0, score)"))}
+    numbered, measured = materialize_measured(
+        nodes.join(outgoing, "node", "left").withColumns(
+            {"id": F.monotonically_increasing_id(), "score": F.lit(1.0)}
+        ),
+        **masses,
     )
-    size = measured["size"]
+    size = measured["mass"]
     if not size:
-        return scores.select("node", "score")
-    # A relative change per pass can add up to at most this many times as much error in the limit.
-    build_up = 2 + math.log(size / (1 - damping) ** 2) / -math.log(damping)
-    while True:
-        jump = 1 - damping * measured["following"] / size
-        flows = shares.join(scores, "node").select(
-            F.col("dst").alias("node"), (F.col("share") * F.col("score")).alias("inflow")
+        return numbered.select(*nodes.columns, "score")
+    shares = materialize(
+        edges.join(numbered.selectExpr("node AS src", "id", "total", "lanes"), "src")
+        .join(numbered.selectExpr("node AS dst", "id AS target"), "dst")
+        .selectExpr("id", "pmod(hash(target), lanes) AS lane", "target", "weight / total AS share")
+    )
+    # A relative change in one pass adds up to at most this many times as much in the limit.
+    shrink = damping**_WALK_STEPS_PER_PASS
+    build_up = math.log(size / (1 - damping)) / -math.log(shrink) + 1 / (1 - shrink)
+    scores, change = numbered.select("id", "lanes", "score"), math.inf
+    while change * build_up > tolerance / 2:
+        jump = (measured["mass"] - damping * measured["moving"]) / size
+        scores, measured = materialize_measured(
+            _walk(scores, shares, jump, damping),
+            change=F.max(F.expr("abs(score / previous - 1)")),
+            **masses,
         )
-        updated = (
-            flows.unionByName(scores.select("node", "linked", "score"), allowMissingColumns=True)
-            .groupBy("node")
+        change = measured["change"]
+    final = scores.select("id", (F.col("score") / measured["mass"]).alias("score"))
+    return numbered.drop("score").join(final, "id").select(*nodes.columns, "score")
+
+
+def _walk(scores: DataFrame, shares: DataFrame, jump: float, damping: float) -> DataFrame:
+    """Several steps of the walk. The limit is the same up to scale for any fixed ``jump``."""
+    every_node = scores.selectExpr("id", "lanes", "score AS previous", "0D AS inflow")
+    for _ in range(_WALK_STEPS_PER_PASS):
+        sent = scores.selectExpr("id", "score", "explode(sequence(0, lanes - 1)) AS lane")
+        flows = shares.join(sent, ["id", "lane"]).selectExpr("target AS id", "share * score AS inflow")
+        scores = (
+            stacked(every_node, flows)
+            .groupBy("id")
             .agg(
-                F.max("linked").alias("linked"),
-                F.max("score").alias("previous"),
-                (jump + damping * F.coalesce(F.sum("inflow"), F.lit(0.0))).alias("score"),
+                F.expr("max(lanes) AS lanes"),
+                F.expr("max(previous) AS previous"),
+                F.expr(f"{jump!r}D + {damping!r}D * sum(inflow) AS score"),
             )
         )
-        scores, measured = materialize_measured(
-            updated, following=following, change=F.max(F.abs(F.col("score") / F.col("previous") - 1))
-        )
-        if measured["change"] * build_up <= tolerance / 2:
-            return scores.select("node", (F.col("score") / size).alias("score"))
+    return scores
+
+
+def _counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    stored, measured = materialize_measured(rows, rows=F.count("*"))
+    return stored, measured["rows"]
+
+
+def _simple(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").where("a < b").distinct()
+
+
+def _follow_merge(later: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Send each node of an earlier pass on to where its representative ended up."""
+    onward = later.selectExpr("node AS component", "component AS final")
+    joined = earlier.join(onward, "component", "left")
+    return joined.selectExpr("node", "coalesce(final, component) AS component")

@@ -5,51 +5,42 @@ the square of a busy group. Here a row adds its weight where its interval begins
 where it ends, and one running sum reads off the answer for every instant.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logwarden.functions.frames import one_row_each
+from logwarden.functions.frames import one_row_each, stacked
 from logwarden.functions.times import floor_to
+from logwarden.operators.joins import skew_join
 from logwarden.operators.timeline import Timeline
+from logwarden.sinks.scratch import materialize
 
 
-@dataclass(frozen=True)
-class Reach:
-    """The instants that a row counts for, as offsets from its time. Both ends are included."""
+def _turn(number: int) -> Column:
+    """The order of different kinds of row at one instant."""
+    return F.expr(f"{number}L")
 
-    start: Column | int
-    end: Column | int
 
+def rolling_counts(rows: DataFrame, keys: Sequence[str], time: str, span: Column) -> DataFrame:
+    """Per distinct ``keys`` and ``time``: ``n_rows`` there, and ``rolling`` since ``span`` before.
 
-def neighbour_counts(
-    rows: DataFrame, keys: Sequence[str], time: str, reaches: Mapping[str, Reach]
-) -> DataFrame:
-    """For each distinct ``keys`` and ``time``: ``n_rows`` there, and the rows that reach it.
-
-    Each entry of ``reaches`` gives one column. ``Reach(0, 999)`` counts the trailing second.
+    Both ends of the span are included. ``span`` must be the same for all rows of a group.
     """
-    at = F.col(time)
-
-    def event(instant: Column, column: str, change: int) -> dict[str, Column]:
-        changes = {name: F.lit(change if name == column else 0) for name in ("n_rows", *reaches)}
-        return {time: instant, **changes}
-
-    events = [event(at, "n_rows", 1)]
-    for name, reach in reaches.items():
-        events += [event(at + reach.start, name, 1), event(at + reach.end + 1, name, -1)]
-    no_ties = F.lit(0).cast("bigint")
-    timeline = Timeline.plan(rows.withColumn("_tie", no_ties), keys, (time, "_tie"))
+    timeline = Timeline.plan(rows.withColumn("_turn", _turn(0)), keys, (time, "_turn"))
+    at, n_rows = F.col(time), F.col("n_rows")
     changes = (
-        rows.select(*keys, one_row_each(*events))
-        .groupBy(*keys, time)
-        .agg(*[F.sum(name).alias(name) for name in ("n_rows", *reaches)])
-        .withColumn("_tie", no_ties)
+        rows.groupBy(*keys, time, span.alias("_span"))
+        .agg(F.count("*").alias("n_rows"))
+        .select(
+            *keys,
+            one_row_each(
+                {time: at, "_turn": _turn(0), "n_rows": n_rows},
+                {time: at + F.col("_span"), "_turn": _turn(1), "n_rows": -n_rows},
+            ),
+        )
     )
-    counts = timeline.running(changes, **{name: (F.sum, F.col(name)) for name in reaches})
-    return counts.where(F.col("n_rows") > 0).drop("_tie")
+    return timeline.running(changes, rolling=(F.sum, n_rows)).where("_turn = 0").drop("_turn")
 
 
 def activity_buckets(rows: DataFrame, keys: Sequence[str], time: str, width: int) -> DataFrame:
@@ -63,15 +54,67 @@ def activity_buckets(rows: DataFrame, keys: Sequence[str], time: str, width: int
     )
 
 
-def near(rows: DataFrame, time: str, starts: DataFrame, keys: Sequence[str], span: int) -> DataFrame:
-    """Narrow ``rows`` to those that may lie within ``span`` after one of ``starts``.
+def near(
+    rows: DataFrame, time: str, starts: DataFrame, start: str, keys: Sequence[str], span: int
+) -> DataFrame:
+    """Narrow ``rows`` to those whose ``time`` may lie within ``span`` after one of ``starts``.
+
+    No row that does is lost, and none is repeated.
+    """
+    first = floor_to(start, span)
+    reached = starts.select(*keys, F.explode(F.array(first, first + span)).alias("_bucket"))
+    bucketed = rows.withColumn("_bucket", floor_to(time, span))
+    return skew_join(bucketed, reached.distinct(), [*keys, "_bucket"], "left_semi").drop("_bucket")
+
+
+def requests_after(
+    starts: DataFrame, start: str, requests: DataFrame, keys: Sequence[str], span: int
+) -> DataFrame:
+    """Add to ``starts`` the ``n_requests``, ``n_pages`` and ``first_uri`` of the following ``span``.
 
-    ``starts`` has the keys and ``time``. No row that does is lost, and none is repeated.
+    The sweep goes back in time. A request counts from its own time back to ``span`` before it, and
+    a page counts as long as any request for it does.
     """
-    bucket = floor_to(time, span)
-    reached = starts.select(*keys, F.explode(F.array(bucket, bucket + span)).alias("_bucket"))
-    return (
-        rows.withColumn("_bucket", bucket)
-        .join(reached.distinct(), [*keys, "_bucket"], "left_semi")
-        .drop("_bucket")
+    nearby = materialize(
+        near(requests, "timest", starts, start, keys, span).select(
+            *keys, "timest", "msg_id", "req_uri"
+        )
+    )
+    time, request = F.col("timest"), F.struct("timest", "msg_id", "req_uri")
+    request_changes = nearby.select(
+        *keys,
+        one_row_each(
+            {"_back": -time, "n_requests": F.lit(1), "_first": request},
+            {"_back": span - time, "n_requests": F.lit(-1), "_first": F.lit(None)},
+        ),
+    )
+    page = [*keys, "req_uri"]
+    visit_before = F.lag("last").over(Window.partitionBy(*page).orderBy("bucket"))
+    page_changes = (
+        activity_buckets(nearby.where("req_uri IS NOT NULL"), page, "timest", span)
+        .withColumn("until", F.greatest(F.col("first") - span, visit_before))
+        .select(
+            *keys,
+            one_row_each(
+                {"_back": -F.col("last"), "n_pages": F.lit(1)},
+                {"_back": -F.col("until"), "n_pages": F.lit(-1)},
+            ),
+        )
+    )
+    probes = starts.withColumns({"_back": -F.col(start), "_turn": _turn(1)})
+
+    def events(*changes: DataFrame) -> DataFrame:
+        return stacked(stacked(*changes).withColumn("_turn", _turn(0)), probes)
+
+    swept = Timeline.plan(events(request_changes), keys, ("_back", "_turn")).running(
+        events(request_changes, page_changes),
+        n_requests=(F.sum, F.zeroifnull("n_requests")),
+        n_pages=(F.sum, F.zeroifnull("n_pages")),
+        _first=(F.min, F.col("_first")),
+    )
+    return swept.where("_turn = 1").select(
+        *starts.columns,
+        "n_requests",
+        "n_pages",
+        F.expr("IF(n_requests > 0, _first.req_uri, NULL) AS first_uri"),
     )

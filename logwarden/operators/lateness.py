@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logwarden.functions.times import SECOND, arrival_ms
-from logwarden.operators.timeline import Timeline
+from logwarden.operators.timeline import Timeline, Total
 
 # What the jobs tolerate: disorder among logins, and among requests disorder plus lateness.
 LOGIN_DISORDER = 5 * SECOND
@@ -17,12 +17,14 @@ REQUEST_DISORDER = 1 * SECOND
 REQUEST_LATENESS = 1 * SECOND
 WINDOW_GRACE = REQUEST_DISORDER + REQUEST_LATENESS
 
+LATE = "late"
+
 ARRIVAL_ORDER = ("arrival_us", "msg_id")
 
 
-def is_late(time: str, allowed: int = LOGIN_DISORDER) -> Column:
-    """Whether a message arrived more than ``allowed`` ms after its own ``time``."""
-    return arrival_ms() - F.col(time) > allowed
+def late_fault(time: str, allowed: int = LOGIN_DISORDER) -> Column:
+    """The fault of a message that arrived more than ``allowed`` ms after its own ``time``."""
+    return F.when(arrival_ms() - allowed > F.col(time), LATE)
 
 
 def in_time_for_window() -> Column:
@@ -35,9 +37,12 @@ def in_arrival_order(messages: DataFrame) -> DataFrame:
     return messages.withColumn("arrival_us", F.unix_micros("arrived_at"))
 
 
-def with_mark(messages: DataFrame, time: str, per: tuple[str, ...] = ()) -> DataFrame:
-    """Add ``mark``, the greatest ``time`` among the messages that arrived before; null at first."""
+def with_mark(messages: DataFrame, time: str, **more: Total) -> DataFrame:
+    """Add ``mark``, the greatest ``time`` among the messages that arrived before; null at first.
+
+    ``more`` adds further totals over the same earlier messages.
+    """
     rows = in_arrival_order(messages)
-    return Timeline.plan(rows, per, ARRIVAL_ORDER).running(
-        rows, include_current=False, mark=(F.max, F.col(time))
+    return Timeline.plan(rows, (), ARRIVAL_ORDER).running(
+        rows, inclusive=False, mark=(F.max, F.col(time)), **more
     )

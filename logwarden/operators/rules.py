@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from logwarden import settings
 from logwarden.functions.fields import all_known, group_key, row_group_key
-from logwarden.functions.frames import one_row_each
+from logwarden.functions.frames import computed_once, one_row_each
 
 # The actions of a rule change. Adding and updating both set a rule, whether or not it exists.
 SET_STATES = ("add", "update")
@@ -43,7 +43,7 @@ def changes_of_rule() -> WindowSpec:
     return Window.partitionBy("rule_id").orderBy("arrived_at", "msg_id")
 
 
-def rule_versions(changes: DataFrame) -> DataFrame:
+def versions_of(changes: DataFrame) -> DataFrame:
     """A version per valid add or update, in force from ``valid_from`` until before ``valid_to``.
 
     ``valid_to`` is null for the versions that still hold. Replayed changes count once.
@@ -54,20 +54,20 @@ def rule_versions(changes: DataFrame) -> DataFrame:
             "valid_to": F.lead("arrived_at").over(changes_of_rule()),
         }
     )
-    return valid.where(~is_delete() & ~F.col("msg_id").eqNullSafe(F.col("next_id"))).select(
-        F.col("msg_id").alias("version_id"),
+    return valid.where(~is_delete() & F.expr("msg_id IS DISTINCT FROM next_id")).selectExpr(
+        "msg_id AS version_id",
         "rule_id",
         "grouping_keys",
         "duration_s",
         "max_times",
-        F.col("arrived_at").alias("valid_from"),
+        "arrived_at AS valid_from",
         "valid_to",
     )
 
 
 def final_rules(changes: DataFrame) -> DataFrame:
     """The versions that are left after all changes."""
-    return rule_versions(changes).where(F.col("valid_to").isNull()).drop("valid_from", "valid_to")
+    return versions_of(changes).where("valid_to IS NULL").drop("valid_from", "valid_to")
 
 
 def fan_out(logins: DataFrame, rules: DataFrame) -> DataFrame:
@@ -77,58 +77,72 @@ def fan_out(logins: DataFrame, rules: DataFrame) -> DataFrame:
     constants of the plan, so that the copies are made during the scan with no join at all.
     """
     limit = settings.MAX_INLINE_RULES.of(logins.sparkSession)
-    few = rules.limit(limit + 1).collect()
+    few = rules.orderBy("rule_id").take(limit + 1)
     if not 0 < len(few) <= limit:
-        return _keyed(_join_in_lanes(logins, rules, []), logins)
+        met = _join_rules(logins, rules, [], rules.count())
+        return _keyed(met, logins, row_group_key(F.col("grouping_keys")))
+    types = dict(rules.dtypes)
     copies = [
         {
             "group_key": group_key(rule.grouping_keys),
-            **{term: F.lit(rule[term]).cast(rules.schema[term].dataType) for term in _TERMS},
+            **{term: F.expr(f"CAST({rule[term]} AS {types[term]})") for term in _TERMS},
         }
         for rule in few
     ]
-    return logins.select("*", one_row_each(*copies)).where(F.col("group_key").isNotNull())
+    return logins.select("*", one_row_each(*copies)).where("group_key IS NOT NULL")
 
 
 def fan_out_in_force(logins: DataFrame, versions: DataFrame) -> DataFrame:
-    """Like :func:`fan_out`, with the :func:`rule_versions` in force at each login's arrival.
+    """Like :func:`fan_out`, with the :func:`versions_of` in force at each login's arrival.
 
     The time over which the rules changed is divided into buckets, and a login is joined only to the
-    versions that reach into its bucket. The versions are broadcast if they are known to be few.
+    versions that reach into its bucket.
     """
-    count, first, last = versions.agg(
-        F.count("*"),
-        F.unix_micros(F.min("valid_from")),
-        F.unix_micros(F.max(F.coalesce("valid_to", "valid_from"))),
+    limit = settings.MAX_INLINE_RULES.of(logins.sparkSession)
+    count, first, last, key_lists = versions.selectExpr(
+        "count(*)",
+        "coalesce(unix_micros(min(valid_from)), 0)",
+        "coalesce(unix_micros(max(coalesce(valid_to, valid_from))), 0)",
+        f"slice(sort_array(collect_set(grouping_keys)), 1, {limit + 1})",
     ).first()
-    first, last = first or 0, last or 0
     width = (last - first) // _PERIOD_BUCKETS + 1
 
     def bucket(instant: str) -> Column:
-        return F.floor((F.least(F.unix_micros(instant), F.lit(last)) - first) / width)
+        return F.expr(f"(least(unix_micros({instant}), {last}L) - {first}L) DIV {width}")
 
     periods = versions.withColumn(
         "_bucket", F.explode(F.sequence(bucket("valid_from"), bucket("valid_to")))
     )
-    arrivals = logins.withColumn("_bucket", bucket("arrived_at"))
-    if count * _PERIOD_BUCKETS <= settings.MAX_BROADCAST_RULES.of(logins.sparkSession):
-        met = arrivals.join(F.broadcast(periods), "_bucket")
+    if 0 < len(key_lists) <= limit:
+        # With the lists known, each gets its own compiled expression and a row only picks one.
+        choices = F.lit(key_lists).cast("array<array<string>>")
+        periods = periods.withColumn("_list", F.array_position(choices, F.col("grouping_keys")))
+        key = F.elt(F.col("_list").cast("int"), *map(group_key, key_lists))
     else:
-        met = _join_in_lanes(arrivals, periods, ["_bucket"])
-    in_force = (F.col("valid_from") <= F.col("arrived_at")) & (
-        F.col("valid_to").isNull() | (F.col("arrived_at") < F.col("valid_to"))
+        key = row_group_key(F.col("grouping_keys"))
+    arrivals = logins.withColumn("_bucket", bucket("arrived_at"))
+    met = _join_rules(arrivals, periods, ["_bucket"], count * _PERIOD_BUCKETS).where(
+        "valid_from <= arrived_at AND (valid_to IS NULL OR arrived_at < valid_to)"
     )
-    return _keyed(met.where(in_force), logins)
+    return _keyed(met, logins, key)
 
 
-def _join_in_lanes(logins: DataFrame, rules: DataFrame, on: list[str]) -> DataFrame:
-    """A salted join: the logins are spread evenly over lanes, and every lane has all the rules."""
-    lanes = max(2, settings.SHUFFLE_PARTITIONS.of(logins.sparkSession))
-    return logins.withColumn("_lane", F.pmod(F.hash("msg_id"), F.lit(lanes))).join(
-        rules.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))), ["_lane", *on]
-    )
-
+def _join_rules(logins: DataFrame, rules: DataFrame, on: list[str], at_most: int) -> DataFrame:
+    """Join to ``at_most`` rule rows, which have far too few distinct keys for a plain shuffle.
 
-def _keyed(met: DataFrame, logins: DataFrame) -> DataFrame:
-    key = one_row_each({"group_key": row_group_key(F.col("grouping_keys"))})
-    return met.select(*logins.columns, key, *_TERMS).where(F.col("group_key").isNotNull())
+    Few rows are broadcast. Otherwise the logins are spread over lanes that each have all the rules.
+    """
+    spark = logins.sparkSession
+    if on and at_most <= settings.MAX_BROADCAST_RULES.of(spark):
+        return logins.join(F.broadcast(rules), on)
+    lanes = max(2, settings.SHUFFLE_PARTITIONS.of(spark))
+    in_lanes = rules.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    if at_most * lanes <= settings.MAX_BROADCAST_RULES.of(spark):
+        in_lanes = F.broadcast(in_lanes)
+    lane = F.pmod(F.hash("msg_id"), F.lit(lanes))
+    return logins.withColumn("_lane", lane).join(in_lanes, ["_lane", *on])
+
+
+def _keyed(met: DataFrame, logins: DataFrame, key: Column) -> DataFrame:
+    keyed = met.select(*logins.columns, computed_once(group_key=key), *_TERMS)
+    return keyed.where("group_key IS NOT NULL")

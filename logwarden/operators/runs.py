@@ -1,19 +1,20 @@
 """Runs of failed logins, and the alerts that their deadlines raise.
 
-A run is an unbroken stretch of a group's logins with status ``fail``; any other login ends it. A run
-has no limit in time or length, so it is tracked with a few values and its logins are never gathered.
+A run is an unbroken stretch of a group's logins with status ``fail``; any other login ends it. It
+has no limit in time or length, so it is tracked with a few values and never gathered.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, GroupedData, WindowSpec
 from pyspark.sql import functions as F
 
-from logwarden.functions.frames import one_row_each
+from logwarden.functions.frames import one_row_each, stacked
 from logwarden.functions.times import SECOND
 from logwarden.operators.sequences import EVENT_ORDER, FAIL, has_status
 from logwarden.operators.timeline import Timeline, so_far
+from logwarden.sinks.scratch import materialize
 
 # The text of a deadline alert; the run's length follows it.
 ALERT_MESSAGE = "loginfail times:"
@@ -21,38 +22,47 @@ ALERT_MESSAGE = "loginfail times:"
 _AFTER_ALL_MESSAGES = 2**63 - 1
 
 
-def _follow_runs(rows: DataFrame, window: WindowSpec) -> DataFrame:
-    """Turn each row's own ``run`` and ``fails`` into those of the run that it continues or ends.
+def rule_terms() -> dict[str, Column]:
+    """What a run notes of its first login and that login's rule; later changes do not reach it."""
+    return {
+        "user_id": F.col("user_id"),
+        "max_times": F.col("max_times"),
+        "deadline": F.col("event_time") + F.col("duration_s") * SECOND,
+    }
 
-    A row may stand for a whole stretch of logins: ``in_run`` says whether the stretch ends in a
-    run, ``fails`` how long that run is, and ``broken`` whether the stretch holds any other status.
-    """
-    in_run, was_in_run, total = F.col("in_run"), F.col("_was_in_run"), F.col("_total")
-    opens = in_run & (F.col("broken") | ~was_in_run)
-    opening = F.struct((total - F.col("fails")).alias("before"), "run")
-    return (
-        rows.withColumns(
-            {
-                "_total": F.sum("fails").over(so_far(window)),
-                "_was_in_run": F.lag("in_run", 1, False).over(window),
-            }
-        )
-        .withColumns(
-            {
-                "opens_run": opens,
-                "ends_run": ~in_run & was_in_run,
-                "_opening": F.last(F.when(opens, opening), ignorenulls=True).over(so_far(window)),
-                "broken": F.max("broken").over(so_far(window)),
-            }
-        )
-        .withColumns(
-            {
-                "run": F.col("_opening.run"),
-                "fails": F.coalesce(total - F.col("_opening.before"), F.lit(0)),
-            }
-        )
-        .drop("_total", "_was_in_run", "_opening")
+
+def lone_runs(
+    logins: DataFrame, keep: Sequence[str], note: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """Each login as if it stood alone: a fail is a run of one, and any other login is no run."""
+    is_fail = has_status(FAIL)
+    run = F.struct(
+        F.col("event_time").alias("first_fail_time"),
+        F.col("msg_id").alias("first_msg_id"),
+        *[value.alias(name) for name, value in (note or {}).items()],
     )
+    return logins.select(
+        *dict.fromkeys([*keep, "event_time"]),
+        is_fail.alias("in_run"),
+        is_fail.cast("bigint").alias("fails"),
+        F.when(is_fail, run).alias("run"),
+    )
+
+
+def beyond_limit() -> Column:
+    """For runs with :func:`rule_terms`: whether a row's run is longer than its rule tolerates."""
+    return F.expr("(in_run OR ends_run) AND fails > run.max_times")
+
+
+def standing_fails(deadline: Column) -> Column:
+    """For :meth:`FailRuns.per_run`: a run's length at ``deadline``, null if it has ended by then."""
+    in_time = F.col("event_time") <= deadline
+    return F.when(~F.bool_or(F.col("ends_run") & in_time), F.max(F.when(in_time, F.col("fails"))))
+
+
+def alert_message() -> Column:
+    """The text of an alert with ``n_fails``."""
+    return F.concat(F.lit(ALERT_MESSAGE), F.col("n_fails").cast("string"))
 
 
 @dataclass(frozen=True)
@@ -65,6 +75,9 @@ class FailRuns:
       or the login that ends one;
     * ``run``: a struct that identifies the run and holds what was noted at its first login;
     * ``fails``: the run's length up to this login.
+
+    The alert methods need runs with :func:`rule_terms`. They return the keys, the fields of
+    ``run``, and ``fire_time, last_fail_time, n_fails``.
     """
 
     timeline: Timeline
@@ -75,132 +88,145 @@ class FailRuns:
         cls,
         logins: DataFrame,
         keys: Sequence[str],
-        *,
         note: Mapping[str, Column] | None = None,
-        keep: Sequence[str] = (),
         order: tuple[str, str] = EVENT_ORDER,
-        weight: Column | None = None,
-        resume: DataFrame | None = None,
     ) -> "FailRuns":
-        """Follow the runs of each group of ``keys``.
+        """Follow the runs of each group of ``keys``. ``note`` adds fields to ``run``."""
+        timeline = Timeline.plan(logins, keys, order)
+        return cls.joined(timeline, lone_runs(logins, [*keys, *order], note))
 
-        ``note`` adds fields to ``run``, ``keep`` names further columns to pass on, and ``weight``
-        makes a fail count more than once. ``resume`` takes the :meth:`last_states` that earlier
-        logins left, so that their open runs go on.
-        """
-        is_fail = has_status(FAIL)
-        run = F.struct(
-            F.col("event_time").alias("first_fail_time"),
-            F.col(order[1]).alias("first_position"),
-            *[value.alias(name) for name, value in (note or {}).items()],
-        )
-        rows = logins.select(
-            *dict.fromkeys([*keys, *order, "event_time", *keep]),
-            is_fail.alias("in_run"),
-            F.when(is_fail, 1 if weight is None else weight).otherwise(0).cast("bigint").alias("fails"),
-            F.when(is_fail, run).alias("run"),
-        )
-        if resume is not None:
-            rows = rows.unionByName(resume.select(*rows.columns))
-        timeline = Timeline.plan(rows, keys, order)
-        return cls(timeline, timeline.scan(rows.withColumn("broken", ~F.col("in_run")), _follow_runs))
+    @classmethod
+    def joined(cls, timeline: Timeline, pieces: DataFrame) -> "FailRuns":
+        """Join up :func:`lone_runs`, and any :meth:`last_rows` that earlier logins left."""
+        return cls(timeline, timeline.scan(pieces.withColumn("broken", ~pieces.in_run), _follow_runs))
+
+    def where(self, condition: Column | str) -> "FailRuns":
+        """Some of the marked logins; their marks stay as they are."""
+        return replace(self, rows=self.rows.where(condition))
+
+    def stored(self) -> "FailRuns":
+        """The same runs, computed once for several uses."""
+        return replace(self, rows=materialize(self.rows))
 
     def per_run(self) -> GroupedData:
         """One group per run, of its fails and the login that ends it."""
         return self.rows.where("in_run OR ends_run").groupBy(*self.timeline.keys, "run")
 
-    def last_states(self) -> DataFrame:
+    def last_rows(self) -> DataFrame:
         """The last row of each group; where it is ``in_run``, the run is still open."""
-        keys, order = self.timeline.keys, self.timeline.order
-        leading = [*order, "fails"]
-        rest = [c for c in self.rows.columns if c not in (*keys, *leading, "opens_run", "ends_run")]
-        last = F.max(F.struct(*leading, *rest)).alias("last")
-        return self.rows.groupBy(*keys).agg(last).select(*keys, "last.*").drop("broken")
+        keys, leading = self.timeline.keys, (*self.timeline.order, "fails")
+        dropped = (*keys, *leading, "opens_run", "ends_run", "broken")
+        last = F.max(F.struct(*leading, *[c for c in self.rows.columns if c not in dropped]))
+        return self.rows.groupBy(*keys).agg(last.alias("last")).select(*keys, "last.*")
 
     def deadlines(self) -> DataFrame:
-        """The ``deadline`` that each run sets; see :func:`rule_terms`."""
-        return self.rows.where("opens_run").select(*self.timeline.keys, "run.deadline")
+        """The keys and the ``fire_time`` that each run sets."""
+        return self.rows.where("opens_run").select(
+            *self.timeline.keys, F.col("run.deadline").alias("fire_time")
+        )
+
+    def own_deadline_alerts(self) -> DataFrame:
+        """At most one alert per run: if it is still open, and too long, at its own deadline."""
+        return (
+            self.where(beyond_limit() & F.expr("event_time <= run.deadline"))
+            .per_run()
+            .agg(
+                F.max("event_time").alias("last_fail_time"),
+                F.max("fails").alias("n_fails"),
+                F.bool_or("ends_run").alias("ended"),
+            )
+            .where("NOT ended")
+            .select(*self.timeline.keys, "run.*", "last_fail_time", "n_fails")
+            .withColumn("fire_time", F.col("deadline"))
+        )
 
-    def deadline_alerts(self, earlier: DataFrame | None = None, due: str = "deadline") -> DataFrame:
+    def deadline_alerts(self, earlier: DataFrame | None = None) -> DataFrame:
         """Check every deadline against whatever run is open in its group at that moment.
 
         A deadline outlives the run that set it, so it may catch a later run; equal deadlines of a
-        group count once. ``earlier`` adds :meth:`deadlines` left by earlier logins. ``due`` names
-        the field of ``run`` that places the check in the order of the logins.
-
-        Columns: the keys, ``fire_time, run, last_fail_time, n_fails``.
+        group count once. ``earlier`` adds :meth:`deadlines` that earlier logins left.
         """
-        keys, (major, minor) = self.timeline.keys, self.timeline.order
-        too_long = F.col("fails") > F.col("run.max_times")
-        # Only two kinds of login matter to a check: a fail beyond the limit and the end of its run.
-        state = F.when(
-            too_long & (F.col("in_run") | F.col("ends_run")),
-            F.struct(*dict.fromkeys([major, minor, "fails", "in_run", "event_time", "run"])),
-        )
-        login = {major: F.col(major), minor: F.col(minor), "state": state, "fire_time": F.lit(None)}
-        check = {
-            major: F.col(f"run.{due}"),
-            minor: F.lit(_AFTER_ALL_MESSAGES),
-            "state": F.lit(None),
-            "fire_time": F.when(F.col("opens_run"), F.col("run.deadline")),
-        }
-        marks = self.rows.select(*keys, one_row_each(login, check)).where(
-            "state IS NOT NULL OR fire_time IS NOT NULL"
+        own = F.when(F.col("opens_run"), F.col("run.deadline"))
+        marks = self._marks(
+            self.rows.where(F.col("opens_run") | beyond_limit()), self._login(), self._check(own, own)
         )
         if earlier is not None:
-            earlier_checks = earlier.select(
-                *keys,
-                F.col("deadline").alias(major),
-                F.lit(_AFTER_ALL_MESSAGES).alias(minor),
-                F.col("deadline").alias("fire_time"),
+            fire_time = F.col("fire_time")
+            marks = stacked(marks, self._marks(earlier, self._check(fire_time, fire_time)))
+        return self._alerts(marks)
+
+    def alerts_at(self, checks: DataFrame) -> DataFrame:
+        """Check each ``fire_time`` of ``checks`` once the order has reached its ``due``."""
+        return self._alerts(
+            stacked(
+                self._marks(self.rows.where(beyond_limit()), self._login()),
+                self._marks(checks, self._check(F.col("due"), F.col("fire_time"))),
             )
-            marks = marks.unionByName(earlier_checks, allowMissingColumns=True)
+        )
+
+    def _login(self) -> dict[str, Column]:
+        """Only two kinds of login matter to a check: a fail beyond the limit and its run's end."""
+        major, minor = self.timeline.order
+        state = F.struct(*dict.fromkeys([major, minor, "fails", "in_run", "event_time", "run"]))
+        return {
+            major: F.col(major),
+            minor: F.col(minor),
+            "state": F.when(beyond_limit(), state),
+            "fire_time": F.lit(None),
+        }
+
+    def _check(self, due: Column, fire_time: Column) -> dict[str, Column]:
+        major, minor = self.timeline.order
+        after_all = F.lit(_AFTER_ALL_MESSAGES)
+        return {major: due, minor: after_all, "state": F.lit(None), "fire_time": fire_time}
+
+    def _marks(self, rows: DataFrame, *kinds: dict[str, Column]) -> DataFrame:
+        marks = rows.select(*self.timeline.keys, one_row_each(*kinds))
+        return marks.where("state IS NOT NULL OR fire_time IS NOT NULL")
+
+    def _alerts(self, marks: DataFrame) -> DataFrame:
+        """An as-of join: in the common order of logins and checks, each check takes the last state."""
         checked = self.timeline.running(self.timeline.pin(marks), state=(F.max, F.col("state")))
         return (
             checked.where("fire_time IS NOT NULL AND state.in_run")
-            .select(
-                *keys,
-                F.col(major).alias("_due"),
+            .selectExpr(
+                *self.timeline.keys,
+                "state.run.*",
                 "fire_time",
-                "state.run",
-                F.col("state.event_time").alias("last_fail_time"),
-                F.col("state.fails").alias("n_fails"),
+                "state.event_time AS last_fail_time",
+                "state.fails AS n_fails",
             )
             .distinct()
-            .drop("_due")
         )
 
 
-def rule_terms() -> dict[str, Column]:
-    """What a run notes of its first login and that login's rule: later changes do not affect it."""
-    return {
-        "user_id": F.col("user_id"),
-        "max_times": F.col("max_times"),
-        "deadline": F.col("event_time") + F.col("duration_s") * SECOND,
-    }
-
-
-def standing_fails(deadline: Column) -> Column:
-    """For :meth:`FailRuns.per_run`: a run's fails up to ``deadline``, null if it has ended by then."""
-    in_time = F.col("event_time") <= deadline
-    return F.when(~F.bool_or(F.col("ends_run") & in_time), F.count_if(in_time))
+def _follow_runs(rows: DataFrame, window: WindowSpec) -> DataFrame:
+    """Turn each row's own ``run`` and ``fails`` into those of the run that it continues or ends.
 
+    A row may stand for a whole stretch of logins: ``in_run`` says whether the stretch ends in a
+    run, ``fails`` how long that run is, and ``broken`` whether the stretch holds any other status.
+    """
+    past = so_far(window)
 
-def own_deadline_alerts(runs: FailRuns) -> DataFrame:
-    """At most one alert per run, judged at its own deadline only.
+    def at_opening(value: str) -> Column:
+        return F.last(F.expr(f"IF(opens_run, {value}, NULL)"), ignorenulls=True).over(past)
 
-    Columns: as :meth:`FailRuns.deadline_alerts`.
-    """
-    deadline = F.col("run.deadline")
-    last_in_time = F.max(F.when(F.col("event_time") <= deadline, F.col("event_time")))
     return (
-        runs.per_run()
-        .agg(last_in_time.alias("last_fail_time"), standing_fails(deadline).alias("n_fails"))
-        .where(F.col("n_fails") > F.col("run.max_times"))
-        .withColumn("fire_time", deadline)
+        rows.withColumns(
+            {
+                "_total": F.sum("fails").over(past),
+                "_was_in_run": F.lag("in_run", 1, False).over(window),
+                "_ever_broken": F.max("broken").over(past),
+            }
+        )
+        .withColumn("opens_run", F.expr("in_run AND (broken OR NOT _was_in_run)"))
+        .withColumns(
+            {
+                "ends_run": F.expr("_was_in_run AND NOT in_run"),
+                "broken": F.col("_ever_broken"),
+                "run": at_opening("run"),
+                "fails": F.zeroifnull(F.col("_total") - at_opening("_total - fails")),
+            }
+        )
+        .drop("_total", "_was_in_run", "_ever_broken")
     )
-
-
-def alert_message() -> Column:
-    """The text of an alert with ``n_fails``."""
-    return F.concat(F.lit(ALERT_MESSAGE), F.col("n_fails").cast("string"))

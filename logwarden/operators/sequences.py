@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from logwarden.functions.times import SECOND
 from logwarden.operators.timeline import Timeline
 
-# Login statuses, compared exactly, and the time within which a suspicious sequence must complete.
+# Login statuses, compared exactly; how many fails in a row are suspicious, and within what time.
 FAIL = "fail"
 SUCCESS = "success"
+FAILS_IN_A_ROW = 3
 SEQUENCE_SPAN = 30 * SECOND
 
 EVENT_ORDER = ("event_time", "msg_id")
@@ -56,7 +57,9 @@ def match_sequence(
     return marked.where(" AND ".join(met)).drop(*met)
 
 
-def fail_warnings(logins: DataFrame, times: int = 3, within: int = SEQUENCE_SPAN) -> DataFrame:
+def fail_warnings(
+    logins: DataFrame, times: int = FAILS_IN_A_ROW, within: int = SEQUENCE_SPAN
+) -> DataFrame:
     """A warning for each login that is a user's ``times``-th fail in a row within the span.
 
     Columns: ``msg_id, user_id, fail_ip, first_fail_time, last_fail_time``.
@@ -86,7 +89,7 @@ def guessed_passwords(logins: DataFrame, within: int = SEQUENCE_SPAN) -> DataFra
         logins.select("msg_id", "user_id", "ip", "event_type", "event_time"),
         ["user_id"],
         EVENT_ORDER,
-        [has_status(FAIL)] * 3 + [has_status(SUCCESS)],
+        [has_status(FAIL)] * FAILS_IN_A_ROW + [has_status(SUCCESS)],
         within,
         recall=["ip"],
     )

@@ -7,29 +7,43 @@ preceded by a few *context* rows standing for everything before it, which makes
 wherever the cuts fall. Groups that are not large stay whole and cost nothing extra.
 """
 
-from collections.abc import Callable, Sequence
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from logwarden import settings
-from logwarden.functions.frames import literal_array
+from logwarden.functions.frames import literal_array, stacked
 from logwarden.sinks.scratch import materialize
 
-_SAMPLES_PER_SLICE = 8
-_SLICES_PER_PARTITION = 4
-_MAX_SLICES = 8192
-_SAMPLE_TASKS = 4
+_SAMPLES_PER_SLICE = 16
+_SLICES_PER_PARTITION = 8
+_MAX_SLICES = 4096
 _SEED = 7
 
+_GROUP = "_group"
 _SLICE = "_slice"
-_CONTEXT = "_context"
+_OWN = "_own"
 _UNCUT = -1
 
 Annotate = Callable[[DataFrame, WindowSpec], DataFrame]
-Total = tuple[Callable[[Column], Column], Column]
+Total = tuple[Callable[[str], Column], Column]
+
+
+class Cut(NamedTuple):
+    """Where a slice begins: in the group with this hash, at this position of the order.
+
+    ``lot``, from 0 to 1, divides the rows of a single position, such as copies of one message.
+    """
+
+    group: int
+    major: int
+    minor: int
+    lot: float = 0.0
 
 
 def so_far(window: WindowSpec) -> WindowSpec:
@@ -37,41 +51,35 @@ def so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _group_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
-
-
 @dataclass(frozen=True)
 class Timeline:
     """How to walk the groups of ``keys`` along ``order``, a pair of non-null BIGINT columns.
 
-    ``cuts`` are sorted triples of a group's hash and a position. They suit any rows with the same
-    key and order columns; cuts made for other rows can only cost time, not correctness.
+    The sorted ``cuts`` suit any rows with the same key and order columns; cuts that were made for
+    other rows can only cost time, not correctness.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, str]
-    cuts: tuple[tuple[int, int, int], ...] = ()
+    cuts: tuple[Cut, ...] = ()
 
     @classmethod
     def plan(cls, rows: DataFrame, keys: Sequence[str], order: tuple[str, str]) -> "Timeline":
-        """Find the large groups of ``rows`` from a sample of bounded size, and where to cut them."""
+        """Find the large groups of ``rows``, and where to cut them, from a sample of bounded size."""
         spark = rows.sparkSession
         slices = min(_MAX_SLICES, _SLICES_PER_PARTITION * settings.SHUFFLE_PARTITIONS.of(spark))
+        share = min(1.0, _SAMPLES_PER_SLICE / settings.MIN_SLICE_ROWS.of(spark))
+        # The drawn rows are dealt to a fixed number of cells, and one row of each cell is kept.
         sample = (
-            rows.sample(min(1.0, _SAMPLES_PER_SLICE / settings.MIN_SLICE_ROWS.of(spark)), _SEED)
-            .select(_group_hash(keys), *order)
-            .repartition(_SAMPLE_TASKS)
-            .orderBy(F.rand(_SEED))
-            .limit(slices * _SAMPLES_PER_SLICE)
+            rows.sample(share, _SEED)
+            .select(F.struct(_group_hash(keys), *order).alias("point"), F.rand(_SEED).alias("draw"))
+            .groupBy(F.floor(F.col("draw") * (slices * _SAMPLES_PER_SLICE)))
+            .agg(F.min_by("point", "draw").alias("point"))
             .collect()
         )
-        cuts = set()
-        for _, group in groupby(sorted(map(tuple, sample)), key=lambda point: point[0]):
-            points = list(group)
-            parts = len(points) // _SAMPLES_PER_SLICE
-            cuts.update(points[len(points) * part // parts] for part in range(1, parts))
-        return cls(tuple(keys), order, tuple(sorted(cuts)))
+        points = sorted(tuple(row.point) for row in sample)
+        groups = [list(members) for _, members in groupby(points, key=lambda point: point[0])]
+        return cls(tuple(keys), order, tuple(cut for group in groups for cut in _even_cuts(group)))
 
     def pin(self, rows: DataFrame) -> DataFrame:
         """Store costly ``rows`` if walking them will read them twice, as it does with cuts."""
@@ -79,42 +87,39 @@ class Timeline:
 
     def look_back(self, rows: DataFrame, depth: int, annotate: Annotate) -> DataFrame:
         """Apply window functions that look at most ``depth`` rows back, such as ``lag``."""
-        if not self.cuts:
-            return annotate(rows, self._along())
-        sliced = self._slice(rows)
-        backwards = Window.partitionBy(*self.keys, _SLICE).orderBy(*map(F.desc, self.order))
-        tails = (
-            sliced.where(F.col(_SLICE) != _UNCUT)
-            .withColumn("_back", F.row_number().over(backwards))
-            .where(F.col("_back") <= depth)
-            .groupBy(*self.keys, _SLICE)
-            .agg(F.collect_list(F.struct(*rows.columns)).alias("_tail"))
-        )
-        earlier = F.collect_list("_tail").over(self._across().rowsBetween(-depth, -1))
-        context = tails.select(_SLICE, F.flatten(earlier).alias("_rows"))
-        return self._annotate(context.select(_SLICE, F.inline("_rows")), sliced, annotate)
 
-    def running(self, rows: DataFrame, *, include_current: bool = True, **totals: Total) -> DataFrame:
+        def last_rows_before(sliced: DataFrame) -> DataFrame:
+            backwards = self._window(_SLICE).orderBy(*map(F.desc, self.order))
+            tails = (
+                sliced.withColumn("_back", F.row_number().over(backwards))
+                .where(F.col("_back") <= depth)
+                .groupBy(_GROUP, *self.keys, _SLICE)
+                .agg(F.collect_list(F.struct(*rows.columns)).alias("_tail"))
+            )
+            earlier = F.collect_list("_tail").over(self._across().rowsBetween(-depth, -1))
+            return tails.withColumn("_tail", F.flatten(earlier)).select(
+                _GROUP, _SLICE, F.inline("_tail")
+            )
+
+        return self._walk(rows, annotate, last_rows_before)
+
+    def running(self, rows: DataFrame, *, inclusive: bool = True, **totals: Total) -> DataFrame:
         """Add running totals, each given as ``name=(F.sum | F.min | F.max, value)``."""
-        rows = rows.withColumns({name: value for name, (_, value) in totals.items()})
 
-        def accumulate(frame: DataFrame, window: WindowSpec, upto: int) -> DataFrame:
-            reach = window.rowsBetween(Window.unboundedPreceding, upto)
+        def accumulate(frame: DataFrame, window: WindowSpec, own: bool = inclusive) -> DataFrame:
+            reach = window.rowsBetween(Window.unboundedPreceding, 0 if own else -1)
             return frame.withColumns(
-                {name: fold(F.col(name)).over(reach) for name, (fold, _) in totals.items()}
+                {name: fold(name).over(reach) for name, (fold, _) in totals.items()}
             )
 
-        upto = Window.currentRow if include_current else -1
-        if not self.cuts:
-            return accumulate(rows, self._along(), upto)
-        sliced = self._slice(rows)
-        subtotals = (
-            sliced.where(F.col(_SLICE) != _UNCUT)
-            .groupBy(*self.keys, _SLICE)
-            .agg(*[fold(F.col(name)).alias(name) for name, (fold, _) in totals.items()])
-        )
-        context = accumulate(subtotals, self._across(), -1)
-        return self._annotate(context, sliced, lambda frame, window: accumulate(frame, window, upto))
+        def totals_before(sliced: DataFrame) -> DataFrame:
+            subtotals = sliced.groupBy(_GROUP, *self.keys, _SLICE).agg(
+                *[fold(name).alias(name) for name, (fold, _) in totals.items()]
+            )
+            return accumulate(subtotals, self._across(), own=False)
+
+        valued = rows.withColumns({name: value for name, (_, value) in totals.items()})
+        return self._walk(valued, accumulate, totals_before)
 
     def scan(self, rows: DataFrame, step: Annotate) -> DataFrame:
         """Carry a custom state along each group.
@@ -122,58 +127,79 @@ class Timeline:
         ``step`` replaces the state columns of each row by the state after that row. A row that it
         has produced must, as an input row, be a valid substitute for all the rows it sums up.
         """
+
+        def state_before(sliced: DataFrame) -> DataFrame:
+            within = self._window(_SLICE).orderBy(*self.order)
+            last_rows = (
+                step(sliced.withColumn("_next", F.lead(_SLICE).over(within)), within)
+                .where("_next IS NULL")
+                .select(*sliced.columns)
+            )
+            return (
+                step(last_rows, self._across())
+                .withColumn(_SLICE, F.lead(_SLICE).over(self._across()))
+                .where(F.col(_SLICE).isNotNull())
+                .select(*sliced.columns)
+            )
+
+        return self._walk(rows, step, state_before)
+
+    def _walk(
+        self, rows: DataFrame, annotate: Annotate, context_of: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        rows = rows.withColumn(_GROUP, _group_hash(self.keys))
         if not self.cuts:
-            return step(rows, self._along())
+            return annotate(rows, self._window().orderBy(*self.order)).drop(_GROUP)
         sliced = self._slice(rows)
-        within = self._along(_SLICE)
-        last_rows = (
-            step(sliced.where(F.col(_SLICE) != _UNCUT), within)
-            .withColumn("_is_last", F.lead(_SLICE).over(within).isNull())
-            .where("_is_last")
-            .select(*sliced.columns)
-        )
-        context = (
-            step(last_rows, self._across())
-            .withColumn(_SLICE, F.lead(_SLICE).over(self._across()))
-            .where(F.col(_SLICE).isNotNull())
-            .select(*sliced.columns)
-        )
-        return self._annotate(context, sliced, step)
+        context = context_of(sliced.where(self._is_cut()))
+        together = stacked(sliced.withColumn(_OWN, F.lit(True)), context)
+        window = self._window(_SLICE).orderBy(F.asc_nulls_first(_OWN), *self.order)
+        return annotate(together, window).where(_OWN).drop(_GROUP, _SLICE, _OWN)
 
-    def _along(self, *extra_keys: str) -> WindowSpec:
-        return Window.partitionBy(*self.keys, *extra_keys).orderBy(*self.order)
+    def _window(self, *extra: str) -> WindowSpec:
+        """The hash comes first because Spark sorts fastest on a leading number."""
+        return Window.partitionBy(_GROUP, *self.keys, *extra)
 
     def _across(self) -> WindowSpec:
         """One row per slice of a group: at most one more than there are cuts."""
-        return Window.partitionBy(*self.keys).orderBy(_SLICE)
+        return self._window().orderBy(_SLICE)
 
-    def _annotate(self, context: DataFrame, sliced: DataFrame, annotate: Annotate) -> DataFrame:
-        """Context rows sort first: they keep an earlier position, or have none."""
-        rows = sliced.withColumn(_CONTEXT, F.lit(False)).unionByName(
-            context.withColumn(_CONTEXT, F.lit(True)), allowMissingColumns=True
-        )
-        return annotate(rows, self._along(_SLICE)).where(~F.col(_CONTEXT)).drop(_SLICE, _CONTEXT)
+    def _is_cut(self) -> Column:
+        groups = sorted({cut.group for cut in self.cuts})
+        return F.expr(f"{_GROUP} IN ({', '.join(f'{group}L' for group in groups)})")
 
     def _slice(self, rows: DataFrame) -> DataFrame:
         """Number each row of a cut group by the cuts at or before it, found by binary search."""
-        names = ("grp", "major", "minor")
+        if any(cut.lot for cut in self.cuts):
+            # Stored, because both passes over the rows, and any retry, must see the same draw.
+            rows = materialize(rows.withColumn("_lot", F.rand(_SEED)))
+        else:
+            rows = rows.withColumn("_lot", F.lit(0.0))
         cuts = literal_array(
-            [dict(zip(names, cut)) for cut in self.cuts], ", ".join(f"{n} bigint" for n in names)
-        )
-        position = F.struct(
-            *[F.col(column).alias(name) for column, name in zip(("_group", *self.order), names)]
+            [cut._asdict() for cut in self.cuts],
+            "group bigint, major bigint, minor bigint, lot double",
         )
+        columns = (_GROUP, *self.order, "_lot")
+        place = F.struct(*[F.col(column).alias(name) for column, name in zip(columns, Cut._fields)])
+
+        def leap(passed: Column, stride: Column) -> Column:
+            reached = F.get(cuts, passed + stride - 1) <= place
+            return F.when(reached, passed + stride).otherwise(passed)
+
         strides = [2**power for power in reversed(range(len(self.cuts).bit_length()))]
-        passed = F.aggregate(
-            F.lit(strides),
-            F.lit(0),
-            lambda found, stride: F.when(
-                F.get(cuts, found + stride - 1) <= position, found + stride
-            ).otherwise(found),
-        )
-        cut_groups = ", ".join(f"{value}L" for value in sorted({cut[0] for cut in self.cuts}))
-        return (
-            rows.withColumn("_group", _group_hash(self.keys))
-            .withColumn(_SLICE, F.when(F.expr(f"_group IN ({cut_groups})"), passed).otherwise(_UNCUT))
-            .drop("_group")
-        )
+        number = F.when(self._is_cut(), F.aggregate(F.lit(strides), F.lit(0), leap))
+        return rows.withColumn(_SLICE, number.otherwise(_UNCUT)).drop("_lot")
+
+
+def _group_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
+
+
+def _even_cuts(points: list[tuple[int, int, int]]) -> Iterator[Cut]:
+    """The cuts that divide the sorted sample of one group into equal parts."""
+    parts = len(points) // _SAMPLES_PER_SLICE
+    for part in range(1, parts):
+        index = len(points) * part // parts
+        first = bisect_left(points, points[index])
+        ties = bisect_right(points, points[index]) - first
+        yield Cut(*points[index], (index - first) / ties if ties >= _SAMPLES_PER_SLICE else 0.0)

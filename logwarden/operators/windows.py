@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logwarden.functions.times import floor_to
+from logwarden.functions.times import SECOND, floor_to
 
 # Follows every page of a published ranking, the last one too.
 RANKING_SEPARATOR = "#-#"
@@ -44,14 +44,20 @@ class Windows:
     def count(self, rows: DataFrame, time: str, keys: Sequence[str]) -> DataFrame:
         """``window_end, keys, cnt`` for every window and key that has a row.
 
-        Where windows overlap much, rows are first counted per slide, so that the counts are copied
-        to the windows and the rows are not.
+        Where windows overlap much, rows are first counted per slide. That leaves a key at most one
+        count per slide, so its counts can meet in one task and be copied to their windows there.
         """
         if self.overlap <= 2:
-            counts = self.assign(rows, time).groupBy("window_end", *keys)
-            return counts.agg(F.count("*").alias("cnt"))
-        panes = rows.groupBy(floor_to(time, self.slide).alias("pane"), *keys).count()
-        return self.assign(panes, "pane").groupBy("window_end", *keys).agg(F.sum("count").alias("cnt"))
+            weighted, weight = rows, F.count("*")
+        else:
+            slides = rows.groupBy(floor_to(time, self.slide).alias(time), *keys).count()
+            weighted, weight = slides.repartition(*keys), F.sum("count")
+        return self.assign(weighted, time).groupBy("window_end", *keys).agg(weight.alias("cnt"))
+
+
+# The windows in which pages compete, and how many of them are published as hot.
+HOT_WINDOWS = Windows(size=10 * SECOND, slide=5 * SECOND)
+HOT_PAGES = 2
 
 
 def top_pages(scores: DataFrame, k: int, per: Sequence[str], by: str = "cnt") -> DataFrame:
@@ -66,8 +72,10 @@ def top_pages(scores: DataFrame, k: int, per: Sequence[str], by: str = "cnt") ->
     )
 
 
-def rankings(counts: DataFrame, k: int, per: Sequence[str] = ("window_end",)) -> DataFrame:
-    """Each group's ``k`` hottest pages as one ``ranking`` text, and the ``top_count`` of the first."""
+def rankings(
+    counts: DataFrame, k: int = HOT_PAGES, per: Sequence[str] = ("window_end",)
+) -> DataFrame:
+    """Each group's ``k`` hottest pages as one ``ranking`` text, and the first's ``top_count``."""
     ranked = F.sort_array(F.collect_list(F.struct("page_rank", "url")))
     text = F.concat(F.array_join(ranked["url"], RANKING_SEPARATOR), F.lit(RANKING_SEPARATOR))
     return (

@@ -20,10 +20,13 @@ class Setting:
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
 
 # A group is cut into slices once it can fill two slices of this many rows.
-MIN_SLICE_ROWS = Setting("spark.logwarden.minSliceRows", 10_000)
+MIN_SLICE_ROWS = Setting("spark.logwarden.minSliceRows", 20_000)
 
-# Up to this many rules are compiled into the plan; more are joined.
+# Up to this many rules become constants of the plan; more are joined.
 MAX_INLINE_RULES = Setting("spark.logwarden.maxInlineRules", 32)
 
 # Up to this many rule rows are broadcast; more are shuffled.
 MAX_BROADCAST_RULES = Setting("spark.logwarden.maxBroadcastRules", 250_000)
+
+# How far a stream's clock stays behind the newest arrival, to let slower partitions catch up.
+ARRIVAL_SLACK_MS = Setting("spark.logwarden.arrivalSlackMs", 1000)

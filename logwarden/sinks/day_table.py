@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from logwarden.functions.frames import empty
-from logwarden.functions.times import DAWN, DAY, DUSK, day_start
+from logwarden.functions.times import DAY, day_start, utc_date
 from logwarden.sinks import files
 
 
@@ -20,13 +20,23 @@ class Days:
 
     def __post_init__(self) -> None:
         if self.first and self.last and self.first > self.last:
-            raise ValueError(f"the range of days ends ({self.last}) before it starts ({self.first})")
+            raise ValueError(f"the days end ({self.last}) before they start ({self.first})")
 
     def hold(self, time: Column, lead_in: int = 0) -> Column:
         """Whether an epoch-ms time lies in the range, or at most ``lead_in`` ms before it."""
-        start = day_start(self.first) - lead_in if self.first else DAWN
-        end = day_start(self.last) + DAY if self.last else DUSK
-        return (time >= start) & (time < end)
+        inside = F.lit(True)
+        if self.first:
+            inside &= time >= day_start(self.first) - lead_in
+        if self.last:
+            inside &= time < day_start(self.last) + DAY
+        return inside
+
+    def covered(self, rows: DataFrame, time: str) -> DataFrame:
+        """The days that a run answers for: all of a closed range, else those with input ``rows``."""
+        if self.first and self.last:
+            starts = rows.sparkSession.range(day_start(self.first), day_start(self.last) + 1, DAY)
+            return starts.select(utc_date("id"))
+        return rows.where(self.hold(F.col(time))).select(utc_date(time))
 
 
 ALL_DAYS = Days()
@@ -37,27 +47,36 @@ def replace_days(
 ) -> DataFrame:
     """Write ``rows`` over their days of the table at ``path`` and return the whole table.
 
-    A day for which the rerun finds nothing has no rows to overwrite it with. ``covered`` names, in
-    its only column, the days that the run had input for; such days are emptied.
+    A day for which a rerun finds nothing has no rows to overwrite it with, so ``covered`` names the
+    days that the run answers for, in its only column. Such days are emptied.
     """
     spark = rows.sparkSession
-    prefix = f"{day_column}="
-    stored = {n.removeprefix(prefix) for n in files.list_names(spark, path) if n.startswith(prefix)}
-    observation = Observation()
-    (
-        rows.hint("rebalance", day_column)
-        .observe(observation, F.collect_set(F.col(day_column).cast("string")).alias("days"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(day_column)
-        .parquet(path)
-    )
-    untouched = stored.difference(observation.get["days"])
+    stored = set(files.partition_values(spark, path, day_column))
+    written = Observation()
+    days = F.collect_set(day_column).cast("array<string>").alias("days")
+    _write(rows.hint("rebalance", day_column).observe(written, days), path, day_column, "dynamic")
+    untouched = sorted(stored.difference(written.get["days"]))
     if untouched and covered is not None:
         day = covered[0].cast("string")
         nothing = empty(spark, rows.drop(day_column).schema)
-        for (stale,) in covered.select(day).where(day.isin(*untouched)).distinct().collect():
-            nothing.write.mode("overwrite").parquet(f"{path}/{prefix}{stale}")
+        for (stale,) in covered.where(day.isin(untouched)).select(day).distinct().collect():
+            nothing.write.mode("overwrite").parquet(f"{path}/{day_column}={stale}")
+    return _read(rows, path)
+
+
+def replace_table(rows: DataFrame, path: str, day_column: str) -> DataFrame:
+    """Make ``rows`` the whole content of the table at ``path`` and return it."""
+    _write(rows.hint("rebalance", day_column), path, day_column, "static")
+    return _read(rows, path)
+
+
+def _write(rows: DataFrame, path: str, day_column: str, overwrite_mode: str) -> None:
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
+    writer.partitionBy(day_column).parquet(path)
+
+
+def _read(like: DataFrame, path: str) -> DataFrame:
+    spark = like.sparkSession
     if not files.exists(spark, path):
-        return empty(spark, rows.schema)
-    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+        return empty(spark, like.schema)
+    return spark.read.schema(like.schema).parquet(path).select(*like.columns)

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -23,45 +23,58 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(hadoop_path)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names inside a folder; none if it does not exist."""
-    file_system, hadoop_path = _locate(spark, folder)
+def partition_values(spark: SparkSession, table: str, column: str) -> list[str]:
+    """The values of ``column`` for which a partitioned table has a folder."""
+    file_system, hadoop_path = _locate(spark, table)
     if not file_system.exists(hadoop_path):
         return []
-    return [status.getPath().getName() for status in file_system.listStatus(hadoop_path)]
+    names = [status.getPath().getName() for status in file_system.listStatus(hadoop_path)]
+    return [name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}=")]
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
-    """Make a new folder under ``parent`` that is removed when the application ends."""
-    path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
-    file_system, hadoop_path = _locate(spark, path)
-    file_system.mkdirs(hadoop_path)
-    file_system.deleteOnExit(hadoop_path)
-    return path
+class TemporaryFolder:
+    """A new folder with a random name. It is gone at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.path = f"{parent}/{label}-{uuid.uuid4().hex}"
+        self._file_system, self._made = _locate(spark, self.path)
+        self._file_system.mkdirs(self._made)
+        self._file_system.deleteOnExit(self._made)
+
+    def discard(self) -> None:
+        """Remove the folder now."""
+        self._file_system.delete(self._made, True)
+        self._file_system.cancelDeleteOnExit(self._made)
 
 
 class Journal:
-    """A folder of small numbered JSON records. Each appears whole or not at all, and only once."""
+    """Small JSON records, numbered from 0 without gaps. Each appears whole or not at all."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
-
-    def latest(self) -> int | None:
-        """The highest record number, if there is a record."""
-        names = list_names(self._spark, self._folder)
-        return max((int(name) for name in names if name.isdigit()), default=None)
-
-    def has(self, number: int) -> bool:
-        """Whether the record was written."""
-        return exists(self._spark, f"{self._folder}/{number}")
+        self._known = -1
+
+    def latest(self) -> int:
+        """The highest record number, -1 if there is none.
+
+        Probes in growing strides from the last number seen, as a listing would grow with the job.
+        """
+        stride = 1
+        while stride:
+            if exists(self._spark, f"{self._folder}/{self._known + stride}"):
+                self._known += stride
+                stride *= 2
+            else:
+                stride //= 2
+        return self._known
 
     def read(self, number: int) -> dict:
         """One record."""
         file_system, hadoop_path = _locate(self._spark, f"{self._folder}/{number}")
         stream = file_system.open(hadoop_path)
         try:
-            return json.loads(self._spark._jvm.org.apache.commons.io.IOUtils.toByteArray(stream))
+            return json.loads(stream.readAllBytes())
         finally:
             stream.close()
 

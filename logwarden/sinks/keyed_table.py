@@ -6,42 +6,35 @@ of a change or none of it, and a failed writer leaves no trace that anyone reads
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from logwarden.functions.frames import empty
 from logwarden.sinks import files
 from logwarden.sinks.scratch import materialize_measured
 
-EMPTY_VERSION = 0
-
 _PART = "part"
 
-Resolver = Callable[[DataFrame, DataFrame], DataFrame]
+_Resolve = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def hash_buckets(keys: Sequence[str], buckets: int) -> Column:
-    """A partitioning for tables whose keys have no useful order."""
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets))
+def hash_buckets(key: str, buckets: int = 8) -> Column:
+    """A partitioning for tables whose key has no useful order."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets))
 
 
 class KeyedTable:
-    """A table with one row per ``keys``.
+    """A table with one row per ``keys`` and one writer at a time.
 
-    ``partition`` is a whole number computed from the keys, such as an hour or a hash bucket. It
-    must stay the same for the life of the table.
+    ``partition`` is a whole number that is the same for all versions of a row, such as an hour or a
+    hash bucket. A change may carry the ``batch_id`` of a stream; one that was applied before is
+    skipped, which makes a repeated micro-batch harmless.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        keys: Sequence[str],
-        partition: Column,
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], partition: Column
     ):
         self._spark = spark
         self._path = str(path).rstrip("/")
@@ -50,85 +43,79 @@ class KeyedTable:
         self._partition = partition
         self._versions = files.Journal(spark, f"{self._path}/_versions")
 
-    def version(self) -> int:
-        """The number of the newest version."""
-        return self._versions.latest() or EMPTY_VERSION
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows of a version, by default the newest."""
-        record = self._record(self.version() if version is None else version)
-        return self._scan(list(record["folders"].values()))
-
-    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> int:
-        """Replace the whole table by a function of its rows; returns the new version."""
-        latest = self.version()
-        record = {**self._record(latest), "folders": self._write(change(self.read(latest)))}
-        self._versions.write(latest + 1, record)
-        return latest + 1
-
-    def merge(
-        self,
-        changes: DataFrame,
-        resolve: Resolver,
-        *,
-        batch_id: int | None = None,
-        onto: int | None = None,
-    ) -> int:
-        """Apply ``changes`` and return the new version.
-
-        ``resolve(stored, changes)`` gives the new content of the touched partitions. A
-        ``batch_id`` that was applied before is skipped, which makes a repeated micro-batch
-        harmless. ``onto`` builds on an earlier version in place of the newest.
-        """
-        latest = self.version()
-        record = self._record(latest if onto is None else onto)
-        if batch_id is not None and batch_id <= record["batch_id"]:
-            return latest
-        changes, measured = materialize_measured(changes, parts=F.collect_set(self._partition))
-        touched = {str(part) for part in measured["parts"]}
-        folders = {part: path for part, path in record["folders"].items() if part not in touched}
-        if touched:
-            stored = self._scan([path for p, path in record["folders"].items() if p in touched])
-            folders |= self._write(resolve(stored, changes))
-        applied = record["batch_id"] if batch_id is None else batch_id
-        self._versions.write(latest + 1, {"folders": folders, "batch_id": applied})
-        return latest + 1
-
-    def upsert(
-        self, changes: DataFrame, *, delete: Column | None = None, onto: int | None = None
-    ) -> int:
-        """Insert or replace a row per key of ``changes``, or remove it where ``delete`` holds."""
+    def read(self) -> DataFrame:
+        """The rows of the newest version."""
+        _, record = self._newest()
+        return self._scan(record["folders"].values())
 
-        def resolve(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-            kept = fresh if delete is None else fresh.where(~delete)
-            return stored.join(fresh, self._keys, "left_anti").unionByName(
-                kept.select(*stored.columns)
-            )
+    def start_from(self, rows: DataFrame) -> "KeyedTable":
+        """Fill the table with ``rows``, unless it has been written before."""
+        if self._versions.latest() < 0:
+            self.rewrite(lambda _: rows)
+        return self
 
-        return self.merge(changes, resolve, onto=onto)
+    def rewrite(
+        self, change: Callable[[DataFrame], DataFrame], batch_id: int | None = None
+    ) -> None:
+        """Replace the whole table by a function of its rows."""
+        self._commit(lambda folders: self._write(change(self._scan(folders.values()))), batch_id)
 
-    def _record(self, version: int) -> dict:
-        if version == EMPTY_VERSION:
-            return {"folders": {}, "batch_id": -1}
-        return self._versions.read(version)
+    def combine(self, fresh: DataFrame, resolve: _Resolve, batch_id: int | None = None) -> None:
+        """Add rows that are unique among themselves; ``resolve(stored, fresh)`` unites the two."""
+        self._merge(fresh, resolve, fresh, batch_id)
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return self._empty
+    def upsert(self, changes: DataFrame, delete: Column | None = None) -> None:
+        """Insert or replace a row per key of ``changes``, or remove it where ``delete`` holds."""
+
+        def added(fresh: DataFrame) -> DataFrame:
+            return (fresh if delete is None else fresh.where(~delete)).select(*self._empty.columns)
+
+        def resolve(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+            return stored.join(fresh, self._keys, "left_anti").unionByName(added(fresh))
+
+        self._merge(changes, resolve, added(changes), None)
+
+    def _merge(
+        self, changes: DataFrame, resolve: _Resolve, if_empty: DataFrame, batch_id: int | None
+    ) -> None:
+        """Rewrite just the partitions that ``changes`` touch."""
+
+        def apply(folders: dict[str, str]) -> dict[str, str]:
+            if not folders:
+                return self._write(if_empty)
+            fresh, measured = materialize_measured(changes, parts=F.collect_set(self._partition))
+            if not measured["parts"]:
+                return folders
+            kept = dict(folders)
+            touched = [kept.pop(part) for part in map(str, measured["parts"]) if part in kept]
+            return kept | self._write(resolve(self._scan(touched), fresh))
+
+        self._commit(apply, batch_id)
+
+    def _newest(self) -> tuple[int, dict]:
+        number = self._versions.latest()
+        return number, self._versions.read(number) if number >= 0 else {"folders": {}, "batch": -1}
+
+    def _commit(self, apply: Callable[[dict], dict], batch_id: int | None) -> None:
+        number, record = self._newest()
+        if batch_id is None:
+            batch_id = record["batch"]
+        elif batch_id <= record["batch"]:
+            return
+        self._versions.write(number + 1, {"folders": apply(record["folders"]), "batch": batch_id})
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self._path}/{folder}" for folder in folders]
-        return self._spark.read.schema(self._empty.schema).parquet(*paths)
+        return self._spark.read.schema(self._empty.schema).parquet(*paths) if paths else self._empty
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         folder = f"data/{uuid.uuid4().hex}"
         (
-            rows.select(*[F.col(c.name).cast(c.dataType) for c in self._empty.schema])
+            rows.to(self._empty.schema)
             .withColumn(_PART, self._partition)
             .hint("rebalance", _PART)
             .write.partitionBy(_PART)
             .parquet(f"{self._path}/{folder}")
         )
-        return {
-            name.removeprefix(f"{_PART}="): f"{folder}/{name}"
-            for name in files.list_names(self._spark, f"{self._path}/{folder}")
-            if name.startswith(f"{_PART}=")
-        }
+        parts = files.partition_values(self._spark, f"{self._path}/{folder}", _PART)
+        return {part: f"{folder}/{_PART}={part}" for part in parts}

@@ -4,19 +4,17 @@ A written table cuts lineage, survives the loss of any executor and gives the op
 """
 
 import tempfile
-import uuid
-from functools import cache
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from logwarden.sinks import files
+from logwarden.sinks.files import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-
-@cache
-def _local_folder() -> str:
-    return tempfile.mkdtemp(prefix="logwarden-")
+_made_in_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,18 +24,14 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
-    return _local_folder()
+    return tempfile.gettempdir()
 
 
-def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
-    """``output`` if given, otherwise a new folder for this run of ``job`` in the shared folder."""
+def output_folder(spark: SparkSession, output: str | None) -> str:
+    """``output`` if given, otherwise a new folder that lasts until the application ends."""
     if output is not None:
         return str(output).rstrip("/")
-    return f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
-
-
-def _scratch_path(spark: SparkSession) -> str:
-    return f"{files.make_temporary_folder(spark, shared_folder(spark), 'scratch')}/rows"
+    return TemporaryFolder(spark, shared_folder(spark), "logwarden-output").path
 
 
 def save(rows: DataFrame, path: str) -> DataFrame:
@@ -46,13 +40,38 @@ def save(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def save_measured(rows: DataFrame, path: str, **measures: Column) -> tuple[DataFrame, dict]:
+    """Like :func:`save`, also returning aggregates that are taken during the same pass."""
+    observation = Observation()
+    observed = rows.observe(observation, *[value.alias(name) for name, value in measures.items()])
+    return save(observed, path), observation.get
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a table that lasts until the application ends."""
+    """Compute ``rows`` once, into a table that lasts as long as the scope or the application."""
     return save(rows, _scratch_path(rows.sparkSession))
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """Like :func:`materialize`, also returning aggregates that are taken during the same pass."""
-    observation = Observation()
-    observed = rows.observe(observation, *[value.alias(name) for name, value in measures.items()])
-    return materialize(observed), observation.get
+    return save_measured(rows, _scratch_path(rows.sparkSession), **measures)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving, discard the tables materialized inside, so that a stream does not pile them up."""
+    made: list[TemporaryFolder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.discard()
+
+
+def _scratch_path(spark: SparkSession) -> str:
+    folder = TemporaryFolder(spark, shared_folder(spark), "logwarden-scratch")
+    if (made := _made_in_scope.get()) is not None:
+        made.append(folder)
+    return f"{folder.path}/rows"

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from logwarden import schemas
 from logwarden.functions.times import SECOND
-from logwarden.sinks.keyed_table import EMPTY_VERSION, KeyedTable, hash_buckets
+from logwarden.sinks.keyed_table import KeyedTable, hash_buckets
 
 # The keys and values that the web site looks up, and how long a flag lives.
 HOT_URL_KEY = "hoturl"
@@ -25,16 +25,14 @@ class Store:
     A value and its expiry are one row, so neither is ever visible without the other.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 8):
-        keys = ["store_key"]
+    def __init__(self, spark: SparkSession, path: str):
         self._table = KeyedTable(
-            spark, path, schemas.STORE_ENTRIES, keys, hash_buckets(keys, buckets)
+            spark, path, schemas.STORE_ENTRIES, ["store_key"], hash_buckets("store_key")
         )
 
     def start_from(self, entries: DataFrame) -> "Store":
         """Take over the entries of an older store, unless this one has been written already."""
-        if self._table.version() == EMPTY_VERSION:
-            self._table.rewrite(lambda _: entries)
+        self._table.start_from(entries)
         return self
 
     def read(self) -> DataFrame:

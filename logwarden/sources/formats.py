@@ -9,10 +9,13 @@ parser keeps every message and adds the typed columns and a ``fault``, which is
 line and otherwise says what is wrong with it. No line makes a parser raise.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from functools import cache, reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logwarden.functions.frames import with_pinned_columns
+from logwarden.functions.frames import computed_once
 from logwarden.functions.text import (
     comma_fields,
     field_value,
@@ -26,107 +29,63 @@ REQUEST_COLUMNS = ("timest", "event", "req_uri", "ip", "user_id")
 LOGIN_COLUMNS = ("user_id", "ip", "event_type", "event_time")
 RULE_COLUMNS = ("rule_id", "rule_state", "grouping_keys", "duration_s", "max_times")
 
+# The labels that a well-behaved sender writes in fields two to five of a request line.
 REQUEST_LABELS = ("event", "reqUri", "ip", "userId")
 
+# Columns to add, layer by layer. They hold no data, so each format's layers are built only once.
+_Layers = Sequence[Sequence[Column]]
 
-def _split(messages: DataFrame, needed: int):
-    rows = with_pinned_columns(messages, fields=comma_fields(F.col("line"), needed))
-    shape_fault = F.when(F.col("line").isNull(), "no_line").when(
-        F.size("fields") < needed, "too_few_fields"
-    )
-    return rows, [F.get("fields", position) for position in range(needed)], shape_fault
+
+class UnreadableLineError(ValueError):
+    """Raised by a strict load, which takes all lines or none."""
+
+    def __init__(self, msg_id: int, reason: str, line: str | None):
+        super().__init__(f"message {msg_id} is unreadable ({reason}): {line!r}")
+        self.msg_id = msg_id
+        self.reason = reason
 
 
 def parse_requests(messages: DataFrame) -> DataFrame:
-    """Parse request lines. Values lose their padding, and may be empty afterwards."""
-    rows, (time, event, uri, ip, user), shape_fault = _split(messages, 5)
-    rows = with_pinned_columns(
-        rows,
-        timest=integer(unpadded(time), "bigint"),
-        user_id=integer(unpadded(field_value(user)), "int"),
-    )
-    complete = has_value(event) & has_value(uri) & has_value(ip) & has_value(user)
-    return rows.withColumns(
-        {
-            "event": unpadded(field_value(event)),
-            "req_uri": unpadded(field_value(uri)),
-            "ip": unpadded(field_value(ip)),
-            "fault": shape_fault.when(~is_time(F.col("timest")), "bad_time")
-            .when(~complete, "missing_value")
-            .when(F.col("user_id").isNull(), "bad_user_id"),
-        }
-    )
+    """Add ``timest, event, req_uri, ip, user_id``. Values lose their padding and may be empty."""
+    return _add(messages, _request_layers())
 
 
 def parse_logins(messages: DataFrame) -> DataFrame:
-    """Parse login lines. Nothing is trimmed, so a padded number is a fault."""
-    rows, (time, _, _, ip, user, status), shape_fault = _split(messages, 6)
-    rows = with_pinned_columns(
-        rows, event_time=integer(time, "bigint"), user_id=integer(field_value(user), "bigint")
-    )
-    return rows.withColumns(
-        {
-            "ip": field_value(ip),
-            "event_type": status,
-            "fault": shape_fault.when(F.col("user_id").isNull(), "bad_user_id")
-            .when(~has_value(ip), "missing_ip")
-            .when(~is_time(F.col("event_time")), "bad_time"),
-        }
-    )
+    """Add ``user_id, ip, event_type, event_time``. Nothing is trimmed: a padded number is bad."""
+    return _add(messages, _login_layers())
 
 
 def parse_rules(messages: DataFrame) -> DataFrame:
-    """Parse rule lines. All typed columns of an unreadable line are null.
+    """Add ``rule_id, rule_state, grouping_keys, duration_s, max_times``, null if unreadable.
 
     Empty names at the end of the key list are dropped, so ``{#}`` names no field, while ``{}``
     names one field whose name is empty.
     """
-    rows, (rule_id, state, keys, duration, max_times), shape_fault = _split(messages, 5)
-    names = F.translate(keys, "{}", "")
-    named = F.rtrim(names, F.lit("#"))
-    values = {
-        "rule_id": integer(rule_id, "int"),
-        "rule_state": state,
-        "grouping_keys": F.when(
-            (named == "") & (names != ""), F.array().cast("array<string>")
-        ).otherwise(F.split(named, "#")),
-        "duration_s": integer(duration, "bigint"),
-        "max_times": integer(max_times, "int"),
-    }
-    bad_number = (
-        values["rule_id"].isNull() | values["duration_s"].isNull() | values["max_times"].isNull()
-    )
-    rows = with_pinned_columns(rows, fault=shape_fault.when(bad_number, "bad_number"))
-    readable = F.col("fault").isNull()
-    return rows.withColumns({name: F.when(readable, value) for name, value in values.items()})
+    return _add(messages, _rule_layers())
 
 
-def readable(parsed: DataFrame) -> DataFrame:
-    """The typed rows of the readable lines."""
-    return parsed.where(F.col("fault").isNull()).drop("line", "fields", "fault")
+def with_fault(parsed: DataFrame, fault: Column) -> DataFrame:
+    """Give readable lines a further reason, where it is not null, to be set aside."""
+    return parsed.withColumn("fault", F.coalesce("fault", fault))
 
 
-def unreadable(parsed: DataFrame) -> DataFrame:
-    """The unreadable lines, unchanged, each with its reason."""
-    return parsed.where(F.col("fault").isNotNull()).select(
-        "msg_id", "arrived_at", "line", F.col("fault").alias("reason")
-    )
+def readable(parsed: DataFrame) -> DataFrame:
+    """The typed rows of the lines without a fault."""
+    return parsed.where("fault IS NULL").drop("line", "fields", "fault")
 
 
-def slim(parsed: DataFrame) -> DataFrame:
-    """Parsed lines fit for storing: the raw text stays only where the line has a fault."""
-    return parsed.drop("fields").withColumn(
-        "line", F.when(F.col("fault").isNotNull(), F.col("line"))
+def unreadable(parsed: DataFrame, *extra: str) -> DataFrame:
+    """The lines with a fault, unchanged, each with its ``reason``."""
+    return parsed.where("fault IS NOT NULL").selectExpr(
+        *extra, "msg_id", "arrived_at", "line", "fault AS reason"
     )
 
 
-class UnreadableLineError(ValueError):
-    """Raised by a strict load, which takes all lines or none."""
-
-    def __init__(self, msg_id: int, reason: str, line: str | None):
-        super().__init__(f"message {msg_id} is unreadable ({reason}): {line!r}")
-        self.msg_id = msg_id
-        self.reason = reason
+def slim(parsed: DataFrame, *columns: str) -> DataFrame:
+    """Parsed lines fit for storing: some typed ``columns``, and the text only if it has a fault."""
+    return parsed.selectExpr(
+        "msg_id", "arrived_at", *columns, "fault", "IF(fault IS NULL, NULL, line) AS line"
+    )
 
 
 def refuse_unreadable(rejects: DataFrame) -> None:
@@ -134,3 +93,73 @@ def refuse_unreadable(rejects: DataFrame) -> None:
     first = rejects.orderBy("arrived_at", "msg_id").first()
     if first is not None:
         raise UnreadableLineError(first.msg_id, first.reason, first.line)
+
+
+def _add(messages: DataFrame, layers: _Layers) -> DataFrame:
+    return reduce(lambda rows, layer: rows.select("*", *layer), layers, messages)
+
+
+def _split(needed: int) -> tuple[Column, list[Column], Column]:
+    """The ``fields`` column, its first ``needed`` elements, and the fault of lacking them."""
+    line = F.col("line")
+    return (
+        F.explode(F.array(comma_fields(line, needed))).alias("fields"),
+        [F.get("fields", position) for position in range(needed)],
+        F.when(line.isNull(), "no_line").when(F.size("fields") < needed, "too_few_fields"),
+    )
+
+
+@cache
+def _request_layers() -> _Layers:
+    fields, (time, event, uri, ip, user), fault = _split(5)
+    numbers = computed_once(
+        timest=integer(time, "bigint", padded=True),
+        user_id=integer(field_value(user), "int", padded=True),
+    )
+    complete = has_value(event) & has_value(uri) & has_value(ip) & has_value(user)
+    fault = (
+        fault.when(~is_time(F.col("timest")), "bad_time")
+        .when(~complete, "missing_value")
+        .when(F.col("user_id").isNull(), "bad_user_id")
+    )
+    texts = {"event": event, "req_uri": uri, "ip": ip}
+    values = [unpadded(field_value(field)).alias(name) for name, field in texts.items()]
+    return [fields], [numbers], [computed_once(fault=fault)], values
+
+
+@cache
+def _login_layers() -> _Layers:
+    fields, (time, _, _, ip, user, status), fault = _split(6)
+    numbers = computed_once(
+        event_time=integer(time, "bigint"), user_id=integer(field_value(user), "bigint")
+    )
+    fault = (
+        fault.when(F.col("user_id").isNull(), "bad_user_id")
+        .when(~has_value(ip), "missing_ip")
+        .when(~is_time(F.col("event_time")), "bad_time")
+    )
+    values = [field_value(ip).alias("ip"), status.alias("event_type")]
+    return [fields], [numbers], [computed_once(fault=fault)], values
+
+
+@cache
+def _rule_layers() -> _Layers:
+    fields, (rule_id, state, keys, duration, max_times), fault = _split(5)
+    names = F.translate(keys, "{}", "")
+    named = F.rtrim(names, F.lit("#"))
+    no_names = F.when((named == "") & (names != ""), F.array().cast("array<string>"))
+    values = {
+        "rule_id": integer(rule_id, "int"),
+        "rule_state": state,
+        "grouping_keys": no_names.otherwise(F.split(named, "#")),
+        "duration_s": integer(duration, "bigint"),
+        "max_times": integer(max_times, "int"),
+    }
+    bad_number = (
+        values["rule_id"].isNull() | values["duration_s"].isNull() | values["max_times"].isNull()
+    )
+    return (
+        [fields],
+        [computed_once(fault=fault.when(bad_number, "bad_number"))],
+        [F.when(F.col("fault").isNull(), value).alias(name) for name, value in values.items()],
+    )

@@ -1,18 +1,48 @@
-"""The stored tables of a data folder, one ``<name>.parquet`` file or folder each."""
+"""The named inputs of the jobs.
+
+Every job takes a ``source``. It is either a data folder, with one ``<name>.parquet`` file or folder
+per table, or a mapping from table names to topics.
+"""
+
+from collections.abc import Mapping
+from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 
 from logwarden import schemas
+from logwarden.sources.topics import Topic
+
+Source = str | PathLike | Mapping[str, Topic]
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where a table lies within a data folder."""
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+def topic_of(source: Source, name: str) -> Topic:
+    """Where ``source`` has the table ``name``."""
+    if not isinstance(source, Mapping):
+        return Topic(f"{str(source).rstrip('/')}/{name}.parquet")
+    if name not in source:
+        raise ValueError(f"this job reads {name}, but no location was given for it")
+    return source[name]
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, *required: str) -> DataFrame:
+def read_table(spark: SparkSession, source: Source, name: str, *required: str) -> DataFrame:
     """A table under its declared schema, without the rows that lack a ``required`` column."""
-    rows = spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
-    for column in required:
-        rows = rows.where(rows[column].isNotNull())
+    rows = topic_of(source, name).read(spark, schemas.TABLES[name])
+    if required:
+        rows = rows.where(" AND ".join(f"{column} IS NOT NULL" for column in required))
     return rows
+
+
+def stream_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """A table as a stream, under its declared schema."""
+    return topic_of(source, name).stream(spark, schemas.TABLES[name])
+
+
+def page_views(spark: SparkSession, source: Source, *required: str) -> DataFrame:
+    """The stored requests that have a time and a page, with the page as ``url``."""
+    requests = read_table(spark, source, "requests", "timest", "req_uri", *required)
+    return requests.withColumnRenamed("req_uri", "url")
+
+
+def user_logins(spark: SparkSession, source: Source) -> DataFrame:
+    """The stored logins that have a user and a time, and so a place in that user's history."""
+    return read_table(spark, source, "logins", "user_id", "event_time")

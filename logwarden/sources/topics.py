@@ -7,12 +7,12 @@ serve a broker, its Parquet archive and plain log files.
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from logwarden import schemas
 from logwarden.sinks import files
-from logwarden.sources.tables import table_path
 
 FORMATS = ("parquet", "text", "kafka")
 
@@ -25,44 +25,41 @@ class Topic:
     """A source of messages.
 
     ``location`` is a file or folder, or for Kafka the topic's name. ``options`` go to Spark's
-    reader, for example ``maxFilesPerTrigger`` or ``kafka.bootstrap.servers``. ``schema`` applies
-    to Parquet only and lets a typed table be streamed too.
+    reader, for example ``maxFilesPerTrigger`` or ``kafka.bootstrap.servers``.
     """
 
     location: str
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
-    schema: str = schemas.MESSAGES
 
     def __post_init__(self) -> None:
         if self.format not in FORMATS:
             raise ValueError(f"unknown topic format {self.format!r}; choose from {FORMATS}")
 
-    @classmethod
-    def stored(cls, data_dir: str, name: str) -> "Topic":
-        """The table ``name`` of a data folder."""
-        return cls(table_path(data_dir, name), schema=schemas.TABLES[name])
+    def read(self, spark: SparkSession, schema: str = schemas.MESSAGES) -> DataFrame:
+        """Everything that the topic holds now. Only Parquet can have another ``schema``."""
+        return self._load(spark.read, self.location, schema)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Everything that the topic holds now."""
-        return self._load(spark.read, self.location)
-
-    def stream(self, spark: SparkSession) -> DataFrame:
+    def stream(self, spark: SparkSession, schema: str = schemas.MESSAGES) -> DataFrame:
         """The topic as a streaming DataFrame."""
         location = self.location
         if self.format != "kafka" and files.is_file(spark, location):
             # A file stream takes folders and patterns only, so name a lone file by a pattern.
             folder, slash, name = location.rpartition("/")
             location = f"{folder}{slash}{{{name}}}"
-        return self._load(spark.readStream, location)
+        return self._load(spark.readStream, location, schema)
 
-    def _load(self, reader, location: str) -> DataFrame:
+    def _load(
+        self, reader: DataFrameReader | DataStreamReader, location: str, schema: str
+    ) -> DataFrame:
         reader = reader.format(self.format).options(**self.options)
+        if self.format == "parquet":
+            return reader.schema(schema).load(location)
+        if schema != schemas.MESSAGES:
+            raise ValueError(f"{self.format} carries raw lines only; a typed table must be Parquet")
         if self.format == "kafka":
             return from_kafka(reader.option("subscribe", location).load())
-        if self.format == "text":
-            return from_text(reader.load(location))
-        return reader.schema(self.schema).load(location)
+        return from_text(reader.load(location))
 
 
 def from_kafka(records: DataFrame) -> DataFrame:

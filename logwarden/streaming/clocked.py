@@ -1,0 +1,208 @@
+"""Live jobs whose results depend on order, run by the broker's clock.
+
+Spark's keyed state would send all of an attacked account's logins to one task, and its watermark
+moves with the senders' clocks and with the way batches happen to be cut. These jobs run the batch
+operators on each micro-batch instead, and hand their state to the next one as Parquet tables.
+
+A step's *clock* is an instant before which every message is taken to have arrived. Results that no
+later message can change are *settled*; the others are pending, and the next step computes them
+anew. If a message from before the clock does turn up, say from a lagging partition, the job goes
+back to the last step that it does not affect. So the results never depend on the batches.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from dataclasses import asdict, dataclass, field
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from logwarden import settings
+from logwarden.functions.frames import empty, stacked
+from logwarden.functions.times import DAWN, arrival_ms
+from logwarden.operators.lateness import LATE
+from logwarden.sinks import files
+from logwarden.sinks.scratch import save, save_measured
+from logwarden.sources.formats import readable, refuse_unreadable, unreadable
+from logwarden.streaming.runner import Run, for_each_batch
+
+
+@dataclass(frozen=True)
+class _Progress:
+    """What a finished step records. ``redone`` lists ranges of steps that a later one replaced."""
+
+    batch: int = -1
+    base: int = -1
+    clock: int = DAWN
+    newest: Mapping[str, int] = field(default_factory=dict)
+    redone: Sequence[Sequence[int]] = ()
+
+
+class ClockedJob:
+    """The tables of one job in its ``folder``, each with a subfolder per step.
+
+    ``inbox`` has the parsed messages, ``set_aside`` those with a fault, ``state`` what steps hand
+    on, and every other table is a result.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, run: Run):
+        self.spark = spark
+        self.folder = folder
+        self.run = run
+        self._journal = files.Journal(spark, f"{folder}/_steps")
+
+    def consume(
+        self,
+        topics: Mapping[str, DataFrame],
+        advance: Callable[["Step"], None],
+        *,
+        quiet: Sequence[str] = (),
+        strict: bool = False,
+    ) -> None:
+        """Call ``advance`` for each micro-batch of the parsed streams in ``topics``.
+
+        The clock follows the slowest topic, but does not wait for the ``quiet`` ones. With
+        ``strict``, the first unreadable line stops the job.
+        """
+        pacers = [name for name in topics if name not in quiet]
+        columns = {name: readable(stream).columns for name, stream in topics.items()}
+
+        def handle(batch: DataFrame, number: int) -> None:
+            if number <= self._journal.latest():
+                return
+            progress, base = self._receive(batch, number, pacers)
+            rejects = self._inbox(batch.schema, [number]).where("fault IS NOT NULL")
+            if strict:
+                refuse_unreadable(unreadable(rejects.where(F.col("fault") != LATE)))
+            inbox = self._inbox(batch.schema, range(base.batch + 1, number + 1))
+            messages = {
+                name: inbox.where(f"topic = '{name}' AND fault IS NULL").select(*columns[name])
+                for name in topics
+            }
+            with ThreadPoolExecutor() as pool:
+                step = Step(self, messages, base, progress, pool)
+                step.write("set_aside", unreadable(rejects, "topic"))
+                advance(step)
+                step.finish()
+            self._journal.write(number, asdict(progress))
+
+        tagged = [stream.withColumn("topic", F.lit(name)) for name, stream in topics.items()]
+        for_each_batch(stacked(*tagged), handle, self.folder, self.run)
+
+    def results(self, name: str, schema: str) -> DataFrame:
+        """The settled rows of a result, and the pending ones too if the input has ended."""
+        last = self._progress(self._journal.latest())
+        if last.batch < 0:
+            return empty(self.spark, schema)
+        valid = [f"batch <= {last.batch}", *(f"batch NOT BETWEEN {a} AND {b}" for a, b in last.redone)]
+        return (
+            self.spark.read.schema(f"{schema}, settled boolean, batch bigint")
+            .parquet(f"{self.folder}/{name}")
+            .where(" AND ".join(valid))
+            .where(f"settled OR (batch = {last.batch} AND {self.run.ends_input})")
+            .drop("settled", "batch")
+        )
+
+    def release(self, name: str, schema: str, publish: Callable[[DataFrame], None]) -> None:
+        """If the input has ended, hand the rows of a result that were pending to ``publish``."""
+        if self.run.ends_input:
+            released = self.pending(name, schema, self._journal.latest())
+            self.run.show(name, released)
+            publish(released)
+
+    def pending(self, name: str, schema: str, batch: int) -> DataFrame:
+        """The rows of a result that one step left pending."""
+        return self.read(name, f"{schema}, settled boolean", batch).where("NOT settled").drop("settled")
+
+    def read(self, name: str, schema: StructType | str, batch: int) -> DataFrame:
+        """What one step wrote to a table; nothing before the first step."""
+        if batch < 0:
+            return empty(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(self.path(name, batch))
+
+    def path(self, name: str, batch: int) -> str:
+        """Where one step writes to a table."""
+        return f"{self.folder}/{name}/batch={batch}"
+
+    def _receive(
+        self, batch: DataFrame, number: int, pacers: Sequence[str]
+    ) -> tuple[_Progress, _Progress]:
+        """Store a micro-batch; returns its step's progress and that of the step to build on."""
+        _, seen = save_measured(
+            batch,
+            self.path("inbox", number),
+            earliest=F.min(F.when(F.col("fault").isNull(), arrival_ms())),
+            **{name: F.max(F.when(F.col("topic") == name, arrival_ms())) for name in pacers},
+        )
+        previous = base = self._progress(number - 1)
+        while seen["earliest"] is not None and seen["earliest"] < base.clock:
+            base = self._progress(base.base)
+        newest = {name: previous.newest.get(name, DAWN) for name in pacers}
+        newest |= {name: max(newest[name], seen[name]) for name in pacers if seen[name] is not None}
+        clock = max(previous.clock, min(newest.values()) - settings.ARRIVAL_SLACK_MS.of(self.spark))
+        redone = [] if base is previous else [(base.batch + 1, previous.batch)]
+        return _Progress(number, base.batch, clock, newest, [*base.redone, *redone]), base
+
+    def _inbox(self, schema: StructType, batches: Sequence[int]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*[self.path("inbox", n) for n in batches])
+
+    def _progress(self, batch: int) -> _Progress:
+        return _Progress(**self._journal.read(batch)) if batch >= 0 else _Progress()
+
+
+class Step:
+    """One micro-batch: the clock moves from ``since`` to ``clock``, with these new ``messages``."""
+
+    def __init__(
+        self,
+        job: ClockedJob,
+        messages: Mapping[str, DataFrame],
+        base: _Progress,
+        progress: _Progress,
+        pool: ThreadPoolExecutor,
+    ):
+        self.messages = messages
+        self.since = base.clock
+        self.clock = progress.clock
+        self._job = job
+        self._base = base.batch
+        self._batch = progress.batch
+        self._pool = pool
+        self._writes: list[Future] = []
+
+    def recall(self, name: str, schema: StructType | str) -> DataFrame:
+        """The state that the step before kept under ``name``."""
+        return self._job.read(f"state/{name}", schema, self._base)
+
+    def keep(self, name: str, rows: DataFrame) -> None:
+        """Hand ``rows`` to the next step."""
+        self.write(f"state/{name}", rows)
+
+    def with_carried(self, topic: str, still_needed: Column) -> DataFrame:
+        """A topic's new messages and those carried over; the ones ``still_needed`` go on again."""
+        fresh = self.messages[topic]
+        messages = fresh.unionByName(self.recall(topic, fresh.schema))
+        self.keep(topic, messages.where(still_needed))
+        return messages
+
+    def pending(self, name: str, schema: str) -> DataFrame:
+        """The rows of a result that the step before could not settle."""
+        return self._job.pending(name, schema, self._base)
+
+    def emit(self, name: str, rows: DataFrame, settled: Column) -> DataFrame:
+        """Write results that no earlier step settled; returns them with the column ``settled``."""
+        written = save(rows.withColumn("settled", settled), self._job.path(name, self._batch))
+        self._job.run.show(name, written.where("settled").drop("settled"))
+        return written
+
+    def write(self, name: str, rows: DataFrame) -> None:
+        """Write a table that this step does not read, while the step goes on."""
+        task = inheritable_thread_target(self._job.spark)(save)
+        self._writes.append(self._pool.submit(task, rows, self._job.path(name, self._batch)))
+
+    def finish(self) -> None:
+        """Wait for all writes, and raise if one failed."""
+        for write in self._writes:
+            write.result()
