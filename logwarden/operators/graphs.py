@@ -136,8 +136,8 @@ def _walk(scores: DataFrame, shares: DataFrame, jump: float, damping: float) ->
 
 
 def _counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    stored, measured = materialize_measured(rows, rows=F.count("*"))
-    return stored, measured["rows"]
+    stored, measured = materialize_measured(rows, count=F.count("*"))
+    return stored, measured["count"]
 
 
 def _simple(edges: DataFrame) -> DataFrame:
