@@ -1,5 +1,7 @@
 """Pieces of delimited log lines. None of these raises: what cannot be read becomes null."""
 
+from string import digits
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,15 +40,28 @@ def field_value(field: Column) -> Column:
     return F.when(field.contains(":"), F.substring_index(F.substring_index(field, ":", 2), ":", -1))
 
 
+def _last_character(text: Column) -> Column:
+    return F.substring(text, -1, 1)
+
+
 def unpadded(text: Column) -> Column:
     """``text`` without padding at either end."""
-    return F.btrim(text, F.lit(PADDING))
+    is_bare = (text >= "!") & (_last_character(text) >= "!")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(PADDING)))
+
+
+def integer(text: Column, data_type: str) -> Column:
+    """An optional sign and ASCII digits that fit ``data_type``, with nothing around them.
+
+    A cast skips padding and checks everything else, so it is enough to look at the two ends.
+    """
+    is_bare = (text >= "+") & (text < ":") & F.lit(digits).contains(_last_character(text))
+    return F.when(is_bare, text.try_cast(data_type))
 
 
-def integer(text: Column, data_type: str, *, padded: bool = False) -> Column:
-    """An optional sign and ASCII digits that fit ``data_type``. A bare cast would allow more."""
-    padding = r"[\x00-\x20]*+" if padded else ""
-    return F.when(text.rlike(rf"\A{padding}[+-]?[0-9]++{padding}\z"), text.try_cast(data_type))
+def padded_integer(text: Column, data_type: str) -> Column:
+    """Like :func:`integer`, but padding is allowed. A bare cast would skip DEL characters too."""
+    return F.replace(text, F.lit("\x7f"), F.lit("?")).try_cast(data_type)
 
 
 def is_time(number: Column) -> Column:

@@ -6,10 +6,12 @@ where the chain leaves the hour for each way of entering it. One short pass over
 the true entry of each hour, and then all hours pick their notices in parallel again.
 """
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ from logwarden.functions.times import DAWN, HOUR, floor_to
 from logwarden.operators.joins import skew_join
 from logwarden.sinks.scratch import materialize
 
+# The helpers below travel with their tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def cooled_down(warnings: DataFrame, wait: int) -> DataFrame:
     """``user_id, notice_time, fail_ip, n_held``: notices ``wait`` apart, each as early as it can be.

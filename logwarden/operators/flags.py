@@ -1,6 +1,6 @@
 """Flags that a warning sets on its user for a limited time, and what happens while they last.
 
-``warnings`` always has ``user_id`` and ``last_fail_time``.
+``warnings`` always has ``msg_id``, ``user_id`` and ``last_fail_time``.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -8,14 +8,12 @@ from pyspark.sql import functions as F
 
 from logwarden.functions.frames import one_row_each, stacked
 from logwarden.functions.times import floor_to
-from logwarden.operators.intervals import activity_buckets, near
+from logwarden.operators.intervals import activity_buckets
 from logwarden.operators.joins import skew_join
 from logwarden.operators.timeline import Timeline, so_far
 from logwarden.sinks.scratch import materialize
 from logwarden.sinks.store import FLAG_LIFE
 
-_BEFORE_ALL_MESSAGES = -(2**63)
-
 
 def warning_buckets(warnings: DataFrame, life: int = FLAG_LIFE) -> DataFrame:
     """Warnings reduced to one row per user and ``life``, which is all that a flag depends on."""
@@ -62,17 +60,13 @@ def while_flagged(
     rows: DataFrame, time: str, warnings: DataFrame, life: int = FLAG_LIFE
 ) -> DataFrame:
     """The ``rows`` whose user was flagged at their ``time``, with the latest ``alert_time``."""
-    alerts = materialize(warnings.selectExpr("user_id", "last_fail_time AS alert_time"))
-    both = materialize(
-        stacked(
-            near(rows, time, alerts, "alert_time", ["user_id"], life).withColumn(
-                "_turn", F.col("msg_id")
-            ),
-            alerts.withColumns({time: F.col("alert_time"), "_turn": F.lit(_BEFORE_ALL_MESSAGES)}),
-        )
+    alerts = materialize(warnings.selectExpr("msg_id", "user_id", "last_fail_time AS alert_time"))
+    both = stacked(
+        alerts.selectExpr("*", f"alert_time AS {time}", "0L AS _turn"),
+        rows.selectExpr("*", "1L AS _turn"),
     )
     seen = Timeline.plan(both, ["user_id"], (time, "_turn")).running(
         both, alert_time=(F.max, F.col("alert_time"))
     )
-    flagged = seen.where(f"msg_id IS NOT NULL AND {time} < alert_time + {life}")
+    flagged = seen.where(f"_turn = 1 AND {time} < alert_time + {life}")
     return flagged.select(*rows.columns, "alert_time")

@@ -14,6 +14,7 @@ from logwarden.functions.frames import one_row_each, stacked
 from logwarden.functions.times import floor_to
 from logwarden.operators.joins import skew_join
 from logwarden.operators.timeline import Timeline
+from logwarden.schemas import ROW_IDENTITY
 from logwarden.sinks.scratch import materialize
 
 
@@ -30,7 +31,8 @@ def rolling_counts(rows: DataFrame, keys: Sequence[str], time: str, span: Column
     timeline = Timeline.plan(rows.withColumn("_turn", _turn(0)), keys, (time, "_turn"))
     at, n_rows = F.col(time), F.col("n_rows")
     changes = (
-        rows.groupBy(*keys, time, span.alias("_span"))
+        timeline.gather(rows.withColumn("_span", span))
+        .groupBy(*keys, time, "_span")
         .agg(F.count("*").alias("n_rows"))
         .select(
             *keys,
@@ -75,14 +77,13 @@ def requests_after(
     The sweep goes back in time. A request counts from its own time back to ``span`` before it, and
     a page counts as long as any request for it does.
     """
-    nearby = materialize(
-        near(requests, "timest", starts, start, keys, span).select(
-            *keys, "timest", "msg_id", "req_uri"
-        )
-    )
+    identity = [name for name in ROW_IDENTITY if name in requests.columns]
+    requests = requests.select(*keys, *identity, "timest", "req_uri")
+    nearby = materialize(near(requests, "timest", starts, start, keys, span))
     time, request = F.col("timest"), F.struct("timest", "msg_id", "req_uri")
     request_changes = nearby.select(
         *keys,
+        *identity,
         one_row_each(
             {"_back": -time, "n_requests": F.lit(1), "_first": request},
             {"_back": span - time, "n_requests": F.lit(-1), "_first": F.lit(None)},

@@ -1,4 +1,4 @@
-"""Runs of failed logins, and the alerts that their deadlines raise.
+"""Runs of failed logins.
 
 A run is an unbroken stretch of a group's logins with status ``fail``; any other login ends it. It
 has no limit in time or length, so it is tracked with a few values and never gathered.
@@ -7,81 +7,27 @@ has no limit in time or length, so it is tracked with a few values and never gat
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, GroupedData, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from logwarden.functions.frames import one_row_each, stacked
-from logwarden.functions.times import SECOND
 from logwarden.operators.sequences import EVENT_ORDER, FAIL, has_status
-from logwarden.operators.timeline import Timeline, so_far
+from logwarden.operators.timeline import SLICE, Timeline, before, so_far
+from logwarden.schemas import ROW_IDENTITY
 from logwarden.sinks.scratch import materialize
 
-# The text of a deadline alert; the run's length follows it.
-ALERT_MESSAGE = "loginfail times:"
-
-_AFTER_ALL_MESSAGES = 2**63 - 1
-
-
-def rule_terms() -> dict[str, Column]:
-    """What a run notes of its first login and that login's rule; later changes do not reach it."""
-    return {
-        "user_id": F.col("user_id"),
-        "max_times": F.col("max_times"),
-        "deadline": F.col("event_time") + F.col("duration_s") * SECOND,
-    }
-
-
-def lone_runs(
-    logins: DataFrame, keep: Sequence[str], note: Mapping[str, Column] | None = None
-) -> DataFrame:
-    """Each login as if it stood alone: a fail is a run of one, and any other login is no run."""
-    is_fail = has_status(FAIL)
-    run = F.struct(
-        F.col("event_time").alias("first_fail_time"),
-        F.col("msg_id").alias("first_msg_id"),
-        *[value.alias(name) for name, value in (note or {}).items()],
-    )
-    return logins.select(
-        *dict.fromkeys([*keep, "event_time"]),
-        is_fail.alias("in_run"),
-        is_fail.cast("bigint").alias("fails"),
-        F.when(is_fail, run).alias("run"),
-    )
-
-
-def beyond_limit() -> Column:
-    """For runs with :func:`rule_terms`: whether a row's run is longer than its rule tolerates."""
-    return F.expr("(in_run OR ends_run) AND fails > run.max_times")
-
-
-def standing_fails(deadline: Column) -> Column:
-    """For :meth:`FailRuns.per_run`: a run's length at ``deadline``, null if it has ended by then."""
-    in_time = F.col("event_time") <= deadline
-    return F.when(~F.bool_or(F.col("ends_run") & in_time), F.max(F.when(in_time, F.col("fails"))))
-
-
-def alert_message() -> Column:
-    """The text of an alert with ``n_fails``."""
-    return F.concat(F.lit(ALERT_MESSAGE), F.col("n_fails").cast("string"))
+# The ``until`` of a group's last login.
+FOREVER = 2**63 - 1
 
 
 @dataclass(frozen=True)
 class FailRuns:
-    """Logins, each marked with its run.
-
-    ``rows`` has the keys, the order columns, ``event_time`` and
-
-    * ``in_run``, ``opens_run``, ``ends_run``: whether the login is a fail, the first fail of a run,
-      or the login that ends one;
-    * ``run``: a struct that identifies the run and holds what was noted at its first login;
-    * ``fails``: the run's length up to this login.
+    """The runs in some logins.
 
-    The alert methods need runs with :func:`rule_terms`. They return the keys, the fields of
-    ``run``, and ``fire_time, last_fail_time, n_fails``.
+    ``pieces`` has each login as if it stood alone: a fail is a run of one, any other is no run.
     """
 
     timeline: Timeline
-    rows: DataFrame
+    pieces: DataFrame
 
     @classmethod
     def of(
@@ -89,144 +35,128 @@ class FailRuns:
         logins: DataFrame,
         keys: Sequence[str],
         note: Mapping[str, Column] | None = None,
+        keep: Sequence[str] = (),
         order: tuple[str, str] = EVENT_ORDER,
     ) -> "FailRuns":
-        """Follow the runs of each group of ``keys``. ``note`` adds fields to ``run``."""
-        timeline = Timeline.plan(logins, keys, order)
-        return cls.joined(timeline, lone_runs(logins, [*keys, *order], note))
-
-    @classmethod
-    def joined(cls, timeline: Timeline, pieces: DataFrame) -> "FailRuns":
-        """Join up :func:`lone_runs`, and any :meth:`last_rows` that earlier logins left."""
-        return cls(timeline, timeline.scan(pieces.withColumn("broken", ~pieces.in_run), _follow_runs))
-
-    def where(self, condition: Column | str) -> "FailRuns":
-        """Some of the marked logins; their marks stay as they are."""
-        return replace(self, rows=self.rows.where(condition))
-
-    def stored(self) -> "FailRuns":
-        """The same runs, computed once for several uses."""
-        return replace(self, rows=materialize(self.rows))
-
-    def per_run(self) -> GroupedData:
-        """One group per run, of its fails and the login that ends it."""
-        return self.rows.where("in_run OR ends_run").groupBy(*self.timeline.keys, "run")
-
-    def last_rows(self) -> DataFrame:
-        """The last row of each group; where it is ``in_run``, the run is still open."""
-        keys, leading = self.timeline.keys, (*self.timeline.order, "fails")
-        dropped = (*keys, *leading, "opens_run", "ends_run", "broken")
-        last = F.max(F.struct(*leading, *[c for c in self.rows.columns if c not in dropped]))
-        return self.rows.groupBy(*keys).agg(last.alias("last")).select(*keys, "last.*")
-
-    def deadlines(self) -> DataFrame:
-        """The keys and the ``fire_time`` that each run sets."""
-        return self.rows.where("opens_run").select(
-            *self.timeline.keys, F.col("run.deadline").alias("fire_time")
+        """The runs of each group of ``keys``; ``note`` is what a run keeps of its first login."""
+        noted = [value.alias(name) for name, value in (note or {}).items()]
+        run = F.struct(F.col("event_time").alias("first_fail_time"), *noted)
+        identity = [name for name in ROW_IDENTITY if name in logins.columns]
+        pieces = logins.select(
+            *dict.fromkeys([*keys, *order, *identity, "event_time", *keep]),
+            has_status(FAIL).cast("bigint").alias("fails"),
+            F.when(has_status(FAIL), run).alias("run"),
         )
+        return cls(Timeline.plan(logins, keys, order), pieces)
 
-    def own_deadline_alerts(self) -> DataFrame:
-        """At most one alert per run: if it is still open, and too long, at its own deadline."""
-        return (
-            self.where(beyond_limit() & F.expr("event_time <= run.deadline"))
-            .per_run()
-            .agg(
-                F.max("event_time").alias("last_fail_time"),
-                F.max("fails").alias("n_fails"),
-                F.bool_or("ends_run").alias("ended"),
-            )
-            .where("NOT ended")
-            .select(*self.timeline.keys, "run.*", "last_fail_time", "n_fails")
-            .withColumn("fire_time", F.col("deadline"))
+    def resuming(self, open_runs: DataFrame) -> "FailRuns":
+        """Continue earlier runs, each given by the ``pieces`` columns of its last marked login."""
+        return replace(self, pieces=self.pieces.unionByName(open_runs))
+
+    def marked(self, wanted: Column, *, reused: bool = False) -> DataFrame:
+        """The logins that are ``wanted``, a condition on these marks:
+
+        * ``in_run``, ``opens_run``, ``ends_run``: whether the login is a fail, the first fail of a
+          run, or the login that ends one;
+        * ``run``: ``first_fail_time`` and the noted values of that run;
+        * ``fails``: the run's length up to this login;
+        * ``until``: where in the order the group's next login comes, or :data:`FOREVER`;
+        * ``leftovers_until``: if runs note a ``deadline``, no earlier run has one after this.
+
+        Say if the result is ``reused``, so that it is computed only once.
+        """
+        rows = self.timeline.per_slice(self.pieces, self._mark)
+        if not self.timeline.large:
+            rows = rows.where(wanted).drop(SLICE, "_leading", "_start")
+            return materialize(rows) if reused else rows
+        at_edge = F.expr(f"{SLICE} IS NOT NULL AND (_leading OR until = {FOREVER})")
+        stitched = self._stitch(materialize(rows.where(wanted | at_edge)))
+        return stitched.where(wanted).drop(SLICE, "_leading", "_start")
+
+    def _mark(self, pieces: DataFrame, window: WindowSpec) -> DataFrame:
+        """Mark a slice as if it were a whole group. ``_leading`` rows follow nothing but fails."""
+        major = self.timeline.order[0]
+        has_deadline = "deadline" in pieces.schema["run"].dataType.names
+        deadline = F.col("run.deadline") if has_deadline else F.lit(None).cast("bigint")
+        rows = pieces.withColumns(
+            {
+                **_run_counters(window),
+                "until": F.lead(major, 1, FOREVER).over(window),
+                "_start": F.first(major).over(so_far(window)),
+                "_leading": ~F.min("fails").over(before(window)).eqNullSafe(0),
+                "leftovers_until": F.max(deadline).over(before(window)),
+            }
         )
+        leftovers = f"IF({SLICE} IS NULL, leftovers_until, {FOREVER})"
+        return _join_up(rows, window, continues="_after_fail", leftovers_until=leftovers)
 
-    def deadline_alerts(self, earlier: DataFrame | None = None) -> DataFrame:
-        """Check every deadline against whatever run is open in its group at that moment.
+    def _stitch(self, rows: DataFrame) -> DataFrame:
+        """Correct the marks at the edges of slices.
 
-        A deadline outlives the run that set it, so it may catch a later run; equal deadlines of a
-        group count once. ``earlier`` adds :meth:`deadlines` that earlier logins left.
+        The last row of a slice stands for all of it, so joining up the last rows gives the run that
+        is open at each cut. There is one such row per slice, and the slices are limited in number.
         """
-        own = F.when(F.col("opens_run"), F.col("run.deadline"))
-        marks = self._marks(
-            self.rows.where(F.col("opens_run") | beyond_limit()), self._login(), self._check(own, own)
+        keys = self.timeline.keys
+        across = Window.partitionBy(*keys).orderBy(SLICE)
+        rows = rows.withColumn("_part", F.struct(*keys, SLICE))
+        last_rows = (
+            rows.where(f"{SLICE} IS NOT NULL AND until = {FOREVER}")
+            .withColumn("fails", F.expr("IF(in_run, fails, 0)"))
+            .withColumns(_run_counters(across))
         )
-        if earlier is not None:
-            fire_time = F.col("fire_time")
-            marks = stacked(marks, self._marks(earlier, self._check(fire_time, fire_time)))
-        return self._alerts(marks)
-
-    def alerts_at(self, checks: DataFrame) -> DataFrame:
-        """Check each ``fire_time`` of ``checks`` once the order has reached its ``due``."""
-        return self._alerts(
-            stacked(
-                self._marks(self.rows.where(beyond_limit()), self._login()),
-                self._marks(checks, self._check(F.col("due"), F.col("fire_time"))),
-            )
+        cuts = _join_up(last_rows, across, continues="_after_fail AND _leading").select(
+            "_part",
+            F.lag(F.expr("IF(in_run, struct(run, fails), NULL)")).over(across).alias("_open"),
+            F.lead("_start").over(across).alias("_next_start"),
         )
-
-    def _login(self) -> dict[str, Column]:
-        """Only two kinds of login matter to a check: a fail beyond the limit and its run's end."""
-        major, minor = self.timeline.order
-        state = F.struct(*dict.fromkeys([major, minor, "fails", "in_run", "event_time", "run"]))
-        return {
-            major: F.col(major),
-            minor: F.col(minor),
-            "state": F.when(beyond_limit(), state),
-            "fire_time": F.lit(None),
+        continued = "_leading AND _open IS NOT NULL"
+        corrections = {
+            "run": f"IF({continued}, _open.run, run)",
+            "fails": f"fails + IF({continued}, _open.fails, 0)",
+            "opens_run": f"opens_run AND NOT ({continued})",
+            "ends_run": f"ends_run OR ({continued} AND NOT in_run)",
+            "until": "least(until, _next_start)",
         }
+        return (
+            rows.join(F.broadcast(cuts), "_part", "left")
+            .withColumns({name: F.expr(value) for name, value in corrections.items()})
+            .drop("_part", "_open", "_next_start")
+        )
 
-    def _check(self, due: Column, fire_time: Column) -> dict[str, Column]:
-        major, minor = self.timeline.order
-        after_all = F.lit(_AFTER_ALL_MESSAGES)
-        return {major: due, minor: after_all, "state": F.lit(None), "fire_time": fire_time}
 
-    def _marks(self, rows: DataFrame, *kinds: dict[str, Column]) -> DataFrame:
-        marks = rows.select(*self.timeline.keys, one_row_each(*kinds))
-        return marks.where("state IS NOT NULL OR fire_time IS NOT NULL")
+def open_at(time: str) -> Column:
+    """Whether a marked login is the latest fail of a run that is open at ``time``, given as SQL."""
+    return F.expr(f"in_run AND event_time <= {time} AND {time} < until")
 
-    def _alerts(self, marks: DataFrame) -> DataFrame:
-        """An as-of join: in the common order of logins and checks, each check takes the last state."""
-        checked = self.timeline.running(self.timeline.pin(marks), state=(F.max, F.col("state")))
-        return (
-            checked.where("fire_time IS NOT NULL AND state.in_run")
-            .selectExpr(
-                *self.timeline.keys,
-                "state.run.*",
-                "fire_time",
-                "state.event_time AS last_fail_time",
-                "state.fails AS n_fails",
-            )
-            .distinct()
-        )
 
+def _run_counters(window: WindowSpec) -> dict[str, Column]:
+    return {
+        "_total": F.sum("fails").over(so_far(window)),
+        "_after_fail": F.lag("fails", 1, 0).over(window) > 0,
+    }
 
-def _follow_runs(rows: DataFrame, window: WindowSpec) -> DataFrame:
-    """Turn each row's own ``run`` and ``fails`` into those of the run that it continues or ends.
 
-    A row may stand for a whole stretch of logins: ``in_run`` says whether the stretch ends in a
-    run, ``fails`` how long that run is, and ``broken`` whether the stretch holds any other status.
+def _join_up(pieces: DataFrame, window: WindowSpec, continues: str, **carried: str) -> DataFrame:
+    """Turn each piece's own ``run`` and ``fails`` into those of the run that it is part of or ends.
+
+    The pieces have their :func:`_run_counters`. ``carried`` are more values to take from the first.
     """
-    past = so_far(window)
 
     def at_opening(value: str) -> Column:
-        return F.last(F.expr(f"IF(opens_run, {value}, NULL)"), ignorenulls=True).over(past)
-
-    return (
-        rows.withColumns(
-            {
-                "_total": F.sum("fails").over(past),
-                "_was_in_run": F.lag("in_run", 1, False).over(window),
-                "_ever_broken": F.max("broken").over(past),
-            }
-        )
-        .withColumn("opens_run", F.expr("in_run AND (broken OR NOT _was_in_run)"))
-        .withColumns(
-            {
-                "ends_run": F.expr("_was_in_run AND NOT in_run"),
-                "broken": F.col("_ever_broken"),
-                "run": at_opening("run"),
-                "fails": F.zeroifnull(F.col("_total") - at_opening("_total - fails")),
-            }
-        )
-        .drop("_total", "_was_in_run", "_ever_broken")
+        opening = F.expr(f"IF(opens_run, {value}, NULL)")
+        return F.last(opening, ignorenulls=True).over(so_far(window))
+
+    marked = pieces.withColumns(
+        {
+            "in_run": F.expr("fails > 0"),
+            "opens_run": F.expr(f"fails > 0 AND NOT ({continues})"),
+            "ends_run": F.expr("fails = 0 AND _after_fail"),
+        }
     )
+    return marked.withColumns(
+        {
+            "run": at_opening("run"),
+            "fails": F.zeroifnull(F.col("_total") - at_opening("_total - fails")),
+            **{name: at_opening(value) for name, value in carried.items()},
+        }
+    ).drop("_total", "_after_fail")

@@ -52,7 +52,7 @@ def match_sequence(
 
     marked = rows.withColumns(dict(zip(met, steps)))
     if depth:
-        marked = Timeline.plan(rows, keys, order).look_back(marked, depth, recall_steps)
+        marked = Timeline.look_back(marked, keys, order, depth, recall_steps)
         marked = marked.where(F.col(time) - F.col(f"{time}_1") < within)
     return marked.where(" AND ".join(met)).drop(*met)
 
@@ -64,13 +64,7 @@ def fail_warnings(
 
     Columns: ``msg_id, user_id, fail_ip, first_fail_time, last_fail_time``.
     """
-    matches = match_sequence(
-        logins.select("msg_id", "user_id", "ip", "event_type", "event_time"),
-        ["user_id"],
-        EVENT_ORDER,
-        [has_status(FAIL)] * times,
-        within,
-    )
+    matches = match_sequence(logins, ["user_id"], EVENT_ORDER, [has_status(FAIL)] * times, within)
     return matches.select(
         "msg_id",
         "user_id",
@@ -85,14 +79,8 @@ def guessed_passwords(logins: DataFrame, within: int = SEQUENCE_SPAN) -> DataFra
 
     Columns: ``msg_id, user_id, success_ip, success_time, first_fail_time, same_ip``.
     """
-    matches = match_sequence(
-        logins.select("msg_id", "user_id", "ip", "event_type", "event_time"),
-        ["user_id"],
-        EVENT_ORDER,
-        [has_status(FAIL)] * FAILS_IN_A_ROW + [has_status(SUCCESS)],
-        within,
-        recall=["ip"],
-    )
+    steps = [has_status(FAIL)] * FAILS_IN_A_ROW + [has_status(SUCCESS)]
+    matches = match_sequence(logins, ["user_id"], EVENT_ORDER, steps, within, recall=["ip"])
     return matches.select(
         "msg_id",
         "user_id",

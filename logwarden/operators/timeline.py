@@ -1,14 +1,13 @@
 """Window functions over ordered groups, without ever sorting a large group in one task.
 
 ``Window.partitionBy(user)`` sends all rows of a user to one task, and an account under attack can
-hold a third of the log. A timeline samples the rows first and cuts every large group into slices
-of about equal size, at positions in its order. Each slice is an ordinary window partition that is
-preceded by a few *context* rows standing for everything before it, which makes the result exact
-wherever the cuts fall. Groups that are not large stay whole and cost nothing extra.
+hold a third of the log. A timeline looks at a sample first and cuts every large group into slices
+of about equal size. Each slice is an ordinary window partition that starts with a few *context*
+rows standing for everything before it, so the result is exact wherever the cuts fall. Where no
+group is large, the plan is a plain window.
 """
 
-from bisect import bisect_left, bisect_right
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 from typing import NamedTuple
@@ -18,32 +17,30 @@ from pyspark.sql import functions as F
 
 from logwarden import settings
 from logwarden.functions.frames import literal_array, stacked
+from logwarden.schemas import ROW_IDENTITY
 from logwarden.sinks.scratch import materialize
 
-_SAMPLES_PER_SLICE = 16
+_SAMPLES_PER_SLICE = 32
 _SLICES_PER_PARTITION = 8
-_MAX_SLICES = 4096
-_SEED = 7
+_MAX_SLICES = 16_384
+
+SLICE = "_slice"
 
 _GROUP = "_group"
-_SLICE = "_slice"
+_LANE = "_lane"
 _OWN = "_own"
-_UNCUT = -1
 
 Annotate = Callable[[DataFrame, WindowSpec], DataFrame]
 Total = tuple[Callable[[str], Column], Column]
 
 
-class Cut(NamedTuple):
-    """Where a slice begins: in the group with this hash, at this position of the order.
-
-    ``lot``, from 0 to 1, divides the rows of a single position, such as copies of one message.
-    """
+class Place(NamedTuple):
+    """Where a row stands: the hash of its group, its order, and a lot that divides ties."""
 
     group: int
     major: int
     minor: int
-    lot: float = 0.0
+    lot: int
 
 
 def so_far(window: WindowSpec) -> WindowSpec:
@@ -51,155 +48,181 @@ def so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def before(window: WindowSpec) -> WindowSpec:
+    """The frame of all rows before the current one."""
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
 @dataclass(frozen=True)
 class Timeline:
     """How to walk the groups of ``keys`` along ``order``, a pair of non-null BIGINT columns.
 
-    The sorted ``cuts`` suit any rows with the same key and order columns; cuts that were made for
-    other rows can only cost time, not correctness.
+    ``large`` has a sorted sample of each large group. A timeline suits any rows with its key and
+    order columns; one that was planned for other rows can cost time, but not correctness.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, str]
-    cuts: tuple[Cut, ...] = ()
+    large: tuple[tuple[Place, ...], ...] = ()
 
     @classmethod
     def plan(cls, rows: DataFrame, keys: Sequence[str], order: tuple[str, str]) -> "Timeline":
-        """Find the large groups of ``rows``, and where to cut them, from a sample of bounded size."""
-        spark = rows.sparkSession
-        slices = min(_MAX_SLICES, _SLICES_PER_PARTITION * settings.SHUFFLE_PARTITIONS.of(spark))
-        share = min(1.0, _SAMPLES_PER_SLICE / settings.MIN_SLICE_ROWS.of(spark))
-        # The drawn rows are dealt to a fixed number of cells, and one row of each cell is kept.
+        """Find the groups that would fill two slices or more, from a sample of bounded size.
+
+        Rows are drawn by a hash of their identity. Catalyst moves that filter down to the scan, so
+        only the drawn rows are parsed or joined.
+        """
+        partitions = settings.SHUFFLE_PARTITIONS.of(rows.sparkSession)
+        cells = _SAMPLES_PER_SLICE * min(_MAX_SLICES, _SLICES_PER_PARTITION * partitions)
+        share = min(1.0, _SAMPLES_PER_SLICE / settings.MIN_SLICE_ROWS.of(rows.sparkSession))
+        # The drawn rows are dealt to a fixed number of cells, and each cell keeps one of them.
         sample = (
-            rows.sample(share, _SEED)
-            .select(F.struct(_group_hash(keys), *order).alias("point"), F.rand(_SEED).alias("draw"))
-            .groupBy(F.floor(F.col("draw") * (slices * _SAMPLES_PER_SLICE)))
-            .agg(F.min_by("point", "draw").alias("point"))
+            rows.where(f"xxhash64({_identity(rows, keys, order)}, 1) / {2.0**64}D + 0.5 <= {share}D")
+            .selectExpr(f"{_place(rows, _group_hash(keys), keys, order)} AS place")
+            .groupBy(F.expr(f"pmod(hash(place), {cells})"))
+            .agg(F.expr("min_by(place, xxhash64(place)) AS place"))
             .collect()
         )
-        points = sorted(tuple(row.point) for row in sample)
-        groups = [list(members) for _, members in groupby(points, key=lambda point: point[0])]
-        return cls(tuple(keys), order, tuple(cut for group in groups for cut in _even_cuts(group)))
+        places = sorted(Place(*row.place) for row in sample)
+        enough = 2 * _SAMPLES_PER_SLICE if keys else 2
+        groups = [tuple(members) for _, members in groupby(places, key=lambda place: place.group)]
+        return cls(tuple(keys), order, tuple(group for group in groups if len(group) >= enough))
 
-    def pin(self, rows: DataFrame) -> DataFrame:
-        """Store costly ``rows`` if walking them will read them twice, as it does with cuts."""
-        return materialize(rows) if self.cuts else rows
-
-    def look_back(self, rows: DataFrame, depth: int, annotate: Annotate) -> DataFrame:
-        """Apply window functions that look at most ``depth`` rows back, such as ``lag``."""
-
-        def last_rows_before(sliced: DataFrame) -> DataFrame:
-            backwards = self._window(_SLICE).orderBy(*map(F.desc, self.order))
-            tails = (
-                sliced.withColumn("_back", F.row_number().over(backwards))
-                .where(F.col("_back") <= depth)
-                .groupBy(_GROUP, *self.keys, _SLICE)
-                .agg(F.collect_list(F.struct(*rows.columns)).alias("_tail"))
-            )
-            earlier = F.collect_list("_tail").over(self._across().rowsBetween(-depth, -1))
-            return tails.withColumn("_tail", F.flatten(earlier)).select(
-                _GROUP, _SLICE, F.inline("_tail")
-            )
+    @classmethod
+    def look_back(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: tuple[str, str],
+        depth: int,
+        annotate: Annotate,
+    ) -> DataFrame:
+        """Apply window functions that look at most ``depth`` rows back, in one pass over ``rows``.
 
-        return self._walk(rows, annotate, last_rows_before)
+        Sampled rows are real rows, so the stretch from ``depth`` of them before a cut is context
+        enough. The rows in it are sent to both slices.
+        """
+        timeline = cls.plan(rows, keys, order)
+        bounds = [
+            sample[index - back]
+            for sample in timeline.large
+            for index in _cut_indexes(sample, depth)
+            for back in (depth, 0)
+        ]
+        if not bounds:
+            return timeline._walk_whole(rows, annotate)
+        roles = F.expr(f"IF({SLICE} % 2 = 1, array(true, false), array(true))")
+        copies = (
+            timeline._count_passed(rows, bounds)
+            .withColumn(_OWN, F.explode(roles))
+            .withColumn(SLICE, F.expr(f"{SLICE} DIV 2 + IF({_OWN}, 0, 1)"))
+        )
+        return timeline._walk_with_context(copies, annotate)
 
     def running(self, rows: DataFrame, *, inclusive: bool = True, **totals: Total) -> DataFrame:
-        """Add running totals, each given as ``name=(F.sum | F.min | F.max, value)``."""
+        """Add running totals, each given as ``name=(F.sum | F.min | F.max, value)``.
+
+        The context of a slice is one row with the totals of the slices before it.
+        """
 
         def accumulate(frame: DataFrame, window: WindowSpec, own: bool = inclusive) -> DataFrame:
-            reach = window.rowsBetween(Window.unboundedPreceding, 0 if own else -1)
+            reach = so_far(window) if own else before(window)
             return frame.withColumns(
                 {name: fold(name).over(reach) for name, (fold, _) in totals.items()}
             )
 
-        def totals_before(sliced: DataFrame) -> DataFrame:
-            subtotals = sliced.groupBy(_GROUP, *self.keys, _SLICE).agg(
-                *[fold(name).alias(name) for name, (fold, _) in totals.items()]
-            )
-            return accumulate(subtotals, self._across(), own=False)
-
         valued = rows.withColumns({name: value for name, (_, value) in totals.items()})
-        return self._walk(valued, accumulate, totals_before)
+        if not self.large:
+            return self._walk_whole(valued, accumulate)
+        sliced = self._count_passed(valued, self._cuts())
+        subtotals = (
+            sliced.where(self._is_large())
+            .groupBy(_GROUP, *self.keys, SLICE)
+            .agg(*[fold(name).alias(name) for name, (fold, _) in totals.items()])
+        )
+        across = Window.partitionBy(_GROUP, *self.keys).orderBy(SLICE)
+        context = accumulate(subtotals, across, own=False)
+        together = stacked(sliced.withColumn(_OWN, F.lit(True)), context)
+        return self._walk_with_context(together, accumulate)
 
-    def scan(self, rows: DataFrame, step: Annotate) -> DataFrame:
-        """Carry a custom state along each group.
+    def per_slice(self, rows: DataFrame, annotate: Annotate) -> DataFrame:
+        """Apply window functions to each slice alone, for callers that mend the edges themselves.
 
-        ``step`` replaces the state columns of each row by the state after that row. A row that it
-        has produced must, as an input row, be a valid substitute for all the rows it sums up.
+        The column :data:`SLICE` rises along a large group and is null in the others.
         """
+        if not self.large:
+            return self._walk_whole(rows.withColumn(SLICE, F.lit(None).cast("int")), annotate)
+        return self._walk_slices(self._count_passed(rows, self._cuts()), annotate)
 
-        def state_before(sliced: DataFrame) -> DataFrame:
-            within = self._window(_SLICE).orderBy(*self.order)
-            last_rows = (
-                step(sliced.withColumn("_next", F.lead(_SLICE).over(within)), within)
-                .where("_next IS NULL")
-                .select(*sliced.columns)
-            )
-            return (
-                step(last_rows, self._across())
-                .withColumn(_SLICE, F.lead(_SLICE).over(self._across()))
-                .where(F.col(_SLICE).isNotNull())
-                .select(*sliced.columns)
-            )
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """If no group is large, partition by group, so that later steps share this one shuffle."""
+        return rows.repartition(*self.keys) if self.keys and not self.large else rows
 
-        return self._walk(rows, step, state_before)
+    def pin(self, rows: DataFrame) -> DataFrame:
+        """Store costly ``rows`` if a walk will read them twice, as it does with large groups."""
+        return materialize(rows) if self.large else rows
 
-    def _walk(
-        self, rows: DataFrame, annotate: Annotate, context_of: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
-        rows = rows.withColumn(_GROUP, _group_hash(self.keys))
-        if not self.cuts:
-            return annotate(rows, self._window().orderBy(*self.order)).drop(_GROUP)
-        sliced = self._slice(rows)
-        context = context_of(sliced.where(self._is_cut()))
-        together = stacked(sliced.withColumn(_OWN, F.lit(True)), context)
-        window = self._window(_SLICE).orderBy(F.asc_nulls_first(_OWN), *self.order)
-        return annotate(together, window).where(_OWN).drop(_GROUP, _SLICE, _OWN)
-
-    def _window(self, *extra: str) -> WindowSpec:
-        """The hash comes first because Spark sorts fastest on a leading number."""
-        return Window.partitionBy(_GROUP, *self.keys, *extra)
-
-    def _across(self) -> WindowSpec:
-        """One row per slice of a group: at most one more than there are cuts."""
-        return self._window().orderBy(_SLICE)
-
-    def _is_cut(self) -> Column:
-        groups = sorted({cut.group for cut in self.cuts})
-        return F.expr(f"{_GROUP} IN ({', '.join(f'{group}L' for group in groups)})")
-
-    def _slice(self, rows: DataFrame) -> DataFrame:
-        """Number each row of a cut group by the cuts at or before it, found by binary search."""
-        if any(cut.lot for cut in self.cuts):
-            # Stored, because both passes over the rows, and any retry, must see the same draw.
-            rows = materialize(rows.withColumn("_lot", F.rand(_SEED)))
-        else:
-            rows = rows.withColumn("_lot", F.lit(0.0))
-        cuts = literal_array(
-            [cut._asdict() for cut in self.cuts],
-            "group bigint, major bigint, minor bigint, lot double",
+    def _is_large(self) -> str:
+        return f"{_GROUP} IN ({', '.join(f'{sample[0].group}L' for sample in self.large)})"
+
+    def _cuts(self) -> list[Place]:
+        return [sample[index] for sample in self.large for index in _cut_indexes(sample)]
+
+    def _walk_whole(self, rows: DataFrame, annotate: Annotate) -> DataFrame:
+        whole = self.gather(rows).selectExpr("*", f"{_group_hash(self.keys)} AS {_LANE}")
+        return annotate(whole, self._window()).drop(_LANE)
+
+    def _walk_slices(self, rows: DataFrame, annotate: Annotate, *tie_break: str) -> DataFrame:
+        lanes = rows.selectExpr("*", f"{_GROUP} ^ coalesce({SLICE}, 0) AS {_LANE}")
+        return annotate(lanes.repartition(_LANE), self._window(*tie_break)).drop(_GROUP, _LANE)
+
+    def _walk_with_context(self, rows: DataFrame, annotate: Annotate) -> DataFrame:
+        return self._walk_slices(rows, annotate, _OWN).where(_OWN).drop(SLICE, _OWN)
+
+    def _window(self, *tie_break: str) -> WindowSpec:
+        """A lane is a hash of group and slice. Spark sorts fastest on a leading number."""
+        return Window.partitionBy(_LANE, *self.keys).orderBy(*self.order, *tie_break)
+
+    def _count_passed(self, rows: DataFrame, bounds: Sequence[Place]) -> DataFrame:
+        """Give each row of a large group the number of ``bounds`` at or before it as its slice.
+
+        The binary search is one projection per step, as a lambda would break code generation.
+        """
+        fields = ", ".join(f"{name} bigint" for name in Place._fields)
+        table = literal_array([bound._asdict() for bound in bounds], fields)
+        place = _place(rows, _GROUP, self.keys, self.order)
+        rows = rows.selectExpr("*", f"{_group_hash(self.keys)} AS {_GROUP}").selectExpr(
+            "*",
+            f"IF({self._is_large()}, {place}, NULL) AS _place",
+            f"IF({self._is_large()}, 0, NULL) AS {SLICE}",
         )
-        columns = (_GROUP, *self.order, "_lot")
-        place = F.struct(*[F.col(column).alias(name) for column, name in zip(columns, Cut._fields)])
+        passed = F.col(SLICE)
+        for power in reversed(range(len(bounds).bit_length())):
+            further = passed + 2**power
+            reached = F.col("_place") >= F.try_element_at(table, further)
+            rows = rows.withColumn(SLICE, F.when(reached, further).otherwise(passed))
+        return rows.drop("_place")
+
+
+def _group_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(keys)})" if keys else "0L"
+
+
+def _identity(rows: DataFrame, keys: Sequence[str], order: tuple[str, str]) -> str:
+    """The columns that best tell rows apart."""
+    return ", ".join([name for name in ROW_IDENTITY if name in rows.columns] or [*keys, *order])
 
-        def leap(passed: Column, stride: Column) -> Column:
-            reached = F.get(cuts, passed + stride - 1) <= place
-            return F.when(reached, passed + stride).otherwise(passed)
 
-        strides = [2**power for power in reversed(range(len(self.cuts).bit_length()))]
-        number = F.when(self._is_cut(), F.aggregate(F.lit(strides), F.lit(0), leap))
-        return rows.withColumn(_SLICE, number.otherwise(_UNCUT)).drop("_lot")
+def _place(rows: DataFrame, group: str, keys: Sequence[str], order: tuple[str, str]) -> str:
+    values = (group, *order, f"xxhash64({_identity(rows, keys, order)})")
+    return f"struct({', '.join(f'{value} AS {name}' for value, name in zip(values, Place._fields))})"
 
 
-def _group_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
+def _in_lanes(sliced: DataFrame) -> DataFrame:
+    return sliced.selectExpr("*", f"{_GROUP} ^ {SLICE} AS {_LANE}")
 
 
-def _even_cuts(points: list[tuple[int, int, int]]) -> Iterator[Cut]:
-    """The cuts that divide the sorted sample of one group into equal parts."""
-    parts = len(points) // _SAMPLES_PER_SLICE
-    for part in range(1, parts):
-        index = len(points) * part // parts
-        first = bisect_left(points, points[index])
-        ties = bisect_right(points, points[index]) - first
-        yield Cut(*points[index], (index - first) / ties if ties >= _SAMPLES_PER_SLICE else 0.0)
+def _cut_indexes(sample: Sequence[Place], at_least: int = 1) -> list[int]:
+    """Where to cut the sample of a group into equal parts of ``at_least`` so many rows."""
+    parts = min(max(2, len(sample) // _SAMPLES_PER_SLICE), len(sample) // at_least)
+    return [len(sample) * part // parts for part in range(1, parts)]

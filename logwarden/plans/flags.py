@@ -11,8 +11,7 @@ from logwarden.operators.sequences import FAIL, SUCCESS, fail_warnings, has_stat
 from logwarden.operators.windows import Windows
 from logwarden.sinks.scratch import materialize, output_folder
 from logwarden.sinks.store import FLAG_LIFE, Store, flag_key
-from logwarden.sources.formats import parse_logins, readable
-from logwarden.sources.tables import Source, read_table, user_logins
+from logwarden.sources.tables import Source, login_lines, read_table, user_logins
 
 
 def inherited_store(spark: SparkSession, source: Source, folder: str) -> Store:
@@ -28,8 +27,7 @@ def fail_flag_store_upsert(
     Returns the whole store. All flags appear at once, and a rerun changes nothing.
     """
     store = inherited_store(spark, source, output_folder(spark, output))
-    logins = readable(parse_logins(read_table(spark, source, "login_log"))).drop("arrived_at")
-    store.put_flags(fail_warnings(materialize(logins)))
+    store.put_flags(fail_warnings(login_lines(spark, source)))
     return store.read()
 
 

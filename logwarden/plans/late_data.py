@@ -20,8 +20,7 @@ from logwarden.operators.timeline import Timeline
 from logwarden.operators.windows import HOT_WINDOWS, rankings
 from logwarden.sinks.keyed_table import KeyedTable
 from logwarden.sinks.scratch import materialize, output_folder, save
-from logwarden.sources.formats import parse_logins, parse_requests, readable
-from logwarden.sources.tables import Source, read_table
+from logwarden.sources.tables import Source, login_lines, read_table, request_lines
 
 DISORDER_BOUNDS = (0, SECOND, 2 * SECOND, 5 * SECOND, 30 * SECOND, 5 * MINUTE)
 
@@ -73,7 +72,7 @@ def late_logins(spark: SparkSession, source: Source, output: str | None = None)
 
     ``late_logins`` keeps all their columns, so that they can be processed again.
     """
-    logins = materialize(readable(parse_logins(read_table(spark, source, "login_log"))))
+    logins = login_lines(spark, source)
     late = (
         with_mark(logins, "event_time")
         .selectExpr(*logins.columns, "mark - event_time AS behind_ms")
@@ -87,7 +86,7 @@ def disorder_bound_sweep(spark: SparkSession, source: Source) -> DataFrame:
     """Count the messages of each log that several bounds on disorder would call late."""
 
     def sweep(name: str, time: str) -> DataFrame:
-        messages = read_table(spark, source, name, time).select("msg_id", "arrived_at", time)
+        messages = read_table(spark, source, name, time)
         # Copies of a message are neighbours in arrival order, so the same pass can skip them.
         replayed = with_mark(messages, time, before=(F.max, F.struct(*ARRIVAL_ORDER)))
         behind = F.col("mark") - F.col(time)
@@ -109,7 +108,7 @@ def disorder_bound_sweep(spark: SparkSession, source: Source) -> DataFrame:
 def late_ranking_drift(spark: SparkSession, source: Source) -> DataFrame:
     """Find the windows whose live ranking was wrong for want of late lines, and the right one."""
     counts = (
-        HOT_WINDOWS.assign(_request_lines(spark, source), "timest")
+        HOT_WINDOWS.assign(request_lines(spark, source), "timest")
         .groupBy("window_end", "url")
         .agg(F.count("*").alias("n_full"), F.count_if(in_time_for_window()).alias("n_live"))
     )
@@ -143,7 +142,7 @@ def late_warning_corrections(
     Returns the corrections, and merges them into the :func:`warning_table` of ``output``, which
     starts as the live warnings. Merging them again changes nothing.
     """
-    logins = materialize(readable(parse_logins(read_table(spark, source, "login_log"))))
+    logins = login_lines(spark, source)
     columns = ["msg_id", "user_id", "fail_ip", "last_fail_time"]
     punctual = logins.where(late_fault("event_time").isNull())
     live = materialize(fail_warnings(punctual).select(*columns))
@@ -168,14 +167,9 @@ def warning_table(spark: SparkSession, output: str) -> KeyedTable:
     )
 
 
-def _request_lines(spark: SparkSession, source: Source) -> DataFrame:
-    requests = readable(parse_requests(read_table(spark, source, "req_log")))
-    return requests.selectExpr("msg_id", "arrived_at", "timest", "req_uri AS url")
-
-
 def _replayed_windows(spark: SparkSession, source: Source) -> DataFrame:
     """Each readable request line with its ``mark``, once for each of its windows."""
-    marked = with_mark(materialize(_request_lines(spark, source)), "timest")
+    marked = with_mark(request_lines(spark, source), "timest")
     return HOT_WINDOWS.assign(marked, "timest")
 
 

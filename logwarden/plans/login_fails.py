@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from logwarden.functions.frames import stacked
 from logwarden.functions.times import HOUR, MINUTE, SECOND, floor_to, utc_date
+from logwarden.operators.deadlines import own_deadline_alerts, rule_terms
 from logwarden.operators.lateness import ARRIVAL_ORDER, in_arrival_order
-from logwarden.operators.runs import FailRuns, rule_terms
+from logwarden.operators.runs import FailRuns
 from logwarden.operators.sequences import (
     EVENT_ORDER,
     FAIL,
@@ -66,9 +67,8 @@ def fail_sequences_arrival_order(spark: SparkSession, source: Source) -> DataFra
 
 def fail_sequences_by_address(spark: SparkSession, source: Source) -> DataFrame:
     """Find five fails in a row from one address within thirty seconds, on whichever accounts."""
-    logins = read_table(spark, source, "logins", "ip", "event_time").drop("arrived_at")
     matches = match_sequence(
-        logins,
+        read_table(spark, source, "logins", "ip", "event_time"),
         ["ip"],
         EVENT_ORDER,
         [has_status(FAIL)] * ADDRESS_FAILS_IN_A_ROW,
@@ -87,19 +87,25 @@ def fail_sequences_by_address(spark: SparkSession, source: Source) -> DataFrame:
 
 def fail_runs(spark: SparkSession, source: Source) -> DataFrame:
     """Sum up every unbroken run of a user's fails: its span, length, addresses and what ended it."""
-    logins = user_logins(spark, source).drop("arrived_at").withColumn("failed", has_status(FAIL))
+    logins = user_logins(spark, source).withColumn("failed", has_status(FAIL))
     timeline = Timeline.plan(logins, ["user_id"], EVENT_ORDER)
     # A run's fails and the login that ends it have the same number of other logins before them.
     runs = (
         timeline.running(logins, inclusive=False, breaks=(F.sum, F.expr("IF(failed, NULL, 1)")))
+        .groupBy("user_id", "breaks", "failed", F.expr("IF(failed, ip, event_type) AS detail"))
+        .agg(
+            F.min("event_time").alias("first"),
+            F.max("event_time").alias("last"),
+            F.count("*").alias("n"),
+        )
         .groupBy("user_id", "breaks")
         .agg(
-            F.min("event_time").alias("first_fail_time"),
-            F.expr("max(IF(failed, event_time, NULL)) AS last_fail_time"),
-            F.count_if("failed").alias("n_fails"),
-            F.expr("count(DISTINCT IF(failed, ip, NULL)) AS n_addresses"),
-            F.bool_and("failed").alias("is_open"),
-            F.expr("max(IF(failed, NULL, event_type)) AS ended_by"),
+            F.expr("min(first) AS first_fail_time"),
+            F.expr("max(last) FILTER (WHERE failed) AS last_fail_time"),
+            F.expr("sum(n) FILTER (WHERE failed) AS n_fails"),
+            F.expr("count(detail) FILTER (WHERE failed) AS n_addresses"),
+            F.expr("bool_and(failed) AS is_open"),
+            F.expr("max(detail) FILTER (WHERE NOT failed) AS ended_by"),
         )
         .where("n_fails > 0")
         .fillna({"breaks": 0})
@@ -119,9 +125,7 @@ def detector_comparison(spark: SparkSession, source: Source) -> DataFrame:
     ruled = logins.withColumns(
         {"max_times": F.lit(FAILS_IN_A_ROW - 1), "duration_s": F.lit(SEQUENCE_SPAN // SECOND)}
     )
-    by_rule = FailRuns.of(
-        ruled.withColumn("account", F.col("user_id")), ["account"], note=rule_terms()
-    ).own_deadline_alerts()
+    by_rule = own_deadline_alerts(FailRuns.of(ruled, ["user_id"], note=rule_terms()))
     return (
         stacked(
             fail_warnings(logins).selectExpr("user_id", "true AS by_pattern"),

@@ -11,6 +11,14 @@ from pyspark.sql import functions as F
 
 from logwarden.functions.frames import stacked
 from logwarden.functions.times import DUSK, SECOND, utc_date
+from logwarden.operators.deadlines import (
+    alert_message,
+    check_deadlines,
+    deadline_alerts,
+    over_limit,
+    own_deadline_alerts,
+    rule_terms,
+)
 from logwarden.operators.intervals import rolling_counts
 from logwarden.operators.lateness import LOGIN_DISORDER, with_mark
 from logwarden.operators.rules import (
@@ -20,14 +28,14 @@ from logwarden.operators.rules import (
     fan_out_in_force,
     versions_of,
 )
-from logwarden.operators.runs import FailRuns, alert_message, beyond_limit, rule_terms
+from logwarden.operators.runs import FailRuns
 from logwarden.operators.sequences import FAIL, has_status
 from logwarden.operators.timeline import Timeline
 from logwarden.plans.rule_log import active_rules
 from logwarden.sinks.day_table import replace_table
 from logwarden.sinks.scratch import materialize, output_folder, save_measured
-from logwarden.sources.formats import parse_logins, parse_rules, readable
-from logwarden.sources.tables import Source, read_table
+from logwarden.sources.formats import parse_rules, readable
+from logwarden.sources.tables import Source, login_lines, read_table
 
 log = logging.getLogger(__name__)
 
@@ -48,22 +56,21 @@ def dynamic_rule_backfill(
     _, measured = save_measured(invalid, f"{folder}/invalid_changes", count=F.count("*"))
     if measured["count"]:
         log.warning("%d invalid rule changes; see %s/invalid_changes", measured["count"], folder)
-    alerts = _runs_under_rules_in_force(spark, source).deadline_alerts().select(*ALERT_COLUMNS)
+    alerts = deadline_alerts(_runs_under_rules_in_force(spark, source)).select(*ALERT_COLUMNS)
     dated = alerts.withColumn("fire_day", utc_date("fire_time"))
     return replace_table(dated, f"{folder}/alerts", "fire_day").drop("fire_day")
 
 
 def rule_alerts_per_run(spark: SparkSession, source: Source) -> DataFrame:
     """Raise at most one alert per run, at its own deadline, under the version that saw it begin."""
-    alerts = _runs_under_rules_in_force(spark, source).own_deadline_alerts()
-    return alerts.select(
-        *RULE_KEYS, "first_fail_time", "version_id", "user_id", "last_fail_time", "n_fails", "fire_time"
-    )
+    alerts = own_deadline_alerts(_runs_under_rules_in_force(spark, source, "version_id"))
+    run = ("first_fail_time", "version_id", "user_id", "last_fail_time", "n_fails")
+    return alerts.select(*RULE_KEYS, *run, "fire_time")
 
 
 def rule_backtest_alerts(spark: SparkSession, source: Source) -> DataFrame:
-    """Run today's rules over the whole history, marking alerts owed to an earlier run's deadline."""
-    alerts = runs_under_current_rules(spark, source).deadline_alerts()
+    """Run today's rules over the whole history, marking alerts due to an earlier run's deadline."""
+    alerts = deadline_alerts(runs_under_current_rules(spark, source))
     return alerts.selectExpr(*ALERT_COLUMNS, "deadline = fire_time AS own_deadline")
 
 
@@ -76,13 +83,14 @@ def rule_rolling_fail_peaks(spark: SparkSession, source: Source) -> DataFrame:
     )
     return (
         counts.where("rolling > max_times")
-        .groupBy(*RULE_KEYS)
+        .groupBy(*RULE_KEYS, "max_times")
         .agg(
             F.min("event_time").alias("first_breach_time"),
             F.max("rolling").alias("peak_count"),
             F.min(F.struct(-F.col("rolling"), "event_time"))["event_time"].alias("peak_time"),
             F.sum("n_rows").alias("n_breaching"),
         )
+        .drop("max_times")
     )
 
 
@@ -94,35 +102,37 @@ def dynamic_rule_arrival_replay(spark: SparkSession, source: Source) -> DataFram
     its terms. And a deadline is checked right after the first login whose time is five seconds past
     it, or at the end of the log, so logins after the deadline can still sway the check.
     """
-    logins = materialize(readable(parse_logins(read_table(spark, source, "login_log"))))
+    logins = login_lines(spark, source)
     numbered = materialize(
-        with_mark(logins, "event_time", position=(F.sum, F.lit(1))).fillna({"position": 0})
+        with_mark(logins, "event_time", position=(F.sum, F.lit(1))).selectExpr(
+            *logins.columns,
+            "coalesce(position, 0) AS position",
+            "mark IS NULL OR event_time > mark AS raises_mark",
+        )
     )
     versions = versions_of(readable(parse_rules(read_table(spark, source, "login_rule"))))
-    keyed = fan_out_in_force(numbered, versions).withColumn("copy", F.col("rule_id").cast("bigint"))
-    terms = {**rule_terms(), "rule_id": F.col("rule_id")}
-    runs = (
-        FailRuns.of(keyed, ["group_key"], note=terms, order=("position", "copy"))
-        .where(F.col("opens_run") | beyond_limit())
-        .stored()
-    )
-    deadlines = runs.rows.where("opens_run").selectExpr(
+    keyed = fan_out_in_force(numbered, versions).selectExpr("*", "bigint(rule_id) AS copy")
+    terms = rule_terms("user_id", "rule_id")
+    runs = FailRuns.of(keyed, ["group_key"], note=terms, order=("position", "copy"))
+    marked = runs.marked(F.col("opens_run") | over_limit(runs.timeline), reused=True)
+    deadlines = marked.where("opens_run").selectExpr(
         "group_key", "position AS set_at", "run.deadline AS fire_time"
     )
-    alerts = runs.alerts_at(_when_due(deadlines, numbered))
+    checks = runs.timeline.pin(_when_due(deadlines, numbered))
+    alerts = check_deadlines(runs.timeline, marked, checks, own=False)
     return alerts.select(*ALERT_COLUMNS, alert_message().alias("msg"))
 
 
 def runs_under_current_rules(spark: SparkSession, source: Source) -> FailRuns:
     """The runs of all stored logins under each rule that holds now."""
     keyed = fan_out(read_table(spark, source, "logins", "event_time"), active_rules(spark, source))
-    return FailRuns.of(keyed, RULE_KEYS, note=rule_terms())
+    return FailRuns.of(keyed, RULE_KEYS, note=rule_terms("user_id"))
 
 
-def _runs_under_rules_in_force(spark: SparkSession, source: Source) -> FailRuns:
+def _runs_under_rules_in_force(spark: SparkSession, source: Source, *noted: str) -> FailRuns:
     versions = versions_of(read_table(spark, source, "rule_changes"))
     keyed = fan_out_in_force(read_table(spark, source, "logins", "event_time"), versions)
-    return FailRuns.of(keyed, RULE_KEYS, note={**rule_terms(), "version_id": F.col("version_id")})
+    return FailRuns.of(keyed, RULE_KEYS, note=rule_terms("user_id", *noted))
 
 
 def _when_due(deadlines: DataFrame, numbered: DataFrame) -> DataFrame:
@@ -130,13 +140,13 @@ def _when_due(deadlines: DataFrame, numbered: DataFrame) -> DataFrame:
 
     Going down from the highest watermark, the least position so far is the first to get that high.
     """
-    advances = numbered.where("mark IS NULL OR event_time > mark").selectExpr(
+    advances = numbered.where("raises_mark").selectExpr(
         f"{LOGIN_DISORDER} - event_time AS depth", "0L AS turn", "position"
     )
-    both = stacked(advances, deadlines.selectExpr("*", "-fire_time AS depth", "1L AS turn"))
+    both = stacked(advances, deadlines.selectExpr("*", "-fire_time AS depth", "1 + set_at AS turn"))
     reached = Timeline.plan(both, (), ("depth", "turn")).running(
         both, position=(F.min, F.col("position"))
     )
-    return reached.where("turn = 1").selectExpr(
+    return reached.where("turn > 0").selectExpr(
         "group_key", "fire_time", f"greatest(set_at, coalesce(position, {DUSK})) AS due"
     )

@@ -4,18 +4,22 @@ Here a run alerts once if it is still open, and longer than tolerated, at its ow
 """
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import product
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwarden.functions.frames import literal_rows, one_row_each, stacked
 from logwarden.functions.times import SECOND
+from logwarden.operators.deadlines import own_deadline_alerts
 from logwarden.operators.joins import skew_join
 from logwarden.operators.labels import address_labels
-from logwarden.operators.runs import FailRuns, standing_fails
+from logwarden.operators.runs import FailRuns, open_at
 from logwarden.plans.rule_alerts import runs_under_current_rules
 from logwarden.plans.rule_log import active_rules
+from logwarden.schemas import ROW_IDENTITY
 from logwarden.sinks.scratch import materialize
 from logwarden.sources.tables import Source, read_table
 
@@ -46,7 +50,7 @@ def rule_threshold_sweep(spark: SparkSession, source: Source) -> DataFrame:
     ]
     keyed = (
         read_table(spark, source, "logins", "event_time")
-        .select("msg_id", "event_time", "event_type", one_row_each(*keyings))
+        .select(*ROW_IDENTITY, "event_time", "event_type", one_row_each(*keyings))
         .where("complete")
     )
     every_key = literal_rows(spark, [{"key_names": n} for n in CANDIDATE_KEYS], "key_names string")
@@ -95,8 +99,7 @@ def rule_redundancy(spark: SparkSession, source: Source) -> DataFrame:
     """
     rule_set = F.sort_array(F.collect_set("rule_id")).alias("rules")
     caught = (
-        runs_under_current_rules(spark, source)
-        .own_deadline_alerts()
+        own_deadline_alerts(runs_under_current_rules(spark, source))
         .where("user_id IS NOT NULL")
         .groupBy("user_id")
         .agg(rule_set)
@@ -129,14 +132,13 @@ def rule_redundancy(spark: SparkSession, source: Source) -> DataFrame:
 
 def _alerts_per_group(logins: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The groups that may alert, with a column per candidate that counts their alerting runs."""
-
-    def deadline(duration: int):
-        return F.expr(f"run.first_fail_time + {duration * SECOND}")
-
-    in_reach = (F.col("fails") > min(MAX_TIMES)) & (F.col("event_time") <= deadline(max(DURATIONS_S)))
-    lengths = [standing_fails(deadline(duration)).alias(f"at_{duration}") for duration in DURATIONS_S]
+    judged = {
+        duration: open_at(f"run.first_fail_time + {duration * SECOND}") for duration in DURATIONS_S
+    }
+    too_long = F.col("fails") > min(MAX_TIMES)
     alerts = [
-        F.expr(f"count_if(at_{duration} > {limit}) AS {name}")
+        F.count_if(judged[duration] & (F.col("fails") > limit)).alias(name)
         for name, (duration, limit) in _CANDIDATES.items()
     ]
-    return FailRuns.of(logins, keys).where(in_reach).per_run().agg(*lengths).groupBy(*keys).agg(*alerts)
+    marked = FailRuns.of(logins, keys).marked(too_long & reduce(or_, judged.values()))
+    return marked.groupBy(*keys).agg(*alerts)

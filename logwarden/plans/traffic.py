@@ -114,9 +114,8 @@ def page_traffic_spikes(spark: SparkSession, source: Source) -> DataFrame:
 
 def request_sequences(spark: SparkSession, source: Source) -> DataFrame:
     """Find users who search, view and post in direct succession within thirty seconds."""
-    requests = read_table(spark, source, "requests", "user_id", "timest")
     matches = match_sequence(
-        requests.select("msg_id", "user_id", "timest", "event", "req_uri"),
+        read_table(spark, source, "requests", "user_id", "timest"),
         ["user_id"],
         REQUEST_ORDER,
         [F.col("event") == event for event in ("search", "view", "post")],
@@ -142,11 +141,10 @@ def page_importance(spark: SparkSession, source: Source) -> DataFrame:
         in_visit = F.col("timest") - F.lag("timest").over(window) < VISIT_GAP
         return rows.withColumn("src", F.when(in_visit & (previous != F.col("url")), previous))
 
-    views = page_views(spark, source, "user_id").select("user_id", *REQUEST_ORDER, "url")
+    views = page_views(spark, source, "user_id")
     # A request that is no move has a null source, which keeps its page among the nodes.
     arrivals = materialize(
-        Timeline.plan(views, ["user_id"], REQUEST_ORDER)
-        .look_back(views, 1, recall_previous)
+        Timeline.look_back(views, ["user_id"], REQUEST_ORDER, 1, recall_previous)
         .groupBy("src", F.col("url").alias("dst"))
         .agg(F.count("src").alias("weight"))
     )

@@ -22,6 +22,7 @@ from logwarden.functions.text import (
     has_value,
     integer,
     is_time,
+    padded_integer,
     unpadded,
 )
 
@@ -113,8 +114,7 @@ def _split(needed: int) -> tuple[Column, list[Column], Column]:
 def _request_layers() -> _Layers:
     fields, (time, event, uri, ip, user), fault = _split(5)
     numbers = computed_once(
-        timest=integer(time, "bigint", padded=True),
-        user_id=integer(field_value(user), "int", padded=True),
+        timest=padded_integer(time, "bigint"), user_id=padded_integer(field_value(user), "int")
     )
     complete = has_value(event) & has_value(uri) & has_value(ip) & has_value(user)
     fault = (

@@ -10,6 +10,7 @@ from os import PathLike
 from pyspark.sql import DataFrame, SparkSession
 
 from logwarden import schemas
+from logwarden.sources.formats import parse_logins, parse_requests, readable
 from logwarden.sources.topics import Topic
 
 Source = str | PathLike | Mapping[str, Topic]
@@ -27,6 +28,8 @@ def topic_of(source: Source, name: str) -> Topic:
 def read_table(spark: SparkSession, source: Source, name: str, *required: str) -> DataFrame:
     """A table under its declared schema, without the rows that lack a ``required`` column."""
     rows = topic_of(source, name).read(spark, schemas.TABLES[name])
+    if name in schemas.HISTORY_TABLES:
+        rows = rows.selectExpr("*", "_metadata.row_index AS row_no")
     if required:
         rows = rows.where(" AND ".join(f"{column} IS NOT NULL" for column in required))
     return rows
@@ -37,6 +40,17 @@ def stream_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     return topic_of(source, name).stream(spark, schemas.TABLES[name])
 
 
+def request_lines(spark: SparkSession, source: Source) -> DataFrame:
+    """The readable lines of the request topic, typed, with the page as ``url``."""
+    requests = readable(parse_requests(read_table(spark, source, "req_log")))
+    return requests.withColumnRenamed("req_uri", "url")
+
+
+def login_lines(spark: SparkSession, source: Source) -> DataFrame:
+    """The readable lines of the login topic, typed."""
+    return readable(parse_logins(read_table(spark, source, "login_log")))
+
+
 def page_views(spark: SparkSession, source: Source, *required: str) -> DataFrame:
     """The stored requests that have a time and a page, with the page as ``url``."""
     requests = read_table(spark, source, "requests", "timest", "req_uri", *required)

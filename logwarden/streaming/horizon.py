@@ -4,16 +4,11 @@ Messages that arrive over five seconds after their own time are set aside. So al
 before the *horizon*, five seconds behind the clock, are known, and what follows from them is final.
 """
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logwarden.functions.frames import stacked
 from logwarden.operators.lateness import LOGIN_DISORDER
-from logwarden.operators.runs import FailRuns, lone_runs
-from logwarden.operators.sequences import EVENT_ORDER
-from logwarden.operators.timeline import Timeline
+from logwarden.operators.runs import FailRuns, open_at
 from logwarden.streaming.clocked import Step
 
 
@@ -33,27 +28,13 @@ def emit_by_time(step: Step, name: str, rows: DataFrame, time: str) -> DataFrame
     return step.emit(name, unsettled, settled=F.col(time) < horizon(step.clock))
 
 
-def resumed_runs(
-    step: Step,
-    logins: DataFrame,
-    keys: Sequence[str],
-    *,
-    note: Mapping[str, Column] | None = None,
-    keep: Sequence[str] = (),
-    wake: Sequence[DataFrame] = (),
-) -> FailRuns:
-    """The runs of the :func:`recent` ``logins``, continuing those that were open at the last horizon.
+def resume_runs(step: Step, runs: FailRuns, wanted: Column) -> DataFrame:
+    """Mark the runs of the :func:`recent` logins, continuing those open at the last horizon.
 
-    An open run is one row of state, however long it is. It takes part only if its group has a login
-    or appears in one of ``wake``; the others are passed on as they are.
+    An open run is one row of state, however long it is: its latest fail.
     """
-    rows = lone_runs(logins, [*keys, *EVENT_ORDER, *keep], note)
-    open_runs = step.recall("open_runs", rows.schema)
-    active = stacked(*[frame.select(*keys) for frame in (logins, *wake)]).distinct()
-    resumed = open_runs.join(active, list(keys), "left_semi")
-    timeline = Timeline.plan(logins, keys, EVENT_ORDER)
-    runs = FailRuns.joined(timeline, rows.unionByName(resumed)).stored()
-    still_open = runs.where(F.col("event_time") < horizon(step.clock)).last_rows().where("in_run")
-    idle = open_runs.join(active, list(keys), "left_anti")
-    step.keep("open_runs", idle.unionByName(still_open))
-    return runs
+    still_open = open_at(str(horizon(step.clock) - 1))
+    earlier = step.recall("open_runs", runs.pieces.schema)
+    marked = runs.resuming(earlier).marked(still_open | wanted, reused=True)
+    step.keep("open_runs", marked.where(still_open).select(*earlier.columns))
+    return marked.where(wanted)

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwarden.operators.flags import while_flagged
+from logwarden.operators.runs import FOREVER, FailRuns
 from logwarden.operators.sequences import SEQUENCE_SPAN, fail_warnings, guessed_passwords
 from logwarden.sinks.keyed_table import KeyedTable, hash_buckets
 from logwarden.sinks.scratch import output_folder
 from logwarden.sinks.store import FLAG_LIFE, Store, flag_key
 from logwarden.sources.tables import Source
 from logwarden.streaming.clocked import ClockedJob, Step
-from logwarden.streaming.horizon import emit_by_time, recent, resumed_runs
+from logwarden.streaming.horizon import emit_by_time, horizon, recent, resume_runs
 from logwarden.streaming.inputs import login_stream, request_stream
 from logwarden.streaming.runner import TO_THE_END, Run
 
@@ -92,8 +93,9 @@ def open_fail_runs_stream(
     )
 
     def advance(step: Step) -> None:
-        runs = resumed_runs(step, recent(step, "login_log", "event_time"), ["user_id"], keep=["ip"])
-        latest = runs.last_rows().selectExpr(
+        runs = FailRuns.of(recent(step, "login_log", "event_time"), ["user_id"], keep=["ip"])
+        is_news = F.expr(f"until = {FOREVER} AND event_time >= {horizon(step.since)}")
+        latest = resume_runs(step, runs, is_news).selectExpr(
             "user_id",
             "fails AS n_fails",
             "run.first_fail_time",

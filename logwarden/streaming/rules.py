@@ -4,14 +4,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logwarden.functions.times import arrival_ms
+from logwarden.operators.deadlines import (
+    alert_message,
+    check_deadlines,
+    keeps_deadline_alive,
+    over_limit,
+    rule_terms,
+)
 from logwarden.operators.rules import RULE_KEYS, fan_out_in_force, is_delete, versions_of
-from logwarden.operators.runs import alert_message, rule_terms
+from logwarden.operators.runs import FailRuns
 from logwarden.sinks.keyed_table import KeyedTable
 from logwarden.sinks.scratch import output_folder, save
 from logwarden.sources.formats import readable, unreadable
 from logwarden.sources.tables import Source, read_table
 from logwarden.streaming.clocked import ClockedJob, Step
-from logwarden.streaming.horizon import emit_by_time, horizon, recent, resumed_runs
+from logwarden.streaming.horizon import emit_by_time, horizon, recent, resume_runs
 from logwarden.streaming.inputs import login_stream, rule_stream
 from logwarden.streaming.runner import TO_THE_END, Run, for_each_batch
 
@@ -42,13 +49,17 @@ def dynamic_rule_job(
 
     def advance(step: Step) -> None:
         keyed = fan_out_in_force(recent(step, "login_log", "event_time"), _versions(step))
-        waiting = step.recall("deadlines", "rule_id int, group_key string, fire_time bigint")
-        runs = resumed_runs(step, keyed, RULE_KEYS, note=rule_terms(), wake=[waiting])
-        # Runs that open beyond the horizon are followed again by the next step.
-        certain = runs.where(F.col("event_time") < horizon(step.clock)).deadlines()
-        ahead = waiting.unionByName(certain).where(F.col("fire_time") >= horizon(step.clock))
-        step.keep("deadlines", ahead.distinct())
-        alerts = runs.deadline_alerts(earlier=waiting).select(
+        runs = FailRuns.of(keyed, RULE_KEYS, note=rule_terms("user_id"))
+        # A run that opens beyond the horizon is followed again by the next step, deadline and all.
+        edge = horizon(step.clock)
+        sets_deadline = F.expr(f"opens_run AND event_time < {edge} AND run.deadline >= {edge}")
+        wanted = sets_deadline | keeps_deadline_alive() | over_limit(runs.timeline)
+        marked = resume_runs(step, runs, wanted)
+        added = marked.where(sets_deadline).selectExpr(*RULE_KEYS, "run.deadline AS fire_time")
+        waiting = step.recall("deadlines", added.schema)
+        step.keep("deadlines", waiting.where(f"fire_time >= {edge}").unionByName(added))
+        checks = waiting.withColumn("due", F.col("fire_time"))
+        alerts = check_deadlines(runs.timeline, marked, checks).select(
             *RULE_KEYS,
             "fire_time",
             "user_id",
