@@ -18,6 +18,9 @@ from logwarden.sinks.scratch import materialize
 # The ``until`` of a group's last login.
 FOREVER = 2**63 - 1
 
+# The rows of a slice whose marks may depend on another slice.
+_AT_EDGE = f"{SLICE} IS NOT NULL AND (_leading OR until = {FOREVER})"
+
 
 @dataclass(frozen=True)
 class FailRuns:
@@ -69,8 +72,7 @@ class FailRuns:
         if not self.timeline.large:
             rows = rows.where(wanted).drop(SLICE, "_leading", "_start")
             return materialize(rows) if reused else rows
-        at_edge = F.expr(f"{SLICE} IS NOT NULL AND (_leading OR until = {FOREVER})")
-        stitched = self._stitch(materialize(rows.where(wanted | at_edge)))
+        stitched = self._stitch(materialize(rows.where(wanted | F.expr(_AT_EDGE))))
         return stitched.where(wanted).drop(SLICE, "_leading", "_start")
 
     def _mark(self, pieces: DataFrame, window: WindowSpec) -> DataFrame:
@@ -98,7 +100,7 @@ class FailRuns:
         """
         keys = self.timeline.keys
         across = Window.partitionBy(*keys).orderBy(SLICE)
-        rows = rows.withColumn("_part", F.struct(*keys, SLICE))
+        rows = rows.withColumn("_part", F.when(F.expr(_AT_EDGE), F.struct(*keys, SLICE)))
         last_rows = (
             rows.where(f"{SLICE} IS NOT NULL AND until = {FOREVER}")
             .withColumn("fails", F.expr("IF(in_run, fails, 0)"))

@@ -6,10 +6,11 @@ A window is named by its exclusive end, ``window_end``, in epoch milliseconds.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from logwarden.functions.times import SECOND, floor_to
+from logwarden.operators.joins import skew_join
 
 # Follows every page of a published ranking, the last one too.
 RANKING_SEPARATOR = "#-#"
@@ -42,17 +43,8 @@ class Windows:
         return rows.withColumn("window_end", F.explode(ends))
 
     def count(self, rows: DataFrame, time: str, keys: Sequence[str]) -> DataFrame:
-        """``window_end, keys, cnt`` for every window and key that has a row.
-
-        Where windows overlap much, rows are first counted per slide. That leaves a key at most one
-        count per slide, so its counts can meet in one task and be copied to their windows there.
-        """
-        if self.overlap <= 2:
-            weighted, weight = rows, F.count("*")
-        else:
-            slides = rows.groupBy(floor_to(time, self.slide).alias(time), *keys).count()
-            weighted, weight = slides.repartition(*keys), F.sum("count")
-        return self.assign(weighted, time).groupBy("window_end", *keys).agg(weight.alias("cnt"))
+        """``window_end, keys, cnt`` for every window and key that has a row."""
+        return self.assign(rows, time).groupBy("window_end", *keys).agg(F.count("*").alias("cnt"))
 
 
 # The windows in which pages compete, and how many of them are published as hot.
@@ -60,6 +52,14 @@ HOT_WINDOWS = Windows(size=10 * SECOND, slide=5 * SECOND)
 HOT_PAGES = 2
 
 
+def per_page() -> WindowSpec:
+    """A page's counts over time: at most one row per window, however popular the page is.
+
+    Many pages begin alike, which makes them slow to sort, so a hash goes first.
+    """
+    return Window.partitionBy(F.xxhash64("url"), "url")
+
+
 def top_pages(scores: DataFrame, k: int, per: Sequence[str], by: str = "cnt") -> DataFrame:
     """The ``k`` best ``url`` values of each ``per`` group with their ``page_rank``.
 
@@ -72,6 +72,39 @@ def top_pages(scores: DataFrame, k: int, per: Sequence[str], by: str = "cnt") ->
     )
 
 
+def top_pages_of_long_windows(views: DataFrame, time: str, windows: Windows, k: int) -> DataFrame:
+    """The exact :func:`top_pages` of heavily overlapping windows, without copying the long tail.
+
+    Requests are counted per slide. The leaders of the slides alone give each window a floor under
+    its ``k``-th count, and a page that stays below the floor of every window around a slide is not
+    copied to them (after Cao and Wang, "Efficient top-k query calculation", PODC 2004).
+    """
+
+    def leaders(slides: DataFrame) -> DataFrame:
+        counts = windows.assign(slides, "slide").groupBy("window_end", "url")
+        return top_pages(counts.agg(F.sum("cnt").alias("cnt")), k, ["window_end"])
+
+    slides = views.groupBy(floor_to(time, windows.slide).alias("slide"), "url").agg(
+        F.count("*").alias("cnt")
+    )
+    its_slides = f"sequence(window_end - {windows.size}, window_end - 1, {windows.slide})"
+    floors = (
+        leaders(top_pages(slides, k, ["slide"]))
+        .where(F.col("page_rank") == k)
+        .selectExpr(f"explode({its_slides}) AS slide", "cnt")
+        .groupBy("slide")
+        .agg(F.expr(f"IF(count(*) = {windows.overlap}, min(cnt), 0) AS floor"))
+    )
+    reach = windows.size - windows.slide
+    around = per_page().orderBy("slide").rangeBetween(-reach, reach)
+    return leaders(
+        skew_join(slides, floors, ["slide"], "left")
+        .repartition("url")
+        .withColumn("at_most", F.sum("cnt").over(around))
+        .where("at_most >= coalesce(floor, 0)")
+    )
+
+
 def rankings(
     counts: DataFrame, k: int = HOT_PAGES, per: Sequence[str] = ("window_end",)
 ) -> DataFrame:

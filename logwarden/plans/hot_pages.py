@@ -1,10 +1,17 @@
 """Which pages are hot, over the stored request logs."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwarden.functions.times import HOUR, MINUTE, floor_to, utc_date
-from logwarden.operators.windows import HOT_PAGES, HOT_WINDOWS, Windows, top_pages
+from logwarden.operators.windows import (
+    HOT_PAGES,
+    HOT_WINDOWS,
+    Windows,
+    per_page,
+    top_pages,
+    top_pages_of_long_windows,
+)
 from logwarden.plans.ingest import sorted_out
 from logwarden.sinks.day_table import ALL_DAYS, Days, replace_days
 from logwarden.sinks.scratch import output_folder
@@ -52,8 +59,8 @@ def sliding_page_counts(spark: SparkSession, source: Source) -> DataFrame:
 
 def hot_pages_last_hour(spark: SparkSession, source: Source) -> DataFrame:
     """Rank the ten most requested pages of the trailing hour, every five minutes."""
-    counts = TRAILING_HOUR.count(page_views(spark, source), "timest", ["url"])
-    ranked = top_pages(counts, LEADERBOARD_PAGES, ["window_end"])
+    views = page_views(spark, source)
+    ranked = top_pages_of_long_windows(views, "timest", TRAILING_HOUR, LEADERBOARD_PAGES)
     return ranked.select("window_end", "page_rank", "url", "cnt")
 
 
@@ -72,7 +79,7 @@ def hot_page_streaks(spark: SparkSession, source: Source) -> DataFrame:
     """Report each unbroken series of windows in which a page stayed among the two hottest."""
     counts = HOT_WINDOWS.count(page_views(spark, source), "timest", ["url"])
     # A page has at most one row per window here, whatever its traffic.
-    nth = F.row_number().over(Window.partitionBy("url").orderBy("window_end")).cast("bigint")
+    nth = F.row_number().over(per_page().orderBy("window_end")).cast("bigint")
     return (
         top_pages(counts, HOT_PAGES, ["window_end"])
         .withColumn("streak", F.col("window_end") - nth * HOT_WINDOWS.slide)
@@ -90,7 +97,7 @@ def hot_page_streaks(spark: SparkSession, source: Source) -> DataFrame:
 
 def rising_pages(spark: SparkSession, source: Source) -> DataFrame:
     """List the two pages that gained most requests from one five-minute window to the next."""
-    history = Window.partitionBy("url").orderBy("window_end")
+    history = per_page().orderBy("window_end")
     adjacent = F.lag("window_end").over(history) == F.col("window_end") - FIVE_MINUTES.size
     gains = (
         FIVE_MINUTES.count(page_views(spark, source), "timest", ["url"])

@@ -24,6 +24,9 @@ from logwarden.sources.tables import Source, login_lines, read_table, request_li
 
 DISORDER_BOUNDS = (0, SECOND, 2 * SECOND, 5 * SECOND, 30 * SECOND, 5 * MINUTE)
 
+# A window is reported at its last millisecond, and ranked at the one after its end.
+RANKING_DELAY = 2
+
 # The stored logs, each with the column that holds the sender's time.
 LOG_TIMES = {"requests": "timest", "logins": "event_time"}
 
@@ -45,26 +48,22 @@ def page_counts_with_lateness(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def late_count_updates(spark: SparkSession, source: Source) -> DataFrame:
-    """Give the corrected page count for each late line accepted into an already reported window.
+    """Give the corrected page count for each late line accepted into an already reported window."""
+    _, updates = _reports_and_updates(spark, source)
+    return updates.select("msg_id", "window_end", "url", "cnt")
 
-    The mark never falls, so a window's late lines follow all of its punctual ones: the corrected
-    count is the reported count plus the line's place among the late ones.
+
+def hot_pages_arrival_replay(spark: SparkSession, source: Source) -> DataFrame:
+    """Replay the hot-page job as a record-at-a-time processor runs it, to check a migration.
+
+    Such a job ranks a window's counts two milliseconds after it reports them, and then forgets them.
+    Later updates are ranked among themselves whenever the mark moves on from ``late_at_mark``, and
+    that partial ranking replaces the good one, whose ``late_at_mark`` is null.
     """
-    page = ["window_end", "url"]
-    is_late = _mark_passed(REQUEST_DISORDER)
-    # The punctual lines of a page collapse into one row, which has no place in the arrival order.
-    accepted = materialize(
-        _replayed_windows(spark, source)
-        .where(~_mark_passed(WINDOW_GRACE))
-        .groupBy(*page, *[F.when(is_late, F.col(name)).alias(name) for name in ARRIVAL_ORDER])
-        .count()
-    )
-    late = accepted.where("msg_id IS NOT NULL")
-    placed = Timeline.plan(late, page, ARRIVAL_ORDER).running(late, place=(F.sum, F.col("count")))
-    reported = accepted.where("msg_id IS NULL").selectExpr(*page, "count AS reported")
-    return skew_join(placed, reported, page, "left").selectExpr(
-        "msg_id", *page, "coalesce(reported, 0) + place AS cnt"
-    )
+    reports, updates = _reports_and_updates(spark, source)
+    after_ranking = F.when(_mark_passed(REQUEST_DISORDER + RANKING_DELAY), F.col("mark"))
+    counts = stacked(reports, updates.withColumn("late_at_mark", after_ranking))
+    return rankings(counts, per=["window_end", "late_at_mark"])
 
 
 def late_logins(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -173,6 +172,27 @@ def _replayed_windows(spark: SparkSession, source: Source) -> DataFrame:
     return HOT_WINDOWS.assign(marked, "timest")
 
 
+def _reports_and_updates(spark: SparkSession, source: Source) -> tuple[DataFrame, DataFrame]:
+    """Each page's ``cnt`` when its window is reported, and after each late line that is accepted.
+
+    The mark never falls, so a window's late lines follow all of its punctual ones: the corrected
+    count is the reported count plus the line's place among the late ones.
+    """
+    page = ["window_end", "url"]
+    is_late = _mark_passed(REQUEST_DISORDER)
+    # The punctual lines of a page collapse into one row, which has no place in the arrival order.
+    if_late = [F.when(is_late, F.col(name)).alias(name) for name in (*ARRIVAL_ORDER, "mark")]
+    accepted = _replayed_windows(spark, source).where(~_mark_passed(WINDOW_GRACE))
+    counts = materialize(accepted.groupBy(*page, *if_late).count())
+    reports = counts.where("msg_id IS NULL").selectExpr(*page, "count AS cnt")
+    late = counts.where("msg_id IS NOT NULL")
+    placed = Timeline.plan(late, page, ARRIVAL_ORDER).running(late, place=(F.sum, F.col("count")))
+    updates = skew_join(placed, reports, page, "left").selectExpr(
+        "msg_id", "mark", *page, "coalesce(cnt, 0) + place AS cnt"
+    )
+    return reports, updates
+
+
 def _mark_passed(allowance: int) -> Column:
     """Whether the mark was ``allowance`` past the last millisecond of the line's window."""
     return F.expr(f"coalesce(mark >= window_end - 1 + {allowance}, false)")

@@ -27,6 +27,20 @@ SELECT msg_id, window_end, url,
     row_number() OVER (PARTITION BY window_end, url ORDER BY arrived_at, msg_id) AS cnt
 FROM {_REPLAYED} QUALIFY mark >= window_end + 999 AND mark < window_end + 1999"""
 
+HOT_PAGES_ARRIVAL_REPLAY = f"""
+WITH line AS {_REPLAYED},
+counts AS (
+    SELECT window_end, NULL::BIGINT AS late_at_mark, url, count(*) AS cnt
+    FROM line WHERE mark IS NULL OR mark < window_end + 999 GROUP BY window_end, url
+    UNION ALL
+    SELECT window_end, IF(mark > window_end + 1000, mark, NULL), url,
+        row_number() OVER (PARTITION BY window_end, url ORDER BY arrived_at, msg_id)
+    FROM line QUALIFY mark >= window_end + 999 AND mark < window_end + 1999)
+SELECT window_end, late_at_mark,
+    array_to_string(list(url || '#-#' ORDER BY cnt DESC, url)[:2], '') AS ranking,
+    max(cnt) AS top_count
+FROM counts GROUP BY window_end, late_at_mark"""
+
 LATE_LOGINS = f"""
 SELECT msg_id, user_id, event_type, event_time,
     max(event_time) OVER {_EARLIER} - event_time AS behind_ms

@@ -1,6 +1,6 @@
 """Traffic reports over the stored requests: totals, peaks, spikes and navigation."""
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from logwarden.functions.frames import stacked
@@ -9,7 +9,7 @@ from logwarden.operators.graphs import page_rank
 from logwarden.operators.joins import skew_join
 from logwarden.operators.sequences import SEQUENCE_SPAN, match_sequence
 from logwarden.operators.timeline import Timeline
-from logwarden.operators.windows import HOT_WINDOWS
+from logwarden.operators.windows import HOT_WINDOWS, per_page
 from logwarden.plans.hot_pages import FIVE_MINUTES
 from logwarden.sinks.day_table import replace_days
 from logwarden.sinks.scratch import materialize, output_folder
@@ -78,7 +78,7 @@ def page_traffic_spikes(spark: SparkSession, source: Source) -> DataFrame:
 
     The comparison is multiplied out to whole numbers, so no count is misjudged by a float's error.
     """
-    page = Window.partitionBy("url")
+    page = per_page()
     baseline = page.orderBy("window_end").rangeBetween(-BASELINE_WINDOWS * FIVE_MINUTES.size, -1)
 
     def square(value: str) -> str:
@@ -86,6 +86,7 @@ def page_traffic_spikes(spark: SparkSession, source: Source) -> DataFrame:
 
     return (
         FIVE_MINUTES.count(page_views(spark, source), "timest", ["url"])
+        .repartition("url")
         .withColumn("most", F.max("cnt").over(page))
         .where(F.col("most") >= SPIKE_MIN_COUNT)
         .select(

@@ -30,3 +30,6 @@ MAX_BROADCAST_RULES = Setting("spark.logwarden.maxBroadcastRules", 250_000)
 
 # How far a stream's clock stays behind the newest arrival, to let slower partitions catch up.
 ARRIVAL_SLACK_MS = Setting("spark.logwarden.arrivalSlackMs", 1000)
+
+# How many superseded versions of a keyed table, or of a live job's state, a running job keeps.
+KEPT_VERSIONS = Setting("spark.logwarden.keptVersions", 100)

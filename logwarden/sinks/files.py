@@ -32,14 +32,19 @@ def partition_values(spark: SparkSession, table: str, column: str) -> list[str]:
     return [name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}=")]
 
 
-class TemporaryFolder:
-    """A new folder with a random name. It is gone at the latest when the application ends."""
+class NewFolder:
+    """A folder with a random name, made on the spot. Only such folders are ever removed."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
-        self.path = f"{parent}/{label}-{uuid.uuid4().hex}"
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
         self._file_system, self._made = _locate(spark, self.path)
         self._file_system.mkdirs(self._made)
+
+    def until_exit(self) -> "NewFolder":
+        """Have the folder removed when the application ends."""
         self._file_system.deleteOnExit(self._made)
+        return self
 
     def discard(self) -> None:
         """Remove the folder now."""

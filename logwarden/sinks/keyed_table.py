@@ -2,15 +2,16 @@
 
 A change writes fresh copies of the partitions that it touches and then adds one numbered record
 that lists the current folder of every partition. Readers go by the newest record, so they see all
-of a change or none of it, and a failed writer leaves no trace that anyone reads.
+of a change or none of it, and a failed writer leaves no trace that anyone reads. A writer removes
+the copies that it wrote itself once they have been out of use for a number of versions.
 """
 
-import uuid
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logwarden import settings
 from logwarden.functions.frames import empty
 from logwarden.sinks import files
 from logwarden.sinks.scratch import materialize_measured
@@ -42,6 +43,7 @@ class KeyedTable:
         self._keys = list(keys)
         self._partition = partition
         self._versions = files.Journal(spark, f"{self._path}/_versions")
+        self._last_used: dict[files.NewFolder, int] = {}
 
     def read(self) -> DataFrame:
         """The rows of the newest version."""
@@ -102,20 +104,34 @@ class KeyedTable:
             batch_id = record["batch"]
         elif batch_id <= record["batch"]:
             return
-        self._versions.write(number + 1, {"folders": apply(record["folders"]), "batch": batch_id})
+        folders = apply(record["folders"])
+        self._versions.write(number + 1, {"folders": folders, "batch": batch_id})
+        self._discard_superseded(number + 1, folders.values())
+
+    def _discard_superseded(self, version: int, folders: Iterable[str]) -> None:
+        in_use = {folder.partition("/")[0] for folder in folders}
+        oldest_kept = version - settings.KEPT_VERSIONS.of(self._spark)
+        for written, last_used in list(self._last_used.items()):
+            if written.name in in_use:
+                self._last_used[written] = version
+            elif last_used < oldest_kept:
+                written.discard()
+                del self._last_used[written]
 
     def _scan(self, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self._path}/{folder}" for folder in folders]
         return self._spark.read.schema(self._empty.schema).parquet(*paths) if paths else self._empty
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
-        folder = f"data/{uuid.uuid4().hex}"
+        folder = files.NewFolder(self._spark, self._path, "data")
         (
             rows.to(self._empty.schema)
             .withColumn(_PART, self._partition)
             .hint("rebalance", _PART)
-            .write.partitionBy(_PART)
-            .parquet(f"{self._path}/{folder}")
+            .write.mode("append")
+            .partitionBy(_PART)
+            .parquet(folder.path)
         )
-        parts = files.partition_values(self._spark, f"{self._path}/{folder}", _PART)
-        return {part: f"{folder}/{_PART}={part}" for part in parts}
+        self._last_used[folder] = -1
+        parts = files.partition_values(self._spark, folder.path, _PART)
+        return {part: f"{folder.name}/{_PART}={part}" for part in parts}

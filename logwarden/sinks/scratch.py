@@ -10,11 +10,11 @@ from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from logwarden.sinks.files import TemporaryFolder
+from logwarden.sinks.files import NewFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-_made_in_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch", default=None)
+_made_in_scope: ContextVar[list[NewFolder] | None] = ContextVar("scratch", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,7 +31,7 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     """``output`` if given, otherwise a new folder that lasts until the application ends."""
     if output is not None:
         return str(output).rstrip("/")
-    return TemporaryFolder(spark, shared_folder(spark), "logwarden-output").path
+    return NewFolder(spark, shared_folder(spark), "logwarden-output").until_exit().path
 
 
 def save(rows: DataFrame, path: str) -> DataFrame:
@@ -60,7 +60,7 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """On leaving, discard the tables materialized inside, so that a stream does not pile them up."""
-    made: list[TemporaryFolder] = []
+    made: list[NewFolder] = []
     token = _made_in_scope.set(made)
     try:
         yield
@@ -71,7 +71,7 @@ def scratch_scope() -> Iterator[None]:
 
 
 def _scratch_path(spark: SparkSession) -> str:
-    folder = TemporaryFolder(spark, shared_folder(spark), "logwarden-scratch")
+    folder = NewFolder(spark, shared_folder(spark), "logwarden-scratch").until_exit()
     if (made := _made_in_scope.get()) is not None:
         made.append(folder)
     return f"{folder.path}/rows"

@@ -16,12 +16,16 @@ from logwarden.sources.topics import Topic
 Source = str | PathLike | Mapping[str, Topic]
 
 
+class MissingInputError(ValueError):
+    """Raised when a job reads a table that its source does not name."""
+
+
 def topic_of(source: Source, name: str) -> Topic:
     """Where ``source`` has the table ``name``."""
     if not isinstance(source, Mapping):
         return Topic(f"{str(source).rstrip('/')}/{name}.parquet")
     if name not in source:
-        raise ValueError(f"this job reads {name}, but no location was given for it")
+        raise MissingInputError(f"this job reads {name}, but no location was given for it")
     return source[name]
 
 

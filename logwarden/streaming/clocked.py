@@ -12,7 +12,7 @@ back to the last step that it does not affect. So the results never depend on th
 
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,13 +31,18 @@ from logwarden.streaming.runner import Run, for_each_batch
 
 @dataclass(frozen=True)
 class _Progress:
-    """What a finished step records. ``redone`` lists ranges of steps that a later one replaced."""
+    """What a finished step records.
+
+    ``base`` is the step it built on, ``newest`` the latest arrival of each topic, ``redone`` the
+    ranges of steps that a later one replaced, and ``state`` the folder of what it hands on.
+    """
 
     batch: int = -1
     base: int = -1
     clock: int = DAWN
     newest: Mapping[str, int] = field(default_factory=dict)
     redone: Sequence[Sequence[int]] = ()
+    state: str | None = None
 
 
 class ClockedJob:
@@ -52,6 +57,7 @@ class ClockedJob:
         self.folder = folder
         self.run = run
         self._journal = files.Journal(spark, f"{folder}/_steps")
+        self._states_written: dict[int, files.NewFolder] = {}
 
     def consume(
         self,
@@ -81,12 +87,15 @@ class ClockedJob:
                 name: inbox.where(f"topic = '{name}' AND fault IS NULL").select(*columns[name])
                 for name in topics
             }
+            state = files.NewFolder(self.spark, f"{self.folder}/state", f"batch-{number}")
+            progress = replace(progress, state=state.name)
             with ThreadPoolExecutor() as pool:
                 step = Step(self, messages, base, progress, pool)
-                step.write("set_aside", unreadable(rejects, "topic"))
+                step.set_aside(unreadable(rejects, "topic"))
                 advance(step)
                 step.finish()
             self._journal.write(number, asdict(progress))
+            self._thin_out_states(number, state)
 
         tagged = [stream.withColumn("topic", F.lit(name)) for name, stream in topics.items()]
         for_each_batch(stacked(*tagged), handle, self.folder, self.run)
@@ -114,13 +123,10 @@ class ClockedJob:
 
     def pending(self, name: str, schema: str, batch: int) -> DataFrame:
         """The rows of a result that one step left pending."""
-        return self.read(name, f"{schema}, settled boolean", batch).where("NOT settled").drop("settled")
-
-    def read(self, name: str, schema: StructType | str, batch: int) -> DataFrame:
-        """What one step wrote to a table; nothing before the first step."""
         if batch < 0:
             return empty(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self.path(name, batch))
+        rows = self.spark.read.schema(f"{schema}, settled boolean").parquet(self.path(name, batch))
+        return rows.where("NOT settled").drop("settled")
 
     def path(self, name: str, batch: int) -> str:
         """Where one step writes to a table."""
@@ -137,7 +143,7 @@ class ClockedJob:
             **{name: F.max(F.when(F.col("topic") == name, arrival_ms())) for name in pacers},
         )
         previous = base = self._progress(number - 1)
-        while seen["earliest"] is not None and seen["earliest"] < base.clock:
+        while not self._can_build_on(base, seen["earliest"]):
             base = self._progress(base.base)
         newest = {name: previous.newest.get(name, DAWN) for name in pacers}
         newest |= {name: max(newest[name], seen[name]) for name in pacers if seen[name] is not None}
@@ -145,6 +151,20 @@ class ClockedJob:
         redone = [] if base is previous else [(base.batch + 1, previous.batch)]
         return _Progress(number, base.batch, clock, newest, [*base.redone, *redone]), base
 
+    def _can_build_on(self, base: _Progress, earliest: int | None) -> bool:
+        """Whether a step's state is still there and untouched by messages from ``earliest`` on."""
+        if earliest is not None and earliest < base.clock:
+            return False
+        return base.state is None or files.exists(self.spark, f"{self.folder}/state/{base.state}")
+
+    def _thin_out_states(self, number: int, state: files.NewFolder) -> None:
+        """Keep the states of the last steps, and of the older ones a few to go back to."""
+        kept = settings.KEPT_VERSIONS.of(self.spark)
+        if number % kept:
+            self._states_written[number] = state
+        if number - kept in self._states_written:
+            self._states_written.pop(number - kept).discard()
+
     def _inbox(self, schema: StructType, batches: Sequence[int]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*[self.path("inbox", n) for n in batches])
 
@@ -167,18 +187,24 @@ class Step:
         self.since = base.clock
         self.clock = progress.clock
         self._job = job
-        self._base = base.batch
-        self._batch = progress.batch
+        self._base = base
+        self._progress = progress
         self._pool = pool
         self._writes: list[Future] = []
 
     def recall(self, name: str, schema: StructType | str) -> DataFrame:
         """The state that the step before kept under ``name``."""
-        return self._job.read(f"state/{name}", schema, self._base)
+        if self._base.state is None:
+            return empty(self._job.spark, schema)
+        return self._job.spark.read.schema(schema).parquet(self._state_path(self._base, name))
 
     def keep(self, name: str, rows: DataFrame) -> None:
         """Hand ``rows`` to the next step."""
-        self.write(f"state/{name}", rows)
+        self._write_meanwhile(rows, self._state_path(self._progress, name))
+
+    def set_aside(self, lines: DataFrame) -> None:
+        """Store the lines that the job does not use."""
+        self._write_meanwhile(lines, self._job.path("set_aside", self._progress.batch))
 
     def with_carried(self, topic: str, still_needed: Column) -> DataFrame:
         """A topic's new messages and those carried over; the ones ``still_needed`` go on again."""
@@ -189,20 +215,24 @@ class Step:
 
     def pending(self, name: str, schema: str) -> DataFrame:
         """The rows of a result that the step before could not settle."""
-        return self._job.pending(name, schema, self._base)
+        return self._job.pending(name, schema, self._base.batch)
 
     def emit(self, name: str, rows: DataFrame, settled: Column) -> DataFrame:
         """Write results that no earlier step settled; returns them with the column ``settled``."""
-        written = save(rows.withColumn("settled", settled), self._job.path(name, self._batch))
+        path = self._job.path(name, self._progress.batch)
+        written = save(rows.withColumn("settled", settled), path)
         self._job.run.show(name, written.where("settled").drop("settled"))
         return written
 
-    def write(self, name: str, rows: DataFrame) -> None:
-        """Write a table that this step does not read, while the step goes on."""
-        task = inheritable_thread_target(self._job.spark)(save)
-        self._writes.append(self._pool.submit(task, rows, self._job.path(name, self._batch)))
-
     def finish(self) -> None:
         """Wait for all writes, and raise if one failed."""
         for write in self._writes:
             write.result()
+
+    def _write_meanwhile(self, rows: DataFrame, path: str) -> None:
+        """Write a table that this step does not read, while the step goes on."""
+        task = inheritable_thread_target(self._job.spark)(save)
+        self._writes.append(self._pool.submit(task, rows, path))
+
+    def _state_path(self, progress: _Progress, name: str) -> str:
+        return f"{self._job.folder}/state/{progress.state}/{name}"
