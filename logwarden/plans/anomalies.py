@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from logwarden.functions.times import DAY
 from logwarden.operators.joins import skew_join
 from logwarden.operators.sequences import FAIL, SUCCESS, has_status
-from logwarden.sources.tables import Source, user_logins
+from logwarden.sources.tables import Source, read_table
 
 PARTS_OF_DAY = 6
 
@@ -18,7 +18,7 @@ def login_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
     Usual addresses and hours are learned from successes only, so that an attacker cannot make their
     own look usual by failing often. A login without an address has no surprise there.
     """
-    logins = user_logins(spark, source).withColumns(
+    logins = read_table(spark, source, "logins", "user_id", "event_time").withColumns(
         {
             "day_part": F.expr(f"int(pmod(event_time, {DAY}) DIV {DAY // PARTS_OF_DAY})"),
             "failed": has_status(FAIL).cast("int"),

@@ -12,7 +12,7 @@ from logwarden.operators.labels import address_labels
 from logwarden.operators.sequences import FAIL, SUCCESS, guessed_passwords, has_status
 from logwarden.operators.windows import Windows
 from logwarden.sinks.scratch import materialize
-from logwarden.sources.tables import Source, read_table, user_logins
+from logwarden.sources.tables import Source, read_history, read_table, user_logins
 
 TAKEOVER_SPAN = 10 * MINUTE
 
@@ -31,7 +31,7 @@ def takeover_activity(spark: SparkSession, source: Source) -> DataFrame:
             "msg_id", "user_id", "success_ip AS ip", "success_time"
         )
     )
-    requests = read_table(spark, source, "requests", "user_id", "ip", "timest")
+    requests = read_history(spark, source, "requests", "user_id", "ip", "timest")
     return requests_after(takeovers, "success_time", requests, ["user_id", "ip"], TAKEOVER_SPAN)
 
 

@@ -24,7 +24,7 @@ from logwarden.plans.ingest import sorted_out
 from logwarden.sinks.day_table import ALL_DAYS, Days, replace_days
 from logwarden.sinks.scratch import output_folder
 from logwarden.sources.formats import LOGIN_COLUMNS, parse_logins
-from logwarden.sources.tables import Source, read_table, user_logins
+from logwarden.sources.tables import Source, read_history, read_table, user_logins
 
 ADDRESS_FAILS_IN_A_ROW = 5
 
@@ -54,7 +54,7 @@ def login_fail_backfill(
 def fail_sequences_arrival_order(spark: SparkSession, source: Source) -> DataFrame:
     """Find three fails in a row by the broker's order and clock, trusting no sender's clock."""
     matches = match_sequence(
-        in_arrival_order(read_table(spark, source, "logins", "user_id")),
+        in_arrival_order(read_history(spark, source, "logins", "user_id")),
         ["user_id"],
         ARRIVAL_ORDER,
         [has_status(FAIL)] * FAILS_IN_A_ROW,
@@ -68,7 +68,7 @@ def fail_sequences_arrival_order(spark: SparkSession, source: Source) -> DataFra
 def fail_sequences_by_address(spark: SparkSession, source: Source) -> DataFrame:
     """Find five fails in a row from one address within thirty seconds, on whichever accounts."""
     matches = match_sequence(
-        read_table(spark, source, "logins", "ip", "event_time"),
+        read_history(spark, source, "logins", "ip", "event_time"),
         ["ip"],
         EVENT_ORDER,
         [has_status(FAIL)] * ADDRESS_FAILS_IN_A_ROW,

@@ -35,7 +35,7 @@ from logwarden.plans.rule_log import active_rules
 from logwarden.sinks.day_table import replace_table
 from logwarden.sinks.scratch import materialize, output_folder, save_measured
 from logwarden.sources.formats import parse_rules, readable
-from logwarden.sources.tables import Source, login_lines, read_table
+from logwarden.sources.tables import Source, login_lines, read_history, read_table
 
 log = logging.getLogger(__name__)
 
@@ -76,7 +76,7 @@ def rule_backtest_alerts(spark: SparkSession, source: Source) -> DataFrame:
 
 def rule_rolling_fail_peaks(spark: SparkSession, source: Source) -> DataFrame:
     """Apply today's rules as rolling limits, which an attacker cannot reset with a good login."""
-    fails = read_table(spark, source, "logins", "event_time").where(has_status(FAIL))
+    fails = read_history(spark, source, "logins", "event_time").where(has_status(FAIL))
     keyed = fan_out(fails, active_rules(spark, source))
     counts = rolling_counts(
         keyed, [*RULE_KEYS, "max_times"], "event_time", F.col("duration_s") * SECOND
@@ -125,13 +125,13 @@ def dynamic_rule_arrival_replay(spark: SparkSession, source: Source) -> DataFram
 
 def runs_under_current_rules(spark: SparkSession, source: Source) -> FailRuns:
     """The runs of all stored logins under each rule that holds now."""
-    keyed = fan_out(read_table(spark, source, "logins", "event_time"), active_rules(spark, source))
+    keyed = fan_out(read_history(spark, source, "logins", "event_time"), active_rules(spark, source))
     return FailRuns.of(keyed, RULE_KEYS, note=rule_terms("user_id"))
 
 
 def _runs_under_rules_in_force(spark: SparkSession, source: Source, *noted: str) -> FailRuns:
     versions = versions_of(read_table(spark, source, "rule_changes"))
-    keyed = fan_out_in_force(read_table(spark, source, "logins", "event_time"), versions)
+    keyed = fan_out_in_force(read_history(spark, source, "logins", "event_time"), versions)
     return FailRuns.of(keyed, RULE_KEYS, note=rule_terms("user_id", *noted))
 
 

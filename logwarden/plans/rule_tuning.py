@@ -21,7 +21,7 @@ from logwarden.plans.rule_alerts import runs_under_current_rules
 from logwarden.plans.rule_log import active_rules
 from logwarden.schemas import ROW_IDENTITY
 from logwarden.sinks.scratch import materialize
-from logwarden.sources.tables import Source, read_table
+from logwarden.sources.tables import Source, read_history, read_table
 
 # The grid of candidate rules: key names with their login columns, durations and tolerated fails.
 CANDIDATE_KEYS = {"userId": ("user_id",), "ip": ("ip",), "userId#ip": ("user_id", "ip")}
@@ -49,7 +49,7 @@ def rule_threshold_sweep(spark: SparkSession, source: Source) -> DataFrame:
         for names, used in CANDIDATE_KEYS.items()
     ]
     keyed = (
-        read_table(spark, source, "logins", "event_time")
+        read_history(spark, source, "logins", "event_time")
         .select(*ROW_IDENTITY, "event_time", "event_type", one_row_each(*keyings))
         .where("complete")
     )
@@ -69,7 +69,7 @@ def rule_threshold_sweep(spark: SparkSession, source: Source) -> DataFrame:
 def rule_tuning(spark: SparkSession, source: Source) -> DataFrame:
     """Score sixteen per-address rules against the analysts' verdicts and mark the best by F1."""
     labels = materialize(address_labels(read_table(spark, source, "ip_reviews")).select("ip", "label"))
-    logins = read_table(spark, source, "logins", "ip", "event_time")
+    logins = read_history(spark, source, "logins", "ip", "event_time")
     alerts = _alerts_per_group(skew_join(logins, labels, ["ip"], "left_semi"), ["ip"])
     outcomes = []
     for name, (duration, limit) in _CANDIDATES.items():

@@ -13,7 +13,7 @@ from logwarden.operators.windows import HOT_WINDOWS, per_page
 from logwarden.plans.hot_pages import FIVE_MINUTES
 from logwarden.sinks.day_table import replace_days
 from logwarden.sinks.scratch import materialize, output_folder
-from logwarden.sources.tables import Source, page_views, read_table
+from logwarden.sources.tables import Source, page_views, read_history, read_table
 
 REQUEST_ORDER = ("timest", "msg_id")
 
@@ -116,7 +116,7 @@ def page_traffic_spikes(spark: SparkSession, source: Source) -> DataFrame:
 def request_sequences(spark: SparkSession, source: Source) -> DataFrame:
     """Find users who search, view and post in direct succession within thirty seconds."""
     matches = match_sequence(
-        read_table(spark, source, "requests", "user_id", "timest"),
+        read_history(spark, source, "requests", "user_id", "timest"),
         ["user_id"],
         REQUEST_ORDER,
         [F.col("event") == event for event in ("search", "view", "post")],
@@ -142,7 +142,8 @@ def page_importance(spark: SparkSession, source: Source) -> DataFrame:
         in_visit = F.col("timest") - F.lag("timest").over(window) < VISIT_GAP
         return rows.withColumn("src", F.when(in_visit & (previous != F.col("url")), previous))
 
-    views = page_views(spark, source, "user_id")
+    requests = read_history(spark, source, "requests", "user_id", "timest", "req_uri")
+    views = requests.withColumnRenamed("req_uri", "url")
     # A request that is no move has a null source, which keeps its page among the nodes.
     arrivals = materialize(
         Timeline.look_back(views, ["user_id"], REQUEST_ORDER, 1, recall_previous)

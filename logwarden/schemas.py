@@ -25,10 +25,9 @@ STORE_ENTRIES = "store_key string, store_value string, expire_time bigint"
 
 IP_REVIEWS = "review_id bigint, reviewed_at timestamp, ip string, is_attack int"
 
-# What tells the rows of a log apart. The stored history can hold many copies of one message, so it
-# is read with ``row_no``, a row's position in its file.
+# What tells the rows of a log apart. The stored history can hold many copies of one message, so
+# jobs that walk it in order read it with ``row_no``, a row's position in its file.
 ROW_IDENTITY = ("msg_id", "row_no")
-HISTORY_TABLES = ("requests", "logins")
 
 TABLES = {
     "req_log": MESSAGES,

@@ -32,13 +32,16 @@ def topic_of(source: Source, name: str) -> Topic:
 def read_table(spark: SparkSession, source: Source, name: str, *required: str) -> DataFrame:
     """A table under its declared schema, without the rows that lack a ``required`` column."""
     rows = topic_of(source, name).read(spark, schemas.TABLES[name])
-    if name in schemas.HISTORY_TABLES:
-        rows = rows.selectExpr("*", "_metadata.row_index AS row_no")
     if required:
         rows = rows.where(" AND ".join(f"{column} IS NOT NULL" for column in required))
     return rows
 
 
+def read_history(spark: SparkSession, source: Source, name: str, *required: str) -> DataFrame:
+    """Like :func:`read_table`, with the ``row_no`` by which a flood of copies can be divided."""
+    return read_table(spark, source, name, *required).selectExpr("*", "_metadata.row_index AS row_no")
+
+
 def stream_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """A table as a stream, under its declared schema."""
     return topic_of(source, name).stream(spark, schemas.TABLES[name])
@@ -63,4 +66,4 @@ def page_views(spark: SparkSession, source: Source, *required: str) -> DataFrame
 
 def user_logins(spark: SparkSession, source: Source) -> DataFrame:
     """The stored logins that have a user and a time, and so a place in that user's history."""
-    return read_table(spark, source, "logins", "user_id", "event_time")
+    return read_history(spark, source, "logins", "user_id", "event_time")

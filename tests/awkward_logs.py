@@ -23,7 +23,7 @@ _BROKEN_LINES = [
     f"{MIDNIGHT},event:view,reqUri:/a,ip:1,userId:3000000000,fail\r",
     f" {MIDNIGHT} ,kind: view , reqUri : ,ip:2001:db8::1,userId: +02 ,fail,,",
     f"{MIDNIGHT},event:view,reqUri:/a\n{MIDNIGHT},event:view,reqUri:/a,ip:1,userId:1",
-    '-1,event:"view",reqUri:/﻿\t,ip:1,userId:1,fail',
+    '-1,event:"view",reqUri:/\ufeff\t,ip:1,userId:1,fail',
     "0,event:view,reqUri:/first,ip:1,userId:-1,fail",
     "253402300799999,event:view,reqUri:/last,ip:1,userId:1,fail",
     "253402300800000,event:view,reqUri:/a,ip:1,userId:1,fail",

@@ -30,3 +30,8 @@ def comparisons(request, spark, slicing, sample_tables, awkward_tables, empty_ta
 def test_result_matches_sql(request, comparisons, name, tables):
     rows_compared = comparisons[request.node.nodeid].result()
     assert rows_compared > 0 or tables == "empty"
+
+
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - {*STATED, "attack_address_scores"}))
+def test_other_jobs_return_nothing_for_empty_tables(spark, empty_tables, name):
+    assert JOBS[name](spark, empty_tables).count() == 0
