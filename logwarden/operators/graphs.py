@@ -16,6 +16,7 @@ from logwarden.functions.frames import one_row_each, stacked
 from logwarden.operators.joins import skew_join
 from logwarden.sinks.scratch import materialize, materialize_measured
 
+_PASSES_PER_HASH = 4
 _WALK_STEPS_PER_PASS = 6
 
 
@@ -24,7 +25,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): each node merges into the member
     of its neighbourhood with the least hash. The graph shrinks by a constant factor per pass
-    whatever its shape, so long chains need no more passes than clusters do.
+    whatever its shape, so long chains need few passes too. A hash is kept for several passes, in which
+    the nodes that have absorbed many others attract the rest.
     """
     merges = []
     edges, remaining = _counted(_simple(edges))
@@ -34,7 +36,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
                 {"node": F.col("a"), "other": F.col("b")}, {"node": F.col("b"), "other": F.col("a")}
             )
         )
-        salt = F.lit(len(merges))
+        salt = F.lit(len(merges) // _PASSES_PER_HASH)
         own, theirs = F.xxhash64("node", salt), F.xxhash64("other", salt)
         choice = F.when(theirs < own, F.col("other")).otherwise(F.col("node"))
         merged = materialize(
@@ -91,48 +93,53 @@ def page_rank(
         nodes.join(outgoing, "node", "left").withColumns(
             {"id": F.monotonically_increasing_id(), "score": F.lit(1.0)}
         ),
+        has_hubs=F.max("lanes") > 1,
         **masses,
     )
-    size = measured["mass"]
+    size, route = measured["mass"], ["id", "lane"] if measured["has_hubs"] else ["id"]
     if not size:
         return numbered.select(*nodes.columns, "score")
     shares = materialize(
-        edges.join(numbered.selectExpr("node AS src", "id", "total", "lanes"), "src")
-        .join(numbered.selectExpr("node AS dst", "id AS target"), "dst")
-        .selectExpr("id", "pmod(hash(target), lanes) AS lane", "target", "weight / total AS share")
+        edges.join(numbered.selectExpr("node AS src", "id", "total", "lanes AS ways"), "src")
+        .join(numbered.selectExpr("node AS dst", "id AS target", "lanes"), "dst")
+        .selectExpr(
+            "id", "pmod(hash(target), ways) AS lane", "target", "lanes", "weight / total AS share"
+        )
     )
-    # A relative change in one pass adds up to at most this many times as much in the limit.
-    shrink = damping**_WALK_STEPS_PER_PASS
-    build_up = math.log(size / (1 - damping)) / -math.log(shrink) + 1 / (1 - shrink)
-    scores, change = numbered.select("id", "lanes", "score"), math.inf
-    while change * build_up > tolerance / 2:
+    # Changes shrink geometrically, so one this small leaves less than the tolerance to come.
+    negligible = tolerance * (1 - damping**_WALK_STEPS_PER_PASS)
+    scores = numbered.select("id", "lanes", "score")
+    while measured.get("change", math.inf) > negligible:
         jump = (measured["mass"] - damping * measured["moving"]) / size
         scores, measured = materialize_measured(
-            _walk(scores, shares, jump, damping),
+            _walk(scores, shares, route, f"{jump!r}D + {damping!r}D * coalesce(inflow, 0)"),
             change=F.max(F.expr("abs(score / previous - 1)")),
             **masses,
         )
-        change = measured["change"]
     final = scores.select("id", (F.col("score") / measured["mass"]).alias("score"))
     return numbered.drop("score").join(final, "id").select(*nodes.columns, "score")
 
 
-def _walk(scores: DataFrame, shares: DataFrame, jump: float, damping: float) -> DataFrame:
-    """Several steps of the walk. The limit is the same up to scale for any fixed ``jump``."""
-    every_node = scores.selectExpr("id", "lanes", "score AS previous", "0D AS inflow")
+def _walk(scores: DataFrame, shares: DataFrame, route: list[str], new_score: str) -> DataFrame:
+    """Several steps of the walk, in each of which a node gets ``new_score`` from its ``inflow``.
+
+    The limit is the same up to scale for any fixed jump, so the steps need no totals in between.
+    """
+    current, score = scores, "score"
     for _ in range(_WALK_STEPS_PER_PASS):
-        sent = scores.selectExpr("id", "score", "explode(sequence(0, lanes - 1)) AS lane")
-        flows = shares.join(sent, ["id", "lane"]).selectExpr("target AS id", "share * score AS inflow")
-        scores = (
-            stacked(every_node, flows)
-            .groupBy("id")
-            .agg(
-                F.expr("max(lanes) AS lanes"),
-                F.expr("max(previous) AS previous"),
-                F.expr(f"{jump!r}D + {damping!r}D * sum(inflow) AS score"),
-            )
+        sent = current.withColumn("lane", F.expr("explode(sequence(0, lanes - 1))")).drop("lanes")
+        current = (
+            shares.join(sent.hint("shuffle_hash"), route, "left")
+            .groupBy(F.col("target").alias("id"))
+            .agg(F.expr("max(lanes) AS lanes"), F.expr(f"sum(share * ({score})) AS inflow"))
         )
-    return scores
+        score = new_score
+    return (
+        stacked(scores.withColumnRenamed("score", "start"), current)
+        .groupBy("id")
+        .agg(*[F.max(name).alias(name) for name in ("lanes", "start", "inflow")])
+        .selectExpr("id", "lanes", "start AS previous", f"{new_score} AS score")
+    )
 
 
 def _counted(rows: DataFrame) -> tuple[DataFrame, int]:

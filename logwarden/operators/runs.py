@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from logwarden.operators.sequences import EVENT_ORDER, FAIL, has_status
-from logwarden.operators.timeline import SLICE, Timeline, before, so_far
+from logwarden.operators.timeline import SLICE, Timeline, so_far
 from logwarden.schemas import ROW_IDENTITY
 from logwarden.sinks.scratch import materialize
 
@@ -80,16 +80,18 @@ class FailRuns:
         major = self.timeline.order[0]
         has_deadline = "deadline" in pieces.schema["run"].dataType.names
         deadline = F.col("run.deadline") if has_deadline else F.lit(None).cast("bigint")
+        past, is_break = so_far(window), F.expr("IF(fails = 0, 1, 0)")
         rows = pieces.withColumns(
             {
                 **_run_counters(window),
                 "until": F.lead(major, 1, FOREVER).over(window),
-                "_start": F.first(major).over(so_far(window)),
-                "_leading": ~F.min("fails").over(before(window)).eqNullSafe(0),
-                "leftovers_until": F.max(deadline).over(before(window)),
+                "_start": F.first(major).over(past),
+                "_leading": F.sum(is_break).over(past) == is_break,
+                "leftovers_until": F.max(deadline).over(past),
             }
         )
-        leftovers = f"IF({SLICE} IS NULL, leftovers_until, {FOREVER})"
+        at_last_break = F.max(F.expr("IF(fails = 0, leftovers_until, NULL)")).over(past)
+        leftovers = F.when(F.col(SLICE).isNull(), at_last_break).otherwise(FOREVER)
         return _join_up(rows, window, continues="_after_fail", leftovers_until=leftovers)
 
     def _stitch(self, rows: DataFrame) -> DataFrame:
@@ -138,10 +140,10 @@ def _run_counters(window: WindowSpec) -> dict[str, Column]:
     }
 
 
-def _join_up(pieces: DataFrame, window: WindowSpec, continues: str, **carried: str) -> DataFrame:
+def _join_up(pieces: DataFrame, window: WindowSpec, continues: str, **more: Column) -> DataFrame:
     """Turn each piece's own ``run`` and ``fails`` into those of the run that it is part of or ends.
 
-    The pieces have their :func:`_run_counters`. ``carried`` are more values to take from the first.
+    The pieces have their :func:`_run_counters`. ``more`` columns are computed in the same pass.
     """
 
     def at_opening(value: str) -> Column:
@@ -159,6 +161,6 @@ def _join_up(pieces: DataFrame, window: WindowSpec, continues: str, **carried: s
         {
             "run": at_opening("run"),
             "fails": F.zeroifnull(F.col("_total") - at_opening("_total - fails")),
-            **{name: at_opening(value) for name, value in carried.items()},
+            **more,
         }
     ).drop("_total", "_after_fail")

@@ -193,7 +193,7 @@ class Timeline:
         place = _place(rows, _GROUP, self.keys, self.order)
         rows = rows.selectExpr("*", f"{_group_hash(self.keys)} AS {_GROUP}").selectExpr(
             "*",
-            f"IF({self._is_large()}, {place}, NULL) AS _place",
+            f"IF({self._is_large()}, CAST({place} AS struct<{fields}>), NULL) AS _place",
             f"IF({self._is_large()}, 0, NULL) AS {SLICE}",
         )
         passed = F.col(SLICE)
@@ -218,10 +218,6 @@ def _place(rows: DataFrame, group: str, keys: Sequence[str], order: tuple[str, s
     return f"struct({', '.join(f'{value} AS {name}' for value, name in zip(values, Place._fields))})"
 
 
-def _in_lanes(sliced: DataFrame) -> DataFrame:
-    return sliced.selectExpr("*", f"{_GROUP} ^ {SLICE} AS {_LANE}")
-
-
 def _cut_indexes(sample: Sequence[Place], at_least: int = 1) -> list[int]:
     """Where to cut the sample of a group into equal parts of ``at_least`` so many rows."""
     parts = min(max(2, len(sample) // _SAMPLES_PER_SLICE), len(sample) // at_least)

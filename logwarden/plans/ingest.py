@@ -13,7 +13,6 @@ from logwarden.sinks import files
 from logwarden.sinks.day_table import replace_days
 from logwarden.sinks.scratch import materialize, output_folder, save
 from logwarden.sources.formats import (
-    LOGIN_COLUMNS,
     REQUEST_LABELS,
     UnreadableLineError,
     parse_logins,
@@ -21,6 +20,7 @@ from logwarden.sources.formats import (
     readable,
     refuse_unreadable,
     slim,
+    strictly_readable,
     unreadable,
 )
 from logwarden.sources.tables import Source, read_table
@@ -46,13 +46,14 @@ def rejected_requests(spark: SparkSession, source: Source, output: str | None =
 def login_log_strict_check(
     spark: SparkSession, source: Source, output: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Load all login lines into ``logins`` or none, and list every line that stands in the way.
+    """Load all login lines into ``logins`` or none, and list the lines in the way in ``offenders``.
 
     A refused load is logged as an error that names the first bad line to have arrived, the one with
     ``stops_load``. With ``strict`` that :class:`UnreadableLineError` is raised instead.
     """
-    lines = materialize(slim(parse_logins(read_table(spark, source, "login_log")), *LOGIN_COLUMNS))
-    offenders = unreadable(lines)
+    folder = output_folder(spark, output)
+    parsed = parse_logins(read_table(spark, source, "login_log"))
+    offenders = save(unreadable(parsed), f"{folder}/offenders")
     stops_load = F.lit(False)
     try:
         refuse_unreadable(offenders)
@@ -62,8 +63,8 @@ def login_log_strict_check(
         log.error("login load refused: %s", error)
         stops_load = F.col("msg_id") == error.msg_id
     else:
-        logins = readable(lines).withColumn("event_day", utc_date("event_time"))
-        replace_days(logins, f"{output_folder(spark, output)}/logins", "event_day")
+        logins = strictly_readable(parsed).withColumn("event_day", utc_date("event_time"))
+        replace_days(logins, f"{folder}/logins", "event_day")
     return offenders.select("msg_id", "reason", stops_load.alias("stops_load"))
 
 

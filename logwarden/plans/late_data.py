@@ -20,7 +20,7 @@ from logwarden.operators.timeline import Timeline
 from logwarden.operators.windows import HOT_WINDOWS, rankings
 from logwarden.sinks.keyed_table import KeyedTable
 from logwarden.sinks.scratch import materialize, output_folder, save
-from logwarden.sources.tables import Source, login_lines, read_history, request_lines
+from logwarden.sources.tables import Source, login_lines, read_table, request_lines
 
 DISORDER_BOUNDS = (0, SECOND, 2 * SECOND, 5 * SECOND, 30 * SECOND, 5 * MINUTE)
 
@@ -85,16 +85,14 @@ def disorder_bound_sweep(spark: SparkSession, source: Source) -> DataFrame:
     """Count the messages of each log that several bounds on disorder would call late."""
 
     def sweep(name: str, time: str) -> DataFrame:
-        messages = read_history(spark, source, name, time)
-        # Copies of a message are neighbours in arrival order, so the same pass can skip them.
-        replayed = with_mark(messages, time, before=(F.max, F.struct(*ARRIVAL_ORDER)))
+        messages = read_table(spark, source, name, time).select("msg_id", "arrived_at", time)
         behind = F.col("mark") - F.col(time)
         outcomes = [
             F.struct(F.lit(bound).cast("bigint"), F.count_if(behind > bound))
             for bound in DISORDER_BOUNDS
         ]
         return (
-            replayed.where("before.msg_id IS DISTINCT FROM msg_id")
+            with_mark(messages.distinct(), time)
             .agg(F.count("*").alias("n_messages"), F.array(*outcomes).alias("outcomes"))
             .selectExpr(f"'{name}' AS log_name", "n_messages", "inline(outcomes) AS (bound_ms, n_late)")
         )

@@ -26,9 +26,9 @@ class Store:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(
-            spark, path, schemas.STORE_ENTRIES, ["store_key"], hash_buckets("store_key")
-        )
+        # The ranking changes all the time, so it has a partition to itself.
+        partition = F.when(F.col("store_key") == HOT_URL_KEY, -1).otherwise(hash_buckets("store_key"))
+        self._table = KeyedTable(spark, path, schemas.STORE_ENTRIES, ["store_key"], partition)
 
     def start_from(self, entries: DataFrame) -> "Store":
         """Take over the entries of an older store, unless this one has been written already."""

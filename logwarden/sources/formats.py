@@ -75,6 +75,13 @@ def readable(parsed: DataFrame) -> DataFrame:
     return parsed.where("fault IS NULL").drop("line", "fields", "fault")
 
 
+def strictly_readable(parsed: DataFrame) -> DataFrame:
+    """The typed rows of all lines; one with a fault fails the query that reads it."""
+    problem = F.format_string("message %d is unreadable (%s)", "msg_id", "fault")
+    passes = F.when(F.col("fault").isNull(), True).otherwise(F.raise_error(problem))
+    return parsed.where(passes).drop("line", "fields", "fault")
+
+
 def unreadable(parsed: DataFrame, *extra: str) -> DataFrame:
     """The lines with a fault, unchanged, each with its ``reason``."""
     return parsed.where("fault IS NOT NULL").selectExpr(

@@ -26,7 +26,7 @@ from logwarden.operators.lateness import LATE
 from logwarden.sinks import files
 from logwarden.sinks.scratch import save, save_measured
 from logwarden.sources.formats import readable, refuse_unreadable, unreadable
-from logwarden.streaming.runner import Run, for_each_batch
+from logwarden.streaming.runner import FOR_NOW, Run, for_each_batch
 
 
 @dataclass(frozen=True)
@@ -52,7 +52,7 @@ class ClockedJob:
     on, and every other table is a result.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, run: Run):
+    def __init__(self, spark: SparkSession, folder: str, run: Run = FOR_NOW):
         self.spark = spark
         self.folder = folder
         self.run = run

@@ -37,6 +37,7 @@ class Run:
 
 
 TO_THE_END = Run()
+FOR_NOW = Run(more_to_come=True)
 
 
 def run_query(writer: DataStreamWriter, folder: str, run: Run) -> None:

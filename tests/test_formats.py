@@ -17,6 +17,7 @@ from logwarden.sources.formats import (
     parse_requests,
     parse_rules,
     readable,
+    strictly_readable,
 )
 from logwarden.sources.tables import read_table
 from logwarden.sources.topics import from_kafka
@@ -109,6 +110,12 @@ def test_randomly_damaged_lines_parse_as_the_sql_says(spark, tmp_path):
         assert assert_matches_sql(values, sql, tmp_path) > 1000
 
 
+def test_strict_reading_fails_at_a_bad_line(spark, tmp_path):
+    write_tables(tmp_path, login_log=[(1, 0, login_line(5, 1, "fail")), (2, 0, "junk")])
+    with pytest.raises(Exception, match="message 2 is unreadable"):
+        strictly_readable(parse_logins(read_table(spark, tmp_path, "login_log"))).count()
+
+
 def test_kafka_records_become_messages(spark):
     sent = datetime(2020, 9, 14, 12)
     records = spark.createDataFrame(

@@ -14,7 +14,7 @@ from logwarden.streaming.hot_pages import hot_pages_job, hot_pages_watermarked,
 from logwarden.streaming.loads import request_log_load
 from logwarden.streaming.login_fails import login_fail_job, open_fail_runs_stream
 from logwarden.streaming.rules import dynamic_rule_job, rule_fanout_stream
-from logwarden.streaming.runner import Run
+from logwarden.streaming.runner import FOR_NOW, TO_THE_END, Run
 from tests.awkward_logs import awkward_logs
 from tests.support import MIDNIGHT as T
 from tests.support import (
@@ -28,7 +28,6 @@ from tests.support import (
     sql_of,
 )
 
-PAUSE = Run(more_to_come=True)
 STREAMED = ("req_log", "login_log", "login_rule", "logins")
 PARTS = 3
 
@@ -62,7 +61,7 @@ def restarts(request, spark, slicing, awkward_tables, tmp_path_factory):
         folder, job = folders / f"{name}-{order}", JOBS[name]
         session = slicing if order == "in_order" else spark
         for number, part in enumerate(in_parts(order), start=1):
-            run = PAUSE if number < PARTS else Run()
+            run = FOR_NOW if number < PARTS else TO_THE_END
             result = job(session, deliver(folder / "in", **part), folder / "out", run)
         assert_matches_sql(result, sql_of(job), awkward_tables)
 
@@ -81,7 +80,7 @@ def test_restarts_and_delivery_order_do_not_matter(request, restarts, name, orde
 def replays(request, spark, awkward_tables, tmp_path_factory):
     def replay(name: str) -> None:
         output, job = folders / name, JOBS[name]
-        job(spark, awkward_tables, output, PAUSE)
+        job(spark, awkward_tables, output, FOR_NOW)
         # Without its commit mark, Spark takes the micro-batch for failed and runs it again.
         for mark in (output / "checkpoint" / "commits").iterdir():
             mark.unlink()
@@ -99,7 +98,7 @@ def test_repeated_micro_batch_doubles_nothing(request, replays, name):
 
 def test_step_that_dies_before_it_is_recorded_is_done_again(spark, tmp_path, monkeypatch):
     source, output = tmp_path / "in", tmp_path / "out"
-    hot_pages_job(spark, deliver(source, req_log=requests((1000, "/a"))), output, PAUSE)
+    hot_pages_job(spark, deliver(source, req_log=requests((1000, "/a"))), output, FOR_NOW)
     deliver(source, req_log=requests((2000, "/a"), (60_000, "/z")))
 
     def lose_power(*_):
@@ -107,8 +106,8 @@ def test_step_that_dies_before_it_is_recorded_is_done_again(spark, tmp_path, mon
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Journal, "write", lose_power)
-        hot_pages_job(spark, source, output, PAUSE)
-    assert rows_of(hot_pages_job(spark, source, output, PAUSE)) == [
+        hot_pages_job(spark, source, output, FOR_NOW)
+    assert rows_of(hot_pages_job(spark, source, output, FOR_NOW)) == [
         (T + 5000, "/a#-#", 2),
         (T + 10_000, "/a#-#", 2),
     ]
@@ -167,7 +166,7 @@ def test_each_warning_renews_the_flag(spark, tmp_path):
     deliver(source, login_log=[*logins(*quick, *too_slow, (40_000, 1, "success")), late])
     store = Store(spark, f"{output}/store")
 
-    warnings = login_fail_job(spark, source, output, PAUSE).select("user_id", "last_fail_time")
+    warnings = login_fail_job(spark, source, output, FOR_NOW).select("user_id", "last_fail_time")
     assert rows_of(warnings) == [(1, T + 20_000), (1, T + 29_999)]
     assert rows_of(store.read()) == [("logfail1", "yes", T + 149_999)]
     set_aside = spark.read.parquet(f"{output}/set_aside")
@@ -191,7 +190,7 @@ def test_rules_runs_and_deadlines_outlast_a_stop(spark, tmp_path):
     source, output = tmp_path / "in", tmp_path / "out"
     first_run = logins((0, 1, "fail"), (1000, 1, "success"), (20_000, 2, "success"))
     deliver(source, login_rule=[(1, T, "2,add,{userId#ip},60,1")], login_log=first_run)
-    assert dynamic_rule_job(spark, source, output, PAUSE).count() == 0
+    assert dynamic_rule_job(spark, source, output, FOR_NOW).count() == 0
 
     second_run = logins((32_000, 1, "fail"), (33_000, 1, "fail"), (50_000, 1, "fail"))
     deliver(source, login_rule=[(2, T + 40_000, "2,delete,{ip},0,0")], login_log=second_run)
@@ -208,7 +207,7 @@ def test_quiet_rule_stream_holds_no_login_back(spark, tmp_path):
         login_rule=[(1, T - 86_400_000, "1,add,{ip},10,2")],
         login_log=logins((0, 1, "fail"), (5000, 2, "fail")),
     )
-    keyed = rule_fanout_stream(spark, source, tmp_path / "out", PAUSE)
+    keyed = rule_fanout_stream(spark, source, tmp_path / "out", FOR_NOW)
     assert rows_of(keyed) == [(1, 1, 1, "{ip=10.0.0.1}", 10, 2)]
 
 
