@@ -11,7 +11,6 @@ from pyspark.sql import SparkSession
 from logwarden import schemas
 from logwarden.catalog import JOBS
 from logwarden.sinks.day_table import Days
-from logwarden.sinks.scratch import save
 from logwarden.sources.formats import UnreadableLineError
 from logwarden.sources.tables import MissingInputError, topic_of
 from logwarden.sources.topics import FORMATS, Topic
@@ -33,7 +32,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         log.error("%s", error)
         return 1
     if options.save:
-        result = save(result, options.save)
+        result.write.parquet(options.save)
+        result = spark.read.parquet(options.save)
     if options.show:
         result.show(options.show, truncate=80)
     return 0
@@ -74,7 +74,7 @@ def _add_common_options(command: argparse.ArgumentParser) -> None:
         default=[],
         help="an option for Spark's readers, such as kafka.bootstrap.servers",
     )
-    add("--save", metavar="FOLDER", help="replace this Parquet table by the returned rows")
+    add("--save", metavar="FOLDER", help="write the returned rows to a new Parquet table")
     add("--show", metavar="N", type=int, default=20, help="print N of the returned rows (20)")
 
 

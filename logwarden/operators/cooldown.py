@@ -24,7 +24,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def cooled_down(warnings: DataFrame, wait: int) -> DataFrame:
-    """``user_id, notice_time, fail_ip, n_held``: notices ``wait`` apart, each as early as it can be.
+    """``user_id, notice_time, fail_ip, n_held``: the earliest notices that are ``wait`` apart.
 
     ``warnings`` has ``msg_id, user_id, fail_ip, last_fail_time``.
     """

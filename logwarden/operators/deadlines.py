@@ -32,7 +32,7 @@ def alert_message() -> Column:
 
 
 def over_limit(timeline: Timeline) -> Column:
-    """Whether a marked login leaves its run longer than tolerated, in a state that a check can see."""
+    """Whether a marked login leaves its run too long, and a check can come before the next."""
     return F.expr(f"in_run AND fails > run.max_times AND {timeline.order[0]} < until")
 
 
@@ -70,9 +70,9 @@ def check_deadlines(
 ) -> DataFrame:
     """Check the ``own`` deadlines of some marked logins, and any further ``checks``, against them.
 
-    ``checks`` has the keys, a ``fire_time``, and the position in the order after which it is ``due``.
-    This is an as-of join: logins and checks are put in one order, and each check takes the latest
-    login that is :func:`over_limit`.
+    ``checks`` has the keys, a ``fire_time``, and the position in the order after which it is
+    ``due``. This is an as-of join: logins and checks are put in one order, and each check takes the
+    latest login that is :func:`over_limit`.
     """
     major, minor = timeline.order
 

@@ -1,8 +1,8 @@
 """Iterative graph algorithms as joins and aggregations.
 
-Each pass is written to the shared folder, so a lost executor costs at most one pass. Nodes with very
-many edges are harmless: aggregations combine before they shuffle, and the large partitions of a join
-are split.
+Each pass is written to the shared folder, so a lost executor costs at most one pass. Nodes with
+very many edges are harmless: aggregations combine before they shuffle, and the large partitions of
+a join are split.
 """
 
 import math
@@ -25,8 +25,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): each node merges into the member
     of its neighbourhood with the least hash. The graph shrinks by a constant factor per pass
-    whatever its shape, so long chains need few passes too. A hash is kept for several passes, in which
-    the nodes that have absorbed many others attract the rest.
+    whatever its shape, so long chains need few passes too. A hash is kept for several passes, in
+    which the nodes that have absorbed many others attract the rest.
     """
     merges = []
     edges, remaining = _counted(_simple(edges))
@@ -71,7 +71,7 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
             break
         levels.append(level)
     return stacked(
-        *[level.selectExpr("node", f"{hops} AS hops", "source") for hops, level in enumerate(levels)]
+        *[level.selectExpr("node", f"{n} AS hops", "source") for n, level in enumerate(levels)]
     )
 
 
@@ -80,8 +80,9 @@ def page_rank(
 ) -> DataFrame:
     """Add ``score``: each ``node``'s long-run share of a random walk, to a relative ``tolerance``.
 
-    ``edges`` has one row per ``src, dst`` with a ``weight``. With chance ``damping`` the walk follows
-    an edge in proportion to its weight; otherwise, and from nodes without one, it jumps to any node.
+    ``edges`` has one row per ``src, dst`` with a ``weight``. With chance ``damping`` the walk
+    follows an edge in proportion to its weight; otherwise, and from nodes without one, it jumps to
+    any node.
     """
     # The edges of a hub are dealt to several lanes, and its score is sent to each.
     lane_size = settings.MIN_SLICE_ROWS.of(nodes.sparkSession)

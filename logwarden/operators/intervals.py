@@ -72,7 +72,7 @@ def near(
 def requests_after(
     starts: DataFrame, start: str, requests: DataFrame, keys: Sequence[str], span: int
 ) -> DataFrame:
-    """Add to ``starts`` the ``n_requests``, ``n_pages`` and ``first_uri`` of the following ``span``.
+    """Add to ``starts`` the ``n_requests``, ``n_pages`` and ``first_uri`` of the next ``span``.
 
     The sweep goes back in time. A request counts from its own time back to ``span`` before it, and
     a page counts as long as any request for it does.

@@ -10,10 +10,11 @@ def address_labels(verdicts: DataFrame) -> DataFrame:
     The latest decided verdict is the ``label``: 1 for an attack, 0 for harmless. The first id also
     counts undecided verdicts; it never changes, which makes it a stable basis for a test split.
     """
-    decided = F.when(F.col("is_attack").isin(0, 1), F.struct("reviewed_at", "review_id", "is_attack"))
+    verdict = F.struct("reviewed_at", "review_id", "is_attack")
+    latest = F.max(F.when(F.col("is_attack").isin(0, 1), verdict))
     return (
         verdicts.where("ip IS NOT NULL")
         .groupBy("ip")
-        .agg(F.max(decided)["is_attack"].alias("label"), F.min("review_id").alias("first_review_id"))
+        .agg(latest["is_attack"].alias("label"), F.min("review_id").alias("first_review_id"))
         .where("label IS NOT NULL")
     )

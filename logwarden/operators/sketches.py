@@ -2,8 +2,8 @@
 
 This is the Misra-Gries summary in its mergeable form (Agarwal et al., "Mergeable summaries", PODS
 2012). A summary is a set of rows ``period, url, cnt``, where the row with a null ``url`` holds the
-period's exact total. With ``k`` counters, a page's ``cnt`` is never too high, and too low by at most
-the total divided by ``k + 1``, in whatever order summaries are merged.
+period's exact total. With ``k`` counters, a page's ``cnt`` is never too high, and too low by at
+most the total divided by ``k + 1``, in whatever order summaries are merged.
 """
 
 from pyspark.sql import DataFrame, Window

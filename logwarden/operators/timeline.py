@@ -75,9 +75,10 @@ class Timeline:
         partitions = settings.SHUFFLE_PARTITIONS.of(rows.sparkSession)
         cells = _SAMPLES_PER_SLICE * min(_MAX_SLICES, _SLICES_PER_PARTITION * partitions)
         share = min(1.0, _SAMPLES_PER_SLICE / settings.MIN_SLICE_ROWS.of(rows.sparkSession))
+        draw = f"xxhash64({_identity(rows, keys, order)}, 1) / pow(2, 64) + 0.5"
         # The drawn rows are dealt to a fixed number of cells, and each cell keeps one of them.
         sample = (
-            rows.where(f"xxhash64({_identity(rows, keys, order)}, 1) / {2.0**64}D + 0.5 <= {share}D")
+            rows.where(f"{draw} <= {share}D")
             .selectExpr(f"{_place(rows, _group_hash(keys), keys, order)} AS place")
             .groupBy(F.expr(f"pmod(hash(place), {cells})"))
             .agg(F.expr("min_by(place, xxhash64(place)) AS place"))
@@ -215,7 +216,8 @@ def _identity(rows: DataFrame, keys: Sequence[str], order: tuple[str, str]) -> s
 
 def _place(rows: DataFrame, group: str, keys: Sequence[str], order: tuple[str, str]) -> str:
     values = (group, *order, f"xxhash64({_identity(rows, keys, order)})")
-    return f"struct({', '.join(f'{value} AS {name}' for value, name in zip(values, Place._fields))})"
+    named = [f"{value} AS {name}" for value, name in zip(values, Place._fields)]
+    return f"struct({', '.join(named)})"
 
 
 def _cut_indexes(sample: Sequence[Place], at_least: int = 1) -> list[int]:

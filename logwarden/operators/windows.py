@@ -18,7 +18,7 @@ RANKING_SEPARATOR = "#-#"
 
 @dataclass(frozen=True)
 class Windows:
-    """Windows of ``size`` ms that end at every multiple of ``slide``; tumbling if they are equal."""
+    """Windows of ``size`` ms that end at every multiple of ``slide``; if equal, they tumble."""
 
     size: int
     slide: int

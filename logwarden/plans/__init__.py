@@ -1,6 +1,6 @@
 """Batch jobs and reports.
 
 Each takes a session and a source of tables and returns a DataFrame. Those that write take an
-``output`` folder; without one they write to a folder that lasts as long as the application. A module
-ending in ``_sql`` states the results of the module beside it in plain SQL, for the tests.
+``output`` folder; without one they write to a folder that lasts as long as the application. A
+module ending in ``_sql`` states the results of the module beside it in plain SQL, for the tests.
 """

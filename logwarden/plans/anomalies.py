@@ -40,7 +40,9 @@ def login_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
     from_here = _surprise("coalesce(entries_here, 0) - entered", other_entries, choices=2)
     surprises = {
         "address_surprise": F.when(F.col("ip").isNull(), 0.0).otherwise(from_here),
-        "hour_surprise": _surprise("entries_by_part[day_part] - entered", other_entries, PARTS_OF_DAY),
+        "hour_surprise": _surprise(
+            "entries_by_part[day_part] - entered", other_entries, PARTS_OF_DAY
+        ),
         "outcome_surprise": _surprise("IF(failed = 1, fails, logins - fails) - 1", "logins - 1", 2),
     }
     known = skew_join(skew_join(logins, addresses, ["user_id", "ip"], "left"), habits, ["user_id"])

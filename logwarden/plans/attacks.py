@@ -37,7 +37,7 @@ def takeover_activity(spark: SparkSession, source: Source) -> DataFrame:
 
 def spread_attack_windows(spark: SparkSession, source: Source) -> DataFrame:
     """Find one address failing on many accounts, or one account from many addresses."""
-    fails = read_table(spark, source, "logins", "user_id", "ip", "event_time").where(has_status(FAIL))
+    fails = failed_logins(spark, source, "event_time")
     subjects = one_row_each(
         {"kind": F.lit("address"), "subject": F.col("ip")},
         {"kind": F.lit("account"), "subject": F.col("user_id").cast("string")},
@@ -81,10 +81,16 @@ def attack_groups(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def attack_address_hops(spark: SparkSession, source: Source) -> DataFrame:
-    """Give each address its distance from a confirmed attacker, over accounts that both failed on."""
-    fails = read_table(spark, source, "logins", "user_id", "ip").where(has_status(FAIL))
+    """Give each address its distance from a confirmed attacker, over accounts both failed on."""
+    fails = failed_logins(spark, source)
     attackers = address_labels(read_table(spark, source, "ip_reviews")).where("label = 1")
     reached = nearest_sources(
-        fails.selectExpr("ip AS node", "user_id AS via").distinct(), attackers.selectExpr("ip AS node")
+        fails.selectExpr("ip AS node", "user_id AS via").distinct(),
+        attackers.selectExpr("ip AS node"),
     )
     return reached.selectExpr("node AS ip", "hops", "source AS source_ip")
+
+
+def failed_logins(spark: SparkSession, source: Source, *required: str) -> DataFrame:
+    """The stored fails that name an account and an address, and have the ``required`` columns."""
+    return read_table(spark, source, "logins", "user_id", "ip", *required).where(has_status(FAIL))

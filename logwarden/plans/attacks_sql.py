@@ -22,13 +22,16 @@ SPREAD_ATTACK_WINDOWS = " UNION ALL ".join(
 
 ATTACK_GROUPS = """
 WITH RECURSIVE link AS (
-    SELECT user_id, ip FROM logins WHERE user_id IS NOT NULL AND ip IS NOT NULL AND event_type = 'fail'
+    SELECT user_id, ip FROM logins
+    WHERE user_id IS NOT NULL AND ip IS NOT NULL AND event_type = 'fail'
     EXCEPT SELECT user_id, ip FROM logins WHERE event_type = 'success'),
 member(user_id, group_id) USING KEY (user_id) AS (
     SELECT DISTINCT user_id, user_id FROM link
     UNION ALL
     SELECT link.user_id, min(offered.group_id)
-    FROM (SELECT ip, min(group_id) AS group_id FROM member JOIN link USING (user_id) GROUP BY ip) offered
+    FROM (
+        SELECT ip, min(group_id) AS group_id FROM member JOIN link USING (user_id) GROUP BY ip
+    ) offered
         JOIN link USING (ip)
         JOIN recurring.member known ON known.user_id = link.user_id
     WHERE offered.group_id < known.group_id GROUP BY link.user_id)

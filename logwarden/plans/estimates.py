@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from logwarden.functions.frames import stacked
 from logwarden.functions.times import DAY, HOUR, arrival_ms, floor_to, utc_date
-from logwarden.operators.sequences import FAIL, has_status
 from logwarden.operators.windows import Windows
+from logwarden.plans.attacks import failed_logins
 from logwarden.plans.late_data import LOG_TIMES
 from logwarden.sinks.day_table import replace_days
 from logwarden.sinks.scratch import output_folder
@@ -50,7 +50,7 @@ def approx_page_visitors(
 
 def approx_accounts_per_address(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate how many accounts an address failed on in the trailing day, to catch slow sprays."""
-    fails = read_table(spark, source, "logins", "user_id", "ip", "event_time").where(has_status(FAIL))
+    fails = failed_logins(spark, source, "event_time")
     slides = fails.groupBy("ip", floor_to("event_time", TRAILING_DAY.slide).alias("slide")).agg(
         F.count("*").alias("n_fails"), _user_sketch()
     )
@@ -66,7 +66,7 @@ def approx_accounts_per_address(spark: SparkSession, source: Source) -> DataFram
 
 
 def approx_delay_quantiles(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate quantiles of delivery delay per log and day, to check the allowances for lateness."""
+    """Estimate quantiles of delivery delay per log and day, to check the jobs' waiting times."""
     delays = [
         read_table(spark, source, name, time).select(
             F.lit(name).alias("log_name"),
@@ -81,7 +81,7 @@ def approx_delay_quantiles(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("log_name", "arrival_day")
         .agg(F.count("*").alias("n_rows"), quantiles.alias("delay_ms"))
         .withColumn("per_mille", F.lit(list(PER_MILLE)))
-        .select("log_name", "arrival_day", "n_rows", F.inline(F.arrays_zip("per_mille", "delay_ms")))
+        .selectExpr("log_name", "arrival_day", "n_rows", "inline(arrays_zip(per_mille, delay_ms))")
         .select("log_name", "arrival_day", "per_mille", "n_rows", "delay_ms")
     )
 

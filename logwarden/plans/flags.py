@@ -73,9 +73,9 @@ def logins_while_flagged(spark: SparkSession, source: Source) -> DataFrame:
     """Count, for every warned user, the logins that enforcing the flags would have blocked."""
     logins = user_logins(spark, source)
     buckets = materialize(warning_buckets(fail_warnings(logins)))
-    attempts = logins.select("user_id", "event_time", "event_type")
+    blocked = already_flagged(logins, "event_time", buckets)
     return (
-        stacked(already_flagged(attempts, "event_time", buckets), buckets.select("user_id", "n_rows"))
+        stacked(blocked, buckets.select("user_id", "n_rows"))
         .groupBy("user_id")
         .agg(
             F.sum("n_rows").alias("n_alerts"),

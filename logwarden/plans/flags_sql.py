@@ -19,7 +19,7 @@ SELECT * FROM flags UNION ALL SELECT * FROM kv_store ANTI JOIN flags USING (stor
 
 STORE_EXPIRY_SWEEP = f"""
 SELECT store_key, store_value,
-    coalesce(expire_time, IF(regexp_full_match(store_key, 'logfail-?[0-9]+'), now_ms + 120000, NULL))
+    coalesce(expire_time, IF(store_key SIMILAR TO 'logfail-?[0-9]+', now_ms + 120000, NULL))
         AS expire_time
 FROM (SELECT *, (SELECT min({ARRIVAL_MS}) FROM login_log) AS now_ms FROM kv_store) entry
 WHERE coalesce(entry.expire_time > now_ms, true)"""
@@ -41,14 +41,16 @@ WITH alert AS {_ALERTS},
 period AS (
     SELECT user_id, event_time AS start_time FROM alert
     QUALIFY coalesce(
-        event_time - lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) >= 120000, true))
+        event_time - lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) >= 120000,
+        true))
 SELECT alert.user_id, start_time, max(event_time) + 120000 AS expire_time, count(*) AS n_alerts
 FROM alert ASOF JOIN period ON alert.user_id = period.user_id AND event_time >= start_time
 GROUP BY ALL"""
 
 ACTIVE_FLAGS = f"""
 SELECT as_of, 'logfail' || user_id AS flag_key, max(event_time) + 120000 - as_of AS ttl_ms
-FROM (SELECT *, {floor_to("event_time", 60000)} + unnest([0, 60000, 120000]) AS as_of FROM {_ALERTS})
+FROM (
+    SELECT *, {floor_to("event_time", 60000)} + unnest([0, 60000, 120000]) AS as_of FROM {_ALERTS})
 WHERE as_of - 120000 < event_time AND event_time <= as_of GROUP BY as_of, user_id"""
 
 LOGINS_WHILE_FLAGGED = f"""

@@ -86,11 +86,11 @@ def _hourly_counts(views: DataFrame, pages: list[str], test_day: int) -> DataFra
     """Each page's count in every recent hour, zero too, from the day of its first request."""
     first, end = test_day - (HISTORY_DAYS + TRIAL_DAYS) * DAY, test_day + DAY
     requests = views.where(F.col("url").isin(pages) & F.col("timest").between(first, end - 1))
-    every_hour = literal_rows(views.sparkSession, [{"url": url} for url in pages], "url string")
+    every_page = literal_rows(views.sparkSession, [{"url": url} for url in pages], "url string")
     counts = (
         stacked(
             requests.select("url", "timest", floor_to("timest", HOUR).alias("hour")),
-            every_hour.selectExpr("url", f"explode(sequence({first}L, {end - 1}L, {HOUR}L)) AS hour"),
+            every_page.selectExpr("url", f"explode(sequence({first}, {end - 1}, {HOUR}L)) AS hour"),
         )
         .groupBy("url", "hour")
         .agg(F.count("timest").alias("cnt"))

@@ -29,8 +29,8 @@ def hot_pages_backfill(
 ) -> DataFrame:
     """Recompute the two hottest pages of every window from the stored lines, late ones included.
 
-    Replaces the given ``days`` of ``rankings``, a table split by the day on which a window ends, and
-    returns that table. Unreadable lines go to ``quarantine``.
+    Replaces the given ``days`` of ``rankings``, a table split by the day on which a window ends,
+    and returns that table. Unreadable lines go to ``quarantine``.
     """
     folder = output_folder(spark, output)
     parsed = parse_requests(read_table(spark, source, "req_log"))

@@ -5,11 +5,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwarden import schemas
-from logwarden.functions.frames import empty
 from logwarden.functions.text import field_label, unpadded
 from logwarden.functions.times import HOUR, arrival_ms, floor_to, utc_date
-from logwarden.sinks import files
 from logwarden.sinks.day_table import replace_days
 from logwarden.sinks.scratch import materialize, output_folder, save
 from logwarden.sources.formats import (
@@ -24,13 +21,12 @@ from logwarden.sources.formats import (
     unreadable,
 )
 from logwarden.sources.tables import Source, read_table
-from logwarden.sources.topics import Topic
 
 log = logging.getLogger(__name__)
 
 
 def sorted_out(parsed: DataFrame, folder: str, *columns: str) -> DataFrame:
-    """Parse once: unreadable lines go to ``quarantine``, and ``columns`` of the others are returned."""
+    """Parse once: put unreadable lines in ``quarantine`` and return ``columns`` of the others."""
     lines = materialize(slim(parsed, *columns))
     save(unreadable(lines), f"{folder}/quarantine")
     return readable(lines)
@@ -93,40 +89,18 @@ def request_format_audit(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def request_files_load(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Export the request topic to dated folders of text files, then reconcile what they hold."""
-    path = f"{output_folder(spark, output)}/request_files"
-    write_line_files(read_table(spark, source, "req_log"), path)
-    return reconcile_request_files(spark, path)
+def request_files_load(spark: SparkSession, source: Source) -> DataFrame:
+    """Reconcile request log files: the lines, pages and times in each ``arrival_day=...`` folder.
 
-
-def write_line_files(messages: DataFrame, path: str) -> None:
-    """Write messages as UTF-8 text, in a folder per ``arrival_day``, replacing those days.
-
-    A text file cannot hold a null line, a line break or a byte order mark; such lines are left out.
+    For a topic without such folders the days are those of arrival, so the two can be compared.
     """
-    line = F.col("line")
-    (
-        messages.where(~(line.contains("\r") | line.contains("\n") | line.contains("\ufeff")))
-        .select(line, utc_date(arrival_ms()).alias("arrival_day"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("arrival_day")
-        .text(path)
-    )
-
-
-def reconcile_request_files(spark: SparkSession, path: str) -> DataFrame:
-    """Sum up each ``arrival_day=...`` folder of request log files, parsed as a topic would be."""
-    if files.partition_values(spark, path, "arrival_day"):
-        messages = Topic(path, "text").read(spark)
-    else:
-        messages = empty(spark, f"{schemas.MESSAGES}, arrival_day date")
+    messages = read_table(spark, source, "req_log")
+    day = F.col("arrival_day") if "arrival_day" in messages.columns else utc_date(arrival_ms())
     is_readable = F.col("fault").isNull()
     time = F.when(is_readable, F.col("timest"))
     return (
         parse_requests(messages)
-        .groupBy(F.col("arrival_day").cast("date").alias("arrival_day"))
+        .groupBy(day.cast("date").alias("arrival_day"))
         .agg(
             F.count("*").alias("n_lines"),
             F.sum(F.length("line")).alias("n_chars"),

@@ -1,6 +1,6 @@
 """The accounts of raw lines in plain SQL."""
 
-from logwarden.sql_parts import LOGIN_LINES, REQUEST_LINES, floor_to, trimmed, utc_date
+from logwarden.sql_parts import LOGIN_LINES, REQUEST_LINES, floor_to, trimmed
 
 REJECTED_REQUESTS = f"SELECT msg_id, line, reason FROM {REQUEST_LINES} WHERE reason IS NOT NULL"
 
@@ -20,13 +20,3 @@ SELECT {floor_to("arrival_ms", 3600000)} AS hour_start,
     count(*) FILTER (reason IS NULL AND fields[4] LIKE '%:%:%') AS n_ip_cut,
     count(*) FILTER (reason IS NULL AND len(fields) > 5) AS n_extra_fields
 FROM {REQUEST_LINES} GROUP BY hour_start"""
-
-REQUEST_FILES_LOAD = rf"""
-SELECT {utc_date("arrival_ms")} AS arrival_day,
-    count(*) AS n_lines,
-    sum(length(line))::BIGINT AS n_chars,
-    count(*) FILTER (reason IS NULL) AS n_readable,
-    count(DISTINCT url) FILTER (reason IS NULL) AS n_pages,
-    min(timest) FILTER (reason IS NULL) AS first_time,
-    max(timest) FILTER (reason IS NULL) AS last_time
-FROM {REQUEST_LINES} WHERE NOT regexp_matches(line, '[\r\n\x{{FEFF}}]') GROUP BY arrival_day"""

@@ -36,13 +36,14 @@ def page_counts_with_lateness(spark: SparkSession, source: Source) -> DataFrame:
 
     Lines are replayed in arrival order against the greatest request time seen before each.
     """
+    reported, closed = _mark_passed(REQUEST_DISORDER), _mark_passed(WINDOW_GRACE)
     return (
         _replayed_windows(spark, source)
         .groupBy("window_end", "url")
         .agg(
-            F.count_if(~_mark_passed(REQUEST_DISORDER)).alias("n_on_time"),
-            F.count_if(_mark_passed(REQUEST_DISORDER) & ~_mark_passed(WINDOW_GRACE)).alias("n_late"),
-            F.count_if(_mark_passed(WINDOW_GRACE)).alias("n_dropped"),
+            F.count_if(~reported).alias("n_on_time"),
+            F.count_if(reported & ~closed).alias("n_late"),
+            F.count_if(closed).alias("n_dropped"),
         )
     )
 
@@ -56,9 +57,10 @@ def late_count_updates(spark: SparkSession, source: Source) -> DataFrame:
 def hot_pages_arrival_replay(spark: SparkSession, source: Source) -> DataFrame:
     """Replay the hot-page job as a record-at-a-time processor runs it, to check a migration.
 
-    Such a job ranks a window's counts two milliseconds after it reports them, and then forgets them.
-    Later updates are ranked among themselves whenever the mark moves on from ``late_at_mark``, and
-    that partial ranking replaces the good one, whose ``late_at_mark`` is null.
+    Such a job ranks a window's counts two milliseconds after it reports them, and then forgets
+    them. Later updates are ranked among themselves whenever the mark moves on from
+    ``late_at_mark``, and that partial ranking replaces the good one, whose ``late_at_mark`` is
+    null.
     """
     reports, updates = _reports_and_updates(spark, source)
     after_ranking = F.when(_mark_passed(REQUEST_DISORDER + RANKING_DELAY), F.col("mark"))
@@ -86,19 +88,22 @@ def disorder_bound_sweep(spark: SparkSession, source: Source) -> DataFrame:
 
     def sweep(name: str, time: str) -> DataFrame:
         messages = read_table(spark, source, name, time).select("msg_id", "arrived_at", time)
-        behind = F.col("mark") - F.col(time)
         outcomes = [
-            F.struct(F.lit(bound).cast("bigint"), F.count_if(behind > bound))
+            F.expr(f"struct({bound}L AS bound_ms, count_if(mark - {time} > {bound}) AS n_late)")
             for bound in DISORDER_BOUNDS
         ]
         return (
             with_mark(messages.distinct(), time)
             .agg(F.count("*").alias("n_messages"), F.array(*outcomes).alias("outcomes"))
-            .selectExpr(f"'{name}' AS log_name", "n_messages", "inline(outcomes) AS (bound_ms, n_late)")
+            .select(F.lit(name).alias("log_name"), "n_messages", F.inline("outcomes"))
         )
 
     return stacked(*[sweep(name, time) for name, time in LOG_TIMES.items()]).selectExpr(
-        "log_name", "bound_ms", "n_messages", "n_late", "try_divide(n_late, n_messages) AS late_share"
+        "log_name",
+        "bound_ms",
+        "n_messages",
+        "n_late",
+        "try_divide(n_late, n_messages) AS late_share",
     )
 
 

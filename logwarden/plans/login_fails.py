@@ -86,7 +86,7 @@ def fail_sequences_by_address(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def fail_runs(spark: SparkSession, source: Source) -> DataFrame:
-    """Sum up every unbroken run of a user's fails: its span, length, addresses and what ended it."""
+    """Sum up every unbroken run of a user's fails: its span, length, addresses and ending."""
     logins = user_logins(spark, source).withColumn("failed", has_status(FAIL))
     timeline = Timeline.plan(logins, ["user_id"], EVENT_ORDER)
     # A run's fails and the login that ends it have the same number of other logins before them.

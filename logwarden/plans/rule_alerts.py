@@ -1,7 +1,7 @@
 """The alerts that rules raise over the stored logins.
 
-A rule groups logins by its key fields. The first fail of a run sets a deadline ``duration_s`` later,
-and a run with more than ``max_times`` fails that is open at a deadline raises an alert.
+A rule groups logins by its key fields. The first fail of a run sets a deadline ``duration_s``
+later, and a run with more than ``max_times`` fails that is open at a deadline raises an alert.
 """
 
 import logging
@@ -125,7 +125,8 @@ def dynamic_rule_arrival_replay(spark: SparkSession, source: Source) -> DataFram
 
 def runs_under_current_rules(spark: SparkSession, source: Source) -> FailRuns:
     """The runs of all stored logins under each rule that holds now."""
-    keyed = fan_out(read_history(spark, source, "logins", "event_time"), active_rules(spark, source))
+    logins = read_history(spark, source, "logins", "event_time")
+    keyed = fan_out(logins, active_rules(spark, source))
     return FailRuns.of(keyed, RULE_KEYS, note=rule_terms("user_id"))
 
 

@@ -39,7 +39,8 @@ def rule_log_validate(spark: SparkSession, source: Source, output: str | None =
     )
     folder = output_folder(spark, output)
     save(lines.where(valid).select("msg_id", "arrived_at", *RULE_COLUMNS), f"{folder}/rule_changes")
-    save(lines.where(~valid).select("msg_id", "arrived_at", "line", "effect"), f"{folder}/quarantine")
+    rejects = lines.where(~valid).select("msg_id", "arrived_at", "line", "effect")
+    save(rejects, f"{folder}/quarantine")
     return lines.select("msg_id", *RULE_COLUMNS, "effect")
 
 
@@ -62,7 +63,7 @@ def rule_fanout(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def rule_version_load(spark: SparkSession, source: Source) -> DataFrame:
-    """Report the logins and groups that each rule version handled, to find idle or lopsided rules."""
+    """Report the logins and groups of each rule version, to find idle or lopsided rules."""
     versions = versions_of(read_table(spark, source, "rule_changes"))
     groups = (
         fan_out_in_force(read_table(spark, source, "logins"), versions)
@@ -88,11 +89,12 @@ def rule_key_field_profile(spark: SparkSession, source: Source) -> DataFrame:
         .where(name.isNotNull())
         .distinct()
     )
-    numeric = {field: LOGIN_FIELDS[field] for field in NUMERIC_FIELDS}
+    number = field_as(name, "bigint", {field: LOGIN_FIELDS[field] for field in NUMERIC_FIELDS})
     profiles = (
         read_table(spark, source, "logins")
         .withColumn("field_name", F.explode(F.lit(list(LOGIN_FIELDS))))
-        .groupBy(name, field_as(name).alias("text"), field_as(name, "bigint", numeric).alias("number"))
+        .select(name, field_as(name).alias("text"), number.alias("number"))
+        .groupBy(name, "text", "number")
         .count()
         .where("text IS NOT NULL")
         .groupBy(name)

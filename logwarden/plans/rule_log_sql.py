@@ -14,7 +14,8 @@ from logwarden.sql_parts import (
 RULE_LOG_VALIDATE = f"""
 WITH applied AS (
     SELECT msg_id,
-        lag(rule_state <> 'delete') OVER (PARTITION BY rule_id ORDER BY arrived_at, msg_id) AS present
+        lag(rule_state <> 'delete') OVER (PARTITION BY rule_id ORDER BY arrived_at, msg_id)
+            AS present
     FROM {valid_changes(READABLE_RULES)})
 SELECT msg_id, rule_id, rule_state, grouping_keys, duration_s, max_times,
     CASE
@@ -27,7 +28,8 @@ SELECT msg_id, rule_id, rule_state, grouping_keys, duration_s, max_times,
     END AS effect
 FROM login_rule LEFT JOIN {READABLE_RULES} USING (msg_id) LEFT JOIN applied USING (msg_id)"""
 
-ACTIVE_RULES = f"SELECT rule_id, version_id, grouping_keys, duration_s, max_times FROM {FINAL_RULES}"
+ACTIVE_RULES = f"""
+SELECT rule_id, version_id, grouping_keys, duration_s, max_times FROM {FINAL_RULES}"""
 
 RULE_VERSIONS = f"SELECT * FROM {versions()}"
 

@@ -11,7 +11,7 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwarden.functions.frames import literal_rows, one_row_each, stacked
+from logwarden.functions.frames import literal_array, literal_rows, one_row_each, stacked
 from logwarden.functions.times import SECOND
 from logwarden.operators.deadlines import own_deadline_alerts
 from logwarden.operators.joins import skew_join
@@ -28,10 +28,7 @@ CANDIDATE_KEYS = {"userId": ("user_id",), "ip": ("ip",), "userId#ip": ("user_id"
 DURATIONS_S = (10, 30, 60, 300)
 MAX_TIMES = (1, 2, 5, 10)
 
-_CANDIDATES = {
-    f"alerts_{duration}_{limit}": (duration, limit)
-    for duration, limit in product(DURATIONS_S, MAX_TIMES)
-}
+_TERMS = ("duration_s", "max_times")
 
 
 def rule_threshold_sweep(spark: SparkSession, source: Source) -> DataFrame:
@@ -54,41 +51,35 @@ def rule_threshold_sweep(spark: SparkSession, source: Source) -> DataFrame:
         .where("complete")
     )
     every_key = literal_rows(spark, [{"key_names": n} for n in CANDIDATE_KEYS], "key_names string")
-    outcomes = ", ".join(
-        f"struct({duration}L, {limit}, coalesce(sum({alerts}), 0), count_if({alerts} > 0))"
-        for alerts, (duration, limit) in _CANDIDATES.items()
-    )
     return (
-        stacked(_alerts_per_group(keyed, ["key_names", *fields]), every_key)
-        .groupBy("key_names")
-        .agg(F.expr(f"array({outcomes}) AS outcomes"))
-        .selectExpr("key_names", "inline(outcomes) AS (duration_s, max_times, n_alerts, n_groups)")
+        stacked(_candidate_alerts(keyed, ["key_names", *fields]), _per_candidate(every_key))
+        .groupBy("key_names", *_TERMS)
+        .agg(F.zeroifnull(F.sum("alerts")).alias("n_alerts"), F.count("alerts").alias("n_groups"))
     )
 
 
 def rule_tuning(spark: SparkSession, source: Source) -> DataFrame:
     """Score sixteen per-address rules against the analysts' verdicts and mark the best by F1."""
-    labels = materialize(address_labels(read_table(spark, source, "ip_reviews")).select("ip", "label"))
+    verdicts = read_table(spark, source, "ip_reviews")
+    labels = materialize(address_labels(verdicts).select("ip", "label"))
     logins = read_history(spark, source, "logins", "ip", "event_time")
-    alerts = _alerts_per_group(skew_join(logins, labels, ["ip"], "left_semi"), ["ip"])
-    outcomes = []
-    for name, (duration, limit) in _CANDIDATES.items():
-        hits, false_alarms = (f"count_if({name} > 0 AND label = {label})" for label in (1, 0))
-        attackers = "count_if(label = 1)"
-        outcomes.append(
-            f"struct({duration}L AS duration_s, {limit} AS max_times, {hits} AS true_pos,"
-            f" {false_alarms} AS false_pos, {attackers} - {hits} AS false_neg,"
-            f" coalesce(try_divide(2 * {hits}, {hits} + {false_alarms} + {attackers}), 0) AS f1)"
-        )
-    # The grid runs from the shortest duration and the lowest limit, so the first best wins a tie.
+    caught = _candidate_alerts(skew_join(logins, labels, ["ip"]), ["ip", "label"])
+    attackers = _per_candidate(labels.selectExpr("count_if(label = 1) AS attackers"))
+    f1 = F.expr("coalesce(try_divide(2 * true_pos, 2 * true_pos + false_pos + false_neg), 0)")
+    merit = F.struct("f1", *[-F.col(term) for term in _TERMS])
     return (
-        labels.join(alerts, "ip", "left")
-        .selectExpr(f"array({', '.join(outcomes)}) AS outcomes")
-        .selectExpr(
-            "array_position(outcomes.f1, array_max(outcomes.f1)) - 1 AS best",
-            "posexplode(outcomes) AS (place, outcome)",
+        stacked(caught, attackers)
+        .groupBy(*_TERMS)
+        .agg(
+            F.expr("count_if(label = 1) AS true_pos"),
+            F.expr("count_if(label = 0) AS false_pos"),
+            F.expr("max(attackers) - count_if(label = 1) AS false_neg"),
         )
-        .selectExpr("outcome.*", "place = best AS is_best")
+        .withColumn("f1", f1)
+        .agg(F.collect_list(F.struct("*")).alias("candidates"), F.max(merit).alias("best"))
+        .select(F.inline("candidates"), "best")
+        .withColumn("is_best", merit == F.col("best"))
+        .drop("best")
     )
 
 
@@ -116,9 +107,9 @@ def rule_redundancy(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("rule_a", "rule_b")
         .agg(F.sum("users").alias("users_both"))
     )
-    pairs = shared.where("rule_a < rule_b")
+    pairs, alone = shared.where("rule_a < rule_b"), shared.where("rule_a = rule_b")
     for side in ("a", "b"):
-        own = shared.where("rule_a = rule_b").selectExpr(f"rule_{side}", f"users_both AS users_{side}")
+        own = alone.selectExpr(f"rule_{side}", f"users_both AS users_{side}")
         pairs = pairs.join(own, f"rule_{side}")
     return pairs.selectExpr(
         "rule_a",
@@ -130,15 +121,19 @@ def rule_redundancy(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _alerts_per_group(logins: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The groups that may alert, with a column per candidate that counts their alerting runs."""
-    judged = {
-        duration: open_at(f"run.first_fail_time + {duration * SECOND}") for duration in DURATIONS_S
-    }
-    too_long = F.col("fails") > min(MAX_TIMES)
-    alerts = [
-        F.count_if(judged[duration] & (F.col("fails") > limit)).alias(name)
-        for name, (duration, limit) in _CANDIDATES.items()
-    ]
-    marked = FailRuns.of(logins, keys).marked(too_long & reduce(or_, judged.values()))
-    return marked.groupBy(*keys).agg(*alerts)
+def _per_candidate(rows: DataFrame) -> DataFrame:
+    grid = [dict(zip(_TERMS, terms)) for terms in product(DURATIONS_S, MAX_TIMES)]
+    return rows.select("*", F.inline(literal_array(grid, "duration_s bigint, max_times int")))
+
+
+def _candidate_alerts(logins: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each group's number of ``alerts`` under each candidate that raises any."""
+    deadlines = [f"run.first_fail_time + {duration * SECOND}" for duration in DURATIONS_S]
+    may_alert = (F.col("fails") > min(MAX_TIMES)) & reduce(or_, map(open_at, deadlines))
+    return (
+        _per_candidate(FailRuns.of(logins, keys).marked(may_alert))
+        .where(open_at(f"run.first_fail_time + duration_s * {SECOND}"))
+        .where("fails > max_times")
+        .groupBy(*keys, *_TERMS)
+        .agg(F.count("*").alias("alerts"))
+    )

@@ -35,8 +35,10 @@ RULE_THRESHOLD_SWEEP = " UNION ALL ".join(
 )
 
 RULE_TUNING = f"""
-WITH caught AS (SELECT DISTINCT ip, duration_s, max_times, true AS hit FROM {_candidate_alerts("ip")}),
-judged AS (SELECT * FROM {_per_candidate(LABELS)} LEFT JOIN caught USING (ip, duration_s, max_times))
+WITH caught AS (
+    SELECT DISTINCT ip, duration_s, max_times, true AS hit FROM {_candidate_alerts("ip")}),
+judged AS (
+    SELECT * FROM {_per_candidate(LABELS)} LEFT JOIN caught USING (ip, duration_s, max_times))
 SELECT *, row_number() OVER (ORDER BY f1 DESC, duration_s, max_times) = 1 AS is_best
 FROM (
     SELECT duration_s, max_times,

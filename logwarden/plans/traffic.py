@@ -26,7 +26,9 @@ BASELINE_WINDOWS = 12
 VISIT_GAP = 30 * MINUTE
 
 
-def page_traffic_rollup(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def page_traffic_rollup(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
     """Report every page's requests and share of the traffic by hour and by day.
 
     Replaces its days of ``page_traffic`` and returns that table.

@@ -16,7 +16,8 @@ SELECT ip, cnt AS peak_count, window_end AS peak_window_end, pages AS peak_pages
     (sum(cnt) OVER (PARTITION BY ip) // 2)::BIGINT AS n_requests
 FROM (
     SELECT ip, window_end, count(*) AS cnt, count(DISTINCT req_uri) AS pages
-    FROM {in_windows("requests", "timest")} WHERE timest IS NOT NULL AND ip IS NOT NULL GROUP BY ALL)
+    FROM {in_windows("requests", "timest")}
+    WHERE timest IS NOT NULL AND ip IS NOT NULL GROUP BY ALL)
 QUALIFY row_number() OVER (PARTITION BY ip ORDER BY cnt DESC, window_end) = 1"""
 
 PAGE_TRAFFIC_SPIKES = f"""
@@ -27,7 +28,8 @@ FROM (
     FROM (
         SELECT window_end, url, count(*) AS cnt
         FROM {in_windows(PAGE_VIEWS, "timest", 300000, 300000)} GROUP BY ALL)
-    WINDOW w AS (PARTITION BY url ORDER BY window_end RANGE BETWEEN 3600000 PRECEDING AND 1 PRECEDING))
+    WINDOW w AS (
+        PARTITION BY url ORDER BY window_end RANGE BETWEEN 3600000 PRECEDING AND 1 PRECEDING))
 WHERE cnt >= 10 AND 12 * cnt > total
     AND (12 * cnt - total) * (12 * cnt - total) > 9 * (12 * squares - total * total)"""
 

@@ -32,7 +32,7 @@ class Days:
         return inside
 
     def covered(self, rows: DataFrame, time: str) -> DataFrame:
-        """The days that a run answers for: all of a closed range, else those with input ``rows``."""
+        """The days that a run answers for: all of a closed range, else those of its ``rows``."""
         if self.first and self.last:
             starts = rows.sparkSession.range(day_start(self.first), day_start(self.last) + 1, DAY)
             return starts.select(utc_date("id"))

@@ -59,7 +59,7 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """On leaving, discard the tables materialized inside, so that a stream does not pile them up."""
+    """On leaving, discard the tables materialized inside, so that a stream does not hoard them."""
     made: list[NewFolder] = []
     token = _made_in_scope.set(made)
     try:

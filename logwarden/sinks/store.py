@@ -27,7 +27,8 @@ class Store:
 
     def __init__(self, spark: SparkSession, path: str):
         # The ranking changes all the time, so it has a partition to itself.
-        partition = F.when(F.col("store_key") == HOT_URL_KEY, -1).otherwise(hash_buckets("store_key"))
+        is_ranking = F.col("store_key") == HOT_URL_KEY
+        partition = F.when(is_ranking, -1).otherwise(hash_buckets("store_key"))
         self._table = KeyedTable(spark, path, schemas.STORE_ENTRIES, ["store_key"], partition)
 
     def start_from(self, entries: DataFrame) -> "Store":

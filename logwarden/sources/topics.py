@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from logwarden import schemas
+from logwarden.functions.times import DAY
 from logwarden.sinks import files
 
 FORMATS = ("parquet", "text", "kafka")
@@ -74,12 +75,17 @@ def from_kafka(records: DataFrame) -> DataFrame:
 def from_text(lines: DataFrame) -> DataFrame:
     """Messages from UTF-8 text files, keeping any columns that come from folder names.
 
-    Lines arrive when their file was last written. Files carry no message position, so the id is a
-    hash of file and line: stable across retries, and equal for repeats within one file.
+    Files carry no arrival times. A line is taken to have arrived at the time that it starts with if
+    that lies in the day before its file was last written, and otherwise with the file. They carry
+    no message positions either, so the id is a hash of file and line: stable across retries, and
+    equal for repeats within one file.
     """
+    written = F.unix_millis("_metadata.file_modification_time")
+    own_time = F.substring_index("value", ",", 1).try_cast("bigint")
+    arrival = F.when(own_time.between(written - DAY, written), own_time).otherwise(written)
     return lines.select(
         F.xxhash64("_metadata.file_path", "value").alias("msg_id"),
-        F.col("_metadata.file_modification_time").alias("arrived_at"),
+        F.timestamp_millis(arrival).alias("arrived_at"),
         F.make_valid_utf8("value").alias("line"),
         *[column for column in lines.columns if column != "value"],
     )

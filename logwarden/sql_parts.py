@@ -1,7 +1,7 @@
 """Subqueries that the ``_sql`` modules share.
 
-Those modules state each job's result in plain DuckDB SQL, as directly as possible and with no regard
-for scale. The jobs never run this SQL; the tests compare them with it.
+Those modules state each job's result in plain DuckDB SQL, as directly as possible and with no
+regard for scale. The jobs never run this SQL; the tests compare them with it.
 """
 
 from collections.abc import Sequence
@@ -88,7 +88,8 @@ SELECT * FROM (
         {_integer("fields[1]", "INT")} AS rule_id,
         fields[2] AS rule_state,
         regexp_replace(fields[3], '[{{}}]', '', 'g') AS names,
-        IF(regexp_full_match(names, '#+'), [], string_split(rtrim(names, '#'), '#')) AS grouping_keys,
+        IF(regexp_full_match(names, '#+'), [], string_split(rtrim(names, '#'), '#'))
+            AS grouping_keys,
         {_integer("fields[4]", "BIGINT")} AS duration_s,
         {_integer("fields[5]", "INT")} AS max_times
     FROM {_split("login_rule")})
@@ -126,7 +127,8 @@ def status_sequences(
 ) -> str:
     """The logins that complete a sequence, with its ``first_time``, ``users`` and ``ips``."""
     return f"""(
-    SELECT *, min({time}) OVER w AS first_time, list(user_id) OVER w AS users, list(ip) OVER w AS ips
+    SELECT *, min({time}) OVER w AS first_time,
+        list(user_id) OVER w AS users, list(ip) OVER w AS ips
     FROM {logins}
     WINDOW w AS (PARTITION BY {key} ORDER BY {time}, msg_id ROWS {len(statuses) - 1} PRECEDING)
     QUALIFY list(event_type) OVER w = {list(statuses)} AND {time} - first_time < {within})"""

@@ -34,14 +34,16 @@ class _Progress:
     """What a finished step records.
 
     ``base`` is the step it built on, ``newest`` the latest arrival of each topic, ``redone`` the
-    ranges of steps that a later one replaced, and ``state`` the folder of what it hands on.
+    steps that a later one replaced, and ``state`` the folder of what it hands on. Results
+    are published up to the time ``published``, which unlike the clock never goes back.
     """
 
     batch: int = -1
     base: int = -1
     clock: int = DAWN
+    published: int = DAWN
     newest: Mapping[str, int] = field(default_factory=dict)
-    redone: Sequence[Sequence[int]] = ()
+    redone: Sequence[int] = ()
     state: str | None = None
 
 
@@ -79,9 +81,9 @@ class ClockedJob:
             if number <= self._journal.latest():
                 return
             progress, base = self._receive(batch, number, pacers)
-            rejects = self._inbox(batch.schema, [number]).where("fault IS NOT NULL")
+            rejects = unreadable(self._inbox(batch.schema, [number]), "topic")
             if strict:
-                refuse_unreadable(unreadable(rejects.where(F.col("fault") != LATE)))
+                refuse_unreadable(rejects.where(F.col("reason") != LATE))
             inbox = self._inbox(batch.schema, range(base.batch + 1, number + 1))
             messages = {
                 name: inbox.where(f"topic = '{name}' AND fault IS NULL").select(*columns[name])
@@ -91,7 +93,7 @@ class ClockedJob:
             progress = replace(progress, state=state.name)
             with ThreadPoolExecutor() as pool:
                 step = Step(self, messages, base, progress, pool)
-                step.set_aside(unreadable(rejects, "topic"))
+                step.set_aside(rejects)
                 advance(step)
                 step.finish()
             self._journal.write(number, asdict(progress))
@@ -101,17 +103,16 @@ class ClockedJob:
         for_each_batch(stacked(*tagged), handle, self.folder, self.run)
 
     def results(self, name: str, schema: str) -> DataFrame:
-        """The settled rows of a result, and the pending ones too if the input has ended."""
+        """The published rows of a result, and the others too if the input has ended."""
         last = self._progress(self._journal.latest())
         if last.batch < 0:
             return empty(self.spark, schema)
-        valid = [f"batch <= {last.batch}", *(f"batch NOT BETWEEN {a} AND {b}" for a, b in last.redone)]
         return (
-            self.spark.read.schema(f"{schema}, settled boolean, batch bigint")
+            self.spark.read.schema(f"{schema}, settled boolean, published boolean, batch bigint")
             .parquet(f"{self.folder}/{name}")
-            .where(" AND ".join(valid))
-            .where(f"settled OR (batch = {last.batch} AND {self.run.ends_input})")
-            .drop("settled", "batch")
+            .where((F.col("batch") <= last.batch) & ~F.col("batch").isin(*last.redone))
+            .where(f"settled OR (batch = {last.batch} AND (published OR {self.run.ends_input}))")
+            .drop("settled", "published", "batch")
         )
 
     def release(self, name: str, schema: str, publish: Callable[[DataFrame], None]) -> None:
@@ -147,15 +148,21 @@ class ClockedJob:
             base = self._progress(base.base)
         newest = {name: previous.newest.get(name, DAWN) for name in pacers}
         newest |= {name: max(newest[name], seen[name]) for name in pacers if seen[name] is not None}
-        clock = max(previous.clock, min(newest.values()) - settings.ARRIVAL_SLACK_MS.of(self.spark))
-        redone = [] if base is previous else [(base.batch + 1, previous.batch)]
-        return _Progress(number, base.batch, clock, newest, [*base.redone, *redone]), base
+        clock = published = min(newest.values()) - settings.ARRIVAL_SLACK_MS.of(self.spark)
+        redone = list(base.redone)
+        if base is not previous:
+            # More stragglers are likely to follow, so leave a step that they can build on.
+            clock = min(clock, seen["earliest"])
+            redone += range(base.batch + 1, number)
+        clock, published = max(clock, base.clock), max(published, previous.published)
+        return _Progress(number, base.batch, clock, published, newest, redone), base
 
     def _can_build_on(self, base: _Progress, earliest: int | None) -> bool:
         """Whether a step's state is still there and untouched by messages from ``earliest`` on."""
-        if earliest is not None and earliest < base.clock:
-            return False
-        return base.state is None or files.exists(self.spark, f"{self.folder}/state/{base.state}")
+        if earliest is None or base.state is None:
+            return True
+        state = f"{self.folder}/state/{base.state}"
+        return earliest >= base.clock and files.exists(self.spark, state)
 
     def _thin_out_states(self, number: int, state: files.NewFolder) -> None:
         """Keep the states of the last steps, and of the older ones a few to go back to."""
@@ -217,11 +224,14 @@ class Step:
         """The rows of a result that the step before could not settle."""
         return self._job.pending(name, schema, self._base.batch)
 
-    def emit(self, name: str, rows: DataFrame, settled: Column) -> DataFrame:
-        """Write results that no earlier step settled; returns them with the column ``settled``."""
-        path = self._job.path(name, self._progress.batch)
-        written = save(rows.withColumn("settled", settled), path)
-        self._job.run.show(name, written.where("settled").drop("settled"))
+    def emit(self, name: str, rows: DataFrame, due: Column) -> DataFrame:
+        """Write results that no earlier step settled; nothing that arrives from ``due`` on counts.
+
+        Returns them with the columns ``settled`` and ``published``.
+        """
+        flags = {"settled": due <= self.clock, "published": due <= self._progress.published}
+        written = save(rows.withColumns(flags), self._job.path(name, self._progress.batch))
+        self._job.run.show(name, written.where("published").drop(*flags))
         return written
 
     def finish(self) -> None:

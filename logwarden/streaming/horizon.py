@@ -7,6 +7,7 @@ before the *horizon*, five seconds behind the clock, are known, and what follows
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logwarden.functions.frames import stacked
 from logwarden.operators.lateness import LOGIN_DISORDER
 from logwarden.operators.runs import FailRuns, open_at
 from logwarden.streaming.clocked import Step
@@ -25,16 +26,20 @@ def recent(step: Step, topic: str, time: str, look_back: int = 0) -> DataFrame:
 def emit_by_time(step: Step, name: str, rows: DataFrame, time: str) -> DataFrame:
     """Emit the results from the last horizon on, as settled up to the new one."""
     unsettled = rows.where(F.col(time) >= horizon(step.since))
-    return step.emit(name, unsettled, settled=F.col(time) < horizon(step.clock))
+    return step.emit(name, unsettled, due=F.col(time) + LOGIN_DISORDER + 1)
 
 
-def resume_runs(step: Step, runs: FailRuns, wanted: Column) -> DataFrame:
+def resume_runs(step: Step, runs: FailRuns, wanted: Column, *awaited: DataFrame) -> DataFrame:
     """Mark the runs of the :func:`recent` logins, continuing those open at the last horizon.
 
-    An open run is one row of state, however long it is: its latest fail.
+    An open run is one row of state, however long it is: its latest fail. It takes part only if its
+    group has a login or is among the ``awaited``; the others are passed on as they are.
     """
-    still_open = open_at(str(horizon(step.clock) - 1))
+    keys = list(runs.timeline.keys)
     earlier = step.recall("open_runs", runs.pieces.schema)
-    marked = runs.resuming(earlier).marked(still_open | wanted, reused=True)
-    step.keep("open_runs", marked.where(still_open).select(*earlier.columns))
+    active = stacked(*[rows.select(*keys) for rows in (runs.pieces, *awaited)]).distinct()
+    resumed, idle = (earlier.join(active, keys, how) for how in ("left_semi", "left_anti"))
+    still_open = open_at(str(horizon(step.clock) - 1))
+    marked = runs.resuming(resumed).marked(still_open | wanted, reused=True)
+    step.keep("open_runs", idle.unionByName(marked.where(still_open).select(*earlier.columns)))
     return marked.where(wanted)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwarden.functions.frames import empty
+from logwarden.functions.frames import empty, stacked
 from logwarden.functions.times import DAY, HOUR, MINUTE, floor_to
 from logwarden.operators.lateness import WINDOW_GRACE, in_time_for_window
 from logwarden.operators.sketches import frequent_pages, merge_summaries, summarize
@@ -33,7 +33,8 @@ def hot_pages_job(
     """Rank the two most requested pages of each ten-second window, and publish the newest ranking.
 
     A window closes two seconds after its end by the broker's clock; later lines do not count in it.
-    Writes ``page_counts`` and ``rankings``, keeps ``hoturl`` in ``store``, and returns the rankings.
+    Writes ``page_counts`` and ``rankings``, keeps ``hoturl`` in ``store``, and returns the
+    rankings.
     """
     job = ClockedJob(spark, output_folder(spark, output), run)
     store = Store(spark, f"{job.folder}/store")
@@ -47,9 +48,9 @@ def hot_pages_job(
             .groupBy("window_end", "url")
             .agg(F.sum("cnt").alias("cnt"))
         )
-        closed = F.col("window_end") + WINDOW_GRACE <= step.clock
-        ranked = step.emit("rankings", rankings(step.emit("page_counts", counts, closed)), closed)
-        store.put_newest_ranking(ranked.where("settled"))
+        closes = F.col("window_end") + WINDOW_GRACE
+        ranked = step.emit("rankings", rankings(step.emit("page_counts", counts, closes)), closes)
+        store.put_newest_ranking(ranked.where("published"))
 
     job.consume({"req_log": request_stream(spark, source)}, advance)
     job.release("rankings", RANKINGS, store.put_newest_ranking)
@@ -91,7 +92,7 @@ def hot_pages_watermarked(
 def hot_url_store_upsert(
     spark: SparkSession, source: Source, output: str | None = None, run: Run = TO_THE_END
 ) -> DataFrame:
-    """Keep the store's ``hoturl`` at the ranking of the newest window, without waiting for it to end.
+    """Keep the store's ``hoturl`` at the ranking of the newest window, even while that is open.
 
     Only that window's counts are kept, so a line for an older one, however it is timed, cannot get
     on top. Returns the whole store.
@@ -135,7 +136,7 @@ def page_minute_counts_stream(
         )
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        table.combine(summed(batch), lambda stored, fresh: summed(stored.unionByName(fresh)), batch_id)
+        table.combine(summed(batch), lambda stored, fresh: summed(stacked(stored, fresh)), batch_id)
 
     views = _page_views(spark, source).select(
         floor_to("timest", MINUTE).alias("minute_start"),
@@ -152,8 +153,8 @@ def approx_hot_pages_stream(
 ) -> DataFrame:
     """Track each hour's heavily requested pages with 400 counters, however many pages there are.
 
-    Every page with 0.75% of an hour is reported and none with under 0.5%. A count is never too high,
-    and too low by at most 0.25% of the hour.
+    Every page with 0.75% of an hour is reported and none with under 0.5%. A count is never too
+    high, and too low by at most 0.25% of the hour.
     """
     folder = output_folder(spark, output)
     summaries = KeyedTable(

@@ -16,6 +16,7 @@ from logwarden.sources.tables import Source, stream_table
 from logwarden.streaming.runner import TO_THE_END, Run, for_each_batch, run_query
 
 _FIRST_COPIES = f"{schemas.LOGINS}, replaces bigint, event_day date, batch bigint"
+_MAX_FILTER_DAYS = 100
 
 
 def request_log_load(
@@ -73,7 +74,8 @@ def login_dedup_stream(
         )
 
     day = F.when(is_time(F.col("event_time")), utc_date("event_time"))
-    for_each_batch(stream_table(spark, source, "logins").withColumn("event_day", day), append, folder, run)
+    dated = stream_table(spark, source, "logins").withColumn("event_day", day)
+    for_each_batch(dated, append, folder, run)
     replaced = stored().where("replaces IS NOT NULL").selectExpr("replaces AS msg_id")
     return stored().join(replaced, "msg_id", "left_anti").drop("replaces", "event_day", "batch")
 
@@ -97,20 +99,29 @@ def _load(
         F.when(is_readable, "loaded").otherwise("quarantined").alias("status"),
     )
     path = f"{folder}/{table}"
-    sink = rows.writeStream.format("parquet").partitionBy("status", "event_day").option("path", path)
-    run_query(sink, folder, run)
+    sink = rows.writeStream.format("parquet").partitionBy("status", "event_day")
+    run_query(sink.option("path", path), folder, run)
     stored = parsed.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.where("status = 'loaded'").select("msg_id", *typed)
 
 
 def _within_reach(logins: DataFrame) -> Column:
-    """Where copies of ``logins`` can lie, as a filter that skips other days' files and row groups."""
-    spans = logins.groupBy(F.col("event_day").cast("string")).agg(
-        F.min("event_time"), F.max("event_time")
+    """Where copies of ``logins`` can lie, as a filter that skips most files and row groups.
+
+    Logins that are scattered over very many days are looked up in the whole table.
+    """
+    spans = (
+        logins.groupBy(F.col("event_day").cast("string"))
+        .agg(F.min("event_time"), F.max("event_time"))
+        .take(_MAX_FILTER_DAYS + 1)
     )
+    if len(spans) > _MAX_FILTER_DAYS:
+        return F.lit(True)
     places = [
-        f"(event_day = '{day}' AND event_time BETWEEN {first} AND {last})" if day else "event_day IS NULL"
-        for day, first, last in spans.collect()
+        f"(event_day = '{day}' AND event_time BETWEEN {first} AND {last})"
+        if day
+        else "event_day IS NULL"
+        for day, first, last in spans
     ]
     return F.expr(" OR ".join(places) or "false")
 

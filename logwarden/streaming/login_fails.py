@@ -41,8 +41,8 @@ def login_fail_job(
 ) -> DataFrame:
     """Warn on a user's third fail in a row within thirty seconds, and flag them for two minutes.
 
-    Writes and returns ``warnings``, and keeps the flags in ``store``. With ``strict``, an unreadable
-    line stops the job before anything of its micro-batch takes effect.
+    Writes and returns ``warnings``, and keeps the flags in ``store``. With ``strict``, an
+    unreadable line stops the job before anything of its micro-batch takes effect.
     """
     job = ClockedJob(spark, output_folder(spark, output), run)
     store = Store(spark, f"{job.folder}/store")
@@ -59,7 +59,8 @@ def login_fail_job(
                 }
             )
         )
-        store.put_flags(emit_by_time(step, "warnings", warnings, "last_fail_time").where("settled"))
+        emitted = emit_by_time(step, "warnings", warnings, "last_fail_time")
+        store.put_flags(emitted.where("published"))
 
     job.consume({"login_log": login_stream(spark, source)}, advance, strict=strict)
     job.release("warnings", WARNINGS, store.put_flags)

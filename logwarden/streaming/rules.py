@@ -26,6 +26,7 @@ ALERTS = (
     "rule_id int, group_key string, fire_time bigint, user_id bigint, first_fail_time bigint, "
     "last_fail_time bigint, msg string"
 )
+DEADLINES = "rule_id int, group_key string, fire_time bigint"
 KEYED_LOGINS = (
     "msg_id bigint, rule_id int, version_id bigint, group_key string, duration_s bigint, "
     "max_times int"
@@ -54,9 +55,9 @@ def dynamic_rule_job(
         edge = horizon(step.clock)
         sets_deadline = F.expr(f"opens_run AND event_time < {edge} AND run.deadline >= {edge}")
         wanted = sets_deadline | keeps_deadline_alive() | over_limit(runs.timeline)
-        marked = resume_runs(step, runs, wanted)
+        waiting = step.recall("deadlines", DEADLINES)
+        marked = resume_runs(step, runs, wanted, waiting)
         added = marked.where(sets_deadline).selectExpr(*RULE_KEYS, "run.deadline AS fire_time")
-        waiting = step.recall("deadlines", added.schema)
         step.keep("deadlines", waiting.where(f"fire_time >= {edge}").unionByName(added))
         checks = waiting.withColumn("due", F.col("fire_time"))
         alerts = check_deadlines(runs.timeline, marked, checks).select(
@@ -77,14 +78,14 @@ def dynamic_rule_job(
 def rule_fanout_stream(
     spark: SparkSession, source: Source, output: str | None = None, run: Run = TO_THE_END
 ) -> DataFrame:
-    """Key each login by every rule in force when it arrived. Writes and returns ``keyed_logins``."""
+    """Key each login by every rule in force at its arrival; writes and returns ``keyed_logins``."""
     job = ClockedJob(spark, output_folder(spark, output), run)
 
     def advance(step: Step) -> None:
-        settled = arrival_ms() < step.clock
-        keyed = fan_out_in_force(step.with_carried("login_log", ~settled), _versions(step))
+        due = arrival_ms() + 1
+        keyed = fan_out_in_force(step.with_carried("login_log", due > step.clock), _versions(step))
         terms = ("rule_id", "version_id", "group_key", "duration_s", "max_times")
-        step.emit("keyed_logins", keyed.select("msg_id", "arrived_at", *terms), settled)
+        step.emit("keyed_logins", keyed.select("msg_id", "arrived_at", *terms), due)
 
     topics = {
         "login_log": login_stream(spark, source, punctual=False),
@@ -99,8 +100,8 @@ def rule_table_upsert(
 ) -> DataFrame:
     """Keep ``rules`` up to date from the rule topic, starting from the stored changes' final rules.
 
-    A deleted rule stays in the table, marked, so that an older change that is delivered later cannot
-    bring it back. Returns the rules that hold; other lines go to ``set_aside``.
+    A deleted rule stays in the table, marked, so that an older change that is delivered later
+    cannot bring it back. Returns the rules that hold; other lines go to ``set_aside``.
     """
     folder = output_folder(spark, output)
     terms = ("rule_id", "grouping_keys", "duration_s", "max_times")
@@ -141,5 +142,5 @@ def rule_table_upsert(
 
 
 def _versions(step: Step) -> DataFrame:
-    """The versions of all rule changes so far. Old ones stay, for logins still ahead of the horizon."""
+    """The versions of all rule changes so far. Old ones stay, for logins that are carried over."""
     return versions_of(step.with_carried("login_rule", F.lit(True)))

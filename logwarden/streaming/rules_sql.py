@@ -24,5 +24,6 @@ SELECT rule_id, grouping_keys, duration_s, max_times, set_by, arrived_at AS set_
 FROM (
     SELECT *, 'rule_changes' AS set_by, 1 AS turn FROM {valid_changes("rule_changes")}
     UNION ALL SELECT *, 'login_rule', 2 FROM {valid_changes(READABLE_RULES)})
-QUALIFY row_number() OVER (PARTITION BY rule_id ORDER BY turn DESC, arrived_at DESC, msg_id DESC) = 1
+QUALIFY
+    row_number() OVER (PARTITION BY rule_id ORDER BY turn DESC, arrived_at DESC, msg_id DESC) = 1
     AND rule_state <> 'delete'"""

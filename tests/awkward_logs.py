@@ -122,7 +122,7 @@ def awkward_logs(seed: int = 1) -> dict[str, list[tuple]]:
             ("session", "abc", 0),
         ],
         "ip_reviews": [
-            (number, MIDNIGHT + pick([0, 1]), f"10.0.0.{random.randrange(170)}", pick([0, 0, 1, None]))
+            (number, MIDNIGHT + pick([0, 1]), f"10.0.0.{pick(range(170))}", pick([0, 0, 1, None]))
             for number in range(120)
         ]
         + [(120, MIDNIGHT, None, 1)],

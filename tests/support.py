@@ -1,5 +1,6 @@
 """Writing small tables, and comparing results with plain SQL."""
 
+import os
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -54,10 +55,12 @@ def write_tables(folder: Path, **tables: list[tuple]) -> Path:
 
 
 def deliver(folder: Path, **tables: list[tuple]) -> Path:
-    """Add one more file to each of these tables."""
+    """Add one more file to each of these tables, dated so that a stream takes them in order."""
     for table, rows in tables.items():
         topic = folder / f"{table}.parquet"
-        write_rows(topic / f"{len(list(topic.glob('*')))}.parquet", table, rows)
+        number = len(list(topic.glob("*")))
+        write_rows(topic / f"{number}.parquet", table, rows)
+        os.utime(topic / f"{number}.parquet", (0, MIDNIGHT / 1000 + number))
     return folder
 
 

@@ -18,7 +18,8 @@ def test_help_lists_every_job(capsys):
 def test_backfill_of_one_day_from_text_files(spark, tmp_path, capsys):
     lines = [request_line(MIDNIGHT - 60_000, "/eve"), request_line(MIDNIGHT, "/day")]
     (tmp_path / "web.log").write_text("\n".join(lines))
-    options = f"--input req_log=text:{tmp_path}/web.log --output {tmp_path}/out --first-day 2020-09-14"
+    options = f"--input req_log=text:{tmp_path}/web.log --output {tmp_path}/out"
+    options += " --first-day 2020-09-14"
     assert main(["hot_pages_backfill", *options.split()]) == 0
     assert rows_of(spark.read.parquet(f"{tmp_path}/out/rankings").select("url")) == [("/day",)] * 2
     assert "/day" in capsys.readouterr().out
@@ -30,7 +31,8 @@ def test_report_is_saved(spark, awkward_tables, tmp_path):
 
 
 def test_strict_stream_fails_with_the_bad_line(awkward_tables, tmp_path, caplog):
-    options = f"--data {awkward_tables} --output {tmp_path} --strict --read-option maxFilesPerTrigger=1"
+    options = f"--data {awkward_tables} --output {tmp_path} --strict"
+    options += " --read-option maxFilesPerTrigger=1"
     assert main(["login_fail_job", *options.split()]) == 1
     assert "is unreadable" in caplog.text
 

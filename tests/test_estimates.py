@@ -56,7 +56,8 @@ def test_accounts_per_address(spark, crowded_tables):
         SELECT window_end, ip, count(*), count(DISTINCT user_id)
         FROM {windows} WHERE event_type = 'fail' AND ip IS NOT NULL GROUP BY ALL""")
     exact = {row[:3]: row[3] for row in counts.fetchall()}
-    result = {row[:3]: row[3] for row in approx_accounts_per_address(spark, crowded_tables).collect()}
+    rows = approx_accounts_per_address(spark, crowded_tables).collect()
+    result = {row[:3]: row.approx_users for row in rows}
     assert {key for key, users in exact.items() if users >= 15} <= result.keys()
     assert min(result.values()) >= 10
     assert_close([(estimate, exact[key]) for key, estimate in result.items()])
@@ -89,7 +90,7 @@ def test_heavy_pages_survive_batches_that_flood_the_counters(spark, tmp_path):
         source = deliver(tmp_path / "in", req_log=[*lines, (1, MIDNIGHT, None)])
         result = approx_hot_pages_stream(spark, source, tmp_path / "out").collect()
     total = seen.total()
-    assert {row.url for row in result} >= {url for url, count in seen.items() if count >= total / 100}
+    assert {row.url for row in result} >= {url for url in seen if seen[url] >= total / 100}
     for row in result:
         assert (row.hour_start, row.hour_total) == (MIDNIGHT, total)
         assert seen[row.url] >= total / 200

@@ -1,6 +1,6 @@
 """The line formats and field lookups. All lines are made up, and many are corrupted on purpose."""
 
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 from random import Random
 
@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from logwarden import sql_parts
 from logwarden.functions.fields import field_as, group_key, row_group_key
+from logwarden.functions.frames import literal_rows
+from logwarden.plans.ingest import request_files_load
 from logwarden.sources.formats import (
     LOGIN_COLUMNS,
     REQUEST_COLUMNS,
@@ -20,8 +22,15 @@ from logwarden.sources.formats import (
     strictly_readable,
 )
 from logwarden.sources.tables import read_table
-from logwarden.sources.topics import from_kafka
-from tests.support import assert_matches_sql, login_line, request_line, rows_of, write_tables
+from logwarden.sources.topics import Topic, from_kafka
+from tests.support import (
+    MIDNIGHT,
+    assert_matches_sql,
+    login_line,
+    request_line,
+    rows_of,
+    write_tables,
+)
 
 REQUESTS = {
     "5,event:view,reqUri:/a,ip:h,userId:1": (5, "view", "/a", "h", 1),
@@ -91,10 +100,11 @@ def test_randomly_damaged_lines_parse_as_the_sql_says(spark, tmp_path):
     write_tables(
         tmp_path,
         req_log=damaged(request_line(15, "/", 27, "h")),
-        login_log=damaged(login_line(15, 27, "f", "h").replace("event:login,requestUri:/login", ",")),
+        login_log=damaged("15,,,ip:h,username:27,f"),
         login_rule=damaged("1,add,{a#b},60,2"),
     )
-    requests = parse_requests(read_table(spark, tmp_path, "req_log")).withColumnRenamed("req_uri", "url")
+    requests = parse_requests(read_table(spark, tmp_path, "req_log"))
+    requests = requests.withColumnRenamed("req_uri", "url")
     logins = parse_logins(read_table(spark, tmp_path, "login_log"))
     rules = parse_rules(read_table(spark, tmp_path, "login_rule"))
     for parsed, lines in ((requests, sql_parts.REQUEST_LINES), (logins, sql_parts.LOGIN_LINES)):
@@ -116,6 +126,18 @@ def test_strict_reading_fails_at_a_bad_line(spark, tmp_path):
         strictly_readable(parse_logins(read_table(spark, tmp_path, "login_log"))).count()
 
 
+def test_files_and_topic_reconcile_alike(spark, tmp_path):
+    lines = [request_line(5, '/"é"\t'), request_line(9, "/\U0001f600"), "", "junk", "junk"]
+    day = tmp_path / "files" / "arrival_day=2020-09-14"
+    day.mkdir(parents=True)
+    for name, part in (("a.log", lines[:3]), ("b.log", lines[3:])):
+        (day / name).write_text("".join(f"{line}\n" for line in part), "utf-8")
+    topic = write_tables(tmp_path, req_log=[(n, MIDNIGHT, line) for n, line in enumerate(lines)])
+    expected = [(date(2020, 9, 14), 5, sum(map(len, lines)), 2, 2, 5, 9)]
+    for source in ({"req_log": Topic(str(day.parent), "text")}, topic):
+        assert rows_of(request_files_load(spark, source)) == expected
+
+
 def test_kafka_records_become_messages(spark):
     sent = datetime(2020, 9, 14, 12)
     records = spark.createDataFrame(
@@ -130,7 +152,8 @@ def test_kafka_records_become_messages(spark):
 
 @pytest.fixture
 def login(spark):
-    return spark.sql("SELECT 7L user_id, 'a;b' ip, string(NULL) event_type, 9007199254740993 event_time")
+    columns = "user_id bigint, ip string, event_type string, event_time bigint"
+    return literal_rows(spark, [{"user_id": 7, "ip": "a;b", "event_time": 2**53 + 1}], columns)
 
 
 @pytest.mark.parametrize(
@@ -138,7 +161,7 @@ def login(spark):
     [
         ("userId", "string", "7"),
         ("userId", "double", 7.0),
-        ("eventTime", "decimal(38,0)", Decimal(9007199254740993)),
+        ("eventTime", "decimal(38,0)", Decimal(2**53 + 1)),
         ("ip", "double", None),
         ("country", "string", None),
     ],

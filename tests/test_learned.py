@@ -20,7 +20,7 @@ def area_under_curve(rows) -> float:
 
 def test_saved_model_ranks_held_out_attackers_first(spark, sample_tables, tmp_path):
     rows = attack_address_model(spark, sample_tables, tmp_path).collect()
-    addresses = connect(sample_tables).execute("SELECT DISTINCT ip FROM logins WHERE ip IS NOT NULL")
+    addresses = connect(sample_tables).execute("SELECT DISTINCT ip FROM logins WHERE ip NOT NULL")
     assert sorted((row.ip,) for row in rows) == sorted(addresses.fetchall())
     assert all(0 <= row.score <= 1 for row in rows)
     held_out = area_under_curve([row for row in rows if row.role == "test"])
@@ -40,7 +40,8 @@ def test_held_out_verdicts_do_not_reach_the_model(spark, tmp_path):
     def scores(flip: bool) -> dict:
         verdicts = [(n, 0, f"h{n}", int((n > 11) != (flip and n % 5 == 0))) for n in range(18)]
         tables = write_tables(tmp_path / str(flip), logins=logins, ip_reviews=verdicts)
-        return {(row.ip, row.role): row.score for row in attack_address_model(spark, tables).collect()}
+        rows = attack_address_model(spark, tables).collect()
+        return {(row.ip, row.role): row.score for row in rows}
 
     honest = scores(flip=False)
     assert Counter(role for _, role in honest) == {"train": 14, "test": 4, "unlabelled": 2}
@@ -86,13 +87,15 @@ def test_night_time_attack_from_a_new_address_scores_highest(spark, tmp_path):
     attack = [(1, "abroad", status, MIDNIGHT + 2 * HOUR) for status in ["fail"] * 50 + ["success"]]
     logins = [(n, 0, *login) for n, login in enumerate(usual + typo + night_owl + attack)]
     rows = login_anomaly_scores(spark, write_tables(tmp_path, logins=logins)).collect()
-    assert min(r.score for r in rows if r.ip == "abroad") > max(r.score for r in rows if r.ip == "home")
+    abroad, home = ([row.score for row in rows if row.ip == ip] for ip in ("abroad", "home"))
+    assert min(abroad) > max(home)
 
 
 def test_anomaly_scores_equal_counting_each_users_other_logins(spark, awkward_tables):
     rows = login_anomaly_scores(spark, awkward_tables).collect()
     scored = "SELECT msg_id FROM logins WHERE user_id IS NOT NULL AND event_time IS NOT NULL"
-    assert sorted(row[:1] for row in rows) == sorted(connect(awkward_tables).execute(scored).fetchall())
+    expected_ids = connect(awkward_tables).execute(scored).fetchall()
+    assert sorted(row[:1] for row in rows) == sorted(expected_ids)
 
     def day_part(login) -> int:
         return login.event_time % DAY // (4 * HOUR)
@@ -102,7 +105,8 @@ def test_anomaly_scores_equal_counting_each_users_other_logins(spark, awkward_ta
         entries = [other for other in others if other.event_type == "success"]
         alike = sum((other.event_type == "fail") == (row.event_type == "fail") for other in others)
         chance = (alike + 1) / (len(others) + 2)
-        chance *= (sum(day_part(entry) == day_part(row) for entry in entries) + 1) / (len(entries) + 6)
+        at_that_hour = sum(day_part(entry) == day_part(row) for entry in entries)
+        chance *= (at_that_hour + 1) / (len(entries) + 6)
         if row.ip is not None:
             chance *= (sum(entry.ip == row.ip for entry in entries) + 1) / (len(entries) + 2)
         assert row.score == pytest.approx(-math.log2(chance))

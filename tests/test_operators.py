@@ -1,6 +1,7 @@
 """Operators against row-by-row versions in plain Python."""
 
 from collections import defaultdict
+from itertools import pairwise
 from random import Random
 
 import numpy as np
@@ -41,9 +42,10 @@ def test_cooldown_follows_a_chain_over_many_hours(spark, wait):
 
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     chain = Random(5).sample(range(300), 300)
-    edges = [*zip(chain, chain[1:]), *[(1000, leaf) for leaf in range(1001, 1100)], (-1, -2), (-2, -1)]
+    star = [(1000, leaf) for leaf in range(1001, 1100)]
+    edges = spark.createDataFrame([*pairwise(chain), *star, (-1, -2), (-2, -1)], "a long, b long")
     members = defaultdict(set)
-    for node, component in connected_components(spark.createDataFrame(edges, "a long, b long")).collect():
+    for node, component in connected_components(edges).collect():
         members[component].add(node)
     assert sorted(members.values(), key=min) == [{-1, -2}, set(chain), set(range(1000, 1100))]
 
@@ -52,7 +54,8 @@ def test_search_prefers_the_nearer_source_and_then_the_lesser(spark):
     shared = ["az", "zm", "mn", "nb", "bo", "op", "pq", "xy"]
     links = [(node, via) for via, nodes in enumerate(shared) for node in nodes]
     sources = spark.createDataFrame([("a",), ("b",), ("lone",)], "node string")
-    assert rows_of(nearest_sources(spark.createDataFrame(links, "node string, via long"), sources)) == [
+    reached = nearest_sources(spark.createDataFrame(links, "node string, via long"), sources)
+    assert rows_of(reached) == [
         ("a", 0, "a"),
         ("b", 0, "b"),
         ("lone", 0, "lone"),
@@ -78,13 +81,15 @@ def exact_page_rank(nodes: list, edges: list[tuple]) -> dict:
 def test_page_rank_reaches_its_limit_on_a_chain_that_ends_in_a_loop(spark):
     edges = [(n, n + 1, 1) for n in range(30)] + [(30, 29, 1), (3, 31, 2)]
     scores = page_rank(
-        spark.range(34).toDF("node"), spark.createDataFrame(edges, "src long, dst long, weight long")
+        spark.range(34).toDF("node"), spark.createDataFrame(edges, ["src", "dst", "weight"])
     )
-    assert dict(scores.collect()) == pytest.approx(exact_page_rank(list(range(34)), edges), rel=1e-3)
+    expected = exact_page_rank(list(range(34)), edges)
+    assert dict(scores.collect()) == pytest.approx(expected, rel=1e-3)
 
 
 def test_page_importance_solves_the_walk_over_users_moves(spark, awkward_tables):
-    views = f"FROM {sql_parts.PAGE_VIEWS} WHERE user_id IS NOT NULL ORDER BY user_id, timest, msg_id"
+    views = f"""
+        FROM {sql_parts.PAGE_VIEWS} WHERE user_id IS NOT NULL ORDER BY user_id, timest, msg_id"""
     rows = connect(awkward_tables).execute(f"SELECT user_id, timest, url {views}").fetchall()
     moves, moves_in = defaultdict(int), {url: 0 for _, _, url in rows}
     for (user, time, url), (next_user, next_time, next_url) in zip(rows, rows[1:]):
@@ -108,7 +113,8 @@ def test_many_rules_take_another_way_to_the_same_rows(spark, awkward_tables, job
         settings.MAX_BROADCAST_RULES.name: broadcast_limit,
         "spark.sql.autoBroadcastJoinThreshold": -1,
     }
-    assert_matches_sql(job(session_with(spark, limits), awkward_tables), sql_of(job), awkward_tables)
+    result = job(session_with(spark, limits), awkward_tables)
+    assert_matches_sql(result, sql_of(job), awkward_tables)
 
 
 def replay_one_by_one(logins: list[tuple], versions: list[tuple]) -> set[tuple]:
@@ -150,7 +156,8 @@ def test_arrival_replay_equals_taking_one_login_at_a_time(request, session, tabl
         SELECT epoch_us(arrived_at), user_id, ip, event_type, event_time
         FROM {sql_parts.READABLE_LOGINS} ORDER BY arrived_at, msg_id""").fetchall()
     versions = database.execute(f"""
-        SELECT rule_id, grouping_keys, duration_s, max_times, epoch_us(valid_from), epoch_us(valid_to)
+        SELECT rule_id, grouping_keys, duration_s, max_times,
+            epoch_us(valid_from), epoch_us(valid_to)
         FROM {sql_parts.versions(sql_parts.READABLE_RULES)} ORDER BY rule_id""").fetchall()
     result = dynamic_rule_arrival_replay(request.getfixturevalue(session), folder)
     assert rows_of(result.drop("msg")) == sorted(replay_one_by_one(logins, versions))

@@ -5,7 +5,21 @@ import pytest
 from logwarden.catalog import JOBS
 from tests.support import assert_matches_sql, run_ahead, sql_of
 
-STATED = [name for name, job in JOBS.items() if sql_of(job)]
+# The jobs that have tests of their own instead.
+UNSTATED = (
+    "approx_accounts_per_address",
+    "approx_delay_quantiles",
+    "approx_hot_pages_stream",
+    "approx_page_visitors",
+    "attack_address_model",
+    "dynamic_rule_arrival_replay",
+    "hot_pages_watermarked",
+    "login_anomaly_scores",
+    "page_importance",
+    "page_traffic_forecast",
+    "request_files_load",
+)
+STATED = [name for name in JOBS if name not in (*UNSTATED, "attack_address_scores")]
 
 
 @pytest.fixture(scope="module")
@@ -32,6 +46,6 @@ def test_result_matches_sql(request, comparisons, name, tables):
     assert rows_compared > 0 or tables == "empty"
 
 
-@pytest.mark.parametrize("name", sorted(JOBS.keys() - {*STATED, "attack_address_scores"}))
+@pytest.mark.parametrize("name", UNSTATED)
 def test_other_jobs_return_nothing_for_empty_tables(spark, empty_tables, name):
     assert JOBS[name](spark, empty_tables).count() == 0

@@ -49,7 +49,8 @@ def test_no_window_partition_holds_much_of_a_hot_group(skewed):
         )
 
     walked = Timeline.look_back(skewed, ["user_id"], ORDER, 4, measure).where("user_id = 0")
-    largest, rows, with_context = walked.agg(F.max("place"), F.count("*"), F.count("earlier")).first()
+    measures = (F.max("place"), F.count("*"), F.count("earlier"))
+    largest, rows, with_context = walked.agg(*measures).first()
     assert largest < ROWS / 15
     assert (rows, with_context) == (ROWS // 3, ROWS // 3 - 4)
 
@@ -79,7 +80,13 @@ def test_spark_can_split_a_skewed_join_between_two_aggregates(spark, plan_of):
 
 @pytest.mark.parametrize(
     ("job", "shuffles"),
-    [(rule_fanout, 0), (sliding_page_counts, 1), (flag_periods, 1), (fail_runs, 1), (rule_backtest_alerts, 1)],
+    [
+        (rule_fanout, 0),
+        (sliding_page_counts, 1),
+        (flag_periods, 1),
+        (fail_runs, 1),
+        (rule_backtest_alerts, 1),
+    ],
 )
 def test_steps_share_their_shuffle(spark, sample_tables, plan_of, job, shuffles):
     plan = plan_of(job(spark, sample_tables))

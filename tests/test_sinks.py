@@ -81,7 +81,8 @@ def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
 @pytest.mark.parametrize("backfill", [hot_pages_backfill, login_fail_backfill])
 def test_backfill_in_two_ranges_equals_one_run(spark, awkward_tables, tmp_path, backfill):
     later = backfill(spark, awkward_tables, tmp_path, Days(first=DAY))
-    assert_matches_sql(later, f"FROM ({sql_of(backfill)}) WHERE event_day >= '{DAY}'", awkward_tables)
+    later_days = f"FROM ({sql_of(backfill)}) WHERE event_day >= '{DAY}'"
+    assert_matches_sql(later, later_days, awkward_tables)
     whole = backfill(spark, awkward_tables, tmp_path, Days(last=EVE))
     assert_matches_sql(whole, sql_of(backfill), awkward_tables)
     assert ("garbage",) in rows_of(spark.read.parquet(f"{tmp_path}/quarantine").select("line"))
@@ -131,7 +132,8 @@ def test_strict_load_takes_all_lines_or_none(spark, tmp_path, caplog):
 
 def test_rule_lines_end_up_either_typed_or_quarantined(spark, tmp_path):
     lines = ["1,add,{ip},1,1", "2,delete,{x},1,1", "1,pause,{ip},1,1", "junk"]
-    source = write_tables(tmp_path / "in", login_rule=[(n, n, text) for n, text in enumerate(lines)])
+    messages = [(number, number, line) for number, line in enumerate(lines)]
+    source = write_tables(tmp_path / "in", login_rule=messages)
     rule_log_validate(spark, source, tmp_path)
     typed = spark.read.parquet(f"{tmp_path}/rule_changes").select("rule_id", "rule_state")
     quarantined = spark.read.parquet(f"{tmp_path}/quarantine").select("msg_id", "effect")

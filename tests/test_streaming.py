@@ -1,5 +1,6 @@
 """The live jobs: their results survive any delivery, and their side outputs are right."""
 
+import os
 from random import Random
 
 import pytest
@@ -10,7 +11,9 @@ from logwarden.sinks.files import Journal
 from logwarden.sinks.store import Store
 from logwarden.sources.formats import UnreadableLineError
 from logwarden.sources.topics import Topic
+from logwarden.streaming.clocked import ClockedJob
 from logwarden.streaming.hot_pages import hot_pages_job, hot_pages_watermarked, hot_url_store_upsert
+from logwarden.streaming.inputs import request_stream
 from logwarden.streaming.loads import request_log_load
 from logwarden.streaming.login_fails import login_fail_job, open_fail_runs_stream
 from logwarden.streaming.rules import dynamic_rule_job, rule_fanout_stream
@@ -30,6 +33,7 @@ from tests.support import (
 
 STREAMED = ("req_log", "login_log", "login_rule", "logins")
 PARTS = 3
+FILE_BY_FILE = {"maxFilesPerTrigger": "1"}
 
 
 def in_parts(order: str) -> list[dict[str, list[tuple]]]:
@@ -47,7 +51,7 @@ def in_parts(order: str) -> list[dict[str, list[tuple]]]:
 
 
 def logins(*attempts: tuple) -> list[tuple]:
-    """Punctual messages for attempts given as milliseconds after midnight, user, status and address."""
+    """Punctual messages for attempts given as milliseconds after midnight, user and status."""
     return [(10 * at + rest[0], T + at, login_line(T + at, *rest)) for at, *rest in attempts]
 
 
@@ -114,7 +118,7 @@ def test_step_that_dies_before_it_is_recorded_is_done_again(spark, tmp_path, mon
 
 
 def test_hot_pages_wait_for_stragglers_until_the_input_ends(spark, tmp_path, capsys):
-    views = [(1000, "/a"), (2000, "/a"), (3000, "/b"), (4000, "/c:8080"), (6000, "/b"), (7000, "/b")]
+    views = [(1000, "/a"), (2000, "/a"), (3000, "/b"), (4000, "/c:80"), (6000, "/b"), (7000, "/b")]
     source = deliver(tmp_path / "in", req_log=[*requests(*views, (11_000, "/a")), (1, T, "junk")])
     output = tmp_path / "out"
     store = Store(spark, f"{output}/store")
@@ -154,7 +158,8 @@ def test_watermark_counts_a_late_line_within_the_grace_period_only(spark, tmp_pa
 def test_older_window_never_overwrites_a_newer_one(spark, tmp_path):
     source = deliver(tmp_path / "in", kv_store=[("other", "kept", 1)])
     for views in ([(60_000, "/new")], [(1000, "/old"), (2000, "/old")]):
-        store = hot_url_store_upsert(spark, deliver(source, req_log=requests(*views)), tmp_path / "out")
+        deliver(source, req_log=requests(*views))
+        store = hot_url_store_upsert(spark, source, tmp_path / "out")
         assert rows_of(store) == [("hoturl", "/new#-#", None), ("other", "kept", 1)]
 
 
@@ -214,7 +219,7 @@ def test_quiet_rule_stream_holds_no_login_back(spark, tmp_path):
 def test_old_state_is_thinned_out_and_a_straggler_still_counts(spark, tmp_path):
     session = session_with(spark, {settings.KEPT_VERSIONS.name: 2})
     folder, output = tmp_path / "in", tmp_path / "out"
-    source = {"login_log": Topic(f"{folder}/login_log.parquet", options={"maxFilesPerTrigger": "1"})}
+    source = {"login_log": Topic(f"{folder}/login_log.parquet", options=FILE_BY_FILE)}
     for minute in range(5):
         deliver(folder, login_log=logins((60_000 * minute, 1, "fail")))
     assert open_fail_runs_stream(session, source, output).first().n_fails == 5
@@ -224,10 +229,35 @@ def test_old_state_is_thinned_out_and_a_straggler_still_counts(spark, tmp_path):
     assert open_fail_runs_stream(session, source, output).first().n_fails == 3
 
 
+def test_lagging_partition_does_not_make_the_work_pile_up(spark, tmp_path):
+    folder, sizes = tmp_path / "in", []
+    for minute in range(9):
+        deliver(folder, req_log=requests((60_000 * minute, "/lag"), (60_000 * (minute + 60), "/")))
+    source = {"req_log": Topic(f"{folder}/req_log.parquet", options=FILE_BY_FILE)}
+    ClockedJob(spark, f"{tmp_path}/out").consume(
+        {"req_log": request_stream(spark, source)},
+        lambda step: sizes.append(step.messages["req_log"].count()),
+    )
+    assert len(sizes) == 9
+    assert max(sizes) <= 4
+
+
+def test_recent_log_files_of_two_servers_are_merged_by_time(spark, tmp_path):
+    source = {"login_log": Topic(f"{tmp_path}/logs", "text")}
+    (tmp_path / "logs").mkdir()
+    for server, times in (("a", (0, 2000, 60_000)), ("b", (1000,))):
+        log_file = tmp_path / "logs" / server
+        log_file.write_text("".join(f"{login_line(T + at, 1, 'fail')}\n" for at in times))
+        os.utime(log_file, (0, (T + 300_000) / 1000))
+        warnings = login_fail_job(spark, source, tmp_path / "out", FOR_NOW)
+    assert rows_of(warnings.select("last_fail_time")) == [(T + 2000,)]
+
+
 def test_text_files_load_like_a_topic(spark, tmp_path):
     (tmp_path / "logs").mkdir()
     (tmp_path / "logs" / "web.log").write_text(request_line(T, "/café") + "\njunk\n", "utf-8")
-    loaded = request_log_load(spark, {"req_log": Topic(f"{tmp_path}/logs", "text")}, tmp_path / "out")
+    source = {"req_log": Topic(f"{tmp_path}/logs", "text")}
+    loaded = request_log_load(spark, source, tmp_path / "out")
     assert rows_of(loaded.select("timest", "req_uri")) == [(T, "/café")]
     quarantined = spark.read.parquet(f"{tmp_path}/out/requests").where("status = 'quarantined'")
     assert rows_of(quarantined.select("line", "reason")) == [("junk", "too_few_fields")]
