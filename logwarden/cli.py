@@ -25,7 +25,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
     job = JOBS[options.job]
-    spark = SparkSession.builder.appName(f"logwarden {options.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"logwarden {options.job}")
+    spark = builder.config("spark.ui.enabled", options.spark_ui).getOrCreate()
     try:
         result = job(spark, _source(options), **_job_arguments(job, options))
     except (UnreadableLineError, MissingInputError) as error:
@@ -76,6 +77,7 @@ def _add_common_options(command: argparse.ArgumentParser) -> None:
     )
     add("--save", metavar="FOLDER", help="write the returned rows to a new Parquet table")
     add("--show", metavar="N", type=int, default=20, help="print N of the returned rows (20)")
+    add("--spark-ui", action="store_true", help="serve Spark's web page while the job runs")
 
 
 def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
