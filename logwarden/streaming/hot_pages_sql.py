@@ -7,6 +7,11 @@ _WINDOWED = in_windows(READABLE_REQUESTS, "timest")
 HOT_PAGES_JOB = f"""
 SELECT * FROM {rankings(f"(SELECT * FROM {_WINDOWED} WHERE arrival_ms < window_end + 2000)")}"""
 
+# For input that is read in one micro-batch.
+HOT_PAGES_WATERMARKED = f"""
+SELECT * FROM {rankings(_WINDOWED)}
+WHERE window_end <= (SELECT max(timest) - 2000 FROM {READABLE_REQUESTS})"""
+
 HOT_URL_STORE_UPSERT = f"""
 WITH newest AS (
     SELECT 'hoturl' AS store_key, ranking AS store_value, NULL::BIGINT AS expire_time

@@ -1,4 +1,12 @@
+"""Sessions and tables for the tests.
+
+A job on tiny tables keeps about one core busy, so the tests of a module run a few at a time. Those
+that patch or capture anything run alone.
+"""
+
+import inspect
 import os
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from pathlib import Path
 
 import pytest
@@ -11,6 +19,35 @@ from tests.support import session_with, write_tables
 # The tests run thousands of tiny stages, which never repay optimizing compilation.
 QUICK_COMPILATION = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g"
 
+SHAREABLE = {"spark", "slicing", "sample_tables", "awkward_tables", "empty_tables", "tmp_path"}
+STARTED = pytest.StashKey[Future]()
+
+
+@pytest.fixture(scope="module", autouse=True)
+def start_tests_together(request, tmp_path_factory):
+    def value_of(name: str):
+        if name == "tmp_path":
+            return tmp_path_factory.mktemp("test")
+        return request.getfixturevalue(name)
+
+    pool = ThreadPoolExecutor(6)
+    for test in request.session.items:
+        given = test.callspec.params if hasattr(test, "callspec") else {}
+        needed = inspect.signature(test.function).parameters.keys() - given.keys()
+        if test.module is request.module and needed and needed <= SHAREABLE:
+            fixtures = {name: value_of(name) for name in needed}
+            test.stash[STARTED] = pool.submit(test.function, **given, **fixtures)
+    yield
+    pool.shutdown(cancel_futures=True)
+
+
+def pytest_pyfunc_call(pyfuncitem):
+    if STARTED in pyfuncitem.stash:
+        pyfuncitem.stash[STARTED].result()
+        return True
+    wait([test.stash[STARTED] for test in pyfuncitem.session.items if STARTED in test.stash])
+    return None
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

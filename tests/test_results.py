@@ -3,7 +3,7 @@
 import pytest
 
 from logwarden.catalog import JOBS
-from tests.support import assert_matches_sql, run_ahead, sql_of
+from tests.support import assert_matches_sql, sql_of
 
 # The jobs that have tests of their own instead.
 UNSTATED = (
@@ -13,7 +13,6 @@ UNSTATED = (
     "approx_page_visitors",
     "attack_address_model",
     "dynamic_rule_arrival_replay",
-    "hot_pages_watermarked",
     "login_anomaly_scores",
     "page_importance",
     "page_traffic_forecast",
@@ -22,28 +21,28 @@ UNSTATED = (
 STATED = [name for name in JOBS if name not in (*UNSTATED, "attack_address_scores")]
 
 
-@pytest.fixture(scope="module")
-def comparisons(request, spark, slicing, sample_tables, awkward_tables, empty_tables):
-    inputs = {
-        "sample": (spark, sample_tables),
-        "awkward": (spark, awkward_tables),
-        "awkward_in_slices": (slicing, awkward_tables),
-        "empty": (spark, empty_tables),
-    }
+def rows_compared(name: str, session, tables) -> int:
+    return assert_matches_sql(JOBS[name](session, tables), sql_of(JOBS[name]), tables)
 
-    def compare(name: str, tables: str) -> int:
-        session, folder = inputs[tables]
-        return assert_matches_sql(JOBS[name](session, folder), sql_of(JOBS[name]), folder)
 
-    with run_ahead(request, test_result_matches_sql, compare) as started:
-        yield started
+@pytest.mark.parametrize("name", STATED)
+def test_sample_tables(spark, sample_tables, name):
+    assert rows_compared(name, spark, sample_tables) > 0
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_awkward_tables(spark, awkward_tables, name):
+    assert rows_compared(name, spark, awkward_tables) > 0
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_awkward_tables_in_slices(slicing, awkward_tables, name):
+    assert rows_compared(name, slicing, awkward_tables) > 0
 
 
-@pytest.mark.parametrize("tables", ["sample", "awkward", "awkward_in_slices", "empty"])
 @pytest.mark.parametrize("name", STATED)
-def test_result_matches_sql(request, comparisons, name, tables):
-    rows_compared = comparisons[request.node.nodeid].result()
-    assert rows_compared > 0 or tables == "empty"
+def test_empty_tables(spark, empty_tables, name):
+    rows_compared(name, spark, empty_tables)
 
 
 @pytest.mark.parametrize("name", UNSTATED)

@@ -16,6 +16,7 @@ from logwarden.plans.rule_log import rule_fanout
 from tests.support import session_with
 
 ROWS = 90_000
+SPREADS = ("over_time", "at_one_instant", "as_copies")
 ORDER = ("time", "msg_id")
 
 
@@ -29,25 +30,26 @@ def plan_of(capsys):
     return explain
 
 
-@pytest.fixture(params=["over_time", "at_one_instant", "as_copies"])
-def skewed(request, spark):
+def with_hot_user(spark, spread: str):
     """Rows of which user 0 has a third."""
     hot = "id % 3 = 0"
     session = session_with(spark, {settings.MIN_SLICE_ROWS.name: 1000})
     return session.range(ROWS).selectExpr(
         f"IF({hot}, 0, id % 5000 + 1) AS user_id",
-        f"IF({hot} AND {request.param != 'over_time'}, 0, id) AS time",
-        f"IF({hot} AND {request.param == 'as_copies'}, 0, id) AS msg_id",
+        f"IF({hot} AND {spread != 'over_time'}, 0, id) AS time",
+        f"IF({hot} AND {spread == 'as_copies'}, 0, id) AS msg_id",
         "id AS row_no",
     )
 
 
-def test_no_window_partition_holds_much_of_a_hot_group(skewed):
+@pytest.mark.parametrize("spread", SPREADS)
+def test_no_window_partition_holds_much_of_a_hot_group(spark, spread):
     def measure(rows, window):
         return rows.withColumns(
             {"place": F.row_number().over(window), "earlier": F.lag("time", 4).over(window)}
         )
 
+    skewed = with_hot_user(spark, spread)
     walked = Timeline.look_back(skewed, ["user_id"], ORDER, 4, measure).where("user_id = 0")
     measures = (F.max("place"), F.count("*"), F.count("earlier"))
     largest, rows, with_context = walked.agg(*measures).first()
@@ -56,7 +58,9 @@ def test_no_window_partition_holds_much_of_a_hot_group(skewed):
 
 
 @pytest.mark.parametrize("keys", [["user_id"], []])
-def test_running_totals_carry_across_slices(skewed, keys):
+@pytest.mark.parametrize("spread", SPREADS)
+def test_running_totals_carry_across_slices(spark, spread, keys):
+    skewed = with_hot_user(spark, spread)
     timeline = Timeline.plan(skewed, keys, ORDER)
     assert len(timeline.large) == 1
     numbered = timeline.running(skewed.where("user_id = 0"), number=(F.sum, F.lit(1)))

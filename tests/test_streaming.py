@@ -6,7 +6,7 @@ from random import Random
 import pytest
 
 from logwarden import settings
-from logwarden.catalog import JOBS, LIVE_JOBS
+from logwarden.catalog import LIVE_JOBS
 from logwarden.sinks.files import Journal
 from logwarden.sinks.store import Store
 from logwarden.sources.formats import UnreadableLineError
@@ -26,11 +26,11 @@ from tests.support import (
     login_line,
     request_line,
     rows_of,
-    run_ahead,
     session_with,
     sql_of,
 )
 
+EXACT_JOBS = [job for job in LIVE_JOBS if sql_of(job) and job is not hot_pages_watermarked]
 STREAMED = ("req_log", "login_log", "login_rule", "logins")
 PARTS = 3
 FILE_BY_FILE = {"maxFilesPerTrigger": "1"}
@@ -59,45 +59,25 @@ def requests(*views: tuple[int, str]) -> list[tuple]:
     return [(at, T + at, request_line(T + at, url)) for at, url in views]
 
 
-@pytest.fixture(scope="module")
-def restarts(request, spark, slicing, awkward_tables, tmp_path_factory):
-    def feed(name: str, order: str) -> None:
-        folder, job = folders / f"{name}-{order}", JOBS[name]
-        session = slicing if order == "in_order" else spark
-        for number, part in enumerate(in_parts(order), start=1):
-            run = FOR_NOW if number < PARTS else TO_THE_END
-            result = job(session, deliver(folder / "in", **part), folder / "out", run)
-        assert_matches_sql(result, sql_of(job), awkward_tables)
-
-    folders = tmp_path_factory.mktemp("restarts")
-    with run_ahead(request, test_restarts_and_delivery_order_do_not_matter, feed) as started:
-        yield started
-
-
 @pytest.mark.parametrize("order", ["in_order", "out_of_order", "backwards"])
-@pytest.mark.parametrize("name", [job.__name__ for job in LIVE_JOBS if sql_of(job)])
-def test_restarts_and_delivery_order_do_not_matter(request, restarts, name, order):
-    restarts[request.node.nodeid].result()
-
-
-@pytest.fixture(scope="module")
-def replays(request, spark, awkward_tables, tmp_path_factory):
-    def replay(name: str) -> None:
-        output, job = folders / name, JOBS[name]
-        job(spark, awkward_tables, output, FOR_NOW)
-        # Without its commit mark, Spark takes the micro-batch for failed and runs it again.
-        for mark in (output / "checkpoint" / "commits").iterdir():
-            mark.unlink()
-        assert_matches_sql(job(spark, awkward_tables, output), sql_of(job), awkward_tables)
-
-    folders = tmp_path_factory.mktemp("replays")
-    with run_ahead(request, test_repeated_micro_batch_doubles_nothing, replay) as started:
-        yield started
-
-
-@pytest.mark.parametrize("name", [job.__name__ for job in LIVE_JOBS if sql_of(job)])
-def test_repeated_micro_batch_doubles_nothing(request, replays, name):
-    replays[request.node.nodeid].result()
+@pytest.mark.parametrize("job", EXACT_JOBS)
+def test_restarts_and_delivery_order_do_not_matter(
+    spark, slicing, awkward_tables, tmp_path, job, order
+):
+    session = slicing if order == "in_order" else spark
+    for number, part in enumerate(in_parts(order), start=1):
+        run = FOR_NOW if number < PARTS else TO_THE_END
+        result = job(session, deliver(tmp_path / "in", **part), tmp_path / "out", run)
+    assert_matches_sql(result, sql_of(job), awkward_tables)
+
+
+@pytest.mark.parametrize("job", EXACT_JOBS)
+def test_repeated_micro_batch_doubles_nothing(spark, awkward_tables, tmp_path, job):
+    job(spark, awkward_tables, tmp_path, FOR_NOW)
+    # Without its commit mark, Spark takes the micro-batch for failed and runs it again.
+    for mark in (tmp_path / "checkpoint" / "commits").iterdir():
+        mark.unlink()
+    assert_matches_sql(job(spark, awkward_tables, tmp_path), sql_of(job), awkward_tables)
 
 
 def test_step_that_dies_before_it_is_recorded_is_done_again(spark, tmp_path, monkeypatch):
