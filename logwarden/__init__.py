@@ -6,6 +6,7 @@
 * ``operators``  DataFrame-to-DataFrame building blocks
 * ``plans``      batch jobs and reports
 * ``streaming``  the live jobs
+* ``cli``        the command line, which runs any job of the ``catalog``
 """
 
 __version__ = "0.1.0"

@@ -1,4 +1,4 @@
-"""Login fields looked up by the names that rules use, and the group keys made from them."""
+"""Login fields: the status, lookups by the names that rules use, and group keys."""
 
 from collections.abc import Mapping, Sequence
 
@@ -14,6 +14,15 @@ LOGIN_FIELDS = {
 }
 NUMERIC_FIELDS = ("userId", "eventTime")
 
+# Login statuses, compared exactly.
+FAIL = "fail"
+SUCCESS = "success"
+
+
+def has_status(status: str) -> Column:
+    """Whether a login's ``event_type`` is exactly ``status``; false for null."""
+    return F.col("event_type").eqNullSafe(status)
+
 
 def field_as(
     name: Column, data_type: str = "string", fields: Mapping[str, str] = LOGIN_FIELDS

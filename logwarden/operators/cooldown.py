@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from logwarden.functions.times import DAWN, HOUR, floor_to
 from logwarden.operators.joins import skew_join
-from logwarden.sinks.scratch import materialize
+from logwarden.scratch import materialize
 
 # The helpers below travel with their tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -89,6 +89,9 @@ def check_deadlines(
         given = check(F.col("due"), F.col("fire_time"))
         events = stacked(events, checks.withColumns(given).drop("due"))
     events = events.where("state IS NOT NULL OR fire_time IS NOT NULL")
+    if timeline.large:
+        # Deadlines lie later than the logins that set them, so the old cuts may not divide them.
+        timeline = Timeline.plan(events, timeline.keys, timeline.order)
     return (
         timeline.running(events, state=(F.max, F.col("state")))
         .where(f"fire_time IS NOT NULL AND {major} < state.until")

@@ -11,7 +11,7 @@ from logwarden.functions.times import floor_to
 from logwarden.operators.intervals import activity_buckets
 from logwarden.operators.joins import skew_join
 from logwarden.operators.timeline import Timeline, so_far
-from logwarden.sinks.scratch import materialize
+from logwarden.scratch import materialize
 from logwarden.sinks.store import FLAG_LIFE
 
 

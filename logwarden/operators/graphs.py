@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from logwarden import settings
 from logwarden.functions.frames import one_row_each, stacked
 from logwarden.operators.joins import skew_join
-from logwarden.sinks.scratch import materialize, materialize_measured
+from logwarden.scratch import materialize, materialize_measured
 
 _PASSES_PER_HASH = 4
 _WALK_STEPS_PER_PASS = 6

@@ -15,7 +15,7 @@ from logwarden.functions.times import floor_to
 from logwarden.operators.joins import skew_join
 from logwarden.operators.timeline import Timeline
 from logwarden.schemas import ROW_IDENTITY
-from logwarden.sinks.scratch import materialize
+from logwarden.scratch import materialize
 
 
 def _turn(number: int) -> Column:

@@ -10,10 +10,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from logwarden.operators.sequences import EVENT_ORDER, FAIL, has_status
+from logwarden.functions.fields import FAIL, has_status
+from logwarden.operators.sequences import EVENT_ORDER
 from logwarden.operators.timeline import SLICE, Timeline, so_far
 from logwarden.schemas import ROW_IDENTITY
-from logwarden.sinks.scratch import materialize
+from logwarden.scratch import materialize
 
 # The ``until`` of a group's last login.
 FOREVER = 2**63 - 1
@@ -98,7 +99,7 @@ class FailRuns:
         """Correct the marks at the edges of slices.
 
         The last row of a slice stands for all of it, so joining up the last rows gives the run that
-        is open at each cut. There is one such row per slice, and the slices are limited in number.
+        is open at each cut. That is one row per slice, and so at most ``MAX_SLICES`` to broadcast.
         """
         keys = self.timeline.keys
         across = Window.partitionBy(*keys).orderBy(SLICE)

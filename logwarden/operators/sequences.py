@@ -5,23 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from logwarden.functions.fields import FAIL, SUCCESS, has_status
 from logwarden.functions.times import SECOND
 from logwarden.operators.timeline import Timeline
 
-# Login statuses, compared exactly; how many fails in a row are suspicious, and within what time.
-FAIL = "fail"
-SUCCESS = "success"
+# How many fails in a row are suspicious, and within what time.
 FAILS_IN_A_ROW = 3
 SEQUENCE_SPAN = 30 * SECOND
 
 EVENT_ORDER = ("event_time", "msg_id")
 
 
-def has_status(status: str) -> Column:
-    """Whether a login's ``event_type`` is exactly ``status``; false for null."""
-    return F.col("event_type").eqNullSafe(status)
-
-
 def match_sequence(
     rows: DataFrame,
     keys: Sequence[str],

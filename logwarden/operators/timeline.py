@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from logwarden import settings
 from logwarden.functions.frames import literal_array, stacked
 from logwarden.schemas import ROW_IDENTITY
-from logwarden.sinks.scratch import materialize
+from logwarden.scratch import materialize
 
 _SAMPLES_PER_SLICE = 32
 _SLICES_PER_PARTITION = 8
-_MAX_SLICES = 16_384
+MAX_SLICES = 16_384
 
 SLICE = "_slice"
 
@@ -73,7 +73,7 @@ class Timeline:
         only the drawn rows are parsed or joined.
         """
         partitions = settings.SHUFFLE_PARTITIONS.of(rows.sparkSession)
-        cells = _SAMPLES_PER_SLICE * min(_MAX_SLICES, _SLICES_PER_PARTITION * partitions)
+        cells = _SAMPLES_PER_SLICE * min(MAX_SLICES, _SLICES_PER_PARTITION * partitions)
         share = min(1.0, _SAMPLES_PER_SLICE / settings.MIN_SLICE_ROWS.of(rows.sparkSession))
         draw = f"xxhash64({_identity(rows, keys, order)}, 1) / pow(2, 64) + 0.5"
         # The drawn rows are dealt to a fixed number of cells, and each cell keeps one of them.

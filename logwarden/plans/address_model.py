@@ -8,10 +8,10 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logwarden.functions.fields import FAIL, SUCCESS, has_status
 from logwarden.functions.frames import literal_rows
 from logwarden.operators.labels import address_labels
-from logwarden.operators.sequences import FAIL, SUCCESS, has_status
-from logwarden.sinks.scratch import materialize_measured, output_folder, save
+from logwarden.scratch import materialize_measured, output_folder, save
 from logwarden.sources.tables import Source, read_table
 
 log = logging.getLogger(__name__)

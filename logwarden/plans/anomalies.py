@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logwarden.functions.fields import FAIL, SUCCESS, has_status
 from logwarden.functions.times import DAY
 from logwarden.operators.joins import skew_join
-from logwarden.operators.sequences import FAIL, SUCCESS, has_status
 from logwarden.sources.tables import Source, read_table
 
 PARTS_OF_DAY = 6

@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logwarden.functions.fields import FAIL, SUCCESS, has_status
 from logwarden.functions.frames import one_row_each
 from logwarden.functions.times import MINUTE
 from logwarden.operators.graphs import connected_components, nearest_sources
 from logwarden.operators.intervals import requests_after
 from logwarden.operators.joins import skew_join
 from logwarden.operators.labels import address_labels
-from logwarden.operators.sequences import FAIL, SUCCESS, guessed_passwords, has_status
+from logwarden.operators.sequences import guessed_passwords
 from logwarden.operators.windows import Windows
-from logwarden.sinks.scratch import materialize
-from logwarden.sources.tables import Source, read_history, read_table, user_logins
+from logwarden.scratch import materialize
+from logwarden.sources.tables import Source, failed_logins, read_history, read_table, user_logins
 
 TAKEOVER_SPAN = 10 * MINUTE
 
@@ -89,8 +90,3 @@ def attack_address_hops(spark: SparkSession, source: Source) -> DataFrame:
         attackers.selectExpr("ip AS node"),
     )
     return reached.selectExpr("node AS ip", "hops", "source AS source_ip")
-
-
-def failed_logins(spark: SparkSession, source: Source, *required: str) -> DataFrame:
-    """The stored fails that name an account and an address, and have the ``required`` columns."""
-    return read_table(spark, source, "logins", "user_id", "ip", *required).where(has_status(FAIL))

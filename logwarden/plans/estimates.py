@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from logwarden.functions.frames import stacked
 from logwarden.functions.times import DAY, HOUR, arrival_ms, floor_to, utc_date
 from logwarden.operators.windows import Windows
-from logwarden.plans.attacks import failed_logins
-from logwarden.plans.late_data import LOG_TIMES
+from logwarden.schemas import LOG_TIMES
+from logwarden.scratch import output_folder
 from logwarden.sinks.day_table import replace_days
-from logwarden.sinks.scratch import output_folder
-from logwarden.sources.tables import Source, page_views, read_table
+from logwarden.sources.tables import Source, failed_logins, page_views, read_table
 
 # 2^13 registers: a standard error near 1%, at most 8 kB, and exact for a few dozen users.
 SKETCH_BITS = 13

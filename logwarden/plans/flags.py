@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logwarden.functions.fields import FAIL, SUCCESS, has_status
 from logwarden.functions.frames import stacked
 from logwarden.functions.times import MINUTE, arrival_ms
 from logwarden.operators.cooldown import cooled_down
 from logwarden.operators.flags import already_flagged, periods_flagged, warning_buckets
-from logwarden.operators.sequences import FAIL, SUCCESS, fail_warnings, has_status
+from logwarden.operators.sequences import fail_warnings
 from logwarden.operators.windows import Windows
-from logwarden.sinks.scratch import materialize, output_folder
+from logwarden.scratch import materialize, output_folder
 from logwarden.sinks.store import FLAG_LIFE, Store, flag_key
 from logwarden.sources.tables import Source, login_lines, read_table, user_logins
 

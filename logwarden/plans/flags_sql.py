@@ -1,12 +1,6 @@
 """The flag jobs in plain SQL."""
 
-from logwarden.sql_parts import (
-    ARRIVAL_MS,
-    READABLE_LOGINS,
-    USER_LOGINS,
-    floor_to,
-    status_sequences,
-)
+from logwarden.sql_parts import ARRIVAL_MS, READABLE_LOGINS, USER_LOGINS, floor_to, status_sequences
 
 _ALERTS = f"(SELECT user_id, msg_id, ip, event_time FROM {status_sequences(USER_LOGINS)})"
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logwarden.functions.frames import empty, literal_rows, stacked
 from logwarden.functions.times import DAY, HOUR, floor_to
-from logwarden.sinks.scratch import materialize_measured, output_folder, save
+from logwarden.scratch import materialize_measured, output_folder, save
 from logwarden.sources.tables import Source, page_views
 
 log = logging.getLogger(__name__)

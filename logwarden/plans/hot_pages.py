@@ -13,8 +13,8 @@ from logwarden.operators.windows import (
     top_pages_of_long_windows,
 )
 from logwarden.plans.ingest import sorted_out
+from logwarden.scratch import output_folder
 from logwarden.sinks.day_table import ALL_DAYS, Days, replace_days
-from logwarden.sinks.scratch import output_folder
 from logwarden.sources.formats import parse_requests
 from logwarden.sources.tables import Source, page_views, read_table
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from logwarden.functions.text import field_label, unpadded
 from logwarden.functions.times import HOUR, arrival_ms, floor_to, utc_date
+from logwarden.scratch import materialize, output_folder, save
 from logwarden.sinks.day_table import replace_days
-from logwarden.sinks.scratch import materialize, output_folder, save
 from logwarden.sources.formats import (
     REQUEST_LABELS,
     UnreadableLineError,

@@ -18,8 +18,9 @@ from logwarden.operators.lateness import (
 from logwarden.operators.sequences import fail_warnings
 from logwarden.operators.timeline import Timeline
 from logwarden.operators.windows import HOT_WINDOWS, rankings
+from logwarden.schemas import LOG_TIMES
+from logwarden.scratch import materialize, output_folder, save
 from logwarden.sinks.keyed_table import KeyedTable
-from logwarden.sinks.scratch import materialize, output_folder, save
 from logwarden.sources.tables import Source, login_lines, read_table, request_lines
 
 DISORDER_BOUNDS = (0, SECOND, 2 * SECOND, 5 * SECOND, 30 * SECOND, 5 * MINUTE)
@@ -27,9 +28,6 @@ DISORDER_BOUNDS = (0, SECOND, 2 * SECOND, 5 * SECOND, 30 * SECOND, 5 * MINUTE)
 # A window is reported at its last millisecond, and ranked at the one after its end.
 RANKING_DELAY = 2
 
-# The stored logs, each with the column that holds the sender's time.
-LOG_TIMES = {"requests": "timest", "logins": "event_time"}
-
 
 def page_counts_with_lateness(spark: SparkSession, source: Source) -> DataFrame:
     """Split each window's page counts into on time, late but accepted, and dropped.

@@ -5,6 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logwarden.functions.fields import FAIL, has_status
 from logwarden.functions.frames import stacked
 from logwarden.functions.times import HOUR, MINUTE, SECOND, floor_to, utc_date
 from logwarden.operators.deadlines import own_deadline_alerts, rule_terms
@@ -12,17 +13,15 @@ from logwarden.operators.lateness import ARRIVAL_ORDER, in_arrival_order
 from logwarden.operators.runs import FailRuns
 from logwarden.operators.sequences import (
     EVENT_ORDER,
-    FAIL,
     FAILS_IN_A_ROW,
     SEQUENCE_SPAN,
     fail_warnings,
-    has_status,
     match_sequence,
 )
 from logwarden.operators.timeline import Timeline
 from logwarden.plans.ingest import sorted_out
+from logwarden.scratch import output_folder
 from logwarden.sinks.day_table import ALL_DAYS, Days, replace_days
-from logwarden.sinks.scratch import output_folder
 from logwarden.sources.formats import LOGIN_COLUMNS, parse_logins
 from logwarden.sources.tables import Source, read_history, read_table, user_logins
 

@@ -9,6 +9,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logwarden.functions.fields import FAIL, has_status
 from logwarden.functions.frames import stacked
 from logwarden.functions.times import DUSK, SECOND, utc_date
 from logwarden.operators.deadlines import (
@@ -29,11 +30,10 @@ from logwarden.operators.rules import (
     versions_of,
 )
 from logwarden.operators.runs import FailRuns
-from logwarden.operators.sequences import FAIL, has_status
 from logwarden.operators.timeline import Timeline
 from logwarden.plans.rule_log import active_rules
+from logwarden.scratch import materialize, output_folder, save_measured
 from logwarden.sinks.day_table import replace_table
-from logwarden.sinks.scratch import materialize, output_folder, save_measured
 from logwarden.sources.formats import parse_rules, readable
 from logwarden.sources.tables import Source, login_lines, read_history, read_table
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logwarden.functions.fields import LOGIN_FIELDS, NUMERIC_FIELDS, field_as
+from logwarden.functions.fields import FAIL, LOGIN_FIELDS, NUMERIC_FIELDS, field_as, has_status
 from logwarden.operators.rules import (
     change_fault,
     changes_of_rule,
@@ -13,8 +13,7 @@ from logwarden.operators.rules import (
     is_delete,
     versions_of,
 )
-from logwarden.operators.sequences import FAIL, has_status
-from logwarden.sinks.scratch import materialize, output_folder, save
+from logwarden.scratch import materialize, output_folder, save
 from logwarden.sources.formats import RULE_COLUMNS, parse_rules
 from logwarden.sources.tables import Source, read_table
 

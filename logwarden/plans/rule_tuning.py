@@ -20,7 +20,7 @@ from logwarden.operators.runs import FailRuns, open_at
 from logwarden.plans.rule_alerts import runs_under_current_rules
 from logwarden.plans.rule_log import active_rules
 from logwarden.schemas import ROW_IDENTITY
-from logwarden.sinks.scratch import materialize
+from logwarden.scratch import materialize
 from logwarden.sources.tables import Source, read_history, read_table
 
 # The grid of candidate rules: key names with their login columns, durations and tolerated fails.

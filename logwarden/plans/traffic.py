@@ -11,8 +11,8 @@ from logwarden.operators.sequences import SEQUENCE_SPAN, match_sequence
 from logwarden.operators.timeline import Timeline
 from logwarden.operators.windows import HOT_WINDOWS, per_page
 from logwarden.plans.hot_pages import FIVE_MINUTES
+from logwarden.scratch import materialize, output_folder
 from logwarden.sinks.day_table import replace_days
-from logwarden.sinks.scratch import materialize, output_folder
 from logwarden.sources.tables import Source, page_views, read_history, read_table
 
 REQUEST_ORDER = ("timest", "msg_id")

@@ -10,7 +10,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from logwarden.sinks.files import NewFolder
+from logwarden.files import NewFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 

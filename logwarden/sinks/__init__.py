@@ -1 +1 @@
-"""Where results go: tables by day, keyed tables, the key-value store and scratch space."""
+"""Where results go: tables by day, keyed tables and the key-value store."""

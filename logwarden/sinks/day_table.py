@@ -6,9 +6,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from logwarden import files
 from logwarden.functions.frames import empty
 from logwarden.functions.times import DAY, day_start, utc_date
-from logwarden.sinks import files
 
 
 @dataclass(frozen=True)

@@ -11,10 +11,9 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwarden import settings
+from logwarden import files, settings
 from logwarden.functions.frames import empty
-from logwarden.sinks import files
-from logwarden.sinks.scratch import materialize_measured
+from logwarden.scratch import materialize_measured
 
 _PART = "part"
 

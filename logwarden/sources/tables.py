@@ -10,6 +10,7 @@ from os import PathLike
 from pyspark.sql import DataFrame, SparkSession
 
 from logwarden import schemas
+from logwarden.functions.fields import FAIL, has_status
 from logwarden.sources.formats import parse_logins, parse_requests, readable
 from logwarden.sources.topics import Topic
 
@@ -68,3 +69,8 @@ def page_views(spark: SparkSession, source: Source, *required: str) -> DataFrame
 def user_logins(spark: SparkSession, source: Source) -> DataFrame:
     """The stored logins that have a user and a time, and so a place in that user's history."""
     return read_history(spark, source, "logins", "user_id", "event_time")
+
+
+def failed_logins(spark: SparkSession, source: Source, *required: str) -> DataFrame:
+    """The stored fails that name an account and an address, and have the ``required`` columns."""
+    return read_table(spark, source, "logins", "user_id", "ip", *required).where(has_status(FAIL))

@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from logwarden import schemas
+from logwarden import files, schemas
 from logwarden.functions.times import DAY
-from logwarden.sinks import files
 
 FORMATS = ("parquet", "text", "kafka")
 

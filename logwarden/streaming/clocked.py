@@ -10,6 +10,7 @@ anew. If a message from before the clock does turn up, say from a lagging partit
 back to the last step that it does not affect. So the results never depend on the batches.
 """
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field, replace
@@ -19,15 +20,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from logwarden import settings
+from logwarden import files, settings
 from logwarden.functions.frames import empty, stacked
 from logwarden.functions.times import DAWN, arrival_ms
 from logwarden.operators.lateness import LATE
-from logwarden.sinks import files
-from logwarden.sinks.scratch import save, save_measured
+from logwarden.scratch import save, save_measured
 from logwarden.sources.formats import readable, refuse_unreadable, unreadable
 from logwarden.streaming.runner import FOR_NOW, Run, for_each_batch
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class _Progress:
@@ -140,9 +142,12 @@ class ClockedJob:
         _, seen = save_measured(
             batch,
             self.path("inbox", number),
+            messages=F.count("*"),
+            faults=F.count("fault"),
             earliest=F.min(F.when(F.col("fault").isNull(), arrival_ms())),
             **{name: F.max(F.when(F.col("topic") == name, arrival_ms())) for name in pacers},
         )
+        log.info("batch %d: %d messages, %d set aside", number, seen["messages"], seen["faults"])
         previous = base = self._progress(number - 1)
         while not self._can_build_on(base, seen["earliest"]):
             base = self._progress(base.base)
@@ -151,6 +156,7 @@ class ClockedJob:
         clock = published = min(newest.values()) - settings.ARRIVAL_SLACK_MS.of(self.spark)
         redone = list(base.redone)
         if base is not previous:
+            log.warning("batch %d has stragglers; going back to batch %d", number, base.batch + 1)
             # More stragglers are likely to follow, so leave a step that they can build on.
             clock = min(clock, seen["earliest"])
             redone += range(base.batch + 1, number)

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logwarden import files
 from logwarden.functions.frames import empty, stacked
 from logwarden.functions.times import DAY, HOUR, MINUTE, floor_to
 from logwarden.operators.lateness import WINDOW_GRACE, in_time_for_window
 from logwarden.operators.sketches import frequent_pages, merge_summaries, summarize
 from logwarden.operators.windows import HOT_WINDOWS, rankings
 from logwarden.plans.flags import inherited_store
-from logwarden.sinks import files
+from logwarden.scratch import materialize, output_folder, save
 from logwarden.sinks.keyed_table import KeyedTable, hash_buckets
-from logwarden.sinks.scratch import materialize, output_folder, save
 from logwarden.sinks.store import Store
 from logwarden.sources.formats import readable
 from logwarden.sources.tables import Source

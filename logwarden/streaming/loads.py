@@ -5,12 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwarden import schemas
+from logwarden import files, schemas
 from logwarden.functions.frames import empty
 from logwarden.functions.text import is_time
 from logwarden.functions.times import utc_date
-from logwarden.sinks import files
-from logwarden.sinks.scratch import materialize, output_folder
+from logwarden.scratch import materialize, output_folder
 from logwarden.sources.formats import LOGIN_COLUMNS, REQUEST_COLUMNS, parse_logins, parse_requests
 from logwarden.sources.tables import Source, stream_table
 from logwarden.streaming.runner import TO_THE_END, Run, for_each_batch, run_query

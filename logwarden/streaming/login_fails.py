@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from logwarden.operators.flags import while_flagged
 from logwarden.operators.runs import FOREVER, FailRuns
 from logwarden.operators.sequences import SEQUENCE_SPAN, fail_warnings, guessed_passwords
+from logwarden.scratch import output_folder
 from logwarden.sinks.keyed_table import KeyedTable, hash_buckets
-from logwarden.sinks.scratch import output_folder
 from logwarden.sinks.store import FLAG_LIFE, Store, flag_key
 from logwarden.sources.tables import Source
 from logwarden.streaming.clocked import ClockedJob, Step

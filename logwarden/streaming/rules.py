@@ -13,8 +13,8 @@ from logwarden.operators.deadlines import (
 )
 from logwarden.operators.rules import RULE_KEYS, fan_out_in_force, is_delete, versions_of
 from logwarden.operators.runs import FailRuns
+from logwarden.scratch import output_folder, save
 from logwarden.sinks.keyed_table import KeyedTable
-from logwarden.sinks.scratch import output_folder, save
 from logwarden.sources.formats import readable, unreadable
 from logwarden.sources.tables import Source, read_table
 from logwarden.streaming.clocked import ClockedJob, Step

@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from logwarden.sinks.scratch import scratch_scope
+from logwarden.scratch import scratch_scope
 
 
 @dataclass(frozen=True)

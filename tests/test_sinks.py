@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logwarden import settings
+from logwarden.files import Journal
 from logwarden.plans.flags import fail_flag_store_upsert, store_expiry_sweep
 from logwarden.plans.hot_pages import hot_pages_backfill
 from logwarden.plans.ingest import login_log_strict_check
@@ -14,10 +15,9 @@ from logwarden.plans.login_fails import login_fail_backfill
 from logwarden.plans.rule_alerts import dynamic_rule_backfill
 from logwarden.plans.rule_log import rule_log_validate
 from logwarden.plans.traffic import page_traffic_rollup
+from logwarden.scratch import materialize, scratch_scope, shared_folder
 from logwarden.sinks.day_table import Days
-from logwarden.sinks.files import Journal
 from logwarden.sinks.keyed_table import KeyedTable
-from logwarden.sinks.scratch import materialize, scratch_scope, shared_folder
 from logwarden.sources.formats import UnreadableLineError
 from tests.support import (
     MIDNIGHT,

@@ -7,7 +7,7 @@ import pytest
 
 from logwarden import settings
 from logwarden.catalog import LIVE_JOBS
-from logwarden.sinks.files import Journal
+from logwarden.files import Journal
 from logwarden.sinks.store import Store
 from logwarden.sources.formats import UnreadableLineError
 from logwarden.sources.topics import Topic
