@@ -18,9 +18,9 @@ def summarize(counts: DataFrame, period: str, counters: int) -> DataFrame:
     return _trimmed(with_totals.agg(F.sum("cnt").alias("cnt")), period, counters)
 
 
-def merge_summaries(first: DataFrame, second: DataFrame, period: str, counters: int) -> DataFrame:
-    """One summary for the rows behind two."""
-    added = first.unionByName(second).groupBy(period, "url").agg(F.sum("cnt").alias("cnt"))
+def merge_summaries(summaries: DataFrame, period: str, counters: int) -> DataFrame:
+    """One summary per period from the rows of any number of them."""
+    added = summaries.groupBy(period, "url").agg(F.sum("cnt").alias("cnt"))
     return _trimmed(added, period, counters)
 
 

@@ -33,3 +33,6 @@ ARRIVAL_SLACK_MS = Setting("spark.logwarden.arrivalSlackMs", 1000)
 
 # How many superseded versions of a keyed table, or of a live job's state, a running job keeps.
 KEPT_VERSIONS = Setting("spark.logwarden.keptVersions", 100)
+
+# How many upserts a keyed table gathers before it merges them into its partitions.
+MAX_UNMERGED_UPSERTS = Setting("spark.logwarden.maxUnmergedUpserts", 30)

@@ -1,23 +1,32 @@
 """A Parquet table that takes upserts and deletes, for clusters without a format that has MERGE.
 
-A change writes fresh copies of the partitions that it touches and then adds one numbered record
-that lists the current folder of every partition. Readers go by the newest record, so they see all
-of a change or none of it, and a failed writer leaves no trace that anyone reads. A writer removes
-the copies that it wrote itself once they have been out of use for a number of versions.
+Nothing is overwritten. A writer adds a folder and then a numbered record of the folders that make
+up the table. Readers go by the newest record, so they see all of a change or none of it. An upsert
+writes just its own rows; once several have gathered, they are merged into the partitions that they
+touch. A writer removes folders that it wrote itself when they have long been out of use.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logwarden import files, settings
 from logwarden.functions.frames import empty
-from logwarden.scratch import materialize_measured
+from logwarden.scratch import save_measured
 
 _PART = "part"
 
-_Resolve = Callable[[DataFrame, DataFrame], DataFrame]
+
+@dataclass(frozen=True)
+class _Version:
+    """The folder of each partition, the ``unmerged`` upserts and the partitions they ``touch``."""
+
+    partitions: Mapping[str, str] = field(default_factory=dict)
+    unmerged: Sequence[str] = ()
+    touch: Sequence[str] = ()
+    batch: int = -1
 
 
 def hash_buckets(key: str, buckets: int = 8) -> Column:
@@ -29,25 +38,33 @@ class KeyedTable:
     """A table with one row per ``keys`` and one writer at a time.
 
     ``partition`` is a whole number that is the same for all versions of a row, such as an hour or a
-    hash bucket. A change may carry the ``batch_id`` of a stream; one that was applied before is
-    skipped, which makes a repeated micro-batch harmless.
+    hash bucket. A new row replaces the old one, unless there is a function to ``combine`` rows. A
+    change may carry the ``batch_id`` of a stream; one that was applied before is skipped, which
+    makes a repeated micro-batch harmless.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], partition: Column
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        partition: Column,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
     ):
         self._spark = spark
         self._path = str(path).rstrip("/")
+        self._schema = schema
         self._empty = empty(spark, schema)
         self._keys = list(keys)
         self._partition = partition
+        self._combine = combine
         self._versions = files.Journal(spark, f"{self._path}/_versions")
         self._last_used: dict[files.NewFolder, int] = {}
 
     def read(self) -> DataFrame:
         """The rows of the newest version."""
-        _, record = self._newest()
-        return self._scan(record["folders"].values())
+        return self._rows(self._version(self._versions.latest()))
 
     def start_from(self, rows: DataFrame) -> "KeyedTable":
         """Fill the table with ``rows``, unless it has been written before."""
@@ -59,78 +76,88 @@ class KeyedTable:
         self, change: Callable[[DataFrame], DataFrame], batch_id: int | None = None
     ) -> None:
         """Replace the whole table by a function of its rows."""
-        self._commit(lambda folders: self._write(change(self._scan(folders.values()))), batch_id)
+        self._commit(lambda old: _Version(self._write(change(self._rows(old)))), batch_id)
 
-    def combine(self, fresh: DataFrame, resolve: _Resolve, batch_id: int | None = None) -> None:
-        """Add rows that are unique among themselves; ``resolve(stored, fresh)`` unites the two."""
-        self._merge(fresh, resolve, fresh, batch_id)
+    def upsert(
+        self, changes: DataFrame, delete: Column | None = None, batch_id: int | None = None
+    ) -> None:
+        """Add ``changes``, which have one row per key; where ``delete`` holds, remove that key."""
+        marked = changes.withColumn("_deleted", F.lit(False) if delete is None else delete)
 
-    def upsert(self, changes: DataFrame, delete: Column | None = None) -> None:
-        """Insert or replace a row per key of ``changes``, or remove it where ``delete`` holds."""
+        def apply(old: _Version) -> _Version:
+            if not old.partitions:
+                return _Version(self._write(marked.where("NOT _deleted")))
+            new = self._with_unmerged(old, marked)
+            if len(new.unmerged) <= settings.MAX_UNMERGED_UPSERTS.of(self._spark):
+                return new
+            return _Version(_untouched(new) | self._write(self._merged(new)))
 
-        def added(fresh: DataFrame) -> DataFrame:
-            return (fresh if delete is None else fresh.where(~delete)).select(*self._empty.columns)
+        self._commit(apply, batch_id)
 
-        def resolve(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-            return stored.join(fresh, self._keys, "left_anti").unionByName(added(fresh))
+    def _rows(self, version: _Version) -> DataFrame:
+        rows = self._scan(_untouched(version).values(), self._schema)
+        return rows.unionByName(self._merged(version)) if version.unmerged else rows
+
+    def _merged(self, version: _Version) -> DataFrame:
+        """The current rows of the partitions that unmerged upserts touch."""
+        touched = [folder for part, folder in version.partitions.items() if part in version.touch]
+        stored = self._scan(touched, self._schema)
+        fresh = self._scan(version.unmerged, f"{self._schema}, _deleted boolean, _turn int")
+        if self._combine:
+            return self._combine(stored.unionByName(fresh.select(*stored.columns)))
+        age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("_turn")))
+        latest = fresh.withColumn("_age", age).where("_age = 1 AND NOT _deleted")
+        kept = stored.join(fresh, self._keys, "left_anti")
+        return latest.select(*stored.columns).unionByName(kept)
+
+    def _with_unmerged(self, old: _Version, changes: DataFrame) -> _Version:
+        typed = [F.col(name).cast(data_type) for name, data_type in self._empty.dtypes]
+        rows = changes.select(*typed, "_deleted", F.lit(len(old.unmerged)).alias("_turn"))
+        folder = self._new_folder()
+        _, measured = save_measured(rows, folder.path, parts=F.collect_set(self._partition))
+        if not measured["parts"]:
+            return old
+        touch = sorted({*old.touch, *map(str, measured["parts"])})
+        return replace(old, unmerged=[*old.unmerged, folder.name], touch=touch)
 
-        self._merge(changes, resolve, added(changes), None)
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        folder = self._new_folder()
+        parted = rows.to(self._empty.schema).withColumn(_PART, self._partition)
+        parted.hint("rebalance", _PART).write.mode("append").partitionBy(_PART).parquet(folder.path)
+        parts = files.partition_values(self._spark, folder.path, _PART)
+        return {part: f"{folder.name}/{_PART}={part}" for part in parts}
 
-    def _merge(
-        self, changes: DataFrame, resolve: _Resolve, if_empty: DataFrame, batch_id: int | None
-    ) -> None:
-        """Rewrite just the partitions that ``changes`` touch."""
-
-        def apply(folders: dict[str, str]) -> dict[str, str]:
-            if not folders:
-                return self._write(if_empty)
-            fresh, measured = materialize_measured(changes, parts=F.collect_set(self._partition))
-            if not measured["parts"]:
-                return folders
-            kept = dict(folders)
-            touched = [kept.pop(part) for part in map(str, measured["parts"]) if part in kept]
-            return kept | self._write(resolve(self._scan(touched), fresh))
+    def _scan(self, folders: Iterable[str], schema: str) -> DataFrame:
+        paths = [f"{self._path}/{folder}" for folder in folders]
+        return self._spark.read.schema(schema).parquet(*paths) if paths else self._empty
 
-        self._commit(apply, batch_id)
+    def _new_folder(self) -> files.NewFolder:
+        folder = files.NewFolder(self._spark, self._path, "data")
+        self._last_used[folder] = -1
+        return folder
 
-    def _newest(self) -> tuple[int, dict]:
-        number = self._versions.latest()
-        return number, self._versions.read(number) if number >= 0 else {"folders": {}, "batch": -1}
+    def _version(self, number: int) -> _Version:
+        return _Version(**self._versions.read(number)) if number >= 0 else _Version()
 
-    def _commit(self, apply: Callable[[dict], dict], batch_id: int | None) -> None:
-        number, record = self._newest()
-        if batch_id is None:
-            batch_id = record["batch"]
-        elif batch_id <= record["batch"]:
+    def _commit(self, apply: Callable[[_Version], _Version], batch_id: int | None) -> None:
+        number = self._versions.latest()
+        old = self._version(number)
+        if batch_id is not None and batch_id <= old.batch:
             return
-        folders = apply(record["folders"])
-        self._versions.write(number + 1, {"folders": folders, "batch": batch_id})
-        self._discard_superseded(number + 1, folders.values())
+        new = replace(apply(old), batch=old.batch if batch_id is None else batch_id)
+        self._versions.write(number + 1, asdict(new))
+        self._discard_superseded(number + 1, [*new.partitions.values(), *new.unmerged])
 
-    def _discard_superseded(self, version: int, folders: Iterable[str]) -> None:
+    def _discard_superseded(self, number: int, folders: Iterable[str]) -> None:
         in_use = {folder.partition("/")[0] for folder in folders}
-        oldest_kept = version - settings.KEPT_VERSIONS.of(self._spark)
+        oldest_kept = number - settings.KEPT_VERSIONS.of(self._spark)
         for written, last_used in list(self._last_used.items()):
             if written.name in in_use:
-                self._last_used[written] = version
+                self._last_used[written] = number
             elif last_used < oldest_kept:
                 written.discard()
                 del self._last_used[written]
 
-    def _scan(self, folders: Iterable[str]) -> DataFrame:
-        paths = [f"{self._path}/{folder}" for folder in folders]
-        return self._spark.read.schema(self._empty.schema).parquet(*paths) if paths else self._empty
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        folder = files.NewFolder(self._spark, self._path, "data")
-        (
-            rows.to(self._empty.schema)
-            .withColumn(_PART, self._partition)
-            .hint("rebalance", _PART)
-            .write.mode("append")
-            .partitionBy(_PART)
-            .parquet(folder.path)
-        )
-        self._last_used[folder] = -1
-        parts = files.partition_values(self._spark, folder.path, _PART)
-        return {part: f"{folder.name}/{_PART}={part}" for part in parts}
+def _untouched(version: _Version) -> dict[str, str]:
+    return {part: path for part, path in version.partitions.items() if part not in version.touch}

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwarden import files
-from logwarden.functions.frames import empty, stacked
+from logwarden.functions.frames import empty
 from logwarden.functions.times import DAY, HOUR, MINUTE, floor_to
 from logwarden.operators.lateness import WINDOW_GRACE, in_time_for_window
 from logwarden.operators.sketches import frequent_pages, merge_summaries, summarize
@@ -21,6 +21,7 @@ from logwarden.streaming.runner import TO_THE_END, Run, for_each_batch
 
 PAGE_COUNTS = "window_end bigint, url string, cnt bigint"
 RANKINGS = "window_end bigint, ranking string, top_count bigint"
+MINUTE_COUNTS = "minute_start bigint, url string, cnt bigint, last_arrived_at timestamp"
 
 # A heavy page has one in this many requests of its hour. The counters err by half of that at most.
 HEAVY_ONE_IN = 200
@@ -122,21 +123,17 @@ def page_minute_counts_stream(
     """Keep ``minute_counts``, the requests per page and minute, right however late lines come."""
     folder = output_folder(spark, output)
     keys = ["minute_start", "url"]
-    table = KeyedTable(
-        spark,
-        f"{folder}/minute_counts",
-        "minute_start bigint, url string, cnt bigint, last_arrived_at timestamp",
-        keys,
-        floor_to("minute_start", HOUR),
-    )
 
     def summed(counts: DataFrame) -> DataFrame:
         return counts.groupBy(*keys).agg(
             F.sum("cnt").alias("cnt"), F.max("last_arrived_at").alias("last_arrived_at")
         )
 
+    by_hour = floor_to("minute_start", HOUR)
+    table = KeyedTable(spark, f"{folder}/minute_counts", MINUTE_COUNTS, keys, by_hour, summed)
+
     def add(batch: DataFrame, batch_id: int) -> None:
-        table.combine(summed(batch), lambda stored, fresh: summed(stacked(stored, fresh)), batch_id)
+        table.upsert(summed(batch), batch_id=batch_id)
 
     views = _page_views(spark, source).select(
         floor_to("timest", MINUTE).alias("minute_start"),
@@ -163,14 +160,11 @@ def approx_hot_pages_stream(
         "hour_start bigint, url string, cnt bigint",
         ["hour_start", "url"],
         floor_to("hour_start", DAY),
+        combine=lambda rows: merge_summaries(rows, "hour_start", HEAVY_COUNTERS),
     )
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        summaries.combine(
-            summarize(batch, "hour_start", HEAVY_COUNTERS),
-            lambda stored, fresh: merge_summaries(stored, fresh, "hour_start", HEAVY_COUNTERS),
-            batch_id,
-        )
+        summaries.upsert(summarize(batch, "hour_start", HEAVY_COUNTERS), batch_id=batch_id)
 
     hour = floor_to("timest", HOUR).alias("hour_start")
     views = _page_views(spark, source).select(hour, "url", F.lit(1).alias("cnt"))

@@ -37,13 +37,29 @@ def numbers(spark, path) -> KeyedTable:
     return table.start_from(spark.range(3).selectExpr("id", "0L AS n"))
 
 
-def test_upsert_inserts_replaces_and_deletes_while_readers_keep_their_version(spark, tmp_path):
-    table = numbers(spark, tmp_path)
+@pytest.mark.parametrize("unmerged", [0, 1, 30])
+def test_upserts_change_their_partitions_while_readers_keep_theirs(spark, tmp_path, unmerged):
+    session = session_with(spark, {settings.MAX_UNMERGED_UPSERTS.name: unmerged})
+    table = numbers(session, tmp_path)
     earlier = table.read()
-    table.upsert(spark.sql("VALUES (0L, 5L), (2L, -1L), (4L, 6L) AS t(id, n)"), F.col("n") < 0)
-    assert rows_of(numbers(spark, tmp_path).read()) == [(0, 5), (1, 0), (4, 6)]
+    for changes in ("(0, -1), (2, 7), (4, 3)", "(0, 5), (2, -1)", "(4, 6), (8, -1)"):
+        table.upsert(session.sql(f"VALUES {changes} AS t(id, n)"), delete=F.col("n") < 0)
+    assert rows_of(numbers(session, tmp_path).read()) == [(0, 5), (1, 0), (4, 6)]
     assert rows_of(earlier) == [(0, 0), (1, 0), (2, 0)]
-    assert len(set(earlier.inputFiles()) & set(table.read().inputFiles())) == 1
+    never_rewritten = set(earlier.inputFiles()) & set(table.read().inputFiles())
+    assert len(never_rewritten) == (2 if unmerged == 30 else 1)
+
+
+@pytest.mark.parametrize("unmerged", [0, 1, 30])
+def test_combining_table_adds_each_batch_once(spark, tmp_path, unmerged):
+    def summed(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+    session = session_with(spark, {settings.MAX_UNMERGED_UPSERTS.name: unmerged})
+    table = KeyedTable(session, tmp_path, "id bigint, n bigint", ["id"], F.col("id") % 3, summed)
+    for batch_id in (0, 1, 1, 2, 3, 3):
+        table.upsert(session.range(batch_id + 1).withColumn("n", F.lit(1)), batch_id=batch_id)
+    assert rows_of(table.read()) == [(0, 4), (1, 3), (2, 2), (3, 1)]
 
 
 def test_failed_change_leaves_the_table_as_it_was(spark, tmp_path):
