@@ -1,9 +1,10 @@
 """Which pages are hot, over the stored request logs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logwarden.functions.times import HOUR, MINUTE, floor_to, utc_date
+from logwarden.operators.timeline import so_far
 from logwarden.operators.windows import (
     HOT_PAGES,
     HOT_WINDOWS,
@@ -76,23 +77,25 @@ def top_pages_by_visitors(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def hot_page_streaks(spark: SparkSession, source: Source) -> DataFrame:
-    """Report each unbroken series of windows in which a page stayed among the two hottest."""
+    """Report each unbroken series of windows in which a page stayed among the two hottest.
+
+    Streaks are found hour by hour, and then those that touch a full hour are joined up.
+    """
     counts = HOT_WINDOWS.count(page_views(spark, source), "timest", ["url"])
-    # A page has at most one row per window here, whatever its traffic.
-    nth = F.row_number().over(per_page().orderBy("window_end")).cast("bigint")
-    return (
-        top_pages(counts, HOT_PAGES, ["window_end"])
-        .withColumn("streak", F.col("window_end") - nth * HOT_WINDOWS.slide)
-        .groupBy("url", "streak")
-        .agg(
-            F.min("window_end").alias("first_window_end"),
-            F.max("window_end").alias("last_window_end"),
-            F.count("*").alias("n_windows"),
-            F.count_if(F.col("page_rank") == 1).alias("n_first"),
-            F.max("cnt").alias("peak_count"),
-        )
-        .drop("streak")
+    single_windows = top_pages(counts, HOT_PAGES, ["window_end"]).selectExpr(
+        "url",
+        "window_end AS first_window_end",
+        "window_end AS last_window_end",
+        "1L AS n_windows",
+        "IF(page_rank = 1, 1L, 0L) AS n_first",
+        "cnt AS peak_count",
+    )
+    hour = floor_to("first_window_end", HOUR)
+    inside_hour = (hour < F.col("first_window_end")) & (
+        F.col("last_window_end") + HOT_WINDOWS.slide < hour + HOUR
     )
+    hourly = _join_streaks(single_windows, among=hour)
+    return _join_streaks(hourly, among=F.when(inside_hour, hour))
 
 
 def rising_pages(spark: SparkSession, source: Source) -> DataFrame:
@@ -107,3 +110,22 @@ def rising_pages(spark: SparkSession, source: Source) -> DataFrame:
     )
     ranked = top_pages(gains, HOT_PAGES, ["window_end"], by="gain")
     return ranked.select("window_end", "page_rank", "url", "cnt", "previous_cnt", "gain")
+
+
+def _join_streaks(streaks: DataFrame, among: Column) -> DataFrame:
+    """Join the streaks of a page that agree in ``among`` and follow each other without a gap."""
+    in_order = Window.partitionBy("among", "url").orderBy("first_window_end")
+    covered = F.sum("n_windows").over(so_far(in_order)) * HOT_WINDOWS.slide
+    return (
+        streaks.withColumn("among", among)
+        .withColumn("gaps", F.col("last_window_end") - covered)
+        .groupBy("among", "url", "gaps")
+        .agg(
+            F.min("first_window_end").alias("first_window_end"),
+            F.max("last_window_end").alias("last_window_end"),
+            F.sum("n_windows").alias("n_windows"),
+            F.sum("n_first").alias("n_first"),
+            F.max("peak_count").alias("peak_count"),
+        )
+        .drop("among", "gaps")
+    )
