@@ -15,14 +15,15 @@ def empty(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.sql(f"SELECT inline(CAST(NULL AS array<{row_type}>)) LIMIT 0")
 
 
-def literal_array(items: Sequence[dict], fields: str) -> Column:
-    """A constant array of structs with the given fields, sent to Spark in a single call."""
-    return F.from_json(F.lit(json.dumps(list(items))), f"array<struct<{fields}>>")
+def literal_array(items: Sequence, item_type: str) -> Column:
+    """A constant array, sent to Spark in a single call. Structs are given as dictionaries."""
+    return F.from_json(F.lit(json.dumps(list(items))), f"array<{item_type}>")
 
 
 def literal_rows(spark: SparkSession, items: Sequence[dict], fields: str) -> DataFrame:
     """A handful of constant rows, such as a grid of parameters."""
-    return spark.range(1, numPartitions=1).select(F.inline(literal_array(items, fields)))
+    rows = F.inline(literal_array(items, f"struct<{fields}>"))
+    return spark.range(1, numPartitions=1).select(rows)
 
 
 def stacked(*frames: DataFrame) -> DataFrame:

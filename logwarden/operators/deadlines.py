@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from logwarden.functions.frames import one_row_each, stacked
 from logwarden.functions.times import SECOND
-from logwarden.operators.runs import FOREVER, FailRuns, open_at
+from logwarden.operators.runs import FailRuns, open_at
 from logwarden.operators.timeline import Timeline
+from logwarden.schemas import ROW_NO
 
 # The text of an alert; the run's length follows it.
 ALERT_MESSAGE = "loginfail times:"
@@ -74,29 +75,29 @@ def check_deadlines(
     ``due``. This is an as-of join: logins and checks are put in one order, and each check takes the
     latest login that is :func:`over_limit`.
     """
-    major, minor = timeline.order
+    keys, nothing = timeline.keys, F.lit(None)
 
-    def check(due: Column, fire_time: Column) -> dict[str, Column]:
-        return {major: due, minor: F.lit(FOREVER), "state": F.lit(None), "fire_time": fire_time}
+    def event(at: Column, turn: int, state=nothing, fire_time=nothing) -> dict[str, Column]:
+        return {"_at": at, "_turn": F.expr(f"{turn}L"), "state": state, "fire_time": fire_time}
 
     state = F.when(over_limit(timeline), F.struct("until", "fails", "event_time", "run"))
-    kinds = [{major: F.col(major), minor: F.col(minor), "state": state, "fire_time": F.lit(None)}]
+    kinds = [event(F.col(timeline.order[0]), 0, state=state)]
     if own:
         deadline = F.when(keeps_deadline_alive(), F.col("run.deadline"))
-        kinds.append(check(deadline, deadline))
-    events = marked.select(*timeline.keys, one_row_each(*kinds))
+        kinds.append(event(deadline, 1, fire_time=deadline))
+    events = marked.select(*keys, F.xxhash64(*timeline.order).alias(ROW_NO), one_row_each(*kinds))
     if checks is not None:
-        given = check(F.col("due"), F.col("fire_time"))
-        events = stacked(events, checks.withColumns(given).drop("due"))
+        given = event(F.col("due"), 1, fire_time=F.col("fire_time"))
+        events = stacked(events, checks.withColumns({**given, ROW_NO: F.xxhash64(*checks.columns)}))
     events = events.where("state IS NOT NULL OR fire_time IS NOT NULL")
-    if timeline.large:
-        # Deadlines lie later than the logins that set them, so the old cuts may not divide them.
-        timeline = Timeline.plan(events, timeline.keys, timeline.order)
+    # Deadlines lie later than the logins that set them, so large groups need new cuts.
+    order = ("_at", "_turn")
+    in_order = Timeline.plan(events, keys, order) if timeline.large else Timeline(keys, order)
     return (
-        timeline.running(events, state=(F.max, F.col("state")))
-        .where(f"fire_time IS NOT NULL AND {major} < state.until")
+        in_order.running(events, state=(F.max, F.col("state")))
+        .where("fire_time IS NOT NULL AND _at < state.until")
         .selectExpr(
-            *timeline.keys,
+            *keys,
             "state.run.*",
             "fire_time",
             "state.event_time AS last_fail_time",

@@ -7,6 +7,8 @@ rows standing for everything before it, so the result is exact wherever the cuts
 group is large, the plan is a plain window.
 """
 
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import groupby
@@ -20,12 +22,12 @@ from logwarden.functions.frames import literal_array, stacked
 from logwarden.schemas import ROW_IDENTITY
 from logwarden.scratch import materialize
 
-_SAMPLES_PER_SLICE = 32
-_SLICES_PER_PARTITION = 8
 MAX_SLICES = 16_384
+_SLICES_PER_PARTITION = 8
+_SAMPLES_PER_SLICE = 32
+_SPANS_PER_BOUND = 16
 
 SLICE = "_slice"
-
 _GROUP = "_group"
 _LANE = "_lane"
 _OWN = "_own"
@@ -43,6 +45,9 @@ class Place(NamedTuple):
     lot: int
 
 
+_PLACE_TYPE = "struct<group bigint, major bigint, minor bigint, lot bigint>"
+
+
 def so_far(window: WindowSpec) -> WindowSpec:
     """The frame from the start of a partition up to the current row."""
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -163,8 +168,9 @@ class Timeline:
         """Store costly ``rows`` if a walk will read them twice, as it does with large groups."""
         return materialize(rows) if self.large else rows
 
-    def _is_large(self) -> str:
-        return f"{_GROUP} IN ({', '.join(f'{sample[0].group}L' for sample in self.large)})"
+    def _is_large(self) -> Column:
+        groups = ", ".join(f"{sample[0].group}L" for sample in self.large)
+        return F.expr(f"{_GROUP} IN ({groups})")
 
     def _cuts(self) -> list[Place]:
         return [sample[index] for sample in self.large for index in _cut_indexes(sample)]
@@ -187,23 +193,38 @@ class Timeline:
     def _count_passed(self, rows: DataFrame, bounds: Sequence[Place]) -> DataFrame:
         """Give each row of a large group the number of ``bounds`` at or before it as its slice.
 
-        The binary search is one projection per step, as a lambda would break code generation.
+        A binary search finds those that :meth:`_head_start` leaves open. It is one projection per
+        step, as a lambda would break code generation.
         """
-        fields = ", ".join(f"{name} bigint" for name in Place._fields)
-        table = literal_array([bound._asdict() for bound in bounds], fields)
-        place = _place(rows, _GROUP, self.keys, self.order)
-        rows = rows.selectExpr("*", f"{_group_hash(self.keys)} AS {_GROUP}").selectExpr(
-            "*",
-            f"IF({self._is_large()}, CAST({place} AS struct<{fields}>), NULL) AS _place",
-            f"IF({self._is_large()}, 0, NULL) AS {SLICE}",
+        table = literal_array([bound._asdict() for bound in bounds], _PLACE_TYPE)
+        place = F.expr(_place(rows, _GROUP, self.keys, self.order)).cast(_PLACE_TYPE)
+        head_start, left_open = self._head_start(bounds)
+        is_large, passed = self._is_large(), F.col(SLICE)
+        rows = rows.withColumn(_GROUP, F.expr(_group_hash(self.keys))).withColumns(
+            {"_place": F.when(is_large, place), SLICE: F.when(is_large, head_start)}
         )
-        passed = F.col(SLICE)
-        for power in reversed(range(len(bounds).bit_length())):
+        for power in reversed(range(left_open.bit_length())):
             further = passed + 2**power
             reached = F.col("_place") >= F.try_element_at(table, further)
             rows = rows.withColumn(SLICE, F.when(reached, further).otherwise(passed))
         return rows.drop("_place")
 
+    def _head_start(self, bounds: Sequence[Place]) -> tuple[Column, int]:
+        """How many ``bounds`` a row has passed for sure, and how many more it can have passed.
+
+        The order of each group is divided into equal spans, and a table has the count before each.
+        """
+        groups = {sample[0].group: number for number, sample in enumerate(self.large)}
+        spans = _SPANS_PER_BOUND * len(bounds) // len(groups) + 1
+        first, last = min(bound.major for bound in bounds), max(bound.major for bound in bounds)
+        width = (last - first) // spans + 1
+        places = [groups[bound.group] * spans + (bound.major - first) // width for bound in bounds]
+        counts = [bisect_left(places, span) for span in range(len(groups) * spans)]
+        group = F.array_position(literal_array(list(groups), "bigint"), F.col(_GROUP)) - 1
+        span = F.expr(f"(least(greatest({self.order[0]}, {first}), {last}) - {first}) DIV {width}")
+        count = F.get(literal_array(counts, "int"), (group * spans + span).cast("int"))
+        return count, max(Counter(places).values())
+
 
 def _group_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys)})" if keys else "0L"

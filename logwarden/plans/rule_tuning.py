@@ -123,7 +123,8 @@ def rule_redundancy(spark: SparkSession, source: Source) -> DataFrame:
 
 def _per_candidate(rows: DataFrame) -> DataFrame:
     grid = [dict(zip(_TERMS, terms)) for terms in product(DURATIONS_S, MAX_TIMES)]
-    return rows.select("*", F.inline(literal_array(grid, "duration_s bigint, max_times int")))
+    candidates = literal_array(grid, "struct<duration_s bigint, max_times int>")
+    return rows.select("*", F.inline(candidates))
 
 
 def _candidate_alerts(logins: DataFrame, keys: Sequence[str]) -> DataFrame:

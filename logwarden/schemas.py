@@ -30,7 +30,8 @@ LOG_TIMES = {"requests": "timest", "logins": "event_time"}
 
 # What tells the rows of a log apart. The stored history can hold many copies of one message, so
 # jobs that walk it in order read it with ``row_no``, a row's position in its file.
-ROW_IDENTITY = ("msg_id", "row_no")
+ROW_NO = "row_no"
+ROW_IDENTITY = ("msg_id", ROW_NO)
 
 TABLES = {
     "req_log": MESSAGES,

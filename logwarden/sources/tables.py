@@ -41,7 +41,7 @@ def read_table(spark: SparkSession, source: Source, name: str, *required: str) -
 def read_history(spark: SparkSession, source: Source, name: str, *required: str) -> DataFrame:
     """Like :func:`read_table`, with the ``row_no`` by which a flood of copies can be divided."""
     rows = read_table(spark, source, name, *required)
-    return rows.selectExpr("*", "_metadata.row_index AS row_no")
+    return rows.selectExpr("*", f"_metadata.row_index AS {schemas.ROW_NO}")
 
 
 def stream_table(spark: SparkSession, source: Source, name: str) -> DataFrame:

@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from logwarden import settings
+from logwarden.operators.deadlines import deadline_alerts, rule_terms
 from logwarden.operators.joins import skew_join
+from logwarden.operators.runs import FailRuns
 from logwarden.operators.timeline import Timeline
 from logwarden.plans.flags import flag_periods
 from logwarden.plans.hot_pages import hot_page_streaks, sliding_page_counts
@@ -67,6 +69,29 @@ def test_running_totals_carry_across_slices(spark, spread, keys):
     assert numbered.agg(F.count_distinct("number"), F.max("number")).first() == (ROWS // 3,) * 2
 
 
+def test_deadlines_far_beyond_the_logins_are_divided_too(spark, monkeypatch):
+    logins = with_hot_user(spark, "over_time").selectExpr(
+        "user_id",
+        "msg_id",
+        "time AS event_time",
+        "IF(msg_id % 2 = 1, 'fail', 'success') AS event_type",
+        "1000 AS duration_s",
+        "1 AS max_times",
+    )
+    runs = FailRuns.of(logins, ["user_id"], note=rule_terms())
+    walked, running = [], Timeline.running
+
+    def noting(timeline, rows, **totals):
+        walked.append(timeline)
+        return running(timeline, rows, **totals)
+
+    monkeypatch.setattr(Timeline, "running", noting)
+    # The hot user fails every other time; half of the 5000 others fail always.
+    assert deadline_alerts(runs).count() == 2500
+    (sample,) = walked[-1].large
+    assert min(place.major for place in sample) >= 1_000_000
+
+
 def test_spark_can_split_a_skewed_join_between_two_aggregates(spark, plan_of):
     small_thresholds = {
         "spark.sql.autoBroadcastJoinThreshold": -1,
