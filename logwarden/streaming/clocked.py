@@ -35,9 +35,10 @@ log = logging.getLogger(__name__)
 class _Progress:
     """What a finished step records.
 
-    ``base`` is the step it built on, ``newest`` the latest arrival of each topic, ``redone`` the
-    steps that a later one replaced, and ``state`` the folder of what it hands on. Results
-    are published up to the time ``published``, which unlike the clock never goes back.
+    ``base`` is the step it built on, ``newest`` the latest arrival of each topic, and ``redone``
+    the steps that a later one replaced. Results are published up to the time ``published``, which
+    unlike the clock never goes back. ``state`` is the folder of what the step hands on, and
+    ``snapshot`` that of the last step whose state is complete in itself and kept for good.
     """
 
     batch: int = -1
@@ -47,6 +48,7 @@ class _Progress:
     newest: Mapping[str, int] = field(default_factory=dict)
     redone: Sequence[int] = ()
     state: str | None = None
+    snapshot: str | None = None
 
 
 class ClockedJob:
@@ -61,7 +63,6 @@ class ClockedJob:
         self.folder = folder
         self.run = run
         self._journal = files.Journal(spark, f"{folder}/_steps")
-        self._states_written: dict[int, files.NewFolder] = {}
 
     def consume(
         self,
@@ -78,6 +79,8 @@ class ClockedJob:
         """
         pacers = [name for name in topics if name not in quiet]
         columns = {name: readable(stream).columns for name, stream in topics.items()}
+        kept = settings.KEPT_VERSIONS.of(self.spark)
+        passing_states: dict[int, files.NewFolder] = {}
 
         def handle(batch: DataFrame, number: int) -> None:
             if number <= self._journal.latest():
@@ -92,14 +95,19 @@ class ClockedJob:
                 for name in topics
             }
             state = files.NewFolder(self.spark, f"{self.folder}/state", f"batch-{number}")
-            progress = replace(progress, state=state.name)
+            is_snapshot = base.snapshot is None or number % kept == 0
+            snapshot = state.name if is_snapshot else base.snapshot
+            progress = replace(progress, state=state.name, snapshot=snapshot)
             with ThreadPoolExecutor() as pool:
                 step = Step(self, messages, base, progress, pool)
                 step.set_aside(rejects)
                 advance(step)
                 step.finish()
             self._journal.write(number, asdict(progress))
-            self._thin_out_states(number, state)
+            if not is_snapshot:
+                passing_states[number] = state
+            if number - kept in passing_states:
+                passing_states.pop(number - kept).discard()
 
         tagged = [stream.withColumn("topic", F.lit(name)) for name, stream in topics.items()]
         for_each_batch(stacked(*tagged), handle, self.folder, self.run)
@@ -170,14 +178,6 @@ class ClockedJob:
         state = f"{self.folder}/state/{base.state}"
         return earliest >= base.clock and files.exists(self.spark, state)
 
-    def _thin_out_states(self, number: int, state: files.NewFolder) -> None:
-        """Keep the states of the last steps, and of the older ones a few to go back to."""
-        kept = settings.KEPT_VERSIONS.of(self.spark)
-        if number % kept:
-            self._states_written[number] = state
-        if number - kept in self._states_written:
-            self._states_written.pop(number - kept).discard()
-
     def _inbox(self, schema: StructType, batches: Sequence[int]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*[self.path("inbox", n) for n in batches])
 
@@ -207,13 +207,28 @@ class Step:
 
     def recall(self, name: str, schema: StructType | str) -> DataFrame:
         """The state that the step before kept under ``name``."""
-        if self._base.state is None:
-            return empty(self._job.spark, schema)
-        return self._job.spark.read.schema(schema).parquet(self._state_path(self._base, name))
+        return self._read_state(self._base.state, name, schema)
 
     def keep(self, name: str, rows: DataFrame) -> None:
         """Hand ``rows`` to the next step."""
-        self._write_meanwhile(rows, self._state_path(self._progress, name))
+        self._write_meanwhile(rows, f"{self._job.folder}/state/{self._progress.state}/{name}")
+
+    def look_up(self, name: str, schema: StructType, groups: DataFrame) -> DataFrame:
+        """The latest row that :meth:`update` has for each of ``groups``, a table of keys."""
+        keys = groups.columns
+        found = [rows.join(groups, keys, "left_semi") for rows in self._layers(name, schema)]
+        return _overlaid(*found, keys)
+
+    def update(self, name: str, changes: DataFrame, keys: list[str], alive: Column) -> None:
+        """Change some groups of a state that is too large to be copied by every step.
+
+        A step writes just the changes since the last snapshot. A snapshot has all rows ``alive``.
+        """
+        snapshot, changed = self._layers(name, changes.schema)
+        rows = _overlaid(changed, changes, keys)
+        if self._progress.state == self._progress.snapshot:
+            rows = _overlaid(snapshot, rows, keys).where(alive)
+        self.keep(name, rows)
 
     def set_aside(self, lines: DataFrame) -> None:
         """Store the lines that the job does not use."""
@@ -250,5 +265,18 @@ class Step:
         task = inheritable_thread_target(self._job.spark)(save)
         self._writes.append(self._pool.submit(task, rows, path))
 
-    def _state_path(self, progress: _Progress, name: str) -> str:
-        return f"{self._job.folder}/state/{progress.state}/{name}"
+    def _layers(self, name: str, schema: StructType) -> list[DataFrame]:
+        """The last snapshot of a state, and the changes since."""
+        base = self._base
+        folders = (base.snapshot, None if base.state == base.snapshot else base.state)
+        return [self._read_state(folder, name, schema) for folder in folders]
+
+    def _read_state(self, folder: str | None, name: str, schema: StructType | str) -> DataFrame:
+        spark = self._job.spark
+        if folder is None:
+            return empty(spark, schema)
+        return spark.read.schema(schema).parquet(f"{self._job.folder}/state/{folder}/{name}")
+
+
+def _overlaid(older: DataFrame, newer: DataFrame, keys: list[str]) -> DataFrame:
+    return older.join(newer, keys, "left_anti").unionByName(newer)

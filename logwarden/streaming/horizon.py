@@ -33,13 +33,14 @@ def resume_runs(step: Step, runs: FailRuns, wanted: Column, *awaited: DataFrame)
     """Mark the runs of the :func:`recent` logins, continuing those open at the last horizon.
 
     An open run is one row of state, however long it is: its latest fail. It takes part only if its
-    group has a login or is among the ``awaited``; the others are passed on as they are.
+    group has a login or is among the ``awaited``.
     """
-    keys = list(runs.timeline.keys)
-    earlier = step.recall("open_runs", runs.pieces.schema)
+    keys, is_open = list(runs.timeline.keys), F.col("fails") > 0
     active = stacked(*[rows.select(*keys) for rows in (runs.pieces, *awaited)]).distinct()
-    resumed, idle = (earlier.join(active, keys, how) for how in ("left_semi", "left_anti"))
-    still_open = open_at(str(horizon(step.clock) - 1))
-    marked = runs.resuming(resumed).marked(still_open | wanted, reused=True)
-    step.keep("open_runs", idle.unionByName(marked.where(still_open).select(*earlier.columns)))
+    resumed = step.look_up("open_runs", runs.pieces.schema, active).where(is_open)
+    at_horizon = open_at(str(horizon(step.clock) - 1))
+    marked = runs.resuming(resumed).marked(at_horizon | wanted, reused=True)
+    still_open = marked.where(at_horizon).select(*resumed.columns)
+    ended = resumed.join(still_open, keys, "left_anti").withColumn("fails", F.lit(0))
+    step.update("open_runs", still_open.unionByName(ended), keys, alive=is_open)
     return marked.where(wanted)

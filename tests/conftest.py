@@ -76,6 +76,8 @@ def slicing(spark):
         spark,
         {
             settings.MIN_SLICE_ROWS.name: 1,
+            settings.KEPT_VERSIONS.name: 2,
+            settings.MAX_UNMERGED_UPSERTS.name: 1,
             "spark.sql.shuffle.partitions": 32,
             "spark.sql.autoBroadcastJoinThreshold": -1,
             "spark.sql.session.timeZone": "Asia/Kathmandu",

@@ -209,6 +209,21 @@ def test_old_state_is_thinned_out_and_a_straggler_still_counts(spark, tmp_path):
     assert open_fail_runs_stream(session, source, output).first().n_fails == 3
 
 
+def test_step_writes_only_the_runs_that_changed(spark, tmp_path):
+    source, output = tmp_path / "in", tmp_path / "out"
+    deliveries = [
+        [(0, user, "fail") for user in range(9)] + [(60_000, 9, "success")],
+        [(70_000, 1, "success"), (70_000, 2, "fail"), (120_000, 9, "success")],
+        [(130_000, 1, "fail"), (130_000, 2, "fail"), (130_000, 3, "fail")],
+    ]
+    for attempts in deliveries:
+        table = open_fail_runs_stream(spark, deliver(source, login_log=logins(*attempts)), output)
+    assert [n_fails for _, n_fails, *_ in rows_of(table)] == [1, 1, 3, 2, 1, 1, 1, 1, 1]
+    (second_state,) = (output / "state").glob("batch-1-*")
+    written = spark.read.parquet(f"{second_state}/open_runs").select("user_id", "fails")
+    assert rows_of(written) == [(1, 0), (2, 2)]
+
+
 def test_lagging_partition_does_not_make_the_work_pile_up(spark, tmp_path):
     folder, sizes = tmp_path / "in", []
     for minute in range(9):
