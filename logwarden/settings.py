@@ -11,16 +11,20 @@ class Setting:
 
     name: str
     default: int
+    least: int = 0
 
     def of(self, spark: SparkSession) -> int:
         """The value in force in this session."""
-        return int(spark.conf.get(self.name, str(self.default)))
+        value = int(spark.conf.get(self.name, str(self.default)))
+        if value < self.least:
+            raise ValueError(f"{self.name} must be at least {self.least}, not {value}")
+        return value
 
 
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
 
 # A group is cut into slices once it can fill two slices of this many rows.
-MIN_SLICE_ROWS = Setting("spark.logwarden.minSliceRows", 20_000)
+MIN_SLICE_ROWS = Setting("spark.logwarden.minSliceRows", 20_000, least=1)
 
 # Up to this many rules become constants of the plan; more are joined.
 MAX_INLINE_RULES = Setting("spark.logwarden.maxInlineRules", 32)
@@ -32,7 +36,7 @@ MAX_BROADCAST_RULES = Setting("spark.logwarden.maxBroadcastRules", 250_000)
 ARRIVAL_SLACK_MS = Setting("spark.logwarden.arrivalSlackMs", 1000)
 
 # How many superseded versions of a keyed table, or of a live job's state, a running job keeps.
-KEPT_VERSIONS = Setting("spark.logwarden.keptVersions", 100)
+KEPT_VERSIONS = Setting("spark.logwarden.keptVersions", 100, least=1)
 
 # How many upserts a keyed table gathers before it merges them into its partitions.
 MAX_UNMERGED_UPSERTS = Setting("spark.logwarden.maxUnmergedUpserts", 30)

@@ -57,8 +57,10 @@ def deliver(folder: Path, **tables: list[tuple]) -> Path:
     for table, rows in tables.items():
         topic = folder / f"{table}.parquet"
         number = len(list(topic.glob("*")))
-        write_rows(topic / f"{number}.parquet", table, rows)
-        os.utime(topic / f"{number}.parquet", (0, MIDNIGHT / 1000 + number))
+        hidden = topic / "_incoming"
+        write_rows(hidden, table, rows)
+        os.utime(hidden, (0, MIDNIGHT / 1000 + number))
+        hidden.rename(topic / f"{number}.parquet")
     return folder
 
 

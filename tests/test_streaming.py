@@ -1,6 +1,8 @@
 """The live jobs: their results survive any delivery, and their side outputs are right."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from random import Random
 
 import pytest
@@ -118,6 +120,30 @@ def test_hot_pages_wait_for_stragglers_until_the_input_ends(spark, tmp_path, cap
     assert rows_of(set_aside) == [("junk", "too_few_fields")]
 
 
+def test_running_job_publishes_new_files_until_it_is_stopped(spark, tmp_path):
+    session, output = spark.newSession(), tmp_path / "out"
+    source = deliver(tmp_path / "in", req_log=requests((1000, "/a")))
+    store = Store(spark, f"{output}/store")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(hot_pages_job, session, source, output, Run(every="1 second"))
+
+        def wait_for(condition) -> None:
+            give_up = time.monotonic() + 300
+            while not (condition() or running.done()):
+                assert time.monotonic() < give_up
+                time.sleep(0.5)
+
+        try:
+            wait_for((output / "rankings").exists)
+            deliver(source, req_log=requests((60_000, "/b")))
+            wait_for((output / "checkpoint" / "commits" / "1").exists)
+        finally:
+            for query in session.streams.active:
+                query.stop()
+    assert rows_of(running.result()) == [(T + 5000, "/a#-#", 1), (T + 10_000, "/a#-#", 1)]
+    assert rows_of(store.read()) == [("hoturl", "/a#-#", None)]
+
+
 def test_watermark_counts_a_late_line_within_the_grace_period_only(spark, tmp_path):
     source, output = tmp_path / "in", tmp_path / "out"
     deliveries = [
