@@ -32,6 +32,17 @@ def partition_values(spark: SparkSession, table: str, column: str) -> list[str]:
     return [name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}=")]
 
 
+def create(spark: SparkSession, path: str, content: bytes) -> str:
+    """Write a new file and return its full address."""
+    file_system, hadoop_path = _locate(spark, path)
+    stream = file_system.create(hadoop_path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+    return file_system.makeQualified(hadoop_path).toUri().toString()
+
+
 class NewFolder:
     """A folder with a random name, made on the spot. Only such folders are ever removed."""
 
@@ -85,12 +96,9 @@ class Journal:
 
     def write(self, number: int, record: dict) -> None:
         """Add a record; raises ``FileExistsError`` if another writer took the number first."""
-        file_system, draft = _locate(self._spark, f"{self._folder}/draft-{uuid.uuid4().hex}")
-        stream = file_system.create(draft)
-        try:
-            stream.write(json.dumps(record).encode())
-        finally:
-            stream.close()
+        path = f"{self._folder}/draft-{uuid.uuid4().hex}"
+        create(self._spark, path, json.dumps(record).encode())
+        file_system, draft = _locate(self._spark, path)
         _, target = _locate(self._spark, f"{self._folder}/{number}")
         if file_system.exists(target) or not file_system.rename(draft, target):
             raise FileExistsError(f"{self._folder}/{number} was written by someone else")

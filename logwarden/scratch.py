@@ -14,6 +14,8 @@ from logwarden.files import NewFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _made_in_scope: ContextVar[list[NewFolder] | None] = ContextVar("scratch", default=None)
 
 
@@ -57,6 +59,23 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return save_measured(rows, _scratch_path(rows.sparkSession), **measures)
 
 
+def materialize_compactly(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for steps that move about as much data as the input has.
+
+    The table is compressed harder, and Spark frees the step's shuffle files as soon as it is
+    written, so a job needs the disk of its largest step and not that of all steps together.
+    """
+    spark = rows.sparkSession
+    path, before = _scratch_path(spark), spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(path, compression="zstd")
+    finally:
+        if before != "true":
+            spark.conf.set(_RELEASE_SHUFFLES, before)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """On leaving, discard the tables materialized inside, so that a stream does not hoard them."""
