@@ -32,15 +32,20 @@ def partition_values(spark: SparkSession, table: str, column: str) -> list[str]:
     return [name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}=")]
 
 
-def create(spark: SparkSession, path: str, content: bytes) -> str:
-    """Write a new file and return its full address."""
+def full_address(spark: SparkSession, path: str) -> str:
+    """The URI by which any process finds ``path``, whatever its folder and default file system."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
+
+
+def create(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a new file."""
     file_system, hadoop_path = _locate(spark, path)
     stream = file_system.create(hadoop_path, False)
     try:
         stream.write(content)
     finally:
         stream.close()
-    return file_system.makeQualified(hadoop_path).toUri().toString()
 
 
 class NewFolder:

@@ -26,5 +26,7 @@ def share_library(spark: SparkSession) -> None:
             for source in sorted(package.rglob("*.py")):
                 archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
         folder = files.NewFolder(spark, shared_folder(spark), "logwarden-code").until_exit()
-        context.addPyFile(files.create(spark, f"{folder.path}/{folder.name}.zip", content.getvalue()))
+        path = f"{folder.path}/{folder.name}.zip"
+        files.create(spark, path, content.getvalue())
+        context.addPyFile(files.full_address(spark, path))
         _served.add(context.applicationId)
