@@ -7,15 +7,34 @@ as counts and digests, so that two runs or two systems can be compared cheaply.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwarden.llm import language_id, sentence_pieces, simhash, substring_dedup
+from logwarden.llm import (
+    chat,
+    decontamination,
+    fingerprints,
+    html_text,
+    language_id,
+    quality,
+    sentence_pieces,
+    simhash,
+    substring_dedup,
+    token_files,
+)
 from logwarden.llm.corpus import held_out, read_corpus, tokenizer_file, whole_text
+from logwarden.scratch import output_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 # Any run of ASCII white space other than one space.
 _IRREGULAR_SPACING = r"[\x09-\x0D ]{2,}|[\x09-\x0D]"
 
 
+def page_articles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of each page, with its length."""
+    articles = html_text.extract_articles(read_corpus(spark, sf_dir, "pages"))
+    return articles.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words each document loses to earlier ones, with a digest of the words that stay."""
     cut = substring_dedup.remove_repeats(read_corpus(spark, sf_dir))
@@ -48,3 +67,54 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = language_id.fit_languages(docs.where(~held_out()))
     guesses = language_id.identify_languages(docs, model)
     return guesses.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each document holds an item of the benchmark."""
+    docs, benchmark = read_corpus(spark, sf_dir), read_corpus(spark, sf_dir, "benchmark")
+    return decontamination.flag_contaminated(docs, benchmark)
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's quality score, from a model that has no label of the held-out fifth."""
+    labels = read_corpus(spark, sf_dir, "labels").where(~held_out())
+    scores = quality.score_quality(read_corpus(spark, sf_dir), labels)
+    return scores.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def stored_tokens(
+    spark: SparkSession, sf_dir: str, output: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write the documents as token files, and read back each one's place, length and checksum."""
+    folder, tokenizer = output_folder(spark, output), tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)
+    token_files.write_token_files(read_corpus(spark, sf_dir), folder, tokenizer)
+    return token_files.read_token_files(spark, folder, as_bytes=True).selectExpr(
+        "doc_id", "start", "length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32"
+    )
+
+
+def version_likeness(versions: DataFrame) -> DataFrame:
+    """How like each document's ``text`` is to its ``edited`` version and to the ``next`` text."""
+    return fingerprints.compare_versions(versions, "text", ["edited", "next"]).select(
+        "doc_id",
+        F.length(whole_text()).cast("bigint").alias("n_chars"),
+        F.sha2(whole_text("edited"), 256).alias("edited_sha256"),
+        F.col("text_fingerprint").alias("fingerprint"),
+        "edited_fingerprint",
+        F.col("edited_changes.likeness").alias("near_edited"),
+        F.col("next_changes.likeness").alias("near_next"),
+    )
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Expand conversations into examples, and digest the turns and trainable text read from those."""
+    read_back = chat.read_conversations(chat.expand_conversations(turns, keep_unanswered=True))
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    return read_back.select(
+        "conv_id",
+        F.size("turns").cast("bigint").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("trained").cast("bigint").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )

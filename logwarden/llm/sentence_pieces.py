@@ -45,7 +45,10 @@ def encode(docs: DataFrame, model_path: str) -> DataFrame:
 
 
 def round_trip(docs: DataFrame, model_path: str) -> DataFrame:
-    """Like :func:`encode`, with the text that the ids decode to as ``decoded``, in one pass."""
+    """Like :func:`encode`, with the ``decoded`` text of the ids and whether it ``round_trips``.
+
+    A text does unless it holds the character by which the model marks spaces.
+    """
     return _encode(docs, model_path, also_decode=True)
 
 
@@ -198,9 +201,12 @@ def _encode(docs: DataFrame, model_path: str, also_decode: bool) -> DataFrame:
             columns = {"doc_id": chunk["doc_id"], "ids": _load(model).encode(chunk["text"])}
             if also_decode:
                 columns["decoded"] = _load(model).decode(columns["ids"])
+                columns["round_trips"] = pc.equal(columns["decoded"], chunk["text"])
             yield pa.record_batch(columns)
 
-    schema = "doc_id bigint, ids array<int>" + (", decoded string" if also_decode else "")
+    schema = "doc_id bigint, ids array<int>"
+    if also_decode:
+        schema += ", decoded string, round_trips boolean"
     return map_batches(docs.select(doc_id(), whole_text().alias("text")), encode_batches, schema)
 
 
