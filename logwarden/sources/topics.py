@@ -4,38 +4,58 @@ Whatever carries a topic, it comes out as ``msg_id, arrived_at, line``, so the s
 serve a broker, its Parquet archive and plain log files.
 """
 
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from logwarden import files, schemas
-from logwarden.functions.times import DAY
+from logwarden.functions.text import is_time, padded_integer
+from logwarden.workers import share_library
 
 FORMATS = ("parquet", "text", "kafka")
 
 # A Kafka message id is its offset with the partition number in the low digits.
 _MAX_KAFKA_PARTITIONS = 100_000
 
+# The ``timestampType`` of a Kafka record that the broker has stamped.
+_LOG_APPEND_TIME = 1
+
+# A folder or file of rule changes can say in its name when they take effect, in epoch ms.
+_DATED_PATH = r"/since=(\d{1,15})"
+
+# Undated rule changes are put some years before 1970, a microsecond apart per ms of their files.
+_BEFORE_ALL_LOGINS = -(2**48)
+
 
 @dataclass(frozen=True)
 class Topic:
     """A source of messages.
 
     ``location`` is a file or folder, or for Kafka the topic's name. ``options`` go to Spark's
-    reader, for example ``maxFilesPerTrigger`` or ``kafka.bootstrap.servers``.
+    reader, for example ``maxFilesPerTrigger`` or ``kafka.bootstrap.servers``. ``timed`` says
+    whether lines begin with their time.
     """
 
     location: str
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    timed: bool = True
 
     def __post_init__(self) -> None:
         if self.format not in FORMATS:
             raise ValueError(f"unknown topic format {self.format!r}; choose from {FORMATS}")
 
+    @property
+    def is_paced(self) -> bool:
+        """Whether a stream takes only so much of what is there into one micro-batch."""
+        return any(option.lower().endswith("pertrigger") for option in self.options)
+
     def read(self, spark: SparkSession, schema: str = schemas.MESSAGES) -> DataFrame:
         """Everything that the topic holds now. Only Parquet can have another ``schema``."""
         return self._load(spark.read, self.location, schema)
@@ -59,32 +79,64 @@ class Topic:
             raise ValueError(f"{self.format} carries raw lines only; a typed table must be Parquet")
         if self.format == "kafka":
             return from_kafka(reader.option("subscribe", location).load())
-        return from_text(reader.load(location))
+        return from_text(reader.load(location), self.timed)
 
 
 def from_kafka(records: DataFrame) -> DataFrame:
-    """Messages from Kafka records. The value is decoded as UTF-8; bad bytes become U+FFFD."""
+    """Messages from Kafka records. The value is decoded as UTF-8; bad bytes become U+FFFD.
+
+    Lateness is judged by the broker's clock, so a record with its producer's time fails the job.
+    """
+    refusal = F.raise_error(
+        F.lit(
+            "Kafka records must carry the broker's time: set message.timestamp.type=LogAppendTime"
+        )
+    )
+    arrival = F.when(F.col("timestampType") == _LOG_APPEND_TIME, F.col("timestamp"))
     return records.select(
         (F.col("offset") * _MAX_KAFKA_PARTITIONS + F.col("partition")).alias("msg_id"),
-        F.col("timestamp").alias("arrived_at"),
+        arrival.otherwise(refusal).alias("arrived_at"),
         F.make_valid_utf8(F.col("value").cast("string")).alias("line"),
     )
 
 
-def from_text(lines: DataFrame) -> DataFrame:
+def from_text(lines: DataFrame, timed: bool = True) -> DataFrame:
     """Messages from UTF-8 text files, keeping any columns that come from folder names.
 
-    Files carry no arrival times. A line is taken to have arrived at the time that it starts with if
-    that lies in the day before its file was last written, and otherwise with the file. They carry
-    no message positions either, so the id is a hash of file and line: stable across retries, and
-    equal for repeats within one file.
+    Ids start at a hash of the file and rise from line to line. Files carry no arrival times, so a
+    ``timed`` line arrives at its own time, whatever the age of its file, and is never late; one
+    without a readable time arrives with its file.
+
+    Rule changes have no time. They take effect at the time that a ``since=<epoch ms>`` in their
+    path gives. Otherwise they hold for all logins, and apply in the order their files were written.
     """
-    written = F.unix_millis("_metadata.file_modification_time")
-    own_time = F.substring_index("value", ",", 1).try_cast("bigint")
-    arrival = F.when(own_time.between(written - DAY, written), own_time).otherwise(written)
-    return lines.select(
-        F.xxhash64("_metadata.file_path", "value").alias("msg_id"),
-        F.timestamp_millis(arrival).alias("arrived_at"),
+    written = F.col("_metadata.file_modification_time")
+    if timed:
+        time = padded_integer(F.substring_index("value", ",", 1), "bigint")
+    else:
+        time = F.regexp_extract("_metadata.file_path", _DATED_PATH, 1).try_cast("bigint")
+        written = F.timestamp_micros(F.unix_millis(written) + _BEFORE_ALL_LOGINS)
+    arrival = F.when(is_time(time), F.timestamp_millis(time)).otherwise(written)
+    # A split of a file has no more lines than bytes, except for one more in the first.
+    start = F.col("_metadata.file_block_start")
+    file_id = F.shiftrightunsigned(F.xxhash64("_metadata.file_path"), 2)
+    first_id = file_id + start + (start > 0).cast("int")
+    messages = lines.select(
+        first_id.alias("msg_id"),
+        arrival.alias("arrived_at"),
         F.make_valid_utf8("value").alias("line"),
         *[column for column in lines.columns if column != "value"],
     )
+    share_library(lines.sparkSession)
+    return messages.mapInArrow(_numbered, messages.schema)
+
+
+def _numbered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count up from each split's first id. Spark has no line numbers of its own for text."""
+    seen = Counter()
+    for batch in batches:
+        ids = batch["msg_id"].to_numpy().copy()
+        for first_id, start, size in zip(*np.unique(ids, return_index=True, return_counts=True)):
+            ids[start : start + size] += seen[first_id] + np.arange(size)
+            seen[first_id] += size
+        yield batch.set_column(0, batch.schema.field(0), pa.array(ids))

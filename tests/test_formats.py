@@ -138,12 +138,22 @@ def test_files_and_topic_reconcile_alike(spark, tmp_path):
         assert rows_of(request_files_load(spark, source)) == expected
 
 
+def kafka_records(spark, sent: datetime, timestamp_type: int):
+    records = [("é".encode(), 0, 7), (b"a\xff", 1, 7), (None, 0, 8)]
+    return spark.createDataFrame(
+        [(*record, sent, timestamp_type) for record in records],
+        "value binary, partition int, offset bigint, timestamp timestamp, timestampType int",
+    )
+
+
+def test_kafka_records_with_the_producers_time_are_refused(spark):
+    with pytest.raises(Exception, match="LogAppendTime"):
+        from_kafka(kafka_records(spark, datetime(2020, 9, 14), timestamp_type=0)).collect()
+
+
 def test_kafka_records_become_messages(spark):
     sent = datetime(2020, 9, 14, 12)
-    records = spark.createDataFrame(
-        [("é".encode(), 0, 7, sent), (b"a\xff", 1, 7, sent), (None, 0, 8, sent)],
-        "value binary, partition int, offset bigint, timestamp timestamp",
-    )
+    records = kafka_records(spark, sent, timestamp_type=1)
     ids, arrivals, lines = zip(*rows_of(from_kafka(records)))
     assert len(set(ids)) == 3
     assert set(arrivals) == {sent}
