@@ -4,7 +4,9 @@ Everything here is integer arithmetic, so results do not depend on the session's
 for times before 1970 too.
 """
 
+from collections.abc import Iterable
 from datetime import date
+from time import time_ns
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +20,9 @@ DAY = 24 * HOUR
 DAWN = -(2**62)
 DUSK = 2**62
 
+# A first and a last time, both included.
+Span = tuple[int, int]
+
 
 def _column(time: Column | str) -> Column:
     return F.col(time) if isinstance(time, str) else time
@@ -39,6 +44,17 @@ def arrival_ms() -> Column:
     return F.unix_millis("arrived_at")
 
 
+def within(time: str, spans: Iterable[Span]) -> Column:
+    """Whether ``time`` lies in one of the ``spans``, in a form that lets a scan skip row groups."""
+    tests = [f"({time} >= {first} AND {time} <= {last})" for first, last in spans]
+    return F.expr(" OR ".join(tests) or "false")
+
+
+def now_ms() -> int:
+    """The present time by this machine's clock."""
+    return time_ns() // 1_000_000
+
+
 def day_start(day: date) -> int:
     """The first millisecond of a UTC day."""
     return (day - date(1970, 1, 1)).days * DAY

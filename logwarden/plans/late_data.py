@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwarden.functions.frames import one_row_each, stacked
-from logwarden.functions.times import DAY, MINUTE, SECOND, floor_to
+from logwarden.functions.times import DUSK, MINUTE, SECOND
 from logwarden.operators.joins import skew_join
 from logwarden.operators.lateness import (
     ARRIVAL_ORDER,
@@ -15,12 +15,13 @@ from logwarden.operators.lateness import (
     late_fault,
     with_mark,
 )
-from logwarden.operators.sequences import fail_warnings
 from logwarden.operators.timeline import Timeline
 from logwarden.operators.windows import HOT_WINDOWS, rankings
 from logwarden.schemas import LOG_TIMES
 from logwarden.scratch import materialize, output_folder, save
-from logwarden.sinks.keyed_table import KeyedTable
+from logwarden.sinks.keyed_table import DELETED
+from logwarden.sinks.store import Publisher, Store
+from logwarden.sinks.warnings import update_flags, warning_rows, warning_table
 from logwarden.sources.tables import Source, login_lines, read_table, request_lines
 
 DISORDER_BOUNDS = (0, SECOND, 2 * SECOND, 5 * SECOND, 30 * SECOND, 5 * MINUTE)
@@ -135,35 +136,32 @@ def late_ranking_drift(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def late_warning_corrections(
-    spark: SparkSession, source: Source, output: str | None = None
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    publisher: Publisher | None = None,
 ) -> DataFrame:
     """Add the warnings that the live job missed for want of late lines and retract its false ones.
 
-    Returns the corrections, and merges them into the :func:`warning_table` of ``output``, which
-    starts as the live warnings. Merging them again changes nothing.
+    Returns the corrections. Given the live job's ``output``, while that job is stopped, it brings
+    its ``warnings`` and the flags in its ``store`` to what the whole log says; in a new folder it
+    starts from the live warnings. Running it again changes nothing.
     """
-    logins = login_lines(spark, source)
-    columns = ["msg_id", "user_id", "fail_ip", "last_fail_time"]
-    punctual = logins.where(late_fault("event_time").isNull())
-    live = materialize(fail_warnings(punctual).select(*columns))
-    full = fail_warnings(logins).select(*columns)
-    corrections = materialize(
-        stacked(full.withColumn("vote", F.lit(1)), live.withColumn("vote", F.lit(-1)))
-        .groupBy(*columns)
-        .agg(F.sum("vote").alias("balance"))
-        .where("balance <> 0")
-        .selectExpr("msg_id", "IF(balance > 0, 'add', 'retract') AS correction", *columns[1:])
-    )
-    stored = warning_table(spark, output_folder(spark, output)).start_from(live)
-    stored.upsert(corrections, delete=F.col("correction") == "retract")
-    return corrections
-
-
-def warning_table(spark: SparkSession, output: str) -> KeyedTable:
-    """The stored warnings that :func:`late_warning_corrections` keeps right."""
-    schema = "msg_id bigint, user_id bigint, fail_ip string, last_fail_time bigint"
-    return KeyedTable(
-        spark, f"{output}/warnings", schema, ["msg_id"], floor_to("last_fail_time", DAY)
+    folder, logins = output_folder(spark, output), login_lines(spark, source)
+    live = materialize(warning_rows(logins.where(late_fault("event_time").isNull())))
+    full = materialize(warning_rows(logins))
+    table = warning_table(spark, folder)
+    if table.is_blank:
+        table.upsert(live)
+    # Warnings about logins that are no longer in the log are not for this run to judge.
+    judged = table.read().join(logins, "msg_id", "left_semi")
+    changes = materialize(table.differences(judged, full))
+    update_flags(Store(spark, f"{folder}/store", publisher), table, changes, DUSK)
+    table.upsert(changes)
+    return table.differences(live, full).selectExpr(
+        "msg_id",
+        f"IF({DELETED}, 'retract', 'add') AS correction",
+        *["user_id", "fail_ip", "last_fail_time"],
     )
 
 

@@ -14,33 +14,61 @@ from pyspark.sql import functions as F
 
 from logwarden import files, settings
 from logwarden.functions.frames import empty
+from logwarden.functions.times import HOUR, Span, within
 from logwarden.scratch import save_measured
 
+# Marks the rows of a change that remove their key.
+DELETED = "_deleted"
+
+# Hours share a partition after so many, which bounds the size of a table's records.
+HOUR_SLOTS = 1024
+
 _PART = "part"
 
 
 @dataclass(frozen=True)
 class _Version:
-    """The folder of each partition, the ``unmerged`` upserts and the partitions they ``touch``."""
+    """The folder of each partition, the ``unmerged`` upserts and the partitions they ``touch``.
+
+    ``spans`` has the least and the greatest value of each time column in each folder.
+    """
 
     partitions: Mapping[str, str] = field(default_factory=dict)
     unmerged: Sequence[str] = ()
     touch: Sequence[str] = ()
+    spans: Mapping[str, Mapping[str, Span]] = field(default_factory=dict)
+    marks: Mapping[str, int] = field(default_factory=dict)
     batch: int = -1
 
+    @property
+    def folders(self) -> list[str]:
+        return [*self.partitions.values(), *self.unmerged]
+
+    @property
+    def untouched(self) -> dict[str, str]:
+        return {part: path for part, path in self.partitions.items() if part not in self.touch}
+
 
 def hash_buckets(key: str, buckets: int = 8) -> Column:
     """A partitioning for tables whose key has no useful order."""
     return F.pmod(F.xxhash64(key), F.lit(buckets))
 
 
+def hour_slots(time: str) -> Column:
+    """A partitioning for tables that change mostly at one time."""
+    return F.expr(f"pmod({time} DIV {HOUR}, {HOUR_SLOTS})")
+
+
 class KeyedTable:
-    """A table with one row per ``keys`` and one writer at a time.
+    """A table with one row per ``keys`` and one writer at a time; without keys it only grows.
 
-    ``partition`` is a whole number that is the same for all versions of a row, such as an hour or a
-    hash bucket. A new row replaces the old one, unless there is a function to ``combine`` rows. A
-    change may carry the ``batch_id`` of a stream; one that was applied before is skipped, which
-    makes a repeated micro-batch harmless.
+    ``times`` are epoch-ms columns by which reads can skip folders. ``partition`` is a whole number
+    from a bounded set, by default the hour slot of the first time. Both must be the same for all
+    versions of a row. A new row replaces the old one, unless there is a function to ``combine``
+    rows.
+
+    A change may carry the ``batch_id`` of a stream; one that was applied before is skipped, which
+    makes a repeated micro-batch harmless. It may also set ``marks``, a few named numbers.
     """
 
     def __init__(
@@ -48,23 +76,65 @@ class KeyedTable:
         spark: SparkSession,
         path: str,
         schema: str,
-        keys: Sequence[str],
-        partition: Column,
+        keys: Sequence[str] = (),
+        partition: Column | None = None,
         combine: Callable[[DataFrame], DataFrame] | None = None,
+        times: Sequence[str] = (),
     ):
-        self._spark = spark
+        self.spark = spark
+        self.times = list(times)
         self._path = str(path).rstrip("/")
         self._schema = schema
         self._empty = empty(spark, schema)
         self._keys = list(keys)
-        self._partition = partition
+        self._partition = hour_slots(times[0]) if partition is None else partition
         self._combine = combine
         self._versions = files.Journal(spark, f"{self._path}/_versions")
+        self._known = -1, _Version()
         self._last_used: dict[files.NewFolder, int] = {}
 
+    @property
+    def is_blank(self) -> bool:
+        """Whether the table has no files."""
+        return not self._newest().folders
+
+    @property
+    def marks(self) -> Mapping[str, int]:
+        """The latest value of every mark."""
+        return self._newest().marks
+
+    def has_applied(self, batch_id: int | None) -> bool:
+        """Whether a change of this micro-batch is in the table."""
+        return batch_id is not None and batch_id <= self._newest().batch
+
     def read(self) -> DataFrame:
         """The rows of the newest version."""
-        return self._rows(self._version(self._versions.latest()))
+        return self._rows(self._newest())
+
+    def during(self, *spans: Span, time: str | None = None) -> DataFrame:
+        """The rows whose ``time``, by default the first, lies in one of the ``spans``."""
+        version, time = self._newest(), time or self.times[0]
+
+        def overlaps(folder: str) -> bool:
+            least, greatest = version.spans[folder][time]
+            return any(max(first, least) <= min(last, greatest) for first, last in spans)
+
+        partitions = {part: path for part, path in version.partitions.items() if overlaps(path)}
+        unmerged = list(filter(overlaps, version.unmerged))
+        pruned = replace(version, partitions=partitions, unmerged=unmerged)
+        return self._rows(pruned, within(time, spans))
+
+    def differences(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        """The change that turns the rows ``old`` into the rows ``new``."""
+        columns = self._empty.columns
+        before = old.select(*self._keys, F.struct(*columns).alias("_old"))
+        after = new.select(*self._keys, F.struct(*columns).alias("_new"))
+        return (
+            after.join(before, self._keys, "full")
+            .where("_old IS DISTINCT FROM _new")
+            .selectExpr("coalesce(_new, _old) AS _row", f"_new IS NULL AS {DELETED}")
+            .select("_row.*", DELETED)
+        )
 
     def start_from(self, rows: DataFrame) -> "KeyedTable":
         """Fill the table with ``rows``, unless it has been written before."""
@@ -76,88 +146,127 @@ class KeyedTable:
         self, change: Callable[[DataFrame], DataFrame], batch_id: int | None = None
     ) -> None:
         """Replace the whole table by a function of its rows."""
-        self._commit(lambda old: _Version(self._write(change(self._rows(old)))), batch_id)
+        self._commit(lambda old: self._with_rows(old, {}, change(self._rows(old))), batch_id, {})
 
     def upsert(
-        self, changes: DataFrame, delete: Column | None = None, batch_id: int | None = None
+        self,
+        changes: DataFrame | None,
+        delete: Column | None = None,
+        batch_id: int | None = None,
+        **marks: int,
     ) -> None:
-        """Add ``changes``, which have one row per key; where ``delete`` holds, remove that key."""
-        marked = changes.withColumn("_deleted", F.lit(False) if delete is None else delete)
+        """Add ``changes``, if any, which have one row per key.
+
+        Where ``delete`` holds, by default a column :data:`DELETED`, that key is removed instead.
+        """
 
         def apply(old: _Version) -> _Version:
-            if not old.partitions:
-                return _Version(self._write(marked.where("NOT _deleted")))
-            new = self._with_unmerged(old, marked)
-            if len(new.unmerged) <= settings.MAX_UNMERGED_UPSERTS.of(self._spark):
+            if changes is None:
+                return old
+            given = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
+            new = self._with_unmerged(old, changes, given if delete is None else delete)
+            if len(new.unmerged) <= settings.MAX_UNMERGED_UPSERTS.of(self.spark):
                 return new
-            return _Version(_untouched(new) | self._write(self._merged(new)))
+            return self._with_rows(new, new.untouched, self._merged(new, F.lit(True)))
 
-        self._commit(apply, batch_id)
+        self._commit(apply, batch_id, marks)
 
-    def _rows(self, version: _Version) -> DataFrame:
-        rows = self._scan(_untouched(version).values(), self._schema)
-        return rows.unionByName(self._merged(version)) if version.unmerged else rows
+    def _rows(self, version: _Version, wanted: Column | None = None) -> DataFrame:
+        wanted = F.lit(True) if wanted is None else wanted
+        if not version.unmerged:
+            return self._scan(version.folders, self._schema).where(wanted)
+        untouched = self._scan(version.untouched.values(), self._schema).where(wanted)
+        return untouched.unionByName(self._merged(version, wanted))
 
-    def _merged(self, version: _Version) -> DataFrame:
+    def _merged(self, version: _Version, wanted: Column) -> DataFrame:
         """The current rows of the partitions that unmerged upserts touch."""
         touched = [folder for part, folder in version.partitions.items() if part in version.touch]
-        stored = self._scan(touched, self._schema)
-        fresh = self._scan(version.unmerged, f"{self._schema}, _deleted boolean, _turn int")
-        if self._combine:
-            return self._combine(stored.unionByName(fresh.select(*stored.columns)))
-        age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("_turn")))
-        latest = fresh.withColumn("_age", age).where("_age = 1 AND NOT _deleted")
+        stored = self._scan(touched, self._schema).where(wanted)
+        fresh = self._scan(version.unmerged, f"{self._schema}, {DELETED} boolean, _turn int")
+        fresh, several = fresh.where(wanted), len(version.unmerged) > 1
+        if self._combine or not self._keys:
+            rows = stored.unionByName(fresh.select(*stored.columns))
+            return self._combine(rows) if self._combine and (touched or several) else rows
         kept = stored.join(fresh, self._keys, "left_anti")
-        return latest.select(*stored.columns).unionByName(kept)
+        if several:
+            age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("_turn")))
+            fresh = fresh.withColumn("_age", age).where("_age = 1")
+        return fresh.where(f"NOT {DELETED}").select(*stored.columns).unionByName(kept)
 
-    def _with_unmerged(self, old: _Version, changes: DataFrame) -> _Version:
+    def _with_unmerged(self, old: _Version, changes: DataFrame, delete: Column) -> _Version:
         typed = [F.col(name).cast(data_type) for name, data_type in self._empty.dtypes]
-        rows = changes.select(*typed, "_deleted", F.lit(len(old.unmerged)).alias("_turn"))
+        turn = F.lit(len(old.unmerged)).alias("_turn")
         folder = self._new_folder()
-        _, measured = save_measured(rows, folder.path, parts=F.collect_set(self._partition))
+        _, measured = save_measured(
+            changes.select(*typed, delete.alias(DELETED), turn),
+            folder.path,
+            parts=F.collect_set(self._partition),
+            **{time: _span_of(time) for time in self.times},
+        )
         if not measured["parts"]:
+            self._discard(folder)
             return old
-        touch = sorted({*old.touch, *map(str, measured["parts"])})
-        return replace(old, unmerged=[*old.unmerged, folder.name], touch=touch)
+        return replace(
+            old,
+            unmerged=[*old.unmerged, folder.name],
+            touch=sorted({*old.touch, *map(str, measured["parts"])}),
+            spans={**old.spans, folder.name: {time: measured[time] for time in self.times}},
+        )
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _with_rows(self, old: _Version, kept: Mapping[str, str], rows: DataFrame) -> _Version:
+        """A version of some ``kept`` partitions and new ones for ``rows``."""
         folder = self._new_folder()
         parted = rows.to(self._empty.schema).withColumn(_PART, self._partition)
-        parted.hint("rebalance", _PART).write.mode("append").partitionBy(_PART).parquet(folder.path)
-        parts = files.partition_values(self._spark, folder.path, _PART)
-        return {part: f"{folder.name}/{_PART}={part}" for part in parts}
+        in_order = parted.hint("rebalance", _PART).sortWithinPartitions(_PART, *self.times)
+        in_order.write.mode("append").partitionBy(_PART).parquet(folder.path)
+        parts = files.partition_values(self.spark, folder.path, _PART)
+        written = {part: f"{folder.name}/{_PART}={part}" for part in parts}
+        spans = {path: old.spans.get(path, {}) for path in kept.values()}
+        if self.times and parts:
+            stored = self._scan([folder.name], f"{self._schema}, {_PART} string").groupBy(_PART)
+            for part, *found in stored.agg(*map(_span_of, self.times)).collect():
+                spans[written[part]] = dict(zip(self.times, found))
+        return replace(old, partitions={**kept, **written}, unmerged=(), touch=(), spans=spans)
 
     def _scan(self, folders: Iterable[str], schema: str) -> DataFrame:
         paths = [f"{self._path}/{folder}" for folder in folders]
-        return self._spark.read.schema(schema).parquet(*paths) if paths else self._empty
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self._empty
 
     def _new_folder(self) -> files.NewFolder:
-        folder = files.NewFolder(self._spark, self._path, "data")
+        folder = files.NewFolder(self.spark, self._path, "data")
         self._last_used[folder] = -1
         return folder
 
-    def _version(self, number: int) -> _Version:
-        return _Version(**self._versions.read(number)) if number >= 0 else _Version()
+    def _newest(self) -> _Version:
+        if (number := self._versions.latest()) != self._known[0]:
+            self._known = number, _Version(**self._versions.read(number))
+        return self._known[1]
 
-    def _commit(self, apply: Callable[[_Version], _Version], batch_id: int | None) -> None:
-        number = self._versions.latest()
-        old = self._version(number)
-        if batch_id is not None and batch_id <= old.batch:
+    def _commit(
+        self, apply: Callable[[_Version], _Version], batch_id: int | None, marks: Mapping[str, int]
+    ) -> None:
+        if self.has_applied(batch_id):
             return
-        new = replace(apply(old), batch=old.batch if batch_id is None else batch_id)
-        self._versions.write(number + 1, asdict(new))
-        self._discard_superseded(number + 1, [*new.partitions.values(), *new.unmerged])
+        old, number = self._newest(), self._known[0] + 1
+        batch = old.batch if batch_id is None else batch_id
+        new = replace(apply(old), batch=batch, marks={**old.marks, **marks})
+        if new != old:
+            self._versions.write(number, asdict(new))
+            self._discard_superseded(number, new.folders)
 
     def _discard_superseded(self, number: int, folders: Iterable[str]) -> None:
         in_use = {folder.partition("/")[0] for folder in folders}
-        oldest_kept = number - settings.KEPT_VERSIONS.of(self._spark)
+        oldest_kept = number - settings.KEPT_VERSIONS.of(self.spark)
         for written, last_used in list(self._last_used.items()):
             if written.name in in_use:
                 self._last_used[written] = number
             elif last_used < oldest_kept:
-                written.discard()
-                del self._last_used[written]
+                self._discard(written)
+
+    def _discard(self, folder: files.NewFolder) -> None:
+        folder.discard()
+        del self._last_used[folder]
 
 
-def _untouched(version: _Version) -> dict[str, str]:
-    return {part: path for part, path in version.partitions.items() if part not in version.touch}
+def _span_of(time: str) -> Column:
+    return F.array(F.min(time), F.max(time))

@@ -1,11 +1,16 @@
 """The key-value store that the jobs publish to: the newest ranking and expiring login flags."""
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwarden import schemas
-from logwarden.functions.times import SECOND
+from logwarden.functions.frames import literal_rows
+from logwarden.functions.times import DAWN, SECOND
+from logwarden.scratch import materialize
 from logwarden.sinks.keyed_table import KeyedTable, hash_buckets
+from logwarden.workers import share_library
 
 # The keys and values that the web site looks up, and how long a flag lives.
 HOT_URL_KEY = "hoturl"
@@ -13,6 +18,10 @@ FLAG_PREFIX = "logfail"
 FLAG_VALUE = "yes"
 FLAG_LIFE = 120 * SECOND
 
+# Takes changed entries to an outside store: key, value and expiry. No value means a deletion. It is
+# called on the executors, once per partition, and may be given the same entries again.
+Publisher = Callable[[Iterable[tuple[str, str | None, int | None]]], None]
+
 
 def flag_key(user_id: Column) -> Column:
     """The store key of a user's login-fail flag."""
@@ -22,14 +31,26 @@ def flag_key(user_id: Column) -> Column:
 class Store:
     """Entries of ``store_key, store_value, expire_time``; a null expiry means never.
 
-    A value and its expiry are one row, so neither is ever visible without the other.
+    A value and its expiry are one row, so neither is ever visible without the other. Rankings and
+    flags go to the ``publisher``, if there is one, before they count as stored.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, publisher: Publisher | None = None):
         # The ranking changes all the time, so it has a partition to itself.
         is_ranking = F.col("store_key") == HOT_URL_KEY
         partition = F.when(is_ranking, -1).otherwise(hash_buckets("store_key"))
         self._table = KeyedTable(spark, path, schemas.STORE_ENTRIES, ["store_key"], partition)
+        self._publisher = publisher
+
+    @property
+    def ranked_window(self) -> int:
+        """The end of the window whose ranking is stored."""
+        return self._table.marks.get("ranked_window", DAWN)
+
+    @property
+    def flagged_before(self) -> int:
+        """The time before which a live job has turned all warnings into flags."""
+        return self._table.marks.get("flagged_before", DAWN)
 
     def start_from(self, entries: DataFrame) -> "Store":
         """Take over the entries of an older store, unless this one has been written already."""
@@ -45,26 +66,27 @@ class Store:
         return self.read().where(_alive(now))
 
     def put_newest_ranking(self, rankings: DataFrame) -> None:
-        """Publish the ``ranking`` with the greatest ``window_end``; no rankings, no change."""
-        newest = rankings.orderBy(F.desc("window_end")).limit(1)
-        self._table.upsert(
-            newest.select(
-                F.lit(HOT_URL_KEY).alias("store_key"),
-                F.col("ranking").alias("store_value"),
-                F.lit(None).cast("bigint").alias("expire_time"),
-            )
-        )
-
-    def put_flags(self, warnings: DataFrame) -> None:
-        """Flag each warned ``user_id`` for a full life from their latest ``last_fail_time``."""
+        """Publish the ``ranking`` of the last ``window_end``, unless a newer one is stored."""
+        newest = rankings.orderBy(F.desc("window_end")).first()
+        if newest and newest.window_end >= self.ranked_window:
+            entry = {"store_key": HOT_URL_KEY, "store_value": newest.ranking}
+            entries = literal_rows(self._table.spark, [entry], schemas.STORE_ENTRIES)
+            stored = self.read().where(F.col("store_key") == HOT_URL_KEY)
+            self._put(entries, stored, ranked_window=newest.window_end)
+
+    def put_flags(self, warnings: DataFrame, all_new: bool = False, **marks: int) -> None:
+        """Flag each ``user_id`` for a full life from their latest ``last_fail_time``.
+
+        A user who has none loses their flag. Say if the flags are ``all_new``, which spares
+        comparing them with the stored ones.
+        """
         latest = warnings.groupBy("user_id").agg(F.max("last_fail_time").alias("warned_at"))
-        self._table.upsert(
-            latest.select(
-                flag_key(F.col("user_id")).alias("store_key"),
-                F.lit(FLAG_VALUE).alias("store_value"),
-                (F.col("warned_at") + FLAG_LIFE).alias("expire_time"),
-            )
+        entries = latest.select(
+            flag_key(F.col("user_id")).alias("store_key"),
+            F.when(F.col("warned_at").isNotNull(), FLAG_VALUE).alias("store_value"),
+            (F.col("warned_at") + FLAG_LIFE).alias("expire_time"),
         )
+        self._put(entries, self.read().where(F.lit(not all_new)), **marks)
 
     def sweep(self, now: int) -> None:
         """Delete what has lapsed at ``now`` and give flags without an expiry a full life."""
@@ -74,6 +96,19 @@ class Store:
             lambda entries: entries.where(_alive(now)).withColumn("expire_time", expiry)
         )
 
+    def _put(self, entries: DataFrame, stored: DataFrame, **marks: int) -> None:
+        if self._publisher:
+            entries = materialize(
+                entries.join(
+                    stored.toDF("store_key", "old_value", "old_expiry"), "store_key", "left"
+                )
+                .where("NOT (store_value <=> old_value AND expire_time <=> old_expiry)")
+                .select(*entries.columns)
+            )
+            share_library(self._table.spark)
+            entries.foreachPartition(self._publisher)
+        self._table.upsert(entries, delete=F.col("store_value").isNull(), **marks)
+
 
 def _alive(now: int) -> Column:
     return F.col("expire_time").isNull() | (F.col("expire_time") > now)

@@ -1,23 +1,28 @@
 """The live ranking of the most requested pages."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from logwarden import files
-from logwarden.functions.frames import empty
-from logwarden.functions.times import DAY, HOUR, MINUTE, floor_to
+from logwarden.functions.frames import literal_rows
+from logwarden.functions.times import DAY, HOUR, MINUTE, arrival_ms, floor_to
 from logwarden.operators.lateness import WINDOW_GRACE, in_time_for_window
 from logwarden.operators.sketches import frequent_pages, merge_summaries, summarize
 from logwarden.operators.windows import HOT_WINDOWS, rankings
 from logwarden.plans.flags import inherited_store
 from logwarden.scratch import materialize, output_folder, save
-from logwarden.sinks.keyed_table import KeyedTable, hash_buckets
-from logwarden.sinks.store import Store
-from logwarden.sources.formats import readable
-from logwarden.sources.tables import Source
-from logwarden.streaming.clocked import ClockedJob, Step
+from logwarden.sinks.keyed_table import HOUR_SLOTS, KeyedTable, hash_buckets
+from logwarden.sinks.store import Publisher, Store
+from logwarden.sources.formats import parse_requests, readable, unreadable, with_fault
+from logwarden.sources.tables import Source, stream_table
+from logwarden.streaming.batches import Batch, Results, consume
 from logwarden.streaming.inputs import request_stream
-from logwarden.streaming.runner import TO_THE_END, Run, for_each_batch
+from logwarden.streaming.runner import TO_THE_END, Run, for_each_batch, running
+from logwarden.streaming.stretches import Stretches
+
+log = logging.getLogger(__name__)
 
 PAGE_COUNTS = "window_end bigint, url string, cnt bigint"
 RANKINGS = "window_end bigint, ranking string, top_count bigint"
@@ -27,35 +32,61 @@ MINUTE_COUNTS = "minute_start bigint, url string, cnt bigint, last_arrived_at ti
 HEAVY_ONE_IN = 200
 HEAVY_COUNTERS = 2 * HEAVY_ONE_IN
 
+# No working clock is further ahead than this.
+MAX_CLOCK_LEAD = MINUTE
 
-def hot_pages_job(
-    spark: SparkSession, source: Source, output: str | None = None, run: Run = TO_THE_END
-) -> DataFrame:
-    """Rank the two most requested pages of each ten-second window, and publish the newest ranking.
 
-    A window closes two seconds after its end by the broker's clock; later lines do not count in it.
-    Writes ``page_counts`` and ``rankings``, keeps ``hoturl`` in ``store``, and returns the
-    rankings.
+class HotPages:
+    """Keeps a folder's ``page_counts`` and ``rankings``, and a store's ranking, up with requests.
+
+    Counts add up in any order, so a micro-batch adds its own and ranks just their windows again.
     """
-    job = ClockedJob(spark, output_folder(spark, output), run)
-    store = Store(spark, f"{job.folder}/store")
 
-    def advance(step: Step) -> None:
-        counts = (
-            HOT_WINDOWS.assign(step.messages["req_log"], "timest")
+    def __init__(self, spark: SparkSession, folder: str, store: Store, run: Run):
+        keys, times = ["window_end", "url"], ["window_end"]
+        path = f"{folder}/page_counts"
+        self.counts = KeyedTable(spark, path, PAGE_COUNTS, keys, combine=_summed, times=times)
+        self._rankings = KeyedTable(spark, f"{folder}/rankings", RANKINGS, times, times=times)
+        self._store = store
+        self.results = Results("rankings", self._rankings, ["req_log"], WINDOW_GRACE - 1, run)
+
+    def apply(self, batch: Batch) -> None:
+        """Take in one micro-batch."""
+        self.results.update(
+            batch, rankings(self._recounted(batch)) if batch.sizes["req_log"] else None
+        )
+        closed = self._store.ranked_window, self.results.due_before(batch) - 1
+        self._store.put_newest_ranking(self._rankings.during(closed))
+
+    def _recounted(self, batch: Batch) -> DataFrame:
+        views = (
+            HOT_WINDOWS.assign(batch.messages["req_log"], "timest")
             .where(in_time_for_window())
             .selectExpr("window_end", "req_uri AS url", "1L AS cnt")
-            .unionByName(step.pending("page_counts", PAGE_COUNTS))
-            .groupBy("window_end", "url")
-            .agg(F.sum("cnt").alias("cnt"))
         )
-        closes = F.col("window_end") + WINDOW_GRACE
-        ranked = step.emit("rankings", rankings(step.emit("page_counts", counts, closes)), closes)
-        store.put_newest_ranking(ranked.where("published"))
+        is_first = self.counts.is_blank
+        self.counts.upsert(_summed(views), batch_id=batch.number)
+        touched = Stretches(views, [], "window_end", HOT_WINDOWS.slide)
+        return self.counts.read() if is_first else touched.read(self.counts)
+
+
+def hot_pages_job(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    run: Run = TO_THE_END,
+    publisher: Publisher | None = None,
+) -> DataFrame:
+    """Rank the two most requested pages of each ten-second window, and publish the newest ranking.
 
-    job.consume({"req_log": request_stream(spark, source)}, advance)
-    job.release("rankings", RANKINGS, store.put_newest_ranking)
-    return job.results("rankings", RANKINGS)
+    A window closes two seconds after its end by the broker's clock; later lines do not count in it.
+    Writes ``page_counts`` and ``rankings``, keeps ``hoturl`` in ``store``, and returns the
+    rankings. Unreadable lines go to ``set_aside``.
+    """
+    folder = output_folder(spark, output)
+    pages = HotPages(spark, folder, Store(spark, f"{folder}/store", publisher), run)
+    consume(source, {"req_log": request_stream(spark, source)}, pages.apply, folder, run)
+    return pages.results.read()
 
 
 def hot_pages_watermarked(
@@ -66,28 +97,45 @@ def hot_pages_watermarked(
     A window closes once a request two seconds past its end has been seen, so the last windows stay
     open until more come, and which late lines still count depends on the micro-batches. Writes and
     returns ``rankings``, and keeps ``hoturl`` in ``store``.
+
+    Unreadable lines go to ``set_aside``, as do lines dated over a minute after their arrival or the
+    present, which would close all windows. ``dropped`` has, per micro-batch, the number of page
+    counts that Spark dropped because their window had closed.
     """
     folder = output_folder(spark, output)
-    path, store = f"{folder}/rankings", Store(spark, f"{folder}/store")
+    store = Store(spark, f"{folder}/store")
+    table = KeyedTable(spark, f"{folder}/rankings", RANKINGS, ["window_end"], times=["window_end"])
+    latest = F.least(arrival_ms(), F.unix_millis(F.current_timestamp())) + MAX_CLOCK_LEAD
+    lines = with_fault(
+        parse_requests(stream_table(spark, source, "req_log")),
+        F.when(F.col("timest") > latest, "dated_ahead"),
+    )
     window = F.window("ts", f"{HOT_WINDOWS.size} milliseconds", f"{HOT_WINDOWS.slide} milliseconds")
     counts = (
-        _page_views(spark, source)
+        readable(lines)
         .withColumn("ts", F.timestamp_millis("timest"))
         .withWatermark("ts", f"{WINDOW_GRACE} milliseconds")
-        .groupBy(window, "url")
+        .groupBy(window, "req_uri")
         .count()
-        .selectExpr("unix_millis(window.end) AS window_end", "url", "count AS cnt")
+        .selectExpr("unix_millis(window.end) AS window_end", "req_uri AS url", "count AS cnt")
     )
 
     def publish(closed: DataFrame, batch_id: int) -> None:
-        ranked = save(rankings(closed), f"{path}/batch={batch_id}")
+        ranked = materialize(rankings(closed))
+        table.upsert(ranked)
         run.show("rankings", ranked)
         store.put_newest_ranking(ranked)
 
-    for_each_batch(counts, publish, folder, run)
-    if not files.exists(spark, path):
-        return empty(spark, RANKINGS)
-    return spark.read.schema(RANKINGS).parquet(path).drop("batch")
+    def report(progress: StreamingQueryProgress) -> None:
+        if dropped := sum(state.numRowsDroppedByWatermark for state in progress.stateOperators):
+            log.warning("batch %d: %d page counts came too late", progress.batchId, dropped)
+            row = literal_rows(spark, [{"page_counts": dropped}], "page_counts bigint")
+            save(row, f"{folder}/dropped/batch={progress.batchId}")
+
+    rejects = unreadable(lines).writeStream.option("path", f"{folder}/set_aside")
+    with running(rejects.format("parquet"), f"{folder}/set_aside_checkpoint", run):
+        for_each_batch(counts, publish, folder, run, report)
+    return table.read()
 
 
 def hot_url_store_upsert(
@@ -104,9 +152,9 @@ def hot_url_store_upsert(
 
     def add(batch: DataFrame, batch_id: int) -> None:
         def newest_counts(stored: DataFrame) -> DataFrame:
-            both = stored.unionByName(materialize(batch))
-            latest = both.where(F.col("window_end") == both.agg(F.max("window_end")).scalar())
-            return latest.groupBy("window_end", "url").agg(F.sum("cnt").alias("cnt"))
+            both = stored.unionByName(batch)
+            (latest,) = both.agg(F.max("window_end")).first()
+            return _summed(both.where(F.col("window_end") == latest))
 
         newest.rewrite(newest_counts, batch_id)
         store.put_newest_ranking(rankings(newest.read()))
@@ -129,8 +177,8 @@ def page_minute_counts_stream(
             F.sum("cnt").alias("cnt"), F.max("last_arrived_at").alias("last_arrived_at")
         )
 
-    by_hour = floor_to("minute_start", HOUR)
-    table = KeyedTable(spark, f"{folder}/minute_counts", MINUTE_COUNTS, keys, by_hour, summed)
+    path = f"{folder}/minute_counts"
+    table = KeyedTable(spark, path, MINUTE_COUNTS, keys, combine=summed, times=["minute_start"])
 
     def add(batch: DataFrame, batch_id: int) -> None:
         table.upsert(summed(batch), batch_id=batch_id)
@@ -159,7 +207,7 @@ def approx_hot_pages_stream(
         f"{folder}/hour_summaries",
         "hour_start bigint, url string, cnt bigint",
         ["hour_start", "url"],
-        floor_to("hour_start", DAY),
+        F.expr(f"pmod(hour_start DIV {DAY}, {HOUR_SLOTS})"),
         combine=lambda rows: merge_summaries(rows, "hour_start", HEAVY_COUNTERS),
     )
 
@@ -173,5 +221,9 @@ def approx_hot_pages_stream(
     return heavy.selectExpr("hour_start", "url", "cnt AS approx_cnt", "total AS hour_total")
 
 
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("window_end", "url").agg(F.sum("cnt").alias("cnt"))
+
+
 def _page_views(spark: SparkSession, source: Source) -> DataFrame:
     return readable(request_stream(spark, source)).withColumnRenamed("req_uri", "url")

@@ -7,10 +7,12 @@ _WINDOWED = in_windows(READABLE_REQUESTS, "timest")
 HOT_PAGES_JOB = f"""
 SELECT * FROM {rankings(f"(SELECT * FROM {_WINDOWED} WHERE arrival_ms < window_end + 2000)")}"""
 
+_PLAUSIBLE = f"(SELECT * FROM {READABLE_REQUESTS} WHERE timest <= arrival_ms + 60000)"
+
 # For input that is read in one micro-batch.
 HOT_PAGES_WATERMARKED = f"""
-SELECT * FROM {rankings(_WINDOWED)}
-WHERE window_end <= (SELECT max(timest) - 2000 FROM {READABLE_REQUESTS})"""
+SELECT * FROM {rankings(in_windows(_PLAUSIBLE, "timest"))}
+WHERE window_end <= (SELECT max(timest) - 2000 FROM {_PLAUSIBLE})"""
 
 HOT_URL_STORE_UPSERT = f"""
 WITH newest AS (

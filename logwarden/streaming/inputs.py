@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logwarden import schemas
 from logwarden.operators.lateness import late_fault
 from logwarden.operators.rules import change_fault
+from logwarden.sinks.keyed_table import KeyedTable
 from logwarden.sources.formats import (
     LOGIN_COLUMNS,
     RULE_COLUMNS,
@@ -34,6 +36,11 @@ def login_stream(spark: SparkSession, source: Source, *, punctual: bool = True)
     return slim(parsed, *LOGIN_COLUMNS)
 
 
+def login_history(spark: SparkSession, folder: str) -> KeyedTable:
+    """The ``logins`` that a job has taken in, among which it places later ones."""
+    return KeyedTable(spark, f"{folder}/logins", schemas.LOGINS, times=["event_time"])
+
+
 def rule_stream(spark: SparkSession, source: Source) -> DataFrame:
     """Rule changes; the invalid ones have a fault."""
     parsed = parse_rules(stream_table(spark, source, "login_rule"))

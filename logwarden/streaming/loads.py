@@ -2,20 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwarden import files, schemas
-from logwarden.functions.frames import empty
-from logwarden.functions.text import is_time
-from logwarden.functions.times import utc_date
+from logwarden import schemas
+from logwarden.functions.times import arrival_ms, utc_date
 from logwarden.scratch import materialize, output_folder
+from logwarden.sinks.keyed_table import KeyedTable
 from logwarden.sources.formats import LOGIN_COLUMNS, REQUEST_COLUMNS, parse_logins, parse_requests
 from logwarden.sources.tables import Source, stream_table
 from logwarden.streaming.runner import TO_THE_END, Run, for_each_batch, run_query
-
-_FIRST_COPIES = f"{schemas.LOGINS}, replaces bigint, event_day date, batch bigint"
-_MAX_FILTER_DAYS = 100
+from logwarden.streaming.stretches import spans_of
 
 
 def request_log_load(
@@ -45,38 +42,42 @@ def login_dedup_stream(
 ) -> DataFrame:
     """Keep only the first copy of each login, so that one attempt cannot count twice in an alert.
 
-    Copies may be any time apart, so they are looked up in ``logins`` itself, in just the stretches
-    of time that a micro-batch touches. The table is only appended to: if an earlier copy is
-    delivered after a later one, its row names the message that it ``replaces``.
+    Copies may be any time apart, so a micro-batch looks its logins up in :func:`distinct_logins`
+    itself. If an earlier copy is delivered after a later one, it takes that one's place.
     """
     folder = output_folder(spark, output)
-    path = f"{folder}/logins"
-
-    def stored() -> DataFrame:
-        if not files.partition_values(spark, path, "event_day"):
-            return empty(spark, _FIRST_COPIES)
-        return spark.read.schema(_FIRST_COPIES).parquet(path)
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        logins = batch.withColumn("batch", F.lit(batch_id))
-        if batch_id:
-            logins = materialize(logins)
-            earlier = stored().where(F.col("batch") < batch_id).where(_within_reach(logins))
-            logins = earlier.drop("replaces").unionByName(logins)
-        (
-            _new_first_copies(logins, batch_id)
-            .hint("rebalance", "event_day")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("event_day", "batch")
-            .parquet(path)
+    table = distinct_logins(spark, folder)
+    timeless_id = F.when(F.col("event_time").isNull(), F.col("msg_id")).alias("timeless_id")
+    login = F.struct(*LOGIN_COLUMNS, "login_time", timeless_id)
+
+    def merge(fresh: DataFrame, batch_id: int) -> None:
+        stored = table.read()
+        if not table.is_blank:
+            fresh = materialize(fresh)
+            nearby = table.during(*spans_of(fresh, "login_time")).withColumn("login", login)
+            stored = nearby.join(
+                fresh.select(login.alias("login")).distinct(), "login", "left_semi"
+            )
+        firsts = (
+            fresh.unionByName(stored.drop("login"))
+            .groupBy(*LOGIN_COLUMNS, "login_time", timeless_id)
+            .agg(F.min(F.struct("arrived_at", "msg_id")).alias("first"))
         )
+        table.upsert(table.differences(stored, firsts.select("*", "first.*")), batch_id=batch_id)
+
+    login_time = F.coalesce("event_time", arrival_ms())
+    timed = stream_table(spark, source, "logins").withColumn("login_time", login_time)
+    for_each_batch(timed, merge, folder, run)
+    return table.read().drop("login_time")
+
 
-    day = F.when(is_time(F.col("event_time")), utc_date("event_time"))
-    dated = stream_table(spark, source, "logins").withColumn("event_day", day)
-    for_each_batch(dated, append, folder, run)
-    replaced = stored().where("replaces IS NOT NULL").selectExpr("replaces AS msg_id")
-    return stored().join(replaced, "msg_id", "left_anti").drop("replaces", "event_day", "batch")
+def distinct_logins(spark: SparkSession, output: str) -> KeyedTable:
+    """The table that :func:`login_dedup_stream` keeps, with one row per login.
+
+    ``login_time`` is the login's own time or else that of its arrival, which all its copies share.
+    """
+    schema = f"{schemas.LOGINS}, login_time bigint"
+    return KeyedTable(spark, f"{output}/logins", schema, ["msg_id"], times=["login_time"])
 
 
 def _load(
@@ -102,39 +103,3 @@ def _load(
     run_query(sink.option("path", path), folder, run)
     stored = parsed.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.where("status = 'loaded'").select("msg_id", *typed)
-
-
-def _within_reach(logins: DataFrame) -> Column:
-    """Where copies of ``logins`` can lie, as a filter that skips most files and row groups.
-
-    Logins that are scattered over very many days are looked up in the whole table.
-    """
-    spans = (
-        logins.groupBy(F.col("event_day").cast("string"))
-        .agg(F.min("event_time"), F.max("event_time"))
-        .take(_MAX_FILTER_DAYS + 1)
-    )
-    if len(spans) > _MAX_FILTER_DAYS:
-        return F.lit(True)
-    places = [
-        f"(event_day = '{day}' AND event_time BETWEEN {first} AND {last})"
-        if day
-        else "event_day IS NULL"
-        for day, first, last in spans
-    ]
-    return F.expr(" OR ".join(places) or "false")
-
-
-def _new_first_copies(logins: DataFrame, batch_id: int) -> DataFrame:
-    """The first copies that belong to this batch, each with the stored copy that it replaces."""
-    copy = F.struct("arrived_at", "msg_id", "batch")
-    timeless_id = F.when(F.col("event_time").isNull(), F.col("msg_id"))
-    return (
-        logins.groupBy("event_time", "user_id", "ip", "event_type", "event_day", timeless_id)
-        .agg(
-            F.min(copy).alias("first"),
-            F.min(F.when(F.col("batch") < batch_id, copy))["msg_id"].alias("replaces"),
-        )
-        .select("first.*", *LOGIN_COLUMNS, "replaces", "event_day")
-        .where(F.col("batch") == batch_id)
-    )

@@ -1,27 +1,25 @@
 """Live warnings about failed logins. Unreadable and late lines go to ``set_aside``."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwarden.operators.flags import while_flagged
+from logwarden.operators.lateness import LOGIN_DISORDER
 from logwarden.operators.runs import FOREVER, FailRuns
-from logwarden.operators.sequences import SEQUENCE_SPAN, fail_warnings, guessed_passwords
-from logwarden.scratch import output_folder
-from logwarden.sinks.keyed_table import KeyedTable, hash_buckets
-from logwarden.sinks.store import FLAG_LIFE, Store, flag_key
+from logwarden.operators.sequences import SEQUENCE_SPAN, guessed_passwords
+from logwarden.scratch import materialize, output_folder
+from logwarden.sinks.keyed_table import DELETED, KeyedTable, hash_buckets
+from logwarden.sinks.store import FLAG_LIFE, Publisher, Store
+from logwarden.sinks.warnings import update_flags, warning_rows, warning_table
 from logwarden.sources.tables import Source
-from logwarden.streaming.clocked import ClockedJob, Step
-from logwarden.streaming.horizon import emit_by_time, horizon, recent, resume_runs
-from logwarden.streaming.inputs import login_stream, request_stream
-from logwarden.streaming.runner import TO_THE_END, Run
-
-# The text of a warning, as the web site shows it: "too many failed logins".
-WARNING_MESSAGE = "登陆失败次数过多"
+from logwarden.streaming.batches import Batch, Results, consume
+from logwarden.streaming.inputs import login_history, login_stream, request_stream
+from logwarden.streaming.run_history import Revision, RunHistory
+from logwarden.streaming.runner import TO_THE_END, Run, together
+from logwarden.streaming.stretches import Stretches
 
-WARNINGS = (
-    "msg_id bigint, user_id bigint, fail_ip string, last_fail_time bigint, msg string, "
-    "flag_key string, expire_time bigint"
-)
 GUESSES = (
     "msg_id bigint, user_id bigint, success_ip string, success_time bigint, "
     "first_fail_time bigint, same_ip boolean"
@@ -29,7 +27,31 @@ GUESSES = (
 OPEN_RUNS = (
     "user_id bigint, n_fails bigint, first_fail_time bigint, last_fail_time bigint, last_ip string"
 )
-FLAGGED_REQUESTS = "msg_id bigint, user_id bigint, timest bigint, req_uri string, alert_time bigint"
+USER_REQUESTS = "msg_id bigint, user_id bigint, timest bigint, req_uri string"
+FLAGGED_REQUESTS = f"{USER_REQUESTS}, alert_time bigint"
+
+_RUN_PIECES = (
+    "user_id bigint, event_time bigint, msg_id bigint, ip string, fails bigint, "
+    "run struct<first_fail_time: bigint>"
+)
+
+
+class LoginWarnings:
+    """Keeps the ``warnings`` of a folder, and their flags in a store, up with the login topic."""
+
+    def __init__(self, spark: SparkSession, folder: str, store: Store, run: Run):
+        self._table = warning_table(spark, folder)
+        self._logins = login_history(spark, folder)
+        self._store = store
+        self.results = Results("warnings", self._table, ["login_log"], LOGIN_DISORDER, run)
+
+    def apply(self, batch: Batch) -> None:
+        """Take in one micro-batch."""
+        batch = batch.new_to(self._logins)
+        changes = materialize(_sequence_changes(batch, self._logins, self._table, warning_rows))
+        update_flags(self._store, self._table, changes, self.results.due_before(batch))
+        self.results.update(batch, changes)
+        batch.store("login_log", self._logins)
 
 
 def login_fail_job(
@@ -38,33 +60,18 @@ def login_fail_job(
     output: str | None = None,
     run: Run = TO_THE_END,
     strict: bool = False,
+    publisher: Publisher | None = None,
 ) -> DataFrame:
     """Warn on a user's third fail in a row within thirty seconds, and flag them for two minutes.
 
-    Writes and returns ``warnings``, and keeps the flags in ``store``. With ``strict``, an
-    unreadable line stops the job before anything of its micro-batch takes effect.
+    Writes and returns ``warnings``, and keeps the flags in ``store``. A warning that a straggler
+    disproves is retracted with its flag. With ``strict``, an unreadable line stops the job before
+    anything of its micro-batch takes effect.
     """
-    job = ClockedJob(spark, output_folder(spark, output), run)
-    store = Store(spark, f"{job.folder}/store")
-
-    def advance(step: Step) -> None:
-        warnings = (
-            fail_warnings(recent(step, "login_log", "event_time", SEQUENCE_SPAN))
-            .drop("first_fail_time")
-            .withColumns(
-                {
-                    "msg": F.lit(WARNING_MESSAGE),
-                    "flag_key": flag_key(F.col("user_id")),
-                    "expire_time": F.col("last_fail_time") + FLAG_LIFE,
-                }
-            )
-        )
-        emitted = emit_by_time(step, "warnings", warnings, "last_fail_time")
-        store.put_flags(emitted.where("published"))
-
-    job.consume({"login_log": login_stream(spark, source)}, advance, strict=strict)
-    job.release("warnings", WARNINGS, store.put_flags)
-    return job.results("warnings", WARNINGS)
+    folder = output_folder(spark, output)
+    warnings = LoginWarnings(spark, folder, Store(spark, f"{folder}/store", publisher), run)
+    consume(source, {"login_log": login_stream(spark, source)}, warnings.apply, folder, run, strict)
+    return warnings.results.read()
 
 
 def fails_then_success_stream(
@@ -74,39 +81,49 @@ def fails_then_success_stream(
 
     Writes and returns ``warnings``.
     """
-    job = ClockedJob(spark, output_folder(spark, output), run)
+    folder = output_folder(spark, output)
+    logins = login_history(spark, folder)
+    table = KeyedTable(spark, f"{folder}/warnings", GUESSES, ["msg_id"], times=["success_time"])
+    guesses = Results("warnings", table, ["login_log"], LOGIN_DISORDER, run)
 
-    def advance(step: Step) -> None:
-        guesses = guessed_passwords(recent(step, "login_log", "event_time", SEQUENCE_SPAN))
-        emit_by_time(step, "warnings", guesses, "success_time")
+    def apply(batch: Batch) -> None:
+        if not logins.has_applied(batch.number):
+            guesses.update(batch, _sequence_changes(batch, logins, table, guessed_passwords))
+            batch.store("login_log", logins)
 
-    job.consume({"login_log": login_stream(spark, source)}, advance)
-    return job.results("warnings", GUESSES)
+    consume(source, {"login_log": login_stream(spark, source)}, apply, folder, run)
+    return guesses.read()
 
 
 def open_fail_runs_stream(
     spark: SparkSession, source: Source, output: str | None = None, run: Run = TO_THE_END
 ) -> DataFrame:
     """Keep ``open_runs``, the users whose latest login failed; any other login removes its user."""
-    job = ClockedJob(spark, output_folder(spark, output), run)
-    table = KeyedTable(
-        spark, f"{job.folder}/open_runs", OPEN_RUNS, ["user_id"], hash_buckets("user_id")
-    )
-
-    def advance(step: Step) -> None:
-        runs = FailRuns.of(recent(step, "login_log", "event_time"), ["user_id"], keep=["ip"])
-        is_news = F.expr(f"until = {FOREVER} AND event_time >= {horizon(step.since)}")
-        latest = resume_runs(step, runs, is_news).selectExpr(
+    folder, keys = output_folder(spark, output), ["user_id"]
+    logins, history = login_history(spark, folder), RunHistory(spark, folder, keys, _RUN_PIECES)
+    table = KeyedTable(spark, f"{folder}/open_runs", OPEN_RUNS, keys, hash_buckets("user_id"))
+
+    def apply(batch: Batch) -> None:
+        if logins.has_applied(batch.number) or not batch.sizes["login_log"]:
+            return
+        fresh = batch.messages["login_log"]
+        revision = Revision(keys) if logins.is_blank else Revision.of(keys, fresh)
+        runs = FailRuns.of(
+            revision.read(logins, "event_time").unionByName(fresh), keys, keep=["ip"]
+        )
+        latest, store_states = history.follow(revision, runs, F.col("until") == FOREVER)
+        changes = latest.selectExpr(
             "user_id",
             "fails AS n_fails",
             "run.first_fail_time",
             "event_time AS last_fail_time",
             "ip AS last_ip",
-            "in_run",
+            f"NOT in_run AS {DELETED}",
         )
-        table.upsert(latest, delete=~F.col("in_run"))
+        together(store_states, lambda: table.upsert(changes))
+        batch.store("login_log", logins)
 
-    job.consume({"login_log": login_stream(spark, source)}, advance)
+    consume(source, {"login_log": login_stream(spark, source)}, apply, folder, run)
     return table.read()
 
 
@@ -115,21 +132,53 @@ def flagged_requests_stream(
 ) -> DataFrame:
     """Report the requests that a user makes while flagged for failed logins.
 
-    A request waits until both logs have passed its time. Writes and returns ``flagged_requests``.
+    A request is stored once and looked at again only if a warning of its user changes. It is due
+    when both logs have passed its time. Writes and returns ``flagged_requests``.
     """
-    job = ClockedJob(spark, output_folder(spark, output), run)
-
-    def advance(step: Step) -> None:
-        logins = recent(step, "login_log", "event_time", SEQUENCE_SPAN + FLAG_LIFE)
-        requests = recent(step, "req_log", "timest").selectExpr(
-            "msg_id", "bigint(user_id) AS user_id", "timest", "req_uri"
-        )
-        flagged = while_flagged(requests, "timest", fail_warnings(logins))
-        emit_by_time(step, "flagged_requests", flagged, "timest")
-
+    folder = output_folder(spark, output)
     topics = {
         "login_log": login_stream(spark, source),
         "req_log": request_stream(spark, source, "user_id", punctual=True),
     }
-    job.consume(topics, advance)
-    return job.results("flagged_requests", FLAGGED_REQUESTS)
+    logins, warnings = login_history(spark, folder), warning_table(spark, folder)
+    requests = KeyedTable(spark, f"{folder}/requests", USER_REQUESTS, times=["timest"])
+    path = f"{folder}/flagged_requests"
+    table = KeyedTable(spark, path, FLAGGED_REQUESTS, ["msg_id"], times=["timest"])
+    flagged = Results("flagged_requests", table, list(topics), LOGIN_DISORDER, run)
+
+    def apply(batch: Batch) -> None:
+        if not logins.has_applied(batch.number):
+            changes = materialize(_sequence_changes(batch, logins, warnings, warning_rows))
+            reflagged = Stretches(changes, ["user_id"], "last_fail_time", FLAG_LIFE)
+            fresh = batch.messages["req_log"].drop("arrived_at")
+            doubtful = reflagged.read(requests, after=1).unionByName(fresh)
+            covering = (
+                Stretches(doubtful, ["user_id"], "timest", FLAG_LIFE)
+                .read(warnings, before=1)
+                .join(changes, "msg_id", "left_anti")
+                .unionByName(changes.where(f"NOT {DELETED}").drop(DELETED))
+            )
+            found = while_flagged(doubtful, "timest", covering)
+            flagged.update(batch, table.differences(reflagged.read(table, after=1), found))
+            warnings.upsert(changes)
+            batch.store("login_log", logins)
+        batch.store("req_log", requests)
+
+    consume(source, topics, apply, folder, run)
+    return flagged.read()
+
+
+def _sequence_changes(
+    batch: Batch, logins: KeyedTable, matches: KeyedTable, match: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """What a batch changes in a table of sequences that are shorter than ``SEQUENCE_SPAN``.
+
+    A login bears only on its user's matches that end in its own period of that length or the next,
+    and those begin in the period before at the earliest.
+    """
+    fresh = batch.messages["login_log"]
+    touched = Stretches(fresh, ["user_id"], "event_time", SEQUENCE_SPAN)
+    found = match(touched.read(logins, before=1, after=1).unionByName(fresh))
+    if not logins.is_blank:
+        found = touched.keep(found, matches.times[0], after=1)
+    return matches.differences(touched.read(matches, after=1), found)

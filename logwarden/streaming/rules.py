@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logwarden.functions.times import arrival_ms
+from logwarden.functions.frames import stacked
+from logwarden.functions.times import DAWN, DUSK, arrival_ms
 from logwarden.operators.deadlines import (
     alert_message,
     check_deadlines,
@@ -11,31 +12,146 @@ from logwarden.operators.deadlines import (
     over_limit,
     rule_terms,
 )
+from logwarden.operators.lateness import LOGIN_DISORDER
 from logwarden.operators.rules import RULE_KEYS, fan_out_in_force, is_delete, versions_of
 from logwarden.operators.runs import FailRuns
+from logwarden.schemas import LOGINS
 from logwarden.scratch import output_folder, save
 from logwarden.sinks.keyed_table import KeyedTable
 from logwarden.sources.formats import readable, unreadable
 from logwarden.sources.tables import Source, read_table
-from logwarden.streaming.clocked import ClockedJob, Step
-from logwarden.streaming.horizon import emit_by_time, horizon, recent, resume_runs
-from logwarden.streaming.inputs import login_stream, rule_stream
-from logwarden.streaming.runner import TO_THE_END, Run, for_each_batch
+from logwarden.streaming.batches import Batch, Results, consume
+from logwarden.streaming.inputs import login_history, login_stream, rule_stream
+from logwarden.streaming.run_history import Revision, RunHistory
+from logwarden.streaming.runner import TO_THE_END, Run, for_each_batch, together
 
 ALERTS = (
     "rule_id int, group_key string, fire_time bigint, user_id bigint, first_fail_time bigint, "
     "last_fail_time bigint, msg string"
 )
-DEADLINES = "rule_id int, group_key string, fire_time bigint"
+DEADLINES = "rule_id int, group_key string, fire_time bigint, set_at bigint, set_by bigint"
 KEYED_LOGINS = (
     "msg_id bigint, rule_id int, version_id bigint, group_key string, duration_s bigint, "
-    "max_times int"
+    "max_times int, arrival bigint"
+)
+RULE_CHANGES = (
+    "msg_id bigint, arrived_at timestamp, rule_id int, rule_state string, "
+    "grouping_keys array<string>, duration_s bigint, max_times int"
 )
 RULE_ROWS = (
     "rule_id bigint, grouping_keys array<string>, duration_s bigint, max_times int, set_by string, "
     "set_at timestamp, msg_id bigint, deleted boolean"
 )
 
+_RUN_PIECES = (
+    "rule_id int, group_key string, event_time bigint, msg_id bigint, fails bigint, "
+    "run struct<first_fail_time: bigint, max_times: int, deadline: bigint, user_id: bigint>"
+)
+_DEADLINE_KEYS = [*RULE_KEYS, "fire_time", "set_by"]
+
+
+class RuleLog:
+    """The ``rule_changes`` that a job has taken in."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.table = KeyedTable(spark, f"{folder}/rule_changes", RULE_CHANGES, partition=F.lit(0))
+
+    def key(self, logins: DataFrame, batch: Batch) -> DataFrame:
+        """A copy of each login per rule in force at its arrival, the batch's changes included."""
+        changes = self.table.read().unionByName(batch.messages["login_rule"])
+        return fan_out_in_force(logins, versions_of(changes))
+
+    def rekey(self, logins: KeyedTable, batch: Batch, lead: int = 0) -> list[DataFrame]:
+        """The keyed logins that the batch's changes reach back to, without and with those changes.
+
+        They are the stored ``logins`` that arrived after a change, whose time in the table is at
+        most ``lead`` before their arrival, under the changed rules only. Most batches have no such
+        list.
+        """
+        if logins.is_blank or not batch.sizes["login_rule"]:
+            return []
+        fresh = batch.messages["login_rule"]
+        (first,) = fresh.agg(F.min(arrival_ms())).first()
+        reached = logins.during((first - lead, DUSK))
+        known = self.table.read().join(fresh, "rule_id", "left_semi")
+        return [
+            fan_out_in_force(reached, versions_of(log)) for log in (known, stacked(known, fresh))
+        ]
+
+
+class RuleAlerts:
+    """Keeps the ``alerts`` of a folder up with the login and rule topics.
+
+    Every run's deadline is stored once, by its time. A micro-batch revises the groups that have a
+    new login, a login under another rule than before, or a deadline that has become due.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, run: Run):
+        self._logins, self._rules = login_history(spark, folder), RuleLog(spark, folder)
+        self._runs = RunHistory(spark, folder, RULE_KEYS, _RUN_PIECES)
+        self._deadlines = KeyedTable(
+            spark, f"{folder}/deadlines", DEADLINES, _DEADLINE_KEYS, times=["fire_time", "set_at"]
+        )
+        self._alerts = KeyedTable(
+            spark, f"{folder}/alerts", ALERTS, [*RULE_KEYS, "fire_time"], times=["fire_time"]
+        )
+        self.results = Results("alerts", self._alerts, ["login_log"], LOGIN_DISORDER, run)
+
+    def apply(self, batch: Batch) -> None:
+        """Take in one micro-batch."""
+        news = batch.new_to(self._logins)
+        last_due = self.results.due_before(news) - 1
+        self._revise(news, self._logins.marks.get("last_checked", DAWN), last_due)
+        news.store("login_log", self._logins, last_checked=last_due)
+        if batch.sizes["login_rule"]:
+            batch.store("login_rule", self._rules.table)
+
+    def _revise(self, batch: Batch, last_checked: int, last_due: int) -> None:
+        newly_due = last_checked + 1, last_due
+        revision, logins = self._affected(batch, self._deadlines.during(newly_due))
+        runs = FailRuns.of(logins, RULE_KEYS, note=rule_terms("user_id"))
+        wanted = F.col("opens_run") | keeps_deadline_alive() | over_limit(runs.timeline)
+        marked, store_states = self._runs.follow(revision, runs, wanted)
+
+        replaced = revision.read(self._deadlines, "set_at")
+        deadlines = revision.keep(marked.where("opens_run"), "event_time").selectExpr(
+            *RULE_KEYS, "run.deadline AS fire_time", "event_time AS set_at", "msg_id AS set_by"
+        )
+        checks = (
+            revision.read(self._deadlines, "fire_time", last_due)
+            .join(replaced, _DEADLINE_KEYS, "left_anti")
+            .selectExpr(*RULE_KEYS, "fire_time", "fire_time AS due")
+        )
+        old_alerts = stacked(
+            revision.read(self._alerts, "fire_time", min(last_checked, last_due)),
+            self._alerts.during(newly_due),
+        )
+
+        def store_alerts() -> None:
+            raised = check_deadlines(runs.timeline, marked, checks).where(
+                f"fire_time <= {last_due}"
+            )
+            alerts = revision.keep(raised, "fire_time").withColumn("msg", alert_message())
+            self.results.update(batch, self._alerts.differences(old_alerts, alerts))
+
+        def store_deadlines() -> None:
+            self._deadlines.upsert(self._deadlines.differences(replaced, deadlines))
+
+        together(store_alerts, store_deadlines, store_states)
+
+    def _affected(self, batch: Batch, due: DataFrame) -> tuple[Revision, DataFrame]:
+        """The groups to revise, and all their keyed logins since their starts."""
+        fresh = self._rules.key(batch.messages["login_log"], batch)
+        if self._logins.is_blank:
+            return Revision(RULE_KEYS), fresh
+        touched = [fresh, due.withColumn("event_time", F.col("fire_time"))]
+        if rekeyed := self._rules.rekey(self._logins, batch, lead=LOGIN_DISORDER):
+            before, after = rekeyed
+            touched += [before.exceptAll(after), after.exceptAll(before)]
+        revision = Revision.of(RULE_KEYS, *touched)
+        stored = self._rules.key(self._logins.during((revision.first, DUSK)), batch)
+        return revision, revision.keep(stored, "event_time").unionByName(fresh)
+
 
 def dynamic_rule_job(
     spark: SparkSession, source: Source, output: str | None = None, run: Run = TO_THE_END
@@ -46,53 +162,46 @@ def dynamic_rule_job(
     limit and a deadline, which outlives both the run and the rule. Writes and returns ``alerts``;
     unreadable lines, late logins and invalid changes go to ``set_aside``.
     """
-    job = ClockedJob(spark, output_folder(spark, output), run)
-
-    def advance(step: Step) -> None:
-        keyed = fan_out_in_force(recent(step, "login_log", "event_time"), _versions(step))
-        runs = FailRuns.of(keyed, RULE_KEYS, note=rule_terms("user_id"))
-        # A run that opens beyond the horizon is followed again by the next step, deadline and all.
-        edge = horizon(step.clock)
-        sets_deadline = F.expr(f"opens_run AND event_time < {edge} AND run.deadline >= {edge}")
-        wanted = sets_deadline | keeps_deadline_alive() | over_limit(runs.timeline)
-        waiting = step.recall("deadlines", DEADLINES)
-        marked = resume_runs(step, runs, wanted, waiting)
-        added = marked.where(sets_deadline).selectExpr(*RULE_KEYS, "run.deadline AS fire_time")
-        step.keep("deadlines", waiting.where(f"fire_time >= {edge}").unionByName(added))
-        checks = waiting.withColumn("due", F.col("fire_time"))
-        alerts = check_deadlines(runs.timeline, marked, checks).select(
-            *RULE_KEYS,
-            "fire_time",
-            "user_id",
-            "first_fail_time",
-            "last_fail_time",
-            alert_message().alias("msg"),
-        )
-        emit_by_time(step, "alerts", alerts, "fire_time")
-
+    folder = output_folder(spark, output)
+    alerts = RuleAlerts(spark, folder, run)
     topics = {"login_log": login_stream(spark, source), "login_rule": rule_stream(spark, source)}
-    job.consume(topics, advance, quiet=["login_rule"])
-    return job.results("alerts", ALERTS)
+    consume(source, topics, alerts.apply, folder, run)
+    return alerts.results.read()
 
 
 def rule_fanout_stream(
     spark: SparkSession, source: Source, output: str | None = None, run: Run = TO_THE_END
 ) -> DataFrame:
-    """Key each login by every rule in force at its arrival; writes and returns ``keyed_logins``."""
-    job = ClockedJob(spark, output_folder(spark, output), run)
+    """Key each login by every rule in force at its arrival; writes and returns ``keyed_logins``.
 
-    def advance(step: Step) -> None:
-        due = arrival_ms() + 1
-        keyed = fan_out_in_force(step.with_carried("login_log", due > step.clock), _versions(step))
-        terms = ("rule_id", "version_id", "group_key", "duration_s", "max_times")
-        step.emit("keyed_logins", keyed.select("msg_id", "arrived_at", *terms), due)
+    A change that is delivered late rekeys the logins since its arrival for its own rule only.
+    """
+    folder = output_folder(spark, output)
+    rules = RuleLog(spark, folder)
+    logins = KeyedTable(spark, f"{folder}/logins", f"{LOGINS}, arrival bigint", times=["arrival"])
+    path = f"{folder}/keyed_logins"
+    table = KeyedTable(spark, path, KEYED_LOGINS, ["msg_id", "rule_id"], times=["arrival"])
+    keyed = Results("keyed_logins", table, ["login_log"], 0, run)
+
+    def apply(batch: Batch) -> None:
+        if not logins.has_applied(batch.number):
+            changes = rules.key(batch.messages["login_log"], batch)
+            if rekeyed := rules.rekey(logins, batch):
+                before, after = rekeyed
+                changes = table.differences(before, after.unionByName(changes))
+            keyed.update(batch, changes)
+            batch.store("login_log", logins)
+        if batch.sizes["login_rule"]:
+            batch.store("login_rule", rules.table)
 
     topics = {
-        "login_log": login_stream(spark, source, punctual=False),
+        "login_log": login_stream(spark, source, punctual=False).withColumn(
+            "arrival", arrival_ms()
+        ),
         "login_rule": rule_stream(spark, source),
     }
-    job.consume(topics, advance, quiet=["login_rule"])
-    return job.results("keyed_logins", KEYED_LOGINS)
+    consume(source, topics, apply, folder, run)
+    return keyed.read().drop("arrival")
 
 
 def rule_table_upsert(
@@ -139,8 +248,3 @@ def rule_table_upsert(
 
     for_each_batch(rule_stream(spark, source), apply, folder, run)
     return table.read().where("NOT deleted").drop("msg_id", "deleted")
-
-
-def _versions(step: Step) -> DataFrame:
-    """The versions of all rule changes so far. Old ones stay, for logins that are carried over."""
-    return versions_of(step.with_carried("login_rule", F.lit(True)))

@@ -1,14 +1,24 @@
 """Starting a streaming query and waiting for it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import copy_context
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from logwarden.scratch import scratch_scope
 
+# Is told of the progress of each micro-batch that had input.
+Report = Callable[[StreamingQueryProgress], None]
+
+_REPORT_SECONDS = 5
+
 
 @dataclass(frozen=True)
 class Run:
@@ -40,18 +50,39 @@ TO_THE_END = Run()
 FOR_NOW = Run(more_to_come=True)
 
 
-def run_query(writer: DataStreamWriter, folder: str, run: Run) -> None:
-    """Run a query, checkpointed in the job's ``folder``, for as long as ``run`` says."""
+@contextmanager
+def running(writer: DataStreamWriter, checkpoint: str, run: Run) -> Iterator[StreamingQuery]:
+    """A query that is stopped on leaving, but gets to finish first if it ends by itself."""
     trigger = {"processingTime": run.every} if run.every else {"availableNow": True}
-    query = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
+    query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     try:
-        query.awaitTermination()
+        yield query
+        if not run.every or query.exception():
+            query.awaitTermination()
     finally:
         query.stop()
 
 
+def run_query(
+    writer: DataStreamWriter, folder: str, run: Run, report: Report | None = None
+) -> None:
+    """Run a query, checkpointed in the job's ``folder``, for as long as ``run`` says."""
+    with running(writer, f"{folder}/checkpoint", run) as query:
+        reported, has_ended = -1, False
+        while not has_ended:
+            has_ended = query.awaitTermination(_REPORT_SECONDS)
+            for progress in query.recentProgress if report else ():
+                if progress.numInputRows and progress.batchId > reported:
+                    report(progress)
+                    reported = progress.batchId
+
+
 def for_each_batch(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, run: Run
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    folder: str,
+    run: Run,
+    report: Report | None = None,
 ) -> None:
     """Pass every micro-batch to ``handle``, which may see one twice. Its errors keep their type."""
     errors = []
@@ -65,8 +96,16 @@ def for_each_batch(
             raise
 
     try:
-        run_query(stream.writeStream.foreachBatch(guarded), folder, run)
+        run_query(stream.writeStream.foreachBatch(guarded), folder, run, report)
     except StreamingQueryException:
         if errors:
             raise errors[0] from None
         raise
+
+
+def together(*tasks: Callable[[], object]) -> None:
+    """Run tasks side by side, in the caller's job group and scratch scope, and wait for all."""
+    inheriting = inheritable_thread_target(SparkSession.active())
+    with ThreadPoolExecutor(len(tasks)) as pool:
+        for started in [pool.submit(copy_context().run, inheriting(task)) for task in tasks]:
+            started.result()

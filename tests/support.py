@@ -72,6 +72,19 @@ def login_line(time: int, user: int, status: str, ip: str = "10.0.0.1") -> str:
     return f"{time},event:login,requestUri:/login,ip:{ip},username:{user},{status}"
 
 
+def logins(*attempts: tuple) -> list[tuple]:
+    """Punctual messages for attempts given as milliseconds after midnight, user and status."""
+    return [
+        (10 * at + rest[0], MIDNIGHT + at, login_line(MIDNIGHT + at, *rest))
+        for at, *rest in attempts
+    ]
+
+
+def requests(*views: tuple) -> list[tuple]:
+    """Punctual messages for views given as milliseconds after midnight, page and perhaps user."""
+    return [(at, MIDNIGHT + at, request_line(MIDNIGHT + at, *rest)) for at, *rest in views]
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """The rows in ascending order, nulls first."""
     return sorted(map(tuple, frame.collect()), key=lambda row: [(v is not None, v) for v in row])

@@ -10,7 +10,7 @@ from logwarden.files import Journal
 from logwarden.plans.flags import fail_flag_store_upsert, store_expiry_sweep
 from logwarden.plans.hot_pages import hot_pages_backfill
 from logwarden.plans.ingest import login_log_strict_check
-from logwarden.plans.late_data import late_warning_corrections, warning_table
+from logwarden.plans.late_data import late_warning_corrections
 from logwarden.plans.login_fails import login_fail_backfill
 from logwarden.plans.rule_alerts import dynamic_rule_backfill
 from logwarden.plans.rule_log import rule_log_validate
@@ -18,6 +18,7 @@ from logwarden.plans.traffic import page_traffic_rollup
 from logwarden.scratch import materialize, scratch_scope, shared_folder
 from logwarden.sinks.day_table import Days
 from logwarden.sinks.keyed_table import KeyedTable
+from logwarden.sinks.warnings import warning_table
 from logwarden.sources.formats import UnreadableLineError
 from tests.support import (
     MIDNIGHT,
@@ -128,7 +129,8 @@ def test_corrections_turn_the_live_warnings_into_the_full_ones(spark, awkward_ta
     full = f"SELECT msg_id, user_id, fail_ip, last_fail_time FROM ({sql_of(login_fail_backfill)})"
     for _ in range(2):
         late_warning_corrections(spark, awkward_tables, tmp_path)
-        assert_matches_sql(warning_table(spark, tmp_path).read(), full, awkward_tables)
+        stored = warning_table(spark, tmp_path).read().drop("msg", "flag_key", "expire_time")
+        assert_matches_sql(stored, full, awkward_tables)
 
 
 def test_strict_load_takes_all_lines_or_none(spark, tmp_path, caplog):

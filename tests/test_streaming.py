@@ -7,17 +7,14 @@ from random import Random
 
 import pytest
 
-from logwarden import settings
 from logwarden.catalog import LIVE_JOBS
 from logwarden.files import Journal
 from logwarden.sinks.store import Store
 from logwarden.sources.formats import UnreadableLineError
 from logwarden.sources.topics import Topic
-from logwarden.streaming.clocked import ClockedJob
 from logwarden.streaming.hot_pages import hot_pages_job, hot_pages_watermarked, hot_url_store_upsert
-from logwarden.streaming.inputs import request_stream
 from logwarden.streaming.loads import request_log_load
-from logwarden.streaming.login_fails import login_fail_job, open_fail_runs_stream
+from logwarden.streaming.login_fails import login_fail_job
 from logwarden.streaming.rules import dynamic_rule_job, rule_fanout_stream
 from logwarden.streaming.runner import FOR_NOW, TO_THE_END, Run
 from tests.awkward_logs import awkward_logs
@@ -26,16 +23,16 @@ from tests.support import (
     assert_matches_sql,
     deliver,
     login_line,
+    logins,
     request_line,
+    requests,
     rows_of,
-    session_with,
     sql_of,
 )
 
 EXACT_JOBS = [job for job in LIVE_JOBS if sql_of(job) and job is not hot_pages_watermarked]
 STREAMED = ("req_log", "login_log", "login_rule", "logins")
 PARTS = 3
-FILE_BY_FILE = {"maxFilesPerTrigger": "1"}
 
 
 def in_parts(order: str) -> list[dict[str, list[tuple]]]:
@@ -52,15 +49,6 @@ def in_parts(order: str) -> list[dict[str, list[tuple]]]:
     return parts
 
 
-def logins(*attempts: tuple) -> list[tuple]:
-    """Punctual messages for attempts given as milliseconds after midnight, user and status."""
-    return [(10 * at + rest[0], T + at, login_line(T + at, *rest)) for at, *rest in attempts]
-
-
-def requests(*views: tuple[int, str]) -> list[tuple]:
-    return [(at, T + at, request_line(T + at, url)) for at, url in views]
-
-
 @pytest.mark.parametrize("order", ["in_order", "out_of_order", "backwards"])
 @pytest.mark.parametrize("job", EXACT_JOBS)
 def test_restarts_and_delivery_order_do_not_matter(
@@ -222,47 +210,6 @@ def test_quiet_rule_stream_holds_no_login_back(spark, tmp_path):
     assert rows_of(keyed) == [(1, 1, 1, "{ip=10.0.0.1}", 10, 2)]
 
 
-def test_old_state_is_thinned_out_and_a_straggler_still_counts(spark, tmp_path):
-    session = session_with(spark, {settings.KEPT_VERSIONS.name: 2})
-    folder, output = tmp_path / "in", tmp_path / "out"
-    source = {"login_log": Topic(f"{folder}/login_log.parquet", options=FILE_BY_FILE)}
-    for minute in range(5):
-        deliver(folder, login_log=logins((60_000 * minute, 1, "fail")))
-    assert open_fail_runs_stream(session, source, output).first().n_fails == 5
-    assert len(list((output / "state").iterdir())) == 4
-
-    deliver(folder, login_log=logins((90_000, 1, "success")))
-    assert open_fail_runs_stream(session, source, output).first().n_fails == 3
-
-
-def test_step_writes_only_the_runs_that_changed(spark, tmp_path):
-    source, output = tmp_path / "in", tmp_path / "out"
-    deliveries = [
-        [(0, user, "fail") for user in range(9)] + [(60_000, 9, "success")],
-        [(70_000, 1, "success"), (70_000, 2, "fail"), (120_000, 9, "success")],
-        [(130_000, 1, "fail"), (130_000, 2, "fail"), (130_000, 3, "fail")],
-    ]
-    for attempts in deliveries:
-        table = open_fail_runs_stream(spark, deliver(source, login_log=logins(*attempts)), output)
-    assert [n_fails for _, n_fails, *_ in rows_of(table)] == [1, 1, 3, 2, 1, 1, 1, 1, 1]
-    (second_state,) = (output / "state").glob("batch-1-*")
-    written = spark.read.parquet(f"{second_state}/open_runs").select("user_id", "fails")
-    assert rows_of(written) == [(1, 0), (2, 2)]
-
-
-def test_lagging_partition_does_not_make_the_work_pile_up(spark, tmp_path):
-    folder, sizes = tmp_path / "in", []
-    for minute in range(9):
-        deliver(folder, req_log=requests((60_000 * minute, "/lag"), (60_000 * (minute + 60), "/")))
-    source = {"req_log": Topic(f"{folder}/req_log.parquet", options=FILE_BY_FILE)}
-    ClockedJob(spark, f"{tmp_path}/out").consume(
-        {"req_log": request_stream(spark, source)},
-        lambda step: sizes.append(step.messages["req_log"].count()),
-    )
-    assert len(sizes) == 9
-    assert max(sizes) <= 4
-
-
 def test_recent_log_files_of_two_servers_are_merged_by_time(spark, tmp_path):
     source = {"login_log": Topic(f"{tmp_path}/logs", "text")}
     (tmp_path / "logs").mkdir()
