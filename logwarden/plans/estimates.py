@@ -8,7 +8,7 @@ from logwarden.functions.times import DAY, HOUR, arrival_ms, floor_to, utc_date
 from logwarden.operators.windows import Windows
 from logwarden.schemas import LOG_TIMES
 from logwarden.scratch import output_folder
-from logwarden.sinks.day_table import replace_days
+from logwarden.sinks.day_table import arrival_day, replace_days, replace_deliveries
 from logwarden.sources.tables import Source, failed_logins, page_views, read_table
 
 # 2^13 registers: a standard error near 1%, at most 8 kB, and exact for a few dozen users.
@@ -27,19 +27,23 @@ def approx_page_visitors(
 ) -> DataFrame:
     """Estimate each page's distinct visitors by day and by week.
 
-    Replaces its days of ``visitor_sketches``, one sketch per page and day. The weeks come from that
-    table alone, so earlier days need not be read again.
+    Keeps ``visitor_sketches``, one sketch per page and day. The weeks come from that table alone,
+    so a run needs only the requests that arrived on some whole days. Late requests are merged into
+    their own day by way of ``delivered_sketches``, in which a rerun replaces what it brought
+    before.
     """
-    daily = (
+    folder = output_folder(spark, output)
+    merged = F.sum("n_requests").alias("n_requests"), F.hll_union_agg("users").alias("users")
+    delivered = replace_deliveries(
         page_views(spark, source, "user_id")
-        .groupBy("url", utc_date("timest").alias("event_day"))
-        .agg(F.count("*").alias("n_requests"), _user_sketch())
+        .groupBy("url", utc_date("timest").alias("event_day"), arrival_day())
+        .agg(F.count("*").alias("n_requests"), _user_sketch()),
+        f"{folder}/delivered_sketches",
     )
-    stored = replace_days(daily, f"{output_folder(spark, output)}/visitor_sketches", "event_day")
+    daily = delivered.groupBy("url", "event_day").agg(*merged)
+    stored = replace_days(daily, f"{folder}/visitor_sketches")
     days = stored.withColumnRenamed("event_day", "period_start")
-    weeks = stored.groupBy("url", F.trunc("event_day", "week").alias("period_start")).agg(
-        F.sum("n_requests").alias("n_requests"), F.hll_union_agg("users").alias("users")
-    )
+    weeks = stored.groupBy("url", F.trunc("event_day", "week").alias("period_start")).agg(*merged)
     return stacked(
         days.withColumn("grain", F.lit("day")), weeks.withColumn("grain", F.lit("week"))
     ).selectExpr(

@@ -15,7 +15,7 @@ from logwarden.operators.windows import (
 )
 from logwarden.plans.ingest import sorted_out
 from logwarden.scratch import output_folder
-from logwarden.sinks.day_table import ALL_DAYS, Days, replace_days
+from logwarden.sinks.day_table import ALL_DAYS, Days, replace_own_days
 from logwarden.sources.formats import parse_requests
 from logwarden.sources.tables import Source, page_views, read_table
 
@@ -31,15 +31,13 @@ def hot_pages_backfill(
     """Recompute the two hottest pages of every window from the stored lines, late ones included.
 
     Replaces the given ``days`` of ``rankings``, a table split by the day on which a window ends,
-    and returns that table. Unreadable lines go to ``quarantine``.
+    and returns that table. Without a first and a last day, a stored day of which the log has only
+    stray lines is left alone. Unreadable lines go to ``quarantine``.
     """
     folder = output_folder(spark, output)
     parsed = parse_requests(read_table(spark, source, "req_log"))
-    requests = (
-        sorted_out(parsed, folder, "timest", "req_uri")
-        .where(days.hold(F.col("timest"), lead_in=HOT_WINDOWS.size))
-        .withColumnRenamed("req_uri", "url")
-    )
+    in_reach = days.hold(F.col("timest"), lead_in=HOT_WINDOWS.size)
+    requests = sorted_out(parsed, folder, in_reach, "timest", "req_uri AS url")
     hottest = top_pages(HOT_WINDOWS.count(requests, "timest", ["url"]), HOT_PAGES, ["window_end"])
     totals = HOT_WINDOWS.count(requests, "timest", []).withColumnRenamed("cnt", "window_total")
     ranked = (
@@ -48,7 +46,8 @@ def hot_pages_backfill(
         .select("window_end", "page_rank", "url", "cnt", "window_total")
         .withColumn("event_day", utc_date("window_end"))
     )
-    return replace_days(ranked, f"{folder}/rankings", "event_day", days.covered(requests, "timest"))
+    owned = days.owned(requests, "timest")
+    return replace_own_days(ranked, f"{folder}/rankings", owned, "window_end")
 
 
 def sliding_page_counts(spark: SparkSession, source: Source) -> DataFrame:

@@ -2,13 +2,13 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwarden.functions.text import field_label, unpadded
 from logwarden.functions.times import HOUR, arrival_ms, floor_to, utc_date
 from logwarden.scratch import materialize, output_folder, save
-from logwarden.sinks.day_table import replace_days
+from logwarden.sinks.day_table import arrival_day, replace_deliveries
 from logwarden.sources.formats import (
     REQUEST_LABELS,
     UnreadableLineError,
@@ -25,9 +25,9 @@ from logwarden.sources.tables import Source, read_table
 log = logging.getLogger(__name__)
 
 
-def sorted_out(parsed: DataFrame, folder: str, *columns: str) -> DataFrame:
-    """Parse once: put unreadable lines in ``quarantine`` and return ``columns`` of the others."""
-    lines = materialize(slim(parsed, *columns))
+def sorted_out(parsed: DataFrame, folder: str, wanted: Column, *columns: str) -> DataFrame:
+    """Parse once: put unreadable lines in ``quarantine`` and return ``columns`` of those wanted."""
+    lines = materialize(slim(parsed.where(wanted | F.col("fault").isNotNull()), *columns))
     save(unreadable(lines), f"{folder}/quarantine")
     return readable(lines)
 
@@ -60,7 +60,7 @@ def login_log_strict_check(
         stops_load = F.col("msg_id") == error.msg_id
     else:
         logins = strictly_readable(parsed).withColumn("event_day", utc_date("event_time"))
-        replace_days(logins, f"{folder}/logins", "event_day")
+        replace_deliveries(logins.select("*", arrival_day()), f"{folder}/logins")
     return offenders.select("msg_id", "reason", stops_load.alias("stops_load"))
 
 

@@ -21,7 +21,7 @@ from logwarden.operators.sequences import (
 from logwarden.operators.timeline import Timeline
 from logwarden.plans.ingest import sorted_out
 from logwarden.scratch import output_folder
-from logwarden.sinks.day_table import ALL_DAYS, Days, replace_days
+from logwarden.sinks.day_table import ALL_DAYS, Days, replace_own_days
 from logwarden.sources.formats import LOGIN_COLUMNS, parse_logins
 from logwarden.sources.tables import Source, read_history, read_table, user_logins
 
@@ -36,18 +36,20 @@ def login_fail_backfill(
     """Recompute the three-fails warnings from the stored lines, late ones included.
 
     Replaces the given ``days`` of ``warnings``, a table split by the day of the third fail, and
-    returns that table. Unreadable lines go to ``quarantine``.
+    returns that table. Without a first and a last day, a stored day of which the log has only stray
+    lines is left alone. Unreadable lines go to ``quarantine``.
     """
     folder = output_folder(spark, output)
     parsed = parse_logins(read_table(spark, source, "login_log"))
-    logins = sorted_out(parsed, folder, *LOGIN_COLUMNS)
+    in_reach = days.hold(F.col("event_time"), lead_in=SEQUENCE_SPAN)
+    logins = sorted_out(parsed, folder, in_reach, *LOGIN_COLUMNS)
     warnings = (
-        fail_warnings(logins.where(days.hold(F.col("event_time"), lead_in=SEQUENCE_SPAN)))
+        fail_warnings(logins)
         .where(days.hold(F.col("last_fail_time")))
         .withColumn("event_day", utc_date("last_fail_time"))
     )
-    covered = days.covered(logins, "event_time")
-    return replace_days(warnings, f"{folder}/warnings", "event_day", covered)
+    owned = days.owned(logins, "event_time")
+    return replace_own_days(warnings, f"{folder}/warnings", owned, "msg_id")
 
 
 def fail_sequences_arrival_order(spark: SparkSession, source: Source) -> DataFrame:

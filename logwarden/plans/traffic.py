@@ -12,7 +12,7 @@ from logwarden.operators.timeline import Timeline
 from logwarden.operators.windows import HOT_WINDOWS, per_page
 from logwarden.plans.hot_pages import FIVE_MINUTES
 from logwarden.scratch import materialize, output_folder
-from logwarden.sinks.day_table import replace_days
+from logwarden.sinks.day_table import arrival_day, replace_days, replace_deliveries
 from logwarden.sources.tables import Source, page_views, read_history, read_table
 
 REQUEST_ORDER = ("timest", "msg_id")
@@ -31,7 +31,8 @@ def page_traffic_rollup(
 ) -> DataFrame:
     """Report every page's requests and share of the traffic by hour and by day.
 
-    Replaces its days of ``page_traffic`` and returns that table.
+    Replaces its days of ``page_traffic`` and returns that table. A run needs only the requests that
+    arrived on some whole days: late ones are added to their own day by way of ``delivered_counts``.
     """
 
     def roll_up(counts: DataFrame, grain: str, width: int) -> DataFrame:
@@ -39,9 +40,15 @@ def page_traffic_rollup(
         rolled = counts.groupBy(period, "url").agg(F.sum("cnt").alias("cnt"))
         return rolled.withColumn("grain", F.lit(grain))
 
-    views = page_views(spark, source).selectExpr("timest AS period_start", "url", "1L AS cnt")
-    hourly = materialize(roll_up(views, "hour", HOUR))
-    counts = stacked(hourly, roll_up(hourly, "day", DAY))
+    folder = output_folder(spark, output)
+    hourly = replace_deliveries(
+        page_views(spark, source)
+        .groupBy(floor_to("timest", HOUR).alias("period_start"), "url", arrival_day())
+        .agg(F.count("*").alias("cnt"))
+        .withColumn("event_day", utc_date("period_start")),
+        f"{folder}/delivered_counts",
+    )
+    counts = stacked(roll_up(hourly, "hour", HOUR), roll_up(hourly, "day", DAY))
     hour_totals = roll_up(hourly.withColumn("url", F.lit("")), "hour", HOUR)
     totals = stacked(hour_totals, roll_up(hour_totals, "day", DAY)).selectExpr(
         "grain", "period_start", "cnt AS total"
@@ -51,8 +58,7 @@ def page_traffic_rollup(
         .selectExpr("grain", "period_start", "url", "cnt", "cnt / total AS traffic_share")
         .withColumn("event_day", utc_date("period_start"))
     )
-    path = f"{output_folder(spark, output)}/page_traffic"
-    return replace_days(report, path, "event_day").drop("event_day")
+    return replace_days(report, f"{folder}/page_traffic").drop("event_day")
 
 
 def address_request_peaks(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,5 +1,11 @@
-"""Plain Parquet tables with one folder per UTC day, in which a rerun replaces just its own days."""
+"""Plain Parquet tables with one folder per UTC day, in which a rerun replaces just its own days.
 
+A day's input also has a few rows of other days: late lines, wrong clocks, windows that cross
+midnight. Such a fragment must never take the place of a stored day.
+"""
+
+import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -8,7 +14,10 @@ from pyspark.sql import functions as F
 
 from logwarden import files
 from logwarden.functions.frames import empty
-from logwarden.functions.times import DAY, day_start, utc_date
+from logwarden.functions.times import DAY, arrival_ms, day_start, utc_date
+from logwarden.scratch import materialize
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -31,48 +40,81 @@ class Days:
             inside &= time < day_start(self.last) + DAY
         return inside
 
-    def covered(self, rows: DataFrame, time: str) -> DataFrame:
-        """The days that a run answers for: all of a closed range, else those of its ``rows``."""
+    def owned(self, messages: DataFrame, time: str) -> DataFrame:
+        """The days that a run over ``messages`` answers for.
+
+        Those are all days of a closed range. Otherwise they are the days of the range on which a
+        message both happened and arrived.
+        """
         if self.first and self.last:
-            starts = rows.sparkSession.range(day_start(self.first), day_start(self.last) + 1, DAY)
+            starts = messages.sparkSession.range(
+                day_start(self.first), day_start(self.last) + 1, DAY
+            )
             return starts.select(utc_date("id"))
-        return rows.where(self.hold(F.col(time))).select(utc_date(time))
+        is_own = self.hold(F.col(time)) & (utc_date(time) == arrival_day())
+        return messages.where(is_own).select(utc_date(time))
 
 
 ALL_DAYS = Days()
 
 
-def replace_days(
-    rows: DataFrame, path: str, day_column: str, covered: DataFrame | None = None
-) -> DataFrame:
-    """Write ``rows`` over their days of the table at ``path`` and return the whole table.
+def arrival_day() -> Column:
+    """The UTC date on which a message arrived."""
+    return utc_date(arrival_ms()).alias("arrival_day")
+
+
+def replace_days(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows``, which are all of each ``event_day``, over those days; returns the table."""
+    _write(rows.hint("rebalance", "event_day"), path, ["event_day"], "dynamic")
+    return _read(rows, path)
+
+
+def replace_own_days(rows: DataFrame, path: str, owned: DataFrame, key: str) -> DataFrame:
+    """Like :func:`replace_days`, for ``rows`` that are complete only on the ``owned`` days.
 
-    A day for which a rerun finds nothing has no rows to overwrite it with, so ``covered`` names the
-    days that the run answers for, in its only column. Such days are emptied.
+    An owned day without rows is emptied. Any other stored day is replaced only if ``rows`` has
+    every ``key`` that it holds, as when the same log is read again.
     """
     spark = rows.sparkSession
-    stored = set(files.partition_values(spark, path, day_column))
-    written = Observation()
-    days = F.collect_set(day_column).cast("array<string>").alias("days")
-    _write(rows.hint("rebalance", day_column).observe(written, days), path, day_column, "dynamic")
-    untouched = sorted(stored.difference(written.get["days"]))
-    if untouched and covered is not None:
-        day = covered[0].cast("string")
-        nothing = empty(spark, rows.drop(day_column).schema)
-        for (stale,) in covered.where(day.isin(untouched)).select(day).distinct().collect():
-            nothing.write.mode("overwrite").parquet(f"{path}/{day_column}={stale}")
-    return _read(rows, path)
+    stored = set(files.partition_values(spark, path, "event_day"))
+    if not stored:
+        return replace_days(rows, path)
+    rows, own, day = materialize(rows), _days_of(owned), F.col("event_day").cast("string")
+    fresh = _days_of(rows.select(day))
+    touched = _read(rows, path).where(day.isin(sorted(stored & fresh - own)))
+    if kept := sorted(_days_of(touched.join(rows, key, "left_anti").select(day))):
+        log.warning("the input has only parts of %s; name these days to redo them", ", ".join(kept))
+    for stale in stored & own - fresh:
+        nothing = empty(spark, rows.drop("event_day").schema)
+        nothing.write.mode("overwrite").parquet(f"{path}/event_day={stale}")
+    return replace_days(rows.where(~day.isin(kept)), path)
+
+
+def replace_deliveries(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` over those with the same ``event_day`` and :func:`arrival_day`.
+
+    What arrives on a later day is thus added to a day, and a rerun counts nothing twice. Returns
+    all stored rows of the event days that were written to.
+    """
+    parts, written = ["event_day", "arrival_day"], Observation()
+    days = F.collect_set("event_day").cast("array<string>").alias("days")
+    _write(rows.hint("rebalance", *parts).observe(written, days), path, parts, "dynamic")
+    return _read(rows, path).where(F.col("event_day").cast("string").isin(written.get["days"]))
 
 
 def replace_table(rows: DataFrame, path: str, day_column: str) -> DataFrame:
     """Make ``rows`` the whole content of the table at ``path`` and return it."""
-    _write(rows.hint("rebalance", day_column), path, day_column, "static")
+    _write(rows.hint("rebalance", day_column), path, [day_column], "static")
     return _read(rows, path)
 
 
-def _write(rows: DataFrame, path: str, day_column: str, overwrite_mode: str) -> None:
+def _days_of(days: DataFrame) -> set[str]:
+    return {day for (day,) in days.select(days[0].cast("string")).distinct().collect()}
+
+
+def _write(rows: DataFrame, path: str, parts: Sequence[str], overwrite_mode: str) -> None:
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-    writer.partitionBy(day_column).parquet(path)
+    writer.partitionBy(*parts).parquet(path)
 
 
 def _read(like: DataFrame, path: str) -> DataFrame:
