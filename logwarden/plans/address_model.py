@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +30,7 @@ FEATURES = {
     "persistence": "log1p(max(fails))",
 }
 
+MODEL = "intercept double, weights map<string, double>"
 QUALITY = "test_attackers bigint, test_harmless bigint, auc double, fail_share_auc double"
 
 
@@ -39,7 +40,8 @@ def attack_address_model(
     """Learn from the analysts' verdicts to score every address, from 0 (harmless) to 1 (attack).
 
     Saves the fitted ``model``, and its ``quality`` on the held-out addresses beside that of their
-    plain fail share. Until both verdicts occur among the others, the score is that share.
+    plain fail share. Until both verdicts occur among the others, the score is that share, and the
+    saved model says so by having no weights.
     """
     folder = output_folder(spark, output)
     role = (
@@ -56,21 +58,21 @@ def attack_address_model(
             for label, kind in enumerate(("harmless", "attackers"))
         },
     )
+    formula = {}
     if seen["train_attackers"] and seen["train_harmless"]:
-        model = _fit(addresses.where("role = 'train'"))
-        model.write().session(spark).overwrite().save(f"{folder}/model")
-        scored = _scored(model, addresses)
+        formula = _fit(addresses.where("role = 'train'"))
     else:
         log.warning("too few verdicts to learn from; scoring addresses by their fail share")
-        scored = addresses.withColumn("score", F.col("fail_share"))
+    save(literal_rows(spark, [formula], MODEL), f"{folder}/model")
+    scored = _scored(addresses, **formula)
     _report_quality(scored.where("role = 'test'"), seen, f"{folder}/quality")
     return scored.select("ip", "role", "label", "score")
 
 
 def attack_address_scores(spark: SparkSession, source: Source, model: str) -> DataFrame:
     """Score the addresses of any logins with a model that was saved earlier."""
-    saved = LogisticRegressionModel.read().session(spark).load(str(model))
-    return _scored(saved, address_features(spark, source)).select("ip", "score")
+    formula = spark.read.schema(MODEL).parquet(str(model)).first().asDict()
+    return _scored(address_features(spark, source), **formula).select("ip", "score")
 
 
 def address_features(spark: SparkSession, source: Source) -> DataFrame:
@@ -88,15 +90,23 @@ def address_features(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _fit(labelled: DataFrame) -> LogisticRegressionModel:
+def _fit(labelled: DataFrame) -> dict:
     examples = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(labelled)
-    return LogisticRegression(regParam=0.01, tol=1e-4).fit(examples)
+    model = LogisticRegression(regParam=0.01, tol=1e-4).fit(examples)
+    return {
+        "intercept": model.intercept,
+        "weights": dict(zip(FEATURES, model.coefficients.tolist())),
+    }
 
 
-def _scored(model: LogisticRegressionModel, addresses: DataFrame) -> DataFrame:
+def _scored(
+    addresses: DataFrame, intercept: float | None = None, weights: dict | None = None
+) -> DataFrame:
     """The model's formula as a column, so that tasks need neither the model nor vectors."""
-    terms = [F.col(name) * weight for name, weight in zip(FEATURES, model.coefficients.tolist())]
-    return addresses.withColumn("score", 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))))
+    if weights is None:
+        return addresses.withColumn("score", F.col("fail_share"))
+    terms = [F.col(name) * weight for name, weight in weights.items()]
+    return addresses.withColumn("score", 1 / (1 + F.exp(-sum(terms, F.lit(intercept)))))
 
 
 def _report_quality(held_out: DataFrame, seen: dict, path: str) -> None:

@@ -2,20 +2,25 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwarden.functions.frames import empty, literal_rows, stacked
 from logwarden.functions.times import DAY, HOUR, floor_to
-from logwarden.scratch import materialize_measured, output_folder, save
+from logwarden.scratch import materialize, materialize_measured, output_folder, save
 from logwarden.sources.tables import Source, page_views
 
 log = logging.getLogger(__name__)
 
 FORECAST_PAGES = 10
-HISTORY_DAYS = 7
 TRIAL_DAYS = 3
 
+# After so many days without a request, a page is taken to be gone rather than quiet.
+QUIET_DAYS = 7
+
+# The whole-number weight of a count some ``days_back``. It halves in a week and never reaches zero.
+WEIGHT = "ceil(7000 / (days_back + 7))"
+
 # A day counts as one of the log's days if it has at least one in this many requests.
 REAL_DAY_ONE_IN = 100
 
@@ -23,8 +28,8 @@ REAL_DAY_ONE_IN = 100
 # Medians ignore the short rushes that a copy of the day before would repeat.
 BASELINE = "day_before"
 METHODS = {
-    "median_of_nearby_hours": "median(cnt)",
-    "median_of_same_hour": "median(cnt) FILTER (WHERE hours_off = 0)",
+    "median_of_nearby_hours": f"percentile(cnt, 0.5, {WEIGHT})",
+    "median_of_same_hour": f"percentile(cnt, 0.5, {WEIGHT}) FILTER (WHERE hours_off = 0)",
     BASELINE: "double(max(cnt) FILTER (WHERE hours_off = 0 AND days_back = 1))",
 }
 
@@ -33,12 +38,12 @@ ERRORS = "test_day_start bigint, method string, forecast_error double, day_befor
 
 
 def page_traffic_forecast(
-    spark: SparkSession, source: Source, output: str | None = None
+    spark: SparkSession, source: Source, output: str | None = None, trial_days: int = TRIAL_DAYS
 ) -> DataFrame:
-    """Forecast the last day of the ten hottest pages, hour by hour, from the days before it.
+    """Forecast the last day of the ten hottest pages, hour by hour, from all days before it.
 
-    Uses the method that did best on the three days before. ``errors`` has its absolute error on the
-    last day beside that of repeating the day before.
+    Recent days weigh more. Uses the method that would have done best on the ``trial_days`` before.
+    ``errors`` has its absolute error on the last day beside that of repeating the day before.
     """
     views = page_views(spark, source)
     test_day = _last_real_day(views)
@@ -47,7 +52,7 @@ def page_traffic_forecast(
         return empty(spark, FORECAST)
     on_test_day = f"hour_start >= {test_day}"
     forecasts, errors = materialize_measured(
-        _forecasts(_hourly_counts(views, pages, test_day), test_day),
+        _forecasts(_hourly_counts(views, pages, test_day), test_day, trial_days),
         **{
             f"{use}_{method}": F.expr(f"sum(IF({days}, abs({method} - actual), 0))")
             for use, days in (("trial", f"NOT {on_test_day}"), ("test", on_test_day))
@@ -83,36 +88,43 @@ def _hottest(views: DataFrame) -> list[str]:
 
 
 def _hourly_counts(views: DataFrame, pages: list[str], test_day: int) -> DataFrame:
-    """Each page's count in every recent hour, zero too, from the day of its first request."""
-    first, end = test_day - (HISTORY_DAYS + TRIAL_DAYS) * DAY, test_day + DAY
-    requests = views.where(F.col("url").isin(pages) & F.col("timest").between(first, end - 1))
-    every_page = literal_rows(views.sparkSession, [{"url": url} for url in pages], "url string")
-    counts = (
-        stacked(
-            requests.select("url", "timest", floor_to("timest", HOUR).alias("hour")),
-            every_page.selectExpr("url", f"explode(sequence({first}, {end - 1}, {HOUR}L)) AS hour"),
-        )
+    """Each page's count in every hour up to the test day's end, zero too while it is in use."""
+    counted = materialize(
+        views.where(F.col("url").isin(pages) & (F.col("timest") < test_day + DAY))
+        .groupBy("url", floor_to("timest", HOUR).alias("hour"))
+        .agg(F.count("*").alias("cnt"))
+    )
+    active_days = counted.select("url", floor_to("hour", DAY).alias("day")).distinct()
+    in_use = f"explode(sequence(day, day + {(QUIET_DAYS + 1) * DAY - 1}, {HOUR}L)) AS hour"
+    return (
+        stacked(active_days, active_days.withColumn("day", F.lit(test_day)).distinct())
+        .selectExpr("url", in_use, "0L AS cnt")
+        .where(F.col("hour") < test_day + DAY)
+        .unionByName(counted)
         .groupBy("url", "hour")
-        .agg(F.count("timest").alias("cnt"))
+        .agg(F.sum("cnt").alias("cnt"))
     )
-    first_seen = F.min(F.when(F.col("cnt") > 0, F.col("hour"))).over(Window.partitionBy("url"))
-    since = floor_to(F.least(first_seen, F.lit(test_day)), DAY)
-    return counts.withColumn("since", since).where("hour >= since")
 
 
-def _forecasts(counts: DataFrame, test_day: int) -> DataFrame:
+def _forecasts(counts: DataFrame, test_day: int, trial_days: int) -> DataFrame:
     """Every method's forecast for the trial days and the test day.
 
-    Each count is sent ahead to the hours of later days that it is evidence for.
+    Each count is sent ahead to the hours of those days that it is evidence for.
     """
-    target = F.expr(f"hour + days_back * {DAY}L + hours_off * {HOUR}L")
-    is_evidence = F.col("hour") < floor_to("hour_start", DAY)
+    days = F.lit([test_day - back * DAY for back in range(trial_days + 1)])
+    nearby_hour = F.expr(f"hour + hours_off * {HOUR}L")
     return (
-        counts.withColumn("days_back", F.expr(f"explode(sequence(0, {HISTORY_DAYS}))"))
-        .withColumn("hours_off", F.expr("explode(IF(days_back = 0, array(0), array(-1, 0, 1)))"))
-        .withColumns({"hour_start": target, "actual": F.expr("IF(days_back = 0, cnt, NULL)")})
-        .where(F.col("hour_start").between(test_day - TRIAL_DAYS * DAY, test_day + DAY - 1))
-        .withColumn("cnt", F.when(is_evidence, F.col("cnt")))
+        counts.withColumn("day", F.explode(days))
+        .withColumn("hours_off", F.explode(F.lit([-1, 0, 1])))
+        .withColumn("hour_start", F.col("day") + F.pmod(nearby_hour, F.lit(DAY)))
+        .withColumns(
+            {
+                "days_back": (F.col("hour_start") - nearby_hour) / DAY,
+                "actual": F.expr("IF(hour = hour_start, cnt, NULL)"),
+            }
+        )
+        .where("hour = hour_start OR (hour < day AND days_back > 0)")
+        .withColumn("cnt", F.expr("IF(hour < day, cnt, NULL)"))
         .groupBy("url", "hour_start")
         .agg(
             F.max("actual").alias("actual"),

@@ -48,11 +48,15 @@ def test_held_out_verdicts_do_not_reach_the_model(spark, tmp_path):
     assert scores(flip=True) == pytest.approx(honest)
 
 
-def test_without_both_verdicts_the_score_is_the_fail_share(spark, tmp_path):
+def test_without_both_verdicts_the_score_is_the_fail_share(spark, sample_tables, tmp_path):
+    attack_address_model(spark, sample_tables.with_name("sf0.001"), tmp_path)
     logins = [(1, 0, 1, "a", "fail", 0), (2, 0, 1, "a", None, 0), (3, 0, 1, "b", "success", 0)]
     verdicts = [(5, 9, "a", None), (6, 2, "a", 1), (7, 1, "a", 0), (8, 0, "b", None)]
-    result = attack_address_model(spark, write_tables(tmp_path, logins=logins, ip_reviews=verdicts))
+    tables = write_tables(tmp_path / "in", logins=logins, ip_reviews=verdicts)
+    result = attack_address_model(spark, tables, tmp_path)
     assert rows_of(result) == [("a", "test", 1, 0.5), ("b", "unlabelled", None, 0.0)]
+    saved = attack_address_scores(spark, tables, tmp_path / "model")
+    assert rows_of(saved) == [("a", 0.5), ("b", 0.0)]
 
 
 @pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1"])
@@ -80,6 +84,19 @@ def test_forecast_learns_a_rhythm_without_seeing_the_last_day(spark, tmp_path):
     ]
 
 
+def test_requests_of_a_month_ago_still_bear_on_the_forecast(spark, tmp_path):
+    def forecasts(per_old_hour: int) -> set[float]:
+        per_hour = dict.fromkeys(range(40), per_old_hour) | {69: 9, 70: 9}
+        hours = [24 * day + hour for day, n in per_hour.items() for hour in [*range(24)] * n]
+        requests = [
+            (n, 0, MIDNIGHT + at * HOUR, "view", "/", None, None) for n, at in enumerate(hours)
+        ]
+        tables = write_tables(tmp_path / str(per_old_hour), requests=requests)
+        return {row.forecast for row in page_traffic_forecast(spark, tables).collect()}
+
+    assert (forecasts(3), forecasts(5)) == ({3}, {5})
+
+
 def test_night_time_attack_from_a_new_address_scores_highest(spark, tmp_path):
     usual = [(1, "home", "success", MIDNIGHT + day * DAY + 9 * HOUR) for day in range(30)]
     typo = [(1, "home", "fail", MIDNIGHT + 9 * HOUR)]
