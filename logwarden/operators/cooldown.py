@@ -1,26 +1,28 @@
 """Thinning warnings to notices that keep a minimum distance.
 
-Each notice depends on the one before it, so a user's warnings form one chain that no window
-function can follow. The chain is cut into hours instead. For every hour, in parallel, a table says
-where the chain leaves the hour for each way of entering it. One short pass over those tables finds
-the true entry of each hour, and then all hours pick their notices in parallel again.
+A pause as long as the wait starts the count afresh, so a user's warnings fall into stretches that
+are independent. Nearly all are shorter than the wait and make exactly one notice.
+
+In a longer stretch each notice depends on the one before it, a chain that no window function can
+follow. It is cut into pieces of a few waits. For every piece, in parallel, a table says where the
+chain leaves the piece for each way of entering it. One short pass over those tables finds the true
+entry of each piece, and then all pieces pick their notices in parallel again.
 """
 
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logwarden.functions.times import DAWN, HOUR, floor_to
+from logwarden.functions.times import DAWN, floor_to
+from logwarden.operators.intervals import activity_buckets, with_stretch_start
 from logwarden.operators.joins import skew_join
-from logwarden.scratch import materialize
+from logwarden.scratch import materialize, materialize_measured
+from logwarden.workers import share_library
 
-# The helpers below travel with their tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+WAITS_PER_PIECE = 4
 
 
 def cooled_down(warnings: DataFrame, wait: int) -> DataFrame:
@@ -28,119 +30,135 @@ def cooled_down(warnings: DataFrame, wait: int) -> DataFrame:
 
     ``warnings`` has ``msg_id, user_id, fail_ip, last_fail_time``.
     """
-    if not 0 < wait <= HOUR:
-        raise ValueError("the wait between notices must be positive and at most an hour")
+    if wait <= 0:
+        raise ValueError("the wait between notices must be positive")
+    keys = ["user_id", "bucket"]
     warnings = materialize(warnings.select("msg_id", "user_id", "fail_ip", "last_fail_time"))
-    # However busy a user is, an hour has no more distinct times than it has milliseconds.
-    hours = materialize(
-        warnings.groupBy("user_id", floor_to("last_fail_time", HOUR).alias("hour")).agg(
-            F.sort_array(F.collect_set("last_fail_time")).alias("times")
+    buckets = activity_buckets(warnings, ["user_id"], "last_fail_time", wait)
+    end = F.max("last").over(Window.partitionBy("user_id", "start_time"))
+    stretches, measured = materialize_measured(
+        with_stretch_start(buckets, ["user_id"], wait).select(
+            *keys, "start_time", (end - F.col("start_time") >= wait).alias("is_long")
+        ),
+        has_long=F.max("is_long"),
+    )
+    bucketed = warnings.withColumn("bucket", floor_to("last_fail_time", wait))
+    reach = stretches.where("NOT is_long").selectExpr(*keys, "start_time AS notice_time")
+    if measured["has_long"]:
+        notices = _chained_notices(skew_join(bucketed, stretches.where("is_long"), keys), wait)
+        # A bucket as long as the wait meets at most two notices, so the join stays small.
+        first = floor_to("notice_time", wait)
+        reach = reach.unionByName(
+            notices.withColumn("bucket", F.explode(F.array(first, first + wait)))
+        )
+    return (
+        skew_join(bucketed, reach, keys)
+        .where(f"last_fail_time - notice_time BETWEEN 0 AND {wait - 1}")
+        .groupBy("user_id", "notice_time")
+        .agg(
+            F.min(F.struct("last_fail_time", "msg_id", "fail_ip"))["fail_ip"].alias("fail_ip"),
+            (F.count("*") - 1).alias("n_held"),
         )
     )
+
+
+def _chained_notices(warnings: DataFrame, wait: int) -> DataFrame:
+    # However busy a user is, a piece has no more distinct times than it has milliseconds.
+    piece = floor_to("last_fail_time", WAITS_PER_PIECE * wait).alias("piece")
+    times = F.sort_array(F.collect_set("last_fail_time")).alias("times")
+    pieces = materialize(warnings.groupBy("user_id", piece).agg(times))
+    share_library(warnings.sparkSession)
     entries = (
-        hours.mapInArrow(
+        pieces.mapInArrow(
             lambda batches: (_crossings(batch, wait) for batch in batches),
-            "user_id bigint, hour bigint, entry bigint, exit bigint",
+            "user_id bigint, piece bigint, entry bigint, exit bigint",
         )
         .repartition("user_id")
         .sortWithinPartitions("user_id", "entry")
         .mapInArrow(
-            lambda batches: _carry_over(batches, wait), "user_id bigint, hour bigint, free bigint"
+            lambda batches: _carry_over(batches, wait), "user_id bigint, piece bigint, free bigint"
         )
     )
-    notices = (
-        hours.join(entries, ["user_id", "hour"], "left")
-        .withColumn("free", F.coalesce("free", "hour"))
+    return (
+        pieces.join(entries, ["user_id", "piece"], "left")
+        .withColumn("free", F.coalesce("free", "piece"))
         .mapInArrow(
             lambda batches: (_notices(batch, wait) for batch in batches),
             "user_id bigint, notice_time bigint",
         )
     )
-    # A bucket as long as the wait meets at most two notices, so the join does not multiply rows.
-    first = floor_to("notice_time", wait)
-    reach = notices.withColumn("bucket", F.explode(F.array(first, first + wait)))
-    bucketed = warnings.withColumn("bucket", floor_to("last_fail_time", wait))
-    return (
-        skew_join(bucketed, reach, ["user_id", "bucket"])
-        .where(f"last_fail_time - notice_time BETWEEN 0 AND {wait - 1}")
-        .groupBy("user_id", "notice_time")
-        .agg(
-            F.min(F.struct("last_fail_time", "msg_id", "fail_ip"))["fail_ip"].alias("fail_ip"),
-            (F.count("*") - 1).alias("n_held"),
-        )
-    )
 
 
-class _Hours:
-    """A batch of hours laid end to end, far enough apart that one sorted search serves them all."""
+class _Pieces:
+    """Pieces laid end to end, far enough apart that one sorted search serves them all."""
 
     def __init__(self, batch: pa.RecordBatch, wait: int):
         lengths = batch["times"].value_lengths().to_numpy()
-        self.users, self.starts = batch["user_id"].to_numpy(), batch["hour"].to_numpy()
+        self.users, self.starts = batch["user_id"].to_numpy(), batch["piece"].to_numpy()
         self.times = batch["times"].flatten().to_numpy()
         self.row = np.repeat(np.arange(len(lengths)), lengths)
         self.ends = np.cumsum(lengths)
-        self._shift = 2 * HOUR * np.arange(len(lengths)) - self.starts
+        self._shift = 2 * WAITS_PER_PIECE * wait * np.arange(len(lengths)) - self.starts
         self._line = self.times + self._shift[self.row]
         self.following = np.searchsorted(self._line, self._line + wait)
         self.is_last = self.following >= self.ends[self.row]
 
     def first_from(self, instants: np.ndarray) -> np.ndarray:
-        """Per hour, the index of its first time at or after the instant, else its end."""
+        """Per piece, the index of its first time at or after the instant, else its end."""
         return np.searchsorted(self._line, instants + self._shift)
 
 
 def _crossings(batch: pa.RecordBatch, wait: int) -> pa.RecordBatch:
-    """For each hour, the last notice (``exit``) if its first notice is at or just before ``entry``.
+    """Per piece, the last notice (``exit``) if its first notice is at or just before ``entry``.
 
-    A wait reaches only into the start of the next hour, so later times cannot be entries, and
-    neighbouring entries with the same exit share a row. Most hours need a single one.
+    A wait reaches only into the start of the next piece, so later times cannot be entries, and
+    neighbouring entries with the same exit share a row. Most pieces need a single one.
     """
-    hours = _Hours(batch, wait)
-    index = np.arange(len(hours.times))
-    exits = np.where(hours.is_last, index, hours.following)
+    pieces = _Pieces(batch, wait)
+    index = np.arange(len(pieces.times))
+    exits = np.where(pieces.is_last, index, pieces.following)
     while not np.array_equal(further := exits[exits], exits):
         exits = further
-    entries = index[index <= hours.first_from(hours.starts + wait)[hours.row]]
+    entries = index[index <= pieces.first_from(pieces.starts + wait)[pieces.row]]
     entries = entries[np.diff(exits[entries], append=-1) != 0]
-    row = hours.row[entries]
+    row = pieces.row[entries]
     return pa.record_batch(
         {
-            "user_id": hours.users[row],
-            "hour": hours.starts[row],
-            "entry": hours.times[entries],
-            "exit": hours.times[exits[entries]],
+            "user_id": pieces.users[row],
+            "piece": pieces.starts[row],
+            "entry": pieces.times[entries],
+            "exit": pieces.times[exits[entries]],
         }
     )
 
 
 def _carry_over(batches: Iterator[pa.RecordBatch], wait: int) -> Iterator[pa.RecordBatch]:
-    """The hours that begin in the middle of a wait, with the time at which they become ``free``."""
+    """The pieces that begin in the middle of a wait, with when they become ``free``."""
     current = entered = crossed = free = None
     for batch in batches:
         delayed = []
         rows = zip(*[column.to_numpy().tolist() for column in batch.columns])
-        for user, hour, entry, exit_time in rows:
+        for user, piece, entry, exit_time in rows:
             if user != current:
                 current, entered, crossed, free = user, None, None, DAWN
-            if hour != entered and free > hour:
-                delayed.append((user, hour, free))
-            entered = hour
-            if hour != crossed and entry >= free:
-                crossed, free = hour, exit_time + wait
+            if piece != entered and free > piece:
+                delayed.append((user, piece, free))
+            entered = piece
+            if piece != crossed and entry >= free:
+                crossed, free = piece, exit_time + wait
         columns = np.array(delayed, dtype=np.int64).reshape(-1, 3).T
-        yield pa.record_batch(dict(zip(("user_id", "hour", "free"), columns)))
+        yield pa.record_batch(dict(zip(("user_id", "piece", "free"), columns)))
 
 
 def _notices(batch: pa.RecordBatch, wait: int) -> pa.RecordBatch:
-    """Follow the chain through each hour from the time at which it is ``free``."""
-    hours = _Hours(batch, wait)
-    chosen = np.zeros(len(hours.times), dtype=bool)
-    heads = hours.first_from(batch["free"].to_numpy())
-    heads = heads[heads < hours.ends]
+    """Follow the chain through each piece from the time at which it is ``free``."""
+    pieces = _Pieces(batch, wait)
+    chosen = np.zeros(len(pieces.times), dtype=bool)
+    heads = pieces.first_from(batch["free"].to_numpy())
+    heads = heads[heads < pieces.ends]
     while len(heads):
         chosen[heads] = True
-        heads = hours.following[heads[~hours.is_last[heads]]]
+        heads = pieces.following[heads[~pieces.is_last[heads]]]
     return pa.record_batch(
-        {"user_id": hours.users[hours.row[chosen]], "notice_time": hours.times[chosen]}
+        {"user_id": pieces.users[pieces.row[chosen]], "notice_time": pieces.times[chosen]}
     )

@@ -3,14 +3,14 @@
 ``warnings`` always has ``msg_id``, ``user_id`` and ``last_fail_time``.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logwarden.functions.frames import one_row_each, stacked
 from logwarden.functions.times import floor_to
-from logwarden.operators.intervals import activity_buckets
+from logwarden.operators.intervals import activity_buckets, with_stretch_start
 from logwarden.operators.joins import skew_join
-from logwarden.operators.timeline import Timeline, so_far
+from logwarden.operators.timeline import Timeline
 from logwarden.scratch import materialize
 from logwarden.sinks.store import FLAG_LIFE
 
@@ -22,12 +22,8 @@ def warning_buckets(warnings: DataFrame, life: int = FLAG_LIFE) -> DataFrame:
 
 def periods_flagged(warnings: DataFrame, life: int = FLAG_LIFE) -> DataFrame:
     """``user_id, start_time, expire_time, n_alerts`` for each stretch that a user was flagged."""
-    in_order = Window.partitionBy("user_id").orderBy("bucket")
-    renewed = F.col("first") < F.lag("last").over(in_order) + life
     return (
-        warning_buckets(warnings, life)
-        .withColumn("start", F.when(renewed, None).otherwise(F.col("first")))
-        .withColumn("start_time", F.max("start").over(so_far(in_order)))
+        with_stretch_start(warning_buckets(warnings, life), ["user_id"], life)
         .groupBy("user_id", "start_time")
         .agg((F.max("last") + life).alias("expire_time"), F.sum("n_rows").alias("n_alerts"))
     )

@@ -7,6 +7,7 @@ a join are split.
 
 import math
 from functools import reduce
+from itertools import cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from logwarden import settings
 from logwarden.functions.frames import one_row_each, stacked
 from logwarden.operators.joins import skew_join
-from logwarden.scratch import materialize, materialize_measured
+from logwarden.scratch import materialize, materialize_measured, output_folder, save_measured
 
 _PASSES_PER_HASH = 4
 _WALK_STEPS_PER_PASS = 6
@@ -58,18 +59,35 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     ``links`` holds distinct pairs of ``node`` and ``via``; nodes that share a ``via`` are one hop
     apart. The search steps through the ``via`` values, so the nodes of one are never paired up.
     Ties go to the least source.
+
+    A ``via`` of a single node leads nowhere and is dropped first. The links of nodes that the
+    search has left behind are dropped whenever they have become a quarter of the table.
     """
-    links = materialize(links)
+    shared = links.groupBy("via").count().where("count > 1").select("via")
+    links, size = _counted(skew_join(links, shared, ["via"]))
     levels = [materialize(sources.select("node", F.col("node").alias("source")))]
-    nearest = F.min("source").alias("source")
+    nearest, dropped_levels, used = F.min("source").alias("source"), 0, 0
     while True:
         crossed = links.join(levels[-1], "node").groupBy("via").agg(nearest)
-        reached = skew_join(links, crossed, ["via"]).groupBy("node").agg(nearest)
+        reached = skew_join(links, crossed, ["via"]).select("node", "source")
         # Links run both ways, so a neighbour seen before lies in one of the last two levels.
-        level, size = _counted(reached.join(stacked(*levels[-2:]), "node", "left_anti"))
-        if not size:
+        seen = [level.selectExpr("node", "true AS seen") for level in levels[-2:]]
+        level, measured = materialize_measured(
+            stacked(reached, *seen)
+            .groupBy("node")
+            .agg(nearest, F.count("*").alias("links"), F.max("seen").alias("seen"))
+            .where("seen IS NULL"),
+            links=F.sum("links"),
+        )
+        if not measured["links"]:
             break
+        if 4 * used >= size:
+            links, size = _counted(
+                links.join(stacked(*levels[dropped_levels:]), "node", "left_anti")
+            )
+            dropped_levels, used = len(levels), 0
         levels.append(level)
+        used += measured["links"]
     return stacked(
         *[level.selectExpr("node", f"{n} AS hops", "source") for n, level in enumerate(levels)]
     )
@@ -110,10 +128,13 @@ def page_rank(
     # Changes shrink geometrically, so one this small leaves less than the tolerance to come.
     negligible = tolerance * (1 - damping**_WALK_STEPS_PER_PASS)
     scores = numbered.select("id", "lanes", "score")
+    # A pass needs only the one before it, so two tables take turns.
+    tables = cycle([f"{output_folder(nodes.sparkSession, None)}/scores" for _ in range(2)])
     while measured.get("change", math.inf) > negligible:
         jump = (measured["mass"] - damping * measured["moving"]) / size
-        scores, measured = materialize_measured(
+        scores, measured = save_measured(
             _walk(scores, shares, route, f"{jump!r}D + {damping!r}D * coalesce(inflow, 0)"),
+            next(tables),
             change=F.max(F.expr("abs(score / previous - 1)")),
             **masses,
         )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from logwarden.functions.frames import one_row_each, stacked
 from logwarden.functions.times import floor_to
 from logwarden.operators.joins import skew_join
-from logwarden.operators.timeline import Timeline
+from logwarden.operators.timeline import Timeline, so_far
 from logwarden.schemas import ROW_IDENTITY
 from logwarden.scratch import materialize
 
@@ -56,6 +56,14 @@ def activity_buckets(rows: DataFrame, keys: Sequence[str], time: str, width: int
     )
 
 
+def with_stretch_start(buckets: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
+    """Add to :func:`activity_buckets` the ``start_time`` since which no gap reached ``width``."""
+    in_order = Window.partitionBy(*keys).orderBy("bucket")
+    goes_on = F.col("first") < F.lag("last").over(in_order) + width
+    starts = buckets.withColumn("start_time", F.when(goes_on, None).otherwise(F.col("first")))
+    return starts.withColumn("start_time", F.max("start_time").over(so_far(in_order)))
+
+
 def near(
     rows: DataFrame, time: str, starts: DataFrame, start: str, keys: Sequence[str], span: int
 ) -> DataFrame:
