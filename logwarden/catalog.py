@@ -4,6 +4,7 @@ from logwarden.plans import (
     address_model,
     anomalies,
     attacks,
+    compaction,
     estimates,
     flags,
     forecast,
@@ -15,9 +16,10 @@ from logwarden.plans import (
     rule_log,
     rule_tuning,
     traffic,
+    visits,
 )
 from logwarden.streaming import hot_pages as live_pages
-from logwarden.streaming import loads
+from logwarden.streaming import loads, publishing
 from logwarden.streaming import login_fails as live_logins
 from logwarden.streaming import rules as live_rules
 
@@ -34,6 +36,7 @@ LIVE_JOBS = (
     live_rules.dynamic_rule_job,
     live_rules.rule_fanout_stream,
     live_rules.rule_table_upsert,
+    publishing.store_publish_job,
     loads.request_log_load,
     loads.login_log_load,
     loads.login_dedup_stream,
@@ -44,6 +47,7 @@ BATCH_JOBS = (
     ingest.login_log_strict_check,
     ingest.request_format_audit,
     ingest.request_files_load,
+    compaction.request_table_compaction,
     hot_pages.hot_pages_backfill,
     hot_pages.sliding_page_counts,
     hot_pages.hot_pages_last_hour,
@@ -55,6 +59,7 @@ BATCH_JOBS = (
     traffic.page_traffic_spikes,
     traffic.request_sequences,
     traffic.page_importance,
+    visits.visit_sessions,
     login_fails.login_fail_backfill,
     login_fails.fail_sequences_arrival_order,
     login_fails.fail_sequences_by_address,

@@ -18,6 +18,14 @@ from logwarden.streaming.runner import Run
 
 log = logging.getLogger("logwarden")
 
+# Parameters of single jobs that the command line passes on as they are.
+_PLAIN_OPTIONS = {
+    "store": (str, "the folder of the outside store"),
+    "gap_ms": (int, "the pause that starts a new visit (%(default)s)"),
+    "file_mb": (float, "the size of merged files (%(default)s)"),
+    "trial_days": (int, "the days on which the methods compete (%(default)s)"),
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run the job that the command line names; returns the exit status."""
@@ -86,6 +94,9 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
         add("--output", metavar="FOLDER", required=True, help="where the job keeps its tables")
     if "model" in takes:
         add("--model", metavar="FOLDER", required=True, help="a saved model")
+    for name, (kind, meaning) in _PLAIN_OPTIONS.items():
+        if name in takes:
+            add(f"--{name.replace('_', '-')}", type=kind, default=takes[name].default, help=meaning)
     if "days" in takes:
         add("--first-day", metavar="DATE", type=date.fromisoformat, help="the first day to redo")
         add("--last-day", metavar="DATE", type=date.fromisoformat, help="the last day to redo")

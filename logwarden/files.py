@@ -32,6 +32,16 @@ def partition_values(spark: SparkSession, table: str, column: str) -> list[str]:
     return [name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}=")]
 
 
+def data_files(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The size of each file in ``folder`` that Spark would read, by name."""
+    file_system, hadoop_path = _locate(spark, folder)
+    if not file_system.exists(hadoop_path):
+        return {}
+    found = [status for status in file_system.listStatus(hadoop_path) if status.isFile()]
+    sizes = {status.getPath().getName(): status.getLen() for status in found}
+    return {name: size for name, size in sizes.items() if size and name[0] not in "._"}
+
+
 def full_address(spark: SparkSession, path: str) -> str:
     """The URI by which any process finds ``path``, whatever its folder and default file system."""
     file_system, hadoop_path = _locate(spark, path)

@@ -5,12 +5,14 @@ per table, or a mapping from table names to topics.
 """
 
 from collections.abc import Mapping
+from dataclasses import replace
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 
 from logwarden import schemas
 from logwarden.functions.fields import FAIL, has_status
+from logwarden.sinks.loaded_table import LoadedTable
 from logwarden.sources.formats import parse_logins, parse_requests, readable
 from logwarden.sources.topics import Topic
 
@@ -27,12 +29,16 @@ def topic_of(source: Source, name: str) -> Topic:
         return Topic(f"{str(source).rstrip('/')}/{name}.parquet")
     if name not in source:
         raise MissingInputError(f"this job reads {name}, but no location was given for it")
-    return source[name]
+    return replace(source[name], timed=name != "login_rule")
 
 
 def read_table(spark: SparkSession, source: Source, name: str, *required: str) -> DataFrame:
     """A table under its declared schema, without the rows that lack a ``required`` column."""
-    rows = topic_of(source, name).read(spark, schemas.TABLES[name])
+    topic, schema = topic_of(source, name), schemas.TABLES[name]
+    loaded = LoadedTable(spark, topic.location, schema)
+    rows = loaded.read() if name == "requests" and loaded.was_compacted else topic.read(
+        spark, schema
+    )
     if required:
         rows = rows.where(" AND ".join(f"{column} IS NOT NULL" for column in required))
     return rows

@@ -17,6 +17,7 @@ UNSTATED = (
     "page_importance",
     "page_traffic_forecast",
     "request_files_load",
+    "request_table_compaction",
 )
 STATED = [name for name in JOBS if name not in (*UNSTATED, "attack_address_scores")]
 
