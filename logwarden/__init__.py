@@ -6,6 +6,7 @@
 * ``operators``  DataFrame-to-DataFrame building blocks
 * ``plans``      batch jobs and reports
 * ``streaming``  the live jobs
+* ``llm``        operators that prepare text corpora, which nothing else depends on
 * ``cli``        the command line, which runs any job of the ``catalog``
 """
 
