@@ -1,8 +1,8 @@
 """From raw documents to token ids for training, in five stages.
 
-A stage is a function of a session, the documents that the stage before it kept, and the data folder.
-All but the last return rows with the columns of their input, whatever further columns that has. An
-empty input gives an empty result.
+A stage is a function of a session, the documents that the stage before it kept, and the data
+folder. All but the last return rows with the columns of their input, whatever further columns that
+has. An empty input gives an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,7 +56,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``, through Parquet tables in the shared folder."""
+    """Apply all stages to ``documents``, through Parquet tables in the shared folder."""
     docs = read_corpus(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize_compactly(stage(spark, docs, sf_dir))

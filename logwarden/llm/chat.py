@@ -33,8 +33,8 @@ def unescape(text: Column) -> Column:
 def expand_conversations(turns: DataFrame, keep_unanswered: bool = False) -> DataFrame:
     """``conv_id, n_turns, is_last, text, loss_start, loss_length`` for each assistant turn.
 
-    ``turns`` has ``conv_id, turn, role, text``. An example's ``text`` is its first ``n_turns`` turns.
-    Only the reply that ends it is trainable: ``loss_length`` code points after the first
+    ``turns`` has ``conv_id, turn, role, text``. An example's ``text`` is its first ``n_turns``
+    turns. Only the reply that ends it is trainable: ``loss_length`` code points after the first
     ``loss_start``. ``is_last`` marks an example that holds its whole conversation. With
     ``keep_unanswered`` a conversation that ends otherwise gets such an example too, with nothing
     trainable, so that no turn is lost.
@@ -61,7 +61,9 @@ def expand_conversations(turns: DataFrame, keep_unanswered: bool = False) -> Dat
         )
 
     endings = F.filter(
-        F.transform("turns", ending), lambda end: end["is_reply"] | (end["is_last"] & keep_unanswered)
+        F.transform("turns", ending), lambda end: end["is_reply"] | (
+            end["is_last"] & keep_unanswered
+        )
     )
     marks = len(TURN_START + ASSISTANT + TEXT_START + TURN_END)
     reply_length = F.length(F.element_at("rendered", F.col("n_turns"))) - marks
@@ -91,8 +93,8 @@ def parse_turns(text: Column | str) -> Column:
 def read_conversations(examples: DataFrame) -> DataFrame:
     """``conv_id, turns, trained, formatted_chars``, taken from the texts and masks of examples.
 
-    ``turns`` are those of the last example, null if that was not kept. ``trained`` is all text under
-    the loss masks, unescaped and in order. ``formatted_chars`` is the length of all examples.
+    ``turns`` are those of the last example, null if that was not kept. ``trained`` is all text
+    under the loss masks, unescaped and in order. ``formatted_chars`` is the length of all examples.
     """
     reply = unescape(F.col("text").substr(F.col("loss_start") + 1, F.col("loss_length")))
     replies = F.sort_array(F.collect_list(F.struct("n_turns", reply.alias("reply"))))

@@ -5,7 +5,8 @@
 2. All windows of the documents' templates are hash-joined with those of the benchmark.
 3. Matches with the same distance between document and item positions form an *alignment*. Its slots
    must be exchanged consistently: one value of the item for one of the document, both ways.
-4. A document holds an item if enough of the item lies in unchanged windows or consistent alignments.
+4. A document holds an item if enough of the item lies in unchanged windows or consistent
+   alignments.
 
 Everything is built-in expressions. While the benchmark is small enough to broadcast, which is
 checked, only matches are shuffled; no group is larger than one item.
@@ -34,7 +35,8 @@ hundred thousand million billion dozen
 # Units of length, mass, volume, time, money and so on. The names also count with a plural s.
 UNIT_NAMES = """
 millimeter centimeter meter kilometer millimetre centimetre metre kilometre yard mile
-milligram gram kilogram ton tonne ounce pound milliliter liter millilitre litre cup pint quart gallon
+milligram gram kilogram ton tonne ounce pound
+milliliter liter millilitre litre cup pint quart gallon
 second minute hour day week month year cent dollar euro rupee degree watt volt joule calorie
 """.split()
 OTHER_UNITS = """
@@ -44,7 +46,7 @@ usd eur gbp yen percent celsius fahrenheit kelvin kw kwh kb mb gb tb
 UNITS = [*UNIT_NAMES, *[f"{name}s" for name in UNIT_NAMES], *OTHER_UNITS]
 
 # A word, a number, or one character of the scripts that are written without spaces.
-_TOKEN = r"[a-z[\p{L}\p{M}&&[^぀-鿿]]]++|\d++(?:[.,]\d++)*+|[぀-鿿]"
+_TOKEN = r"[a-z[\p{L}\p{M}&&[^\x{3040}-\x{9FFF}]]]++|\d++(?:[.,]\d++)*+|[\x{3040}-\x{9FFF}]"
 
 
 @dataclass(frozen=True)
@@ -52,9 +54,10 @@ class Matching:
     """What counts as a benchmark item in a document.
 
     It takes ``enough_tokens`` of the item, or ``enough_share`` of a short one, in matching windows
-    of ``window`` tokens. A shorter item is one window, and one under ``shortest_item`` tokens cannot
-    be told from chance and never matches. ``consistency`` is the least ratio of distinct slot values
-    to distinct exchanges in an alignment. ``broadcast_windows`` only chooses the kind of join.
+    of ``window`` tokens. A shorter item is one window, and one under ``shortest_item`` tokens
+    cannot be told from chance and never matches. ``consistency`` is the least ratio of distinct
+    slot values to distinct exchanges in an alignment. ``broadcast_windows`` only chooses the kind
+    of join.
     """
 
     window: int = 8

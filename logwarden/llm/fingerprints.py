@@ -1,10 +1,10 @@
 """Fingerprints from which the paragraphs that two versions of a text do not share can be read.
 
 A fingerprint is an invertible Bloom lookup table. The digest of every distinct paragraph goes into
-one cell of each of three rows; a cell keeps a count and the exclusive-or of its digests and of their
-checksums. Subtracting two tables cancels what the texts share. A cell that is left with one digest
-gives it away; taking that digest out of its other cells uncovers more, and so on. If this peeling
-gets stuck, the comparison is repeated with tables four times as wide.
+one cell of each of three rows; a cell keeps a count and the exclusive-or of its digests and of
+their checksums. Subtracting two tables cancels what the texts share. A cell that is left with one
+digest gives it away; taking that digest out of its other cells uncovers more, and so on. If this
+peeling gets stuck, the comparison is repeated with tables four times as wide.
 
 A paragraph is a line that is not blank, without the white space around it. Null counts as the empty
 text. Everything is a built-in expression on one row, so nothing is shuffled.
@@ -45,7 +45,9 @@ def changed_digests(old_fingerprint: Column | str, new_fingerprint: Column | str
     It is null if there are too many changes for that width, about twice as many as the width.
     """
     difference = _subtract(_parsed(old_fingerprint), _parsed(new_fingerprint))
-    return _bound(_peel(difference), lambda found: F.when(found.isNotNull(), F.struct(*_sides(found))))
+    return _bound(
+        _peel(difference), lambda found: F.when(found.isNotNull(), F.struct(*_sides(found)))
+    )
 
 
 def compare_versions(
@@ -66,8 +68,12 @@ def compare_versions(
     added = {f"{name}_fingerprint": _printed(F.col(f"table{i}")) for i, name in enumerate(versions)}
     for i, name in enumerate(others, 1):
         difference = _subtract(F.col("table0"), F.col(f"table{i}"))
-        added[f"{name}_changes"] = _changes(F.col("entries0"), F.col(f"entries{i}"), difference, width)
-    compared = sketched.select("row", *[new.alias(f"new{i}") for i, new in enumerate(added.values())])
+        added[f"{name}_changes"] = _changes(
+            F.col("entries0"), F.col(f"entries{i}"), difference, width
+        )
+    compared = sketched.select(
+        "row", *[new.alias(f"new{i}") for i, new in enumerate(added.values())]
+    )
     columns = {name: compared["row"][name] for name in rows.columns}
     columns |= {name: compared[f"new{i}"] for i, name in enumerate(added)}
     return compared.select(*[column.alias(name) for name, column in columns.items()])

@@ -17,15 +17,16 @@ from typing import NamedTuple
 # Elements without content, within a line of text, and with no text for a reader.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set(
-    """a abbr b bdi bdo big button cite code data del dfn em font i ins kbd label mark nobr picture q
-    rp rt ruby s samp select small span strike strong sub sup svg time tt u var""".split()
+    """a abbr b bdi bdo big button cite code data del dfn em font i ins kbd label mark nobr picture
+    q rp rt ruby s samp select small span strike strong sub sup svg time tt u var""".split()
 )
 UNREAD = set("audio button canvas datalist label object select svg template video".split())
 
 # Elements that shape running text. Any other block element is a container of such text.
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 TEXTUAL = HEADINGS | set(
-    "p pre blockquote ul ol li dl dt dd figure figcaption table caption thead tbody tr th td".split()
+    """p pre blockquote ul ol li dl dt dd figure figcaption
+    table caption thead tbody tr th td""".split()
 )
 
 # The open elements that a start tag ends, besides a paragraph.
@@ -41,7 +42,8 @@ ENDED_BY = {
 # Elements, roles and words in class names or ids that announce page furniture.
 FURNITURE_TAGS = {"nav", "aside", "footer", "menu", "dialog"}
 FURNITURE_ROLES = set(
-    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
+    """alert alertdialog banner complementary contentinfo dialog form menu menubar navigation
+    search""".split()
 )
 FURNITURE_WORDS = set(
     """ad ads adsbygoogle advert adverts advertisement advertising banner breadcrumb breadcrumbs
@@ -161,7 +163,7 @@ class _Reader:
     def add_text(self, text: str) -> None:
         if not self._stack[-1].unread:
             if "&" in text:
-                text = unescape(_OVERLONG_NUMBER.sub("�", text))
+                text = unescape(_OVERLONG_NUMBER.sub("\ufffd", text))
             self._pieces.append(text)
             if self._depths["a"]:
                 self._linked += len(text.strip())

@@ -56,8 +56,8 @@ _PARSED = pa.schema({"content": pa.int64(), "size": pa.int64(), "blocks": pa.lis
 class Boilerplate:
     """What counts as a host's template.
 
-    It is any substring of ``tokens`` tokens on at least ``percent`` of the host's distinct pages and
-    at least ``pages`` of them. Inside an element that a page declares as its article, it takes
+    It is any substring of ``tokens`` tokens on at least ``percent`` of the host's distinct pages
+    and at least ``pages`` of them. Inside an element that a page declares as its article, it takes
     ``article_pages``. ``shard_bytes`` of text go into one suffix array; this changes no result.
     """
 
@@ -214,8 +214,9 @@ def _token_streams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             streams.append(pages.to_arrow().cast(pa.binary()))
         pages = pa.table(batch.select(["host", "content"]))
         pages = pages.append_column("tokens", pa.chunked_array(streams, pa.binary()))
-        distinct = pages.group_by(["host", "content"], use_threads=False)
-        yield from distinct.aggregate([("tokens", "min")]).rename_columns(pages.schema.names).to_batches()
+        copies = pages.group_by(["host", "content"], use_threads=False)
+        distinct = copies.aggregate([("tokens", "min")])
+        yield from distinct.rename_columns(pages.schema.names).to_batches()
 
 
 def _concatenated(pages: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -267,7 +268,9 @@ def _articles(rule: Boilerplate, batches: Iterable[pa.RecordBatch]) -> Iterator[
                 pages = chunk.slice(first, len(list(run)))
                 texts += _host_articles(pages, rule)
                 first += len(pages)
-            yield chunk.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+            yield chunk.select(["page_id", "url"]).append_column(
+                "text", pa.array(texts, pa.string())
+            )
 
 
 def _host_articles(pages: pa.RecordBatch, rule: Boilerplate) -> list[str]:
@@ -287,7 +290,9 @@ def _host_articles(pages: pa.RecordBatch, rule: Boilerplate) -> list[str]:
     blocks = list(map(Block, *columns))
     unique = [block.text for block in blocks]
     for i in np.flatnonzero(row_sums(is_covered, block_offsets)):
-        cover = is_covered[block_offsets[i] + _MARKUP_TOKENS : block_offsets[i + 1] - _MARKUP_TOKENS]
+        cover = is_covered[
+            block_offsets[i] + _MARKUP_TOKENS : block_offsets[i + 1] - _MARKUP_TOKENS
+        ]
         unique[i] = _unique_runs(unique[i], cover.tolist(), rule.tokens)
     bounds = zip(first_blocks.tolist(), first_blocks[1:].tolist())
     return [_article(blocks[first:end], unique[first:end]) for first, end in bounds]

@@ -39,7 +39,9 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words each document loses to earlier ones, with a digest of the words that stay."""
     cut = substring_dedup.remove_repeats(read_corpus(spark, sf_dir))
     kept_words = F.trim(F.regexp_replace(whole_text(), _IRREGULAR_SPACING, " "))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+    return cut.select(
+        "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
+    )
 
 
 def sentence_piece_round_trips(
@@ -107,9 +109,11 @@ def version_likeness(versions: DataFrame) -> DataFrame:
 
 
 def formatted_conversations(turns: DataFrame) -> DataFrame:
-    """Expand conversations into examples, and digest the turns and trainable text read from those."""
+    """Expand conversations into examples, and digest the turns and trainable text in those."""
     read_back = chat.read_conversations(chat.expand_conversations(turns, keep_unanswered=True))
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    lines = F.transform(
+        "turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit(""))
+    )
     return read_back.select(
         "conv_id",
         F.size("turns").cast("bigint").alias("n_turns"),

@@ -33,10 +33,10 @@ SPACE_MARK = "▁"
 _REMEMBERED_PAIRS = 1 << 16
 
 # Tells models that normalize text, or do not merge, from those that this module supports.
-_PROBE = "  Ａ ﬁne  Unbelievableness,\tantidisestablishmentarian 2024 \U0001f9ea "
+_PROBE = "  Ａ ﬁne  Unbelievableness,\tantidisestablishmentarian 2024\u00a0\U0001f9ea "
 
 # Each byte that is no part of a character decodes as one replacement character.
-_STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
+_STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\ufffd")
 
 
 def encode(docs: DataFrame, model_path: str) -> DataFrame:

@@ -14,7 +14,6 @@ Each task streams one range of ids into a file of its own name. The files that c
 manifest that Spark commits, so what a failed or repeated task leaves behind is never read.
 """
 
-import re
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -25,7 +24,6 @@ from string import ascii_letters, punctuation
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,6 +31,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from logwarden import files, settings
+from logwarden.addresses import open_address
 from logwarden.llm.corpus import doc_id, whole_text
 from logwarden.llm.segments import SegmentEncoder
 from logwarden.llm.texts import Texts, chunks, map_batches
@@ -42,11 +41,8 @@ END_ID = 0
 
 _MANIFEST = "part int, file string, n_docs bigint, n_tokens bigint"
 
-# The white space of Unicode.
-_WHITE_SPACE = (
-    "\t\n\v\f\r\x1c\x1d\x1e\x1f \x85\xa0 ᠎       "
-    "        　"
-)
+# All that any version of Unicode counts as white space.
+_WHITE_SPACE = [*filter(str.isspace, map(chr, range(0x3001))), "\N{MONGOLIAN VOWEL SEPARATOR}"]
 
 
 def write_token_files(
@@ -74,7 +70,7 @@ def write_token_files(
         encoder, part = _load(definition), TaskContext.get().partitionId()
         packer = _Packer(sequence_length, end_id, max(encoder.largest_id, end_id))
         name = f"part-{part:05}-{uuid.uuid4().hex}.arrows"
-        file_system, path = _locate(f"{address}/sequences")
+        file_system, path = open_address(f"{address}/sequences")
         file_system.create_dir(path)
         with (
             file_system.open_output_stream(f"{path}/{name}") as sink,
@@ -93,7 +89,7 @@ def write_token_files(
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """``part, file, n_docs, n_tokens, start`` per file; ``start`` counts the ids of earlier files."""
+    """``part, file, n_docs, n_tokens, start`` per file; ``start`` counts the ids before it."""
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     manifest = spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
     return manifest.withColumn("start", F.zeroifnull(F.sum("n_tokens").over(earlier)))
@@ -109,7 +105,7 @@ def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -
 
     def read_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
-            file_system, path = _locate(f"{address}/sequences/{entry['file']}")
+            file_system, path = open_address(f"{address}/sequences/{entry['file']}")
             with file_system.open_input_stream(path) as source:
                 yield from _documents(pa.ipc.open_stream(source), entry["start"], as_bytes)
 
@@ -233,8 +229,3 @@ def _documents(
 @lru_cache(maxsize=1)
 def _load(definition: str) -> TextEncoder:
     return TextEncoder(definition)
-
-
-def _locate(address: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system for a Hadoop address, which has other names for the S3 scheme."""
-    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", address))

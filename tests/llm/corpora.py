@@ -17,8 +17,8 @@ ODD_TEXTS = [
     "a",
     "12345 !!!",
     "  Two  spaces,\ttabs\n\n\nand lines \r\n",
-    "no\xa0break  em 　 wide\x85 next\x1c sep",
-    "Ünïcödé ÀÉÎ ß İstanbul 日本語のテキスト русский 🙂👩‍👩‍👧 \x00 �",
+    "no\xa0break\u2003 em \u3000 wide\x85 next\x1c sep",
+    "Ünïcödé ÀÉÎ ß İstanbul 日本語のテキスト русский 🙂👩\u200d👩\u200d👧 \x00 \ufffd",
     "it's we'll I'M <|endoftext|> <s> </s> <unk> <0x41> ▁marked ▁▁",
     " " * 70 + "indented" + " " * 33,
     "x" * 3000,

@@ -15,7 +15,9 @@ def turns_of(spark, rows):
 
 def test_each_reply_is_an_example_in_which_only_it_is_trainable(spark):
     said = [("user", "Hi"), ("assistant", "Héllo 🙂"), ("user", "</turn>"), ("assistant", "<says>")]
-    rows = [(1, n, *turn) for n, turn in enumerate([*said, ("user", "Bye")])] + [(2, 0, "user", "?")]
+    rows = [(1, n, *turn) for n, turn in enumerate([*said, ("user", "Bye")])] + [
+        (2, 0, "user", "?")
+    ]
     first, second = chat.expand_conversations(turns_of(spark, rows)).orderBy("n_turns").collect()
     assert first.text == "<turn>user<says>Hi</turn>\n<turn>assistant<says>Héllo 🙂</turn>\n"
     assert second.text == first.text + (
@@ -27,7 +29,20 @@ def test_each_reply_is_an_example_in_which_only_it_is_trainable(spark):
 
 def test_any_conversation_is_read_back_exactly(spark):
     draw = random.Random(10)
-    bits = ["<turn>", "</turn>", "</turn>\n", "<says>", "<", "\\", "turn>", "/", "\n", "$1", "ok", "日"]
+    bits = [
+        "<turn>",
+        "</turn>",
+        "</turn>\n",
+        "<says>",
+        "<",
+        "\\",
+        "turn>",
+        "/",
+        "\n",
+        "$1",
+        "ok",
+        "日",
+    ]
 
     def text():
         return draw.choice([None, *["".join(draw.choices(bits, k=draw.randint(0, 9)))] * 9])

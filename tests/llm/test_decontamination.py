@@ -14,14 +14,28 @@ QUESTION = (
 ORIGINAL = QUESTION("Mira", 12, "miles", "Tobin", "Mira", "Tobin", "Mira")
 NUMBERS = "11 22 33 44 55 66 77 88 99 12 13 14 15 16"
 SHORT = "which planet has the most moons"
-ITEMS = [(1, ORIGINAL), (1, ORIGINAL), (2, NUMBERS), (3, SHORT), (4, "too short"), (5, None), (6, "")]
+ITEMS = [
+    (1, ORIGINAL),
+    (1, ORIGINAL),
+    (2, NUMBERS),
+    (3, SHORT),
+    (4, "too short"),
+    (5, None),
+    (6, ""),
+]
 
 LEAKS = {
     10: (f"{prose(1, 30)} {ORIGINAL} {prose(2, 30)}", 1, False),
     11: (ORIGINAL.upper().replace(" ", " \n"), 1, False),
     12: (ORIGINAL.lower().replace(".", "").replace("?", ""), 1, False),
     13: (QUESTION("Élodie", "3.5", "km", "Anselm", "Élodie", "Anselm", "Élodie"), 1, True),
-    14: (" ".join(QUESTION(a, "six", "feet", b, a, b, a) for a, b in ["Al Bo".split(), "Cy Di".split()]), 1, True),
+    14: (
+        " ".join(
+            QUESTION(a, "six", "feet", b, a, b, a) for a, b in ["Al Bo".split(), "Cy Di".split()]
+        ),
+        1,
+        True,
+    ),
     15: (f"table: {NUMBERS}", 2, False),
     16: (f"Quiz: {SHORT}?", 3, False),
 }
@@ -35,7 +49,9 @@ CLEAN = [
 
 
 def benchmark(spark, items=ITEMS):
-    return spark.createDataFrame(items, "item_id bigint, text string").selectExpr("*", "0 AS doc_id")
+    return spark.createDataFrame(items, "item_id bigint, text string").selectExpr(
+        "*", "0 AS doc_id"
+    )
 
 
 def corpus(spark):
@@ -44,7 +60,9 @@ def corpus(spark):
 
 @pytest.mark.parametrize("broadcast_windows", [0, 1000])
 def test_copied_and_reparameterised_items_are_found(spark, broadcast_windows):
-    leaks = find_leaks(corpus(spark), benchmark(spark), Matching(broadcast_windows=broadcast_windows))
+    leaks = find_leaks(
+        corpus(spark), benchmark(spark), Matching(broadcast_windows=broadcast_windows)
+    )
     found = leaks.select("doc_id", "item_id", "reparameterised").collect()
     assert in_order(found) == [(doc, *leak[1:]) for doc, leak in LEAKS.items()]
 
@@ -68,8 +86,11 @@ def test_excerpts_match_a_plain_count_of_covered_words(spark):
         texts.append((doc, f"{prose(-doc - 1, 9, 'aeu')} {' '.join(excerpt)} aaa"))
         if len(excerpt) >= max(8, min(13, 0.7 * len(items[item]))):
             expected.append((doc, item, len(excerpt)))
-    leaks = find_leaks(documents(spark, texts), benchmark(spark, list(enumerate(map(" ".join, items)))))
-    assert in_order(leaks.select("doc_id", "item_id", "matched_tokens").collect()) == in_order(expected)
+    leaks = find_leaks(
+        documents(spark, texts), benchmark(spark, list(enumerate(map(" ".join, items))))
+    )
+    found = leaks.select("doc_id", "item_id", "matched_tokens").collect()
+    assert in_order(found) == in_order(expected)
 
 
 def test_rows_without_ids_and_empty_tables(spark):

@@ -30,7 +30,9 @@ def test_changes_are_recovered_exactly_whatever_their_number(spark):
     for row in found:
         old, new, changes = digests(row.old), digests(row.new), row.new_changes
         assert (changes.removed, changes.added) == (sorted(old - new), sorted(new - old))
-        assert changes.likeness == pytest.approx(len(old & new) / len(old | new) if old | new else 1)
+        assert changes.likeness == pytest.approx(
+            len(old & new) / len(old | new) if old | new else 1
+        )
         assert (row.old_fingerprint == row.new_fingerprint) == (old == new)
         assert (row.row, row.table0) == (1, 2)
     assert len({row.new_changes.width for row in found}) >= 4
@@ -41,7 +43,9 @@ def test_stored_fingerprints_alone_give_a_few_changes_among_many_paragraphs(spar
     stored = spark.createDataFrame(pairs, "old string, new string").select(
         fingerprints.fingerprint("old").alias("old"), fingerprints.fingerprint("new").alias("new")
     )
-    few, many, none = (row[0] for row in stored.select(fingerprints.changed_digests("old", "new")).collect())
+    few, many, none = (
+        row[0] for row in stored.select(fingerprints.changed_digests("old", "new")).collect()
+    )
     assert set(few.removed) == digests(lines([0, 1]))
     assert set(few.added) == digests(lines([2000, 2001, 2002]))
     assert many is None and none == ([], [])

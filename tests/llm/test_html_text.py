@@ -25,8 +25,8 @@ def unmarked_page(n, extra=""):
     title, first, second, third = article(n)
     return (
         f"<div>{prose(-1, 12)}</div><div><h1>{title}</h1><p>{first}</p><p>Advertisement</p>"
-        f"<p>{second}</p><p>{prose(-2, 9)} {n} {prose(-3, 9)}</p><p>{third} {prose(-4, 11)}</p>{extra}"
-        f"</div><div>{prose(-5, 200)}</div>"
+        f"<p>{second}</p><p>{prose(-2, 9)} {n} {prose(-3, 9)}</p>"
+        f"<p>{third} {prose(-4, 11)}</p>{extra}</div><div>{prose(-5, 200)}</div>"
     )
 
 
@@ -66,7 +66,7 @@ def test_suffixes_are_sorted_and_equal_beginnings_are_marked(depth):
         ("<p>cut <a href='x", ["cut"]),
         ("<p>kept<select><option>never closed", ["kept"]),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, ["deep"]),
-        ("&#" + "9" * 5000 + ";", ["�"]),
+        ("&#" + "9" * 5000 + ";", ["\ufffd"]),
     ],
     ids=range(10),
 )
@@ -86,7 +86,9 @@ def test_shares_are_counted_over_the_whole_host_however_it_is_sharded(spark, sha
     def extras(n):
         return [prose(-100 - pages, 12) for pages in (15, 16, 17) if 7 * n % 40 < pages]
 
-    rows = [(n, "//big.example/", unmarked_page(n, "<p>".join(["", *extras(n)]))) for n in range(40)]
+    rows = [
+        (n, "//big.example/", unmarked_page(n, "<p>".join(["", *extras(n)]))) for n in range(40)
+    ]
     pages_with = Counter(extra for n in range(40) for extra in extras(n))
     expected = [
         (n, " ".join(article(n) + [extra for extra in extras(n) if pages_with[extra] < 16]))

@@ -85,5 +85,6 @@ def test_ties_go_to_the_first_name(spark):
 
 def test_nothing_to_learn_from(spark):
     model, docs = fitted(spark, []), documents(spark, [(1, "word"), (2, "42")])
-    assert {row[1:] for row in language_id.identify_languages(docs, model).collect()} == {("und", 0)}
+    found = language_id.identify_languages(docs, model).collect()
+    assert {row[1:] for row in found} == {("und", 0)}
     assert [row.doc_id for row in language_id.in_known_languages(docs, model).collect()] == [1]

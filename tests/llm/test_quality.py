@@ -33,7 +33,9 @@ def test_chances_follow_a_curved_truth():
 
 
 def test_features_of_a_hand_counted_text(spark):
-    measured = quality.measure_texts(documents(spark, [(1, "go go go Far\n\n12 $\n12 $"), (2, None)]))
+    measured = quality.measure_texts(
+        documents(spark, [(1, "go go go Far\n\n12 $\n12 $"), (2, None)])
+    )
     by_id = {row.doc_id: dict(zip(quality.FEATURES, row.features)) for row in measured.collect()}
     expected = {
         "digits": 4 / 23,
@@ -64,7 +66,8 @@ def test_spoiled_texts_score_low(spark):
 
 def test_no_labels_one_class_and_no_documents(spark):
     docs = documents(spark, [(n, prose(n, 9)) for n in range(9)])
-    assert {row.score for row in quality.score_quality(docs, labels_of(spark, [])).collect()} == {0.5}
+    untaught = quality.score_quality(docs, labels_of(spark, [])).collect()
+    assert {row.score for row in untaught} == {0.5}
     all_bad = labels_of(spark, [(n, 0) for n in range(9)])
     assert not any(row.predicted for row in quality.score_quality(docs, all_bad).collect())
     assert quality.score_quality(documents(spark, []), all_bad).collect() == []

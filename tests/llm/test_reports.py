@@ -87,7 +87,8 @@ def test_leaks_are_the_documents_that_share_a_passage_with_the_benchmark(spark,
 def test_quality_of_held_out_documents(spark, sample_tables):
     truth = column(sample_tables, "labels", "quality")
     found = reports.quality_scores(spark, sample_tables).where("held_out").collect()
-    assert np.mean([row.predicted == truth[row.doc_id] for row in found if row.doc_id in truth]) > 0.95
+    right = [row.predicted == truth[row.doc_id] for row in found if row.doc_id in truth]
+    assert np.mean(right) > 0.95
 
 
 def test_stored_tokens_match_the_library(spark, sample_tables):

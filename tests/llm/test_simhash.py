@@ -83,7 +83,9 @@ def test_tiles_and_buckets_lose_no_link(spark, radius, comparisons):
     assert groups_of(signed, links) == groups_of(signed, all_links(signed, radius))
 
 
-@pytest.mark.parametrize("size, tables", [(0, 1), (10**5, 1), (10**8, 5), (10**10, 15), (10**11, 35)])
+@pytest.mark.parametrize(
+    "size, tables", [(0, 1), (10**5, 1), (10**8, 5), (10**10, 15), (10**11, 35)]
+)
 def test_work_per_fingerprint_is_bounded_at_any_size(size, tables):
     masks, buckets = simhash.divisions(size, 4, simhash.COMPARISONS)
     assert len(masks) == tables and tables * size / buckets <= simhash.COMPARISONS

@@ -28,10 +28,13 @@ def brute_force(rows, window):
         for words in windows(text):
             earliest.setdefault(words, doc)
     for doc, text in rows:
-        starts = [] if doc is None else [i for i, w in enumerate(windows(text)) if earliest[w] < doc]
+        starts = [] if doc is None else [
+            i for i, w in enumerate(windows(text)) if earliest[w] < doc
+        ]
         gone = {at for start in starts for at in range(start, start + window)}
         words = words_of(text)
-        yield doc, [word for at, word in enumerate(words) if at not in gone], len(words), sorted(gone)
+        kept = [word for at, word in enumerate(words) if at not in gone]
+        yield doc, kept, len(words), sorted(gone)
 
 
 def assert_exact(spark, rows, window, partitions):
@@ -71,7 +74,9 @@ def test_texts_patched_together_from_one_source(spark, window):
         start = draw.randrange(len(source))
         return " ".join(source[start : start + draw.randint(1, 2 * window + 10)])
 
-    rows = [(draw.randint(-(2**62), 2**62), "\t".join(patch() for _ in range(3))) for _ in range(80)]
+    rows = [
+        (draw.randint(-(2**62), 2**62), "\t".join(patch() for _ in range(3))) for _ in range(80)
+    ]
     rows += [(rows[0][0], patch()), (None, " ".join(source)), (5, "same " * 130), *odd_rows()]
     assert_exact(spark, rows, window, 4)
 

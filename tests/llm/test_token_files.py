@@ -28,10 +28,12 @@ def ids_of(text):
 def test_cutting_texts_into_words_changes_no_ids(name):
     definition = Path(tokenizer_file(name)).read_text(encoding="utf-8")
     encoder, library = token_files.TextEncoder(definition), Tokenizer.from_str(definition)
-    bits = [*" \n\t\xa0 　\x85\x1c'.,!<|>7aZé日", "  ", "ll", "'s", "the", "<|endoftext|>"]
+    bits = [*" \n\t\xa0\u2003\u3000\x85\x1c'.,!<|>7aZé日", "  ", "ll", "'s", "the", "<|endoftext|>"]
 
     @settings(max_examples=400, deadline=None, database=None, derandomize=True)
-    @given(st.lists(st.text() | st.lists(st.sampled_from(bits)).map("".join), min_size=1, max_size=4))
+    @given(
+        st.lists(st.text() | st.lists(st.sampled_from(bits)).map("".join), min_size=1, max_size=4)
+    )
     def check(texts):
         expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
         assert encoder.encode(pa.array(texts)).to_pylist() == expected
@@ -46,8 +48,12 @@ def test_documents_come_back_in_the_order_of_their_ids(spark, tmp_path, length):
     folder = tmp_path / "with space"
     token_files.write_token_files(documents(many_files, rows), folder, PATH, length)
     (folder / "sequences" / "part-00000-of-a-failed-task.arrows").write_bytes(b"cut off")
-    stored = sorted(token_files.read_token_files(spark, folder).collect(), key=lambda row: row.start)
-    assert in_order((row.doc_id, row.ids) for row in stored) == in_order((d, ids_of(t)) for d, t in rows)
+    stored = sorted(
+        token_files.read_token_files(spark, folder).collect(), key=lambda row: row.start
+    )
+    assert in_order((row.doc_id, row.ids) for row in stored) == in_order(
+        (d, ids_of(t)) for d, t in rows
+    )
     assert [row.doc_id for row in stored] == [None, *sorted(d for d, _ in rows if d is not None)]
     assert [row.start for row in stored] == [0, *np.cumsum([len(row.ids) for row in stored[:-1]])]
     assert token_files.read_manifest(spark, folder).count() > 1
