@@ -23,6 +23,9 @@ DELETED = "_deleted"
 # Hours share a partition after so many, which bounds the size of a table's records.
 HOUR_SLOTS = 1024
 
+# Chooses some rows of a table, treating all versions of a row alike.
+Keep = Callable[[DataFrame], DataFrame]
+
 _PART = "part"
 
 
@@ -59,6 +62,10 @@ def hour_slots(time: str) -> Column:
     return F.expr(f"pmod({time} DIV {HOUR}, {HOUR_SLOTS})")
 
 
+def _all(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 class KeyedTable:
     """A table with one row per ``keys`` and one writer at a time; without keys it only grows.
 
@@ -111,8 +118,11 @@ class KeyedTable:
         """The rows of the newest version."""
         return self._rows(self._newest())
 
-    def during(self, *spans: Span, time: str | None = None) -> DataFrame:
-        """The rows whose ``time``, by default the first, lies in one of the ``spans``."""
+    def during(self, *spans: Span, time: str | None = None, keep: Keep = _all) -> DataFrame:
+        """The rows whose ``time``, by default the first, lies in one of the ``spans``.
+
+        ``keep`` narrows them further before their versions are merged, and so before any shuffle.
+        """
         version, time = self._newest(), time or self.times[0]
 
         def overlaps(folder: str) -> bool:
@@ -122,7 +132,7 @@ class KeyedTable:
         partitions = {part: path for part, path in version.partitions.items() if overlaps(path)}
         unmerged = list(filter(overlaps, version.unmerged))
         pruned = replace(version, partitions=partitions, unmerged=unmerged)
-        return self._rows(pruned, within(time, spans))
+        return self._rows(pruned, lambda rows: keep(rows.where(within(time, spans))))
 
     def differences(self, old: DataFrame, new: DataFrame) -> DataFrame:
         """The change that turns the rows ``old`` into the rows ``new``."""
@@ -167,23 +177,21 @@ class KeyedTable:
             new = self._with_unmerged(old, changes, given if delete is None else delete)
             if len(new.unmerged) <= settings.MAX_UNMERGED_UPSERTS.of(self.spark):
                 return new
-            return self._with_rows(new, new.untouched, self._merged(new, F.lit(True)))
+            return self._with_rows(new, new.untouched, self._merged(new))
 
         self._commit(apply, batch_id, marks)
 
-    def _rows(self, version: _Version, wanted: Column | None = None) -> DataFrame:
-        wanted = F.lit(True) if wanted is None else wanted
+    def _rows(self, version: _Version, keep: Keep = _all) -> DataFrame:
         if not version.unmerged:
-            return self._scan(version.folders, self._schema).where(wanted)
-        untouched = self._scan(version.untouched.values(), self._schema).where(wanted)
-        return untouched.unionByName(self._merged(version, wanted))
+            return self._scan(version.folders, self._schema, keep)
+        untouched = self._scan(version.untouched.values(), self._schema, keep)
+        return untouched.unionByName(self._merged(version, keep))
 
-    def _merged(self, version: _Version, wanted: Column) -> DataFrame:
+    def _merged(self, version: _Version, keep: Keep = _all) -> DataFrame:
         """The current rows of the partitions that unmerged upserts touch."""
         touched = [folder for part, folder in version.partitions.items() if part in version.touch]
-        stored = self._scan(touched, self._schema).where(wanted)
-        fresh = self._scan(version.unmerged, f"{self._schema}, {DELETED} boolean, _turn int")
-        fresh, several = fresh.where(wanted), len(version.unmerged) > 1
+        stored, several = self._scan(touched, self._schema, keep), len(version.unmerged) > 1
+        fresh = self._scan(version.unmerged, f"{self._schema}, {DELETED} boolean, _turn int", keep)
         if self._combine or not self._keys:
             rows = stored.unionByName(fresh.select(*stored.columns))
             return self._combine(rows) if self._combine and (touched or several) else rows
@@ -228,9 +236,9 @@ class KeyedTable:
                 spans[written[part]] = dict(zip(self.times, found))
         return replace(old, partitions={**kept, **written}, unmerged=(), touch=(), spans=spans)
 
-    def _scan(self, folders: Iterable[str], schema: str) -> DataFrame:
+    def _scan(self, folders: Iterable[str], schema: str, keep: Keep = _all) -> DataFrame:
         paths = [f"{self._path}/{folder}" for folder in folders]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else self._empty
+        return keep(self.spark.read.schema(schema).parquet(*paths)) if paths else self._empty
 
     def _new_folder(self) -> files.NewFolder:
         folder = files.NewFolder(self.spark, self._path, "data")

@@ -54,12 +54,13 @@ def login_dedup_stream(
         stored = table.read()
         if not table.is_blank:
             fresh = materialize(fresh)
-            nearby = table.during(*spans_of(fresh, "login_time")).withColumn("login", login)
-            stored = nearby.join(
-                fresh.select(login.alias("login")).distinct(), "login", "left_semi"
+            wanted = fresh.select(login.alias("login")).distinct()
+            stored = table.during(
+                *spans_of(fresh, "login_time"),
+                keep=lambda rows: rows.join(wanted, login == F.col("login"), "left_semi"),
             )
         firsts = (
-            fresh.unionByName(stored.drop("login"))
+            fresh.unionByName(stored)
             .groupBy(*LOGIN_COLUMNS, "login_time", timeless_id)
             .agg(F.min(F.struct("arrived_at", "msg_id")).alias("first"))
         )

@@ -52,7 +52,7 @@ class Revision:
 
     def read(self, table: KeyedTable, time: str, last: int = FOREVER) -> DataFrame:
         """The rows of ``table`` that :meth:`keep` leaves, up to the time ``last``."""
-        return self.keep(table.during((self.first, last), time=time), time)
+        return table.during((self.first, last), time=time, keep=lambda rows: self.keep(rows, time))
 
 
 class RunHistory:

@@ -37,7 +37,9 @@ class Stretches:
             (first - (before + 1) * self.width, last + (after + 1) * self.width)
             for first, last in self._spans
         ]
-        return self.keep(table.during(*spans), table.times[0], before, after)
+        return table.during(
+            *spans, keep=lambda rows: self.keep(rows, table.times[0], before, after)
+        )
 
     def keep(self, others: DataFrame, time: str, before: int = 0, after: int = 0) -> DataFrame:
         """The ``others`` whose key and ``time`` lie in these stretches."""
