@@ -6,6 +6,7 @@ It takes time in proportion to the page, however deeply that is nested.
 
 import re
 import zlib
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from dataclasses import dataclass
 from enum import Enum, auto
@@ -22,11 +23,11 @@ INLINE = set(
 )
 UNREAD = set("audio button canvas datalist label object select svg template video".split())
 
-# Elements that shape running text. Any other block element is a container of such text.
+# Elements that shape running text. Any other block element is a container of such text, and so is a
+# table cell, which may be a column of the page.
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 TEXTUAL = HEADINGS | set(
-    """p pre blockquote ul ol li dl dt dd figure figcaption
-    table caption thead tbody tr th td""".split()
+    "p pre blockquote ul ol li dl dt dd figure figcaption table caption thead tbody tr th".split()
 )
 
 # The open elements that a start tag ends, besides a paragraph.
@@ -283,17 +284,23 @@ def _announced_furniture(runs: list[_Run], elements: list[tuple[_Element, _Role]
     """Which runs are in furniture, or outside the main element of a page that has one.
 
     A form or a name is only a hint. It does not count for a wrapper, which holds most of the page's
-    text and its headline.
+    text with its headline or, on a page without one, nearly all of it with a menu or the like.
     """
     prose = [0, *accumulate(len(run.text) - run.linked for run in runs)]
     headlines = [0, *accumulate(run.headline for run in runs)]
+    certain = [element.first for element, role in elements if role is _Role.FURNITURE]
     steps = [0] * (len(runs) + 1)
     for element, role in elements:
-        has_most = 2 * (prose[element.end] - prose[element.first]) > prose[-1]
-        wraps = has_most and headlines[element.end] > headlines[element.first]
+        first, end = element.first, element.end
+        share = (prose[end] - prose[first]) / max(prose[-1], 1)
+        has_headline = headlines[end] > headlines[first]
+        has_furniture = bisect_left(certain, end) > bisect_left(certain, first)
+        wraps = (share > 0.5 and has_headline) or (
+            share > 0.9 and has_furniture and not headlines[-1]
+        )
         if role is _Role.FURNITURE or not wraps:
-            steps[element.first] += 1
-            steps[element.end] -= 1
+            steps[first] += 1
+            steps[end] -= 1
     inside = [depth > 0 for depth in accumulate(steps[:-1])]
     has_main = any(run.element.in_main and not is_in for run, is_in in zip(runs, inside))
     return [

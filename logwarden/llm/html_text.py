@@ -47,6 +47,12 @@ from logwarden.scratch import materialize, materialize_compactly
 # So many tokens stand for the markup on each side of a block.
 _MARKUP_TOKENS = 2
 
+# Text beside the headline counts so many times over, which lets a short article beat its comments.
+_TITLE_BONUS = 4
+
+# With fewer pages in a shard, every substring of a single page would be a candidate.
+_LEAST_SHARD_PAGES = 20
+
 _ARROW_TYPES = {str: pa.string(), int: pa.int64(), bool: pa.bool_()}
 _BLOCK = pa.struct({name: _ARROW_TYPES[kind] for name, kind in Block.__annotations__.items()})
 _PARSED = pa.schema({"content": pa.int64(), "size": pa.int64(), "blocks": pa.list_(_BLOCK)})
@@ -124,13 +130,14 @@ def _templates(parsed: DataFrame, rule: Boilerplate) -> DataFrame:
 
     A template cannot have more of them than the mean page has tokens, divided by the share.
     """
+    needed = F.least((F.sum("size") + 1) / rule.shard_bytes, F.count("*") / _LEAST_SHARD_PAGES)
     hosts = materialize(
         parsed.groupBy("host", "content")
         .agg(F.max("size").alias("size"))
         .groupBy("host")
         .agg(
             F.count("*").alias("host_pages"),
-            F.ceil((F.sum("size") + 1) / rule.shard_bytes).alias("shards"),
+            F.ceil(needed).alias("shards"),
         )
         .where(F.col("host_pages") >= rule.pages)
     )
@@ -311,26 +318,43 @@ def _unique_runs(text: str, cover: list[bool], width: int) -> str:
 
 def _article(blocks: list[Block], unique: list[str]) -> str:
     """The unique runs of a page's article, from its headline to the end of its body."""
-    if body := [i for i, block in enumerate(blocks) if block.declared and not block.furniture]:
-        # An article that is mostly covered is no template, but one of many near copies.
-        if 4 * sum(len(unique[i]) for i in body) < sum(len(blocks[i].text) for i in body):
-            unique = [block.text if block.declared else run for block, run in zip(blocks, unique)]
-    unique = ["" if block.furniture else run for block, run in zip(blocks, unique)]
-    chosen = [i for i in body or _densest_part(blocks, unique) if unique[i]]
-    if chosen and not any(blocks[i].headline for i in chosen):
-        headlines = [i for i in range(chosen[0]) if blocks[i].headline and unique[i]]
-        lead = headlines[-1:] if body or not headlines else range(headlines[-1], chosen[0])
-        chosen = [*lead, *chosen]
-    return " ".join(unique[i] for i in chosen if unique[i])
-
-
-def _densest_part(blocks: list[Block], unique: list[str]) -> range:
-    """The container with the most unique text of its own, through the others of its layout."""
-    sizes = Counter()
-    for block, run in zip(blocks, unique):
-        sizes[block.layout, block.first, block.end] += len(run)
+    whole = ["" if block.furniture else block.text for block in blocks]
+    unique = [text and run for text, run in zip(whole, unique)]
+    declared = [i for i, block in enumerate(blocks) if block.declared and whole[i]]
+    if 4 * sum(map(len, unique)) < 3 * sum(map(len, whole)):
+        # A body that is covered along with its headline is no template, but a near copy.
+        body = declared or _densest_part(blocks, whole)
+        titled = (
+            blocks[i].headline and not unique[i] for i in range(max(body[0] - 2, 0), body[0] + 1)
+        )
+        is_covered = 4 * sum(len(unique[i]) for i in body) < sum(len(whole[i]) for i in body)
+        if is_covered and (declared or any(titled)):
+            return _joined(blocks, whole, body, bool(declared))
+    return _joined(blocks, unique, declared or _densest_part(blocks, unique), bool(declared))
+
+
+def _joined(blocks: list[Block], texts: list[str], body: list[int], is_declared: bool) -> str:
+    """A body's texts after the nearest headline and, unless it is declared, all in between."""
+    if body and not any(blocks[i].headline and texts[i] for i in body):
+        headlines = [i for i in range(body[0]) if blocks[i].headline and texts[i]]
+        lead = headlines[-1:] if is_declared or not headlines else range(headlines[-1], body[0])
+        body = [*lead, *body]
+    return " ".join(texts[i] for i in body if texts[i])
+
+
+def _densest_part(blocks: list[Block], texts: list[str]) -> list[int]:
+    """The container with the most text of its own, through the others of its layout."""
+    sizes, titled = Counter(), set()
+    for block, text in zip(blocks, texts):
+        container = block.layout, block.first, block.end
+        if text:
+            sizes[container] += 0 if block.headline else len(text)
+        if text and block.headline:
+            titled.add(container)
     if not sizes:
-        return range(0)
-    (layout, first, end), _ = sizes.most_common(1)[0]
-    alike = [i for i, block in enumerate(blocks) if block.layout == layout and unique[i]]
-    return range(min([first, *alike]), max([end - 1, *alike]) + 1)
+        return []
+    layout, first, end = max(
+        sizes, key=lambda box: sizes[box] * (_TITLE_BONUS if box in titled else 1)
+    )
+    alike = [i for i, block in enumerate(blocks) if block.layout == layout and texts[i]]
+    return [i for i in range(min(first, alike[0]), max(end, alike[-1] + 1)) if texts[i]]

@@ -105,6 +105,20 @@ def test_copies_and_near_copies_keep_their_article(spark):
     assert extracted(spark, rows) == in_order(enumerate(expected))
 
 
+def test_unlabelled_columns_comments_and_wrappers(spark):
+    title, first, second, third = article(1)
+    body, noise = f"<h1>{title}</h1><p>{first}<p>{second}<p>{third}", prose(-6, 150)
+    menu = "<a href=/>Home</a> <a href=/a>About us</a>"
+    pages = [
+        f"<table><tr><td class=a>{menu}<td class=b>{body}<td class=c>{prose(-7, 30)}</table>",
+        f"<div class=a>{body}</div><div class=b><p>{noise}<p>{noise}</div>",
+        f"<form><nav>{menu}</nav><div>{body.replace('h1', 'h2')}</div></form>",
+    ]
+    rows = [(n, None, html) for n, html in enumerate(pages)]
+    rows += [(n, "//two.example", f"<div class=a>{body}</div>{prose(-n, 9)}") for n in (3, 4)]
+    assert extracted(spark, rows) == [(n, " ".join(article(1))) for n in range(5)]
+
+
 def test_odd_rows(spark):
     long_text = prose(6, 100_000)
     cases = [(1, None, ""), (2, "", ""), (3, "<nav>menu", ""), (None, "bare", "bare")]
