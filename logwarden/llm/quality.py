@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from logwarden.llm.additive_model import AdditiveModel, fit_additive
 from logwarden.llm.corpus import doc_id
 from logwarden.llm.texts import Texts, map_batches, per_text, row_sums, rows_of
-from logwarden.scratch import materialize
+from logwarden.scratch import materialize, materialize_measured
 
 SAMPLE_ROWS = 100_000
 THRESHOLD = 0.3
@@ -61,9 +61,17 @@ def fit_quality(
     ``labels`` has ``doc_id`` and ``quality``. Values other than 0 and 1 are ignored; a document
     with several labels gets their mean.
     """
-    known = labels.where(F.col("quality").isin(0, 1)).groupBy(doc_id())
+    known, counted = materialize_measured(
+        labels.where(F.col("quality").isin(0, 1))
+        .groupBy(doc_id())
+        .agg(F.avg("quality").alias("label"))
+        .join(measured, "doc_id"),
+        size=F.count("*"),
+    )
+    # Thinning first keeps each task's share of the candidates small.
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
     sample = (
-        measured.join(known.agg(F.avg("quality").alias("label")), "doc_id")
+        known.where(draw * counted["size"] <= 2 * sample_rows)
         .orderBy(F.xxhash64("doc_id"), "features")
         .limit(sample_rows)
         .toArrow()
