@@ -153,9 +153,9 @@ def late_warning_corrections(
     table = warning_table(spark, folder)
     if table.is_blank:
         table.upsert(live)
-    # Warnings about logins that are no longer in the log are not for this run to judge.
-    judged = table.read().join(logins, "msg_id", "left_semi")
-    changes = materialize(table.differences(judged, full))
+    # Warnings about logins that are no longer in the log stay as they are.
+    in_log = table.read().join(logins, "msg_id", "left_semi")
+    changes = materialize(table.differences(in_log, full))
     update_flags(Store(spark, f"{folder}/store", publisher), table, changes, DUSK)
     table.upsert(changes)
     return table.differences(live, full).selectExpr(

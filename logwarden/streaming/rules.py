@@ -128,10 +128,8 @@ class RuleAlerts:
         )
 
         def store_alerts() -> None:
-            raised = check_deadlines(runs.timeline, marked, checks).where(
-                f"fire_time <= {last_due}"
-            )
-            alerts = revision.keep(raised, "fire_time").withColumn("msg", alert_message())
+            raised = revision.keep(check_deadlines(runs.timeline, marked, checks), "fire_time")
+            alerts = raised.where(f"fire_time <= {last_due}").withColumn("msg", alert_message())
             self.results.update(batch, self._alerts.differences(old_alerts, alerts))
 
         def store_deadlines() -> None:
@@ -194,12 +192,8 @@ def rule_fanout_stream(
         if batch.sizes["login_rule"]:
             batch.store("login_rule", rules.table)
 
-    topics = {
-        "login_log": login_stream(spark, source, punctual=False).withColumn(
-            "arrival", arrival_ms()
-        ),
-        "login_rule": rule_stream(spark, source),
-    }
+    arrivals = login_stream(spark, source, punctual=False).withColumn("arrival", arrival_ms())
+    topics = {"login_log": arrivals, "login_rule": rule_stream(spark, source)}
     consume(source, topics, apply, folder, run)
     return keyed.read().drop("arrival")
 

@@ -13,7 +13,7 @@ from logwarden.plans.traffic import page_traffic_rollup
 from logwarden.plans.visits import visit_sessions
 from logwarden.sinks.loaded_table import LoadedTable
 from logwarden.sources.formats import parse_requests
-from logwarden.sources.tables import read_table
+from logwarden.sources.tables import read_history, read_table
 from tests.support import MIDNIGHT as T
 from tests.support import (
     login_line,
@@ -119,7 +119,7 @@ def test_compaction_merges_files_drops_replays_and_then_rests(spark, tmp_path):
     stored = set(tmp_path.rglob("*"))
     assert compacted(spark, tmp_path) == [(3, 3, 1, 1), (1, 1, 1, 1), (1, 1, 1, 1)]
     assert set(tmp_path.rglob("*")) == stored
-    assert read_table(spark, tmp_path, "requests").count() == 5
+    assert read_history(spark, tmp_path, "requests", "timest").count() == 5
     table = LoadedTable(spark, tmp_path / "requests.parquet", schemas.REQUESTS)
     assert len(table.superseded_files()) == 4
 
