@@ -17,7 +17,7 @@ from logwarden.plans.ingest import sorted_out
 from logwarden.scratch import output_folder
 from logwarden.sinks.day_table import ALL_DAYS, Days, replace_own_days
 from logwarden.sources.formats import parse_requests
-from logwarden.sources.tables import Source, page_views, read_table
+from logwarden.sources.tables import Source, page_views, read_table, topic_of
 
 TRAILING_HOUR = Windows(size=HOUR, slide=5 * MINUTE)
 FIVE_MINUTES = Windows(size=5 * MINUTE, slide=5 * MINUTE)
@@ -46,7 +46,7 @@ def hot_pages_backfill(
         .select("window_end", "page_rank", "url", "cnt", "window_total")
         .withColumn("event_day", utc_date("window_end"))
     )
-    owned = days.owned(requests, "timest")
+    owned = days.owned(requests, "timest", topic_of(source, "req_log").has_arrivals)
     return replace_own_days(ranked, f"{folder}/rankings", owned, "window_end")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from logwarden.functions.text import field_label, unpadded
 from logwarden.functions.times import HOUR, arrival_ms, floor_to, utc_date
 from logwarden.scratch import materialize, output_folder, save
-from logwarden.sinks.day_table import arrival_day, replace_deliveries
+from logwarden.sinks.day_table import merge_into_days
 from logwarden.sources.formats import (
     REQUEST_LABELS,
     UnreadableLineError,
@@ -60,7 +60,7 @@ def login_log_strict_check(
         stops_load = F.col("msg_id") == error.msg_id
     else:
         logins = strictly_readable(parsed).withColumn("event_day", utc_date("event_time"))
-        replace_deliveries(logins.select("*", arrival_day()), f"{folder}/logins")
+        merge_into_days(logins, f"{folder}/logins", "msg_id")
     return offenders.select("msg_id", "reason", stops_load.alias("stops_load"))
 
 

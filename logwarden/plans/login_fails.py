@@ -23,7 +23,7 @@ from logwarden.plans.ingest import sorted_out
 from logwarden.scratch import output_folder
 from logwarden.sinks.day_table import ALL_DAYS, Days, replace_own_days
 from logwarden.sources.formats import LOGIN_COLUMNS, parse_logins
-from logwarden.sources.tables import Source, read_history, read_table, user_logins
+from logwarden.sources.tables import Source, read_history, read_table, topic_of, user_logins
 
 ADDRESS_FAILS_IN_A_ROW = 5
 
@@ -48,7 +48,7 @@ def login_fail_backfill(
         .where(days.hold(F.col("last_fail_time")))
         .withColumn("event_day", utc_date("last_fail_time"))
     )
-    owned = days.owned(logins, "event_time")
+    owned = days.owned(logins, "event_time", topic_of(source, "login_log").has_arrivals)
     return replace_own_days(warnings, f"{folder}/warnings", owned, "msg_id")
 
 

@@ -25,15 +25,12 @@ def visit_sessions(
     requests = read_table(spark, source, "requests", "user_id", "timest")
     # Visits are found among buckets of time, so no task sorts the requests of a crawler.
     buckets = activity_buckets(requests, ["user_id"], "timest", gap_ms)
-    starts = with_stretch_start(buckets, ["user_id"], gap_ms).select(
-        "user_id", "bucket", "start_time"
-    )
+    starts = with_stretch_start(buckets, ["user_id"], gap_ms)
+    bucket = floor_to("timest", gap_ms).alias("bucket")
     messages = requests.select("user_id", "timest", "msg_id", "req_uri").distinct()
     request = F.struct("timest", "msg_id", "req_uri")
     visits = (
-        skew_join(
-            messages.withColumn("bucket", floor_to("timest", gap_ms)), starts, ["user_id", "bucket"]
-        )
+        skew_join(messages.select("*", bucket), starts, ["user_id", "bucket"])
         .groupBy("user_id", "start_time")
         .agg(
             F.max("timest").alias("end_time"),

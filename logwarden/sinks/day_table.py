@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from logwarden import files
-from logwarden.functions.frames import empty
+from logwarden.functions.frames import empty, stacked
 from logwarden.functions.times import DAY, arrival_ms, day_start, utc_date
 from logwarden.scratch import materialize
 
@@ -40,18 +40,16 @@ class Days:
             inside &= time < day_start(self.last) + DAY
         return inside
 
-    def owned(self, messages: DataFrame, time: str) -> DataFrame:
+    def owned(self, messages: DataFrame, time: str, has_arrivals: bool) -> DataFrame:
         """The days that a run over ``messages`` answers for.
 
         Those are all days of a closed range. Otherwise they are the days of the range on which a
-        message both happened and arrived.
+        message both happened and arrived; without true arrival times, a stray cannot be told.
         """
         if self.first and self.last:
-            starts = messages.sparkSession.range(
-                day_start(self.first), day_start(self.last) + 1, DAY
-            )
-            return starts.select(utc_date("id"))
-        is_own = self.hold(F.col(time)) & (utc_date(time) == arrival_day())
+            first, last = day_start(self.first), day_start(self.last)
+            return messages.sparkSession.range(first, last + 1, DAY).select(utc_date("id"))
+        is_own = self.hold(F.col(time)) & (utc_date(time) == arrival_day()) & has_arrivals
         return messages.where(is_own).select(utc_date(time))
 
 
@@ -72,8 +70,8 @@ def replace_days(rows: DataFrame, path: str) -> DataFrame:
 def replace_own_days(rows: DataFrame, path: str, owned: DataFrame, key: str) -> DataFrame:
     """Like :func:`replace_days`, for ``rows`` that are complete only on the ``owned`` days.
 
-    An owned day without rows is emptied. Any other stored day is replaced only if ``rows`` has
-    every ``key`` that it holds, as when the same log is read again.
+    An owned day without rows is emptied. Any other stored day is replaced only by more rows than it
+    has, which makes it the fragment, or by rows with every ``key`` that it holds.
     """
     spark = rows.sparkSession
     stored = set(files.partition_values(spark, path, "event_day"))
@@ -81,15 +79,32 @@ def replace_own_days(rows: DataFrame, path: str, owned: DataFrame, key: str) ->
         return replace_days(rows, path)
     rows, own, day = materialize(rows), _days_of(owned), F.col("event_day").cast("string")
     fresh = _days_of(rows.select(day))
-    touched = _read(rows, path).where(day.isin(sorted(stored & fresh - own)))
-    if kept := sorted(_days_of(touched.join(rows, key, "left_anti").select(day))):
+    touched = _read(rows, path).where(day.isin(sorted((stored & fresh) - own)))
+    fuller = (
+        stacked(touched.withColumn("gain", F.lit(-1)), rows.withColumn("gain", F.lit(1)))
+        .groupBy("event_day", key)
+        .agg(F.sum("gain").alias("gain"), (F.max("gain") < 0).alias("is_lost"))
+        .groupBy("event_day")
+        .agg(F.expr("sum(gain) <= 0 AND any(is_lost) AS stays"))
+        .where("stays")
+    )
+    if kept := sorted(_days_of(fuller)):
         log.warning("the input has only parts of %s; name these days to redo them", ", ".join(kept))
-    for stale in stored & own - fresh:
+    for stale in (stored & own) - fresh:
         nothing = empty(spark, rows.drop("event_day").schema)
         nothing.write.mode("overwrite").parquet(f"{path}/event_day={stale}")
     return replace_days(rows.where(~day.isin(kept)), path)
 
 
+def merge_into_days(rows: DataFrame, path: str, key: str) -> DataFrame:
+    """Add ``rows`` to their days, in the place of any with the same ``key``; returns the table."""
+    if stored := set(files.partition_values(rows.sparkSession, path, "event_day")):
+        rows, day = materialize(rows), F.col("event_day").cast("string")
+        touched = _read(rows, path).where(day.isin(sorted(stored & _days_of(rows.select(day)))))
+        rows = rows.unionByName(materialize(touched.join(rows, key, "left_anti")))
+    return replace_days(rows, path)
+
+
 def replace_deliveries(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` over those with the same ``event_day`` and :func:`arrival_day`.
 

@@ -98,13 +98,10 @@ class Store:
 
     def _put(self, entries: DataFrame, stored: DataFrame, **marks: int) -> None:
         if self._publisher:
-            entries = materialize(
-                entries.join(
-                    stored.toDF("store_key", "old_value", "old_expiry"), "store_key", "left"
-                )
-                .where("NOT (store_value <=> old_value AND expire_time <=> old_expiry)")
-                .select(*entries.columns)
-            )
+            old = stored.toDF("store_key", "old_value", "old_expiry")
+            is_same = F.expr("store_value <=> old_value AND expire_time <=> old_expiry")
+            changed = entries.join(old, "store_key", "left").where(~is_same)
+            entries = materialize(changed.select(*entries.columns))
             share_library(self._table.spark)
             entries.foreachPartition(self._publisher)
         self._table.upsert(entries, delete=F.col("store_value").isNull(), **marks)

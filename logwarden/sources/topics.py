@@ -51,6 +51,11 @@ class Topic:
         if self.format not in FORMATS:
             raise ValueError(f"unknown topic format {self.format!r}; choose from {FORMATS}")
 
+    @property
+    def has_arrivals(self) -> bool:
+        """Whether ``arrived_at`` is a broker's time, and not just taken from the line."""
+        return self.format != "text"
+
     @property
     def is_paced(self) -> bool:
         """Whether a stream takes only so much of what is there into one micro-batch."""

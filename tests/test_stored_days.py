@@ -14,6 +14,7 @@ from logwarden.plans.visits import visit_sessions
 from logwarden.sinks.loaded_table import LoadedTable
 from logwarden.sources.formats import parse_requests
 from logwarden.sources.tables import read_history, read_table
+from logwarden.sources.topics import Topic
 from tests.support import MIDNIGHT as T
 from tests.support import (
     login_line,
@@ -60,9 +61,14 @@ def test_late_login_is_added_to_the_loaded_day(spark, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/logins").select("user_id")) == [(1,), (2,)]
 
 
-def test_backfill_never_replaces_a_neighbouring_day_by_a_fragment(spark, tmp_path):
+@pytest.mark.parametrize("as_text", [False, True])
+def test_backfill_never_replaces_a_neighbouring_day_by_a_fragment(spark, tmp_path, as_text):
     def rows_per_day(name: str, lines: list[tuple]) -> list[int]:
-        table = hot_pages_backfill(spark, write_tables(tmp_path / name, req_log=lines), tmp_path)
+        source = write_tables(tmp_path / name, req_log=lines)
+        if as_text:
+            (source / "web.log").write_text("\n".join(line for *_, line in lines))
+            source = {"req_log": Topic(f"{source}/web.log", "text")}
+        table = hot_pages_backfill(spark, source, tmp_path)
         return [count for _, count in rows_of(table.groupBy("event_day").count())]
 
     outer_days = requests(*[(day * DAY + n * HOUR, "/") for day in (0, 2) for n in range(1, 11)])
@@ -70,6 +76,8 @@ def test_backfill_never_replaces_a_neighbouring_day_by_a_fragment(spark, tmp_pat
     late = (-1, T + DAY + 1, request_line(T + DAY - HOUR, "/late"))
     middle_day = [late, *requests((DAY + HOUR, "/"), (2 * DAY - 3000, "/"))]
     assert rows_per_day("middle", middle_day) == [20, 2, 20]
+    assert rows_per_day("spill", requests((4 * DAY - 3000, "/"))) == [20, 2, 20, 2]
+    assert rows_per_day("whole", requests(*[(4 * DAY + n * HOUR, "/") for n in (1, 2)]))[-1] == 4
 
 
 def test_rerun_on_a_grown_log_updates_days_of_stray_lines_too(spark, tmp_path):
