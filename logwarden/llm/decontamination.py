@@ -8,8 +8,8 @@
 4. A document holds an item if enough of the item lies in unchanged windows or consistent
    alignments.
 
-Everything is built-in expressions. While the benchmark is small enough to broadcast, which is
-checked, only matches are shuffled; no group is larger than one item.
+Everything is built-in expressions. While the hashes of the benchmark's windows are few enough to
+broadcast, which is checked, only matches are shuffled; no group is larger than one item.
 """
 
 import operator
@@ -65,7 +65,7 @@ class Matching:
     enough_share: float = 0.7
     shortest_item: int = 5
     consistency: float = 0.8
-    broadcast_windows: int = 500_000
+    broadcast_windows: int = 4_000_000
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -115,8 +115,6 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
     index, measured = materialize_measured(
         _item_windows(benchmark, matching), size=F.count("*"), widths=F.collect_set("width")
     )
-    if measured["size"] <= matching.broadcast_windows:
-        index = F.broadcast(index)
     texts = docs.select(doc_id(), row_key().alias("row"), whole_text().alias("text"))
     widths = F.lit(sorted(measured["widths"]) or [matching.window])
     windows = (
@@ -131,6 +129,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
             F.slice("words", F.col("at") + 1, "width").alias("values"),
         )
     )
+    if measured["size"] <= matching.broadcast_windows:
+        windows = windows.join(F.broadcast(index.select("key")), "key", "left_semi")
     return _judged(windows.join(index, "key"), matching)
 
 
