@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logwarden.llm.corpus import doc_id, whole_text
+from logwarden.llm.corpus import doc_id, row_key, whole_text
 from logwarden.llm.texts import Texts, chunks, map_batches, per_text, row_sums
 
 UNDETERMINED = "und"
@@ -123,7 +123,7 @@ def fit_languages(
     sample_docs: int = SAMPLE_DOCS,
     max_grams: int = MAX_GRAMS,
 ) -> LanguageModel:
-    """Learn from the ``text`` and ``lang`` of rows that have both.
+    """Learn from the ``text`` and ``lang`` of documents that have both.
 
     Of a language with more than ``sample_docs`` rows, about so many whole texts are drawn by their
     hash. The languages share ``max_grams`` evenly, each keeping its most frequent, which bounds the
@@ -131,8 +131,11 @@ def fit_languages(
     """
     if not 0 <= order <= 6:
         raise ValueError(f"the order must be from 0 to 6, not {order}")
-    rows = labelled.select(F.col("lang").cast("string"), whole_text().alias("text"))
-    rows = rows.where("lang IS NOT NULL")
+    rows = labelled.where("lang IS NOT NULL").select(
+        F.col("lang").cast("string"),
+        whole_text().alias("text"),
+        F.pmod(F.xxhash64(row_key()), F.lit(_DRAWS)).alias("draw"),
+    )
     sizes = rows.groupBy("lang").count().orderBy("lang").limit(MAX_LANGUAGES + 1).collect()
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
@@ -142,7 +145,7 @@ def fit_languages(
         F.lit([lang for lang, _ in sizes]),
         F.lit([float(_DRAWS * sample_docs / size) for _, size in sizes]),
     )
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(_DRAWS)) < quotas[F.col("lang")])
+    sample = rows.where(F.col("draw") < quotas[F.col("lang")])
     by_frequency = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     counts = (
         map_batches(sample, partial(_count_grams, order), "lang string, gram bigint, n bigint")

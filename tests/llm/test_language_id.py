@@ -15,7 +15,8 @@ TRAINING = [(lang, prose(n, 60, letters)) for lang, letters in LETTERS.items() f
 
 
 def fitted(spark, rows=TRAINING, **options):
-    labelled = spark.createDataFrame(rows, "lang string, text string")
+    numbered = [(number, *row) for number, row in enumerate(rows)]
+    labelled = spark.createDataFrame(numbered, "doc_id bigint, lang string, text string")
     return language_id.fit_languages(labelled, **options)
 
 
