@@ -4,19 +4,19 @@
 2. The streams of a host's distinct pages are concatenated and their suffixes sorted. Suffixes that
    begin with the same long substring are then neighbours, which shows on how many pages it occurs.
    Substrings on a large share of the pages are the host's *template*.
-3. Text that the template covers is removed, and so is furniture that the markup announces, such as
-   comments and adverts, which differ from page to page. The unique runs of the article remain.
+3. Text that the template covers is removed, as are boxes of less common repeats. So is furniture
+   that the markup announces, such as comments and adverts, which differ from page to page. The
+   unique runs of the article remain.
 
 A large host is dealt into shards of bounded size, each with its own suffix array. A substring on
 some share of the host's pages has at least that share in one shard, so counting every shard's
 findings in all shards gives exactly the template that one array over the whole host would.
 """
 
-from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import compress, groupby
+from itertools import compress, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,7 @@ from xxhash import xxh64_intdigest
 
 from logwarden import settings
 from logwarden.llm.corpus import whole_text
+from logwarden.llm.html_article import article_of
 from logwarden.llm.html_blocks import Block, page_blocks
 from logwarden.llm.texts import (
     Texts,
@@ -47,11 +48,8 @@ from logwarden.scratch import materialize, materialize_compactly
 # So many tokens stand for the markup on each side of a block.
 _MARKUP_TOKENS = 2
 
-# Text beside the headline counts so many times over, which lets a short article beat its comments.
-_TITLE_BONUS = 4
-
-# With fewer pages in a shard, every substring of a single page would be a candidate.
-_LEAST_SHARD_PAGES = 20
+# The recurring share of a shard should be about so many pages, or single pages would reach it.
+_PAGES_PER_SHARE = 8
 
 _ARROW_TYPES = {str: pa.string(), int: pa.int64(), bool: pa.bool_()}
 _BLOCK = pa.struct({name: _ARROW_TYPES[kind] for name, kind in Block.__annotations__.items()})
@@ -60,16 +58,19 @@ _PARSED = pa.schema({"content": pa.int64(), "size": pa.int64(), "blocks": pa.lis
 
 @dataclass(frozen=True)
 class Boilerplate:
-    """What counts as a host's template.
+    """What counts as a host's boilerplate.
 
-    It is any substring of ``tokens`` tokens on at least ``percent`` of the host's distinct pages
-    and at least ``pages`` of them. Inside an element that a page declares as its article, it takes
-    ``article_pages``. ``shard_bytes`` of text go into one suffix array; this changes no result.
+    A substring of ``tokens`` tokens *recurs* if it is on at least ``pages`` distinct pages and
+    ``percent`` of them; that is enough to remove it outside the article's own paragraphs. From
+    ``template_percent`` on it is removed there too, though from an element that a page declares as
+    its article only if it is on ``article_pages``. About ``shard_bytes`` of text go into one suffix
+    array; this changes no result.
     """
 
     tokens: int = 8
-    percent: int = 40
     pages: int = 2
+    percent: int = 5
+    template_percent: int = 40
     article_pages: int = 5
     shard_bytes: int = 2 << 20
 
@@ -126,19 +127,18 @@ def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _templates(parsed: DataFrame, rule: Boilerplate) -> DataFrame:
-    """``host, template, sure_template``: hashes of substrings, and of those that count in articles.
+    """``host, recurring, template, sure_template``: hashes of ever more common substrings.
 
-    A template cannot have more of them than the mean page has tokens, divided by the share.
+    A host cannot have more of them than its mean page has tokens, divided by the share.
     """
-    needed = F.least((F.sum("size") + 1) / rule.shard_bytes, F.count("*") / _LEAST_SHARD_PAGES)
+    needed = F.least(
+        (F.sum("size") + 1) / rule.shard_bytes, F.count("*") * rule.percent / 100 / _PAGES_PER_SHARE
+    )
     hosts = materialize(
         parsed.groupBy("host", "content")
         .agg(F.max("size").alias("size"))
         .groupBy("host")
-        .agg(
-            F.count("*").alias("host_pages"),
-            F.ceil(needed).alias("shards"),
-        )
+        .agg(F.count("*").alias("host_pages"), F.greatest(F.ceil(needed), F.lit(1)).alias("shards"))
         .where(F.col("host_pages") >= rule.pages)
     )
     streams = map_batches(
@@ -151,13 +151,16 @@ def _templates(parsed: DataFrame, rule: Boilerplate) -> DataFrame:
         skew_join(streams, hosts, ["host"])
         .withColumn("shard", F.pmod("content", "shards"))
         .repartition(settings.SHUFFLE_PARTITIONS.of(parsed.sparkSession), *shard)
-        .groupBy(*shard, "content")
+        .groupBy(*shard, "shards", "content")
         .agg(F.min("tokens").alias("tokens"))
         .groupBy(*shard)
     )
 
     def search(pages: pa.Table) -> pa.Table:
-        return _with_host(pages, substring=_frequent_substrings(*_concatenated(pages), rule))
+        is_whole_host = pages["shards"][0].as_py() == 1
+        least = max(rule.percent * len(pages) / 100, rule.pages if is_whole_host else 1)
+        found = _frequent_substrings(*_concatenated(pages), rule.tokens, least)
+        return _with_host(pages, substring=found)
 
     def count(pages: pa.Table, candidates: pa.Table) -> pa.Table:
         substrings = candidates["substring"].combine_chunks()
@@ -170,7 +173,8 @@ def _templates(parsed: DataFrame, rule: Boilerplate) -> DataFrame:
         .join(hosts, "host")
         .selectExpr("host", "explode(sequence(0, shards - 1)) AS shard", "substring")
     )
-    is_sure = F.col("pages") >= rule.article_pages
+    is_template = 100 * F.col("pages") >= rule.template_percent * F.col("host_pages")
+    is_sure = is_template & (F.col("pages") >= rule.article_pages)
     return (
         shards.cogroup(candidates.groupBy(*shard))
         .applyInArrow(count, "host string, substring bigint, pages bigint")
@@ -181,7 +185,8 @@ def _templates(parsed: DataFrame, rule: Boilerplate) -> DataFrame:
         .where(100 * F.col("pages") >= rule.percent * F.col("host_pages"))
         .groupBy("host")
         .agg(
-            F.collect_list("substring").alias("template"),
+            F.collect_list("substring").alias("recurring"),
+            F.collect_list(F.when(is_template, F.col("substring"))).alias("template"),
             F.collect_list(F.when(is_sure, F.col("substring"))).alias("sure_template"),
         )
     )
@@ -232,21 +237,21 @@ def _concatenated(pages: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return tokens, streams.offsets // tokens.itemsize
 
 
-def _frequent_substrings(tokens: np.ndarray, offsets: np.ndarray, rule: Boilerplate) -> np.ndarray:
-    """The hashes of the substrings that are on the template's share of these pages."""
-    pages = len(offsets) - 1
-    suffixes, differs = suffix_array(tokens, rule.tokens)
+def _frequent_substrings(
+    tokens: np.ndarray, offsets: np.ndarray, width: int, least: float
+) -> np.ndarray:
+    """The hashes of the substrings of ``width`` tokens that are on at ``least`` so many pages."""
+    suffixes, differs = suffix_array(tokens, width)
     page, run = rows_of(offsets)[suffixes], np.cumsum(differs) - 1
-    within_page = suffixes + rule.tokens <= offsets[page + 1]
+    within_page = suffixes + width <= offsets[page + 1]
     counts = _distinct_pages(run[within_page], page[within_page], differs.sum())
-    starts = suffixes[differs][(100 * counts >= rule.percent * pages) & (counts > 0)]
-    return window_hashes(tokens, rule.tokens)[starts].view(np.int64)
+    return window_hashes(tokens, width)[suffixes[differs][counts >= least]].view(np.int64)
 
 
 def _page_counts(
     tokens: np.ndarray, offsets: np.ndarray, substrings: pa.Array, width: int
 ) -> np.ndarray:
-    at, which = _occurrences(tokens, offsets, substrings, width)
+    at, which = _occurrences(window_hashes(tokens, width), offsets, substrings, width)
     return _distinct_pages(which, np.searchsorted(offsets, at, "right"), len(substrings))
 
 
@@ -256,11 +261,10 @@ def _distinct_pages(group: np.ndarray, page: np.ndarray, groups: int) -> np.ndar
 
 
 def _occurrences(
-    tokens: np.ndarray, offsets: np.ndarray, substrings: pa.Array, width: int
+    hashes: np.ndarray, offsets: np.ndarray, substrings: pa.Array, width: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Where in the pages any of the hashed substrings starts, and which of them."""
-    hashes = window_hashes(tokens, width).view(np.int64)
-    which = pc.index_in(hashes, substrings).fill_null(-1).to_numpy()
+    which = pc.index_in(hashes.view(np.int64), substrings).fill_null(-1).to_numpy()
     at = np.flatnonzero(which >= 0)
     at = at[at + width <= offsets[np.searchsorted(offsets, at, "right")]]
     return at, which[at]
@@ -282,27 +286,29 @@ def _articles(rule: Boilerplate, batches: Iterable[pa.RecordBatch]) -> Iterator[
 
 def _host_articles(pages: pa.RecordBatch, rule: Boilerplate) -> list[str]:
     tokens, block_offsets, first_blocks = _tokenized(pages["blocks"])
-    flat = pages["blocks"].flatten()
-
-    def under(template: str) -> np.ndarray:
-        substrings = pages[template][:1].flatten()
-        at, _ = _occurrences(tokens, block_offsets[first_blocks], substrings, rule.tokens)
-        return covered(len(tokens), at, at + rule.tokens)
-
-    declared = flat.field("declared").to_numpy(zero_copy_only=False)[rows_of(block_offsets)]
-    is_covered = np.where(declared, under("sure_template"), under("template"))
-    for i in range(_MARKUP_TOKENS):
-        is_covered[block_offsets[:-1] + i] = is_covered[block_offsets[1:] - 1 - i] = False
+    hashes, flat = window_hashes(tokens, rule.tokens), pages["blocks"].flatten()
+    starts, ends = block_offsets[:-1] + _MARKUP_TOKENS, block_offsets[1:] - _MARKUP_TOKENS
+    is_word = covered(len(tokens), starts, ends)
+
+    def words_under(column: str) -> np.ndarray:
+        substrings = pages[column][:1].flatten()
+        at, _ = _occurrences(hashes, block_offsets[first_blocks], substrings, rule.tokens)
+        is_under = np.zeros(len(tokens), bool)
+        is_under[at[:, None] + np.arange(rule.tokens)] = True
+        return is_under & is_word
+
+    declared = flat.field("declared").to_numpy(zero_copy_only=False).repeat(np.diff(block_offsets))
+    is_template = np.where(declared, words_under("sure_template"), words_under("template"))
+    recurs = (2 * row_sums(words_under("recurring"), block_offsets) > ends - starts).tolist()
     columns = (field.to_numpy(zero_copy_only=False).tolist() for field in flat.flatten())
     blocks = list(map(Block, *columns))
-    unique = [block.text for block in blocks]
-    for i in np.flatnonzero(row_sums(is_covered, block_offsets)):
-        cover = is_covered[
-            block_offsets[i] + _MARKUP_TOKENS : block_offsets[i + 1] - _MARKUP_TOKENS
-        ]
-        unique[i] = _unique_runs(unique[i], cover.tolist(), rule.tokens)
-    bounds = zip(first_blocks.tolist(), first_blocks[1:].tolist())
-    return [_article(blocks[first:end], unique[first:end]) for first, end in bounds]
+    unique = ["" if block.furniture else block.text for block in blocks]
+    for i in np.flatnonzero(row_sums(is_template, block_offsets)):
+        if unique[i]:
+            cover = is_template[starts[i] : ends[i]].tolist()
+            unique[i] = _unique_runs(unique[i], cover, rule.tokens)
+    page_ranges = (slice(*bounds) for bounds in pairwise(first_blocks.tolist()))
+    return [article_of(blocks[page], unique[page], recurs[page]) for page in page_ranges]
 
 
 def _unique_runs(text: str, cover: list[bool], width: int) -> str:
@@ -314,47 +320,3 @@ def _unique_runs(text: str, cover: list[bool], width: int) -> str:
         size = len(list(run))
         stays += [not is_covered or size < width] * size
     return " ".join(compress(text.split(" "), stays))
-
-
-def _article(blocks: list[Block], unique: list[str]) -> str:
-    """The unique runs of a page's article, from its headline to the end of its body."""
-    whole = ["" if block.furniture else block.text for block in blocks]
-    unique = [text and run for text, run in zip(whole, unique)]
-    declared = [i for i, block in enumerate(blocks) if block.declared and whole[i]]
-    if 4 * sum(map(len, unique)) < 3 * sum(map(len, whole)):
-        # A body that is covered along with its headline is no template, but a near copy.
-        body = declared or _densest_part(blocks, whole)
-        titled = (
-            blocks[i].headline and not unique[i] for i in range(max(body[0] - 2, 0), body[0] + 1)
-        )
-        is_covered = 4 * sum(len(unique[i]) for i in body) < sum(len(whole[i]) for i in body)
-        if is_covered and (declared or any(titled)):
-            return _joined(blocks, whole, body, bool(declared))
-    return _joined(blocks, unique, declared or _densest_part(blocks, unique), bool(declared))
-
-
-def _joined(blocks: list[Block], texts: list[str], body: list[int], is_declared: bool) -> str:
-    """A body's texts after the nearest headline and, unless it is declared, all in between."""
-    if body and not any(blocks[i].headline and texts[i] for i in body):
-        headlines = [i for i in range(body[0]) if blocks[i].headline and texts[i]]
-        lead = headlines[-1:] if is_declared or not headlines else range(headlines[-1], body[0])
-        body = [*lead, *body]
-    return " ".join(texts[i] for i in body if texts[i])
-
-
-def _densest_part(blocks: list[Block], texts: list[str]) -> list[int]:
-    """The container with the most text of its own, through the others of its layout."""
-    sizes, titled = Counter(), set()
-    for block, text in zip(blocks, texts):
-        container = block.layout, block.first, block.end
-        if text:
-            sizes[container] += 0 if block.headline else len(text)
-        if text and block.headline:
-            titled.add(container)
-    if not sizes:
-        return []
-    layout, first, end = max(
-        sizes, key=lambda box: sizes[box] * (_TITLE_BONUS if box in titled else 1)
-    )
-    alike = [i for i, block in enumerate(blocks) if block.layout == layout and texts[i]]
-    return [i for i in range(min(first, alike[0]), max(end, alike[-1] + 1)) if texts[i]]

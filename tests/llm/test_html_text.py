@@ -94,7 +94,8 @@ def test_shares_are_counted_over_the_whole_host_however_it_is_sharded(spark, sha
         (n, " ".join(article(n) + [extra for extra in extras(n) if pages_with[extra] < 16]))
         for n in range(40)
     ]
-    assert extracted(spark, rows, Boilerplate(shard_bytes=shard_bytes)) == in_order(expected)
+    rule = Boilerplate(percent=40, shard_bytes=shard_bytes)
+    assert extracted(spark, rows, rule) == in_order(expected)
 
 
 def test_copies_and_near_copies_keep_their_article(spark):
@@ -105,6 +106,20 @@ def test_copies_and_near_copies_keep_their_article(spark):
     assert extracted(spark, rows) == in_order(enumerate(expected))
 
 
+def test_rotating_notices_go_but_a_paragraph_that_some_articles_share_stays(spark):
+    def page(n):
+        title, first, second, third = article(n)
+        shared = [prose(-20, 15)] * (n % 5 == 0)
+        html = (
+            f"<div><h1>{title}</h1><p>{first}<div class=x>{prose(-30 - n % 6, 14)}</div>"
+            f"<p>{'<p>'.join([second, third, *shared])}</div><div class=y>{prose(-40 - n % 5, 500)}"
+        )
+        return html, " ".join([title, first, second, third, *shared])
+
+    rows = [(n, "//rotating.example", page(n)[0]) for n in range(30)]
+    assert extracted(spark, rows) == in_order((n, page(n)[1]) for n in range(30))
+
+
 def test_unlabelled_columns_comments_and_wrappers(spark):
     title, first, second, third = article(1)
     body, noise = f"<h1>{title}</h1><p>{first}<p>{second}<p>{third}", prose(-6, 150)
