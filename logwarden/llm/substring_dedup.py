@@ -50,6 +50,8 @@ DIFFERENCE_COVERS = {
     73: (0, 1, 3, 7, 15, 31, 36, 54, 63),
 }
 
+_MARK = "start int, more int, settled boolean"
+
 
 @dataclass(frozen=True)
 class Anchoring:
@@ -60,7 +62,7 @@ class Anchoring:
 
     @classmethod
     def of(cls, window: int) -> "Anchoring":
-        """The sparsest cover that leaves anchors a third of a window, so that few meet by chance."""
+        """The sparsest cover that leaves anchors a third of a window, to keep them rare."""
         if window < 1:
             raise ValueError(f"a window needs at least one word, not {window}")
         return cls(window, max(p for p in DIFFERENCE_COVERS if 3 * (window - p + 1) >= window))
@@ -121,17 +123,16 @@ def _cut(docs: DataFrame, window: int, carried: Column) -> DataFrame:
 def _repeated_windows(rows: DataFrame, anchoring: Anchoring) -> DataFrame:
     """``doc_id, version, marks``: where windows start that an earlier document has too.
 
-    A mark stands for the positions from ``start`` to ``start + more``. A row with ``more`` is
-    settled already; one without is a single position that is still to be compared with others.
+    A mark stands for the positions from ``start`` to ``start + more``. Unless it is ``settled``
+    already, it is still to be compared with the other marks of its key.
     """
     rows = rows.where("doc_id IS NOT NULL")
-    settled = F.col("more").isNotNull()
-    marks = F.collect_list(F.struct("start", F.zeroifnull("more").alias("more"))).alias("marks")
+    settled, marks = F.col("settled"), F.collect_list(F.struct("start", "more")).alias("marks")
 
     anchors = map_batches(
         rows.drop("version"),
         partial(_anchors, anchoring),
-        "key bigint, doc_id bigint, start int, more int",
+        f"key bigint, doc_id bigint, {_MARK}",
     )
     alike = Window.partitionBy("key")
     is_shared = F.min("doc_id").over(alike) < F.max("doc_id").over(alike)
@@ -141,7 +142,7 @@ def _repeated_windows(rows: DataFrame, anchoring: Anchoring) -> DataFrame:
     windows = map_batches(
         rows.join(suspects, "doc_id"),
         partial(_extensions, anchoring),
-        "key bigint, check bigint, doc_id bigint, version int, start int, more int",
+        f"key bigint, check bigint, doc_id bigint, version int, {_MARK}",
     )
     is_later = F.col("doc_id") > F.min("doc_id").over(Window.partitionBy("key", "check"))
     repeated = windows.withColumn("hit", settled | is_later).where("hit")
@@ -160,9 +161,9 @@ def _anchors(anchoring: Anchoring, batches: Iterable[pa.RecordBatch]) -> Iterato
         keys = {"key": window_hashes(word_hashes, anchoring.anchor)[at]}
         ids = chunk["doc_id"].to_numpy()[words.row[at]]
         earliest, latest = _id_range(keys, ids)
-        owners = chunk.select(["doc_id"])
-        yield _open_rows(owners, words, at, keys, ids == earliest)
-        yield _settled_rows(owners, words, at[earliest < latest], keys, anchoring.period)
+        found = _Occurrences(chunk.select(["doc_id"]), words, at, keys, reach=anchoring.period)
+        yield found.open_marks(ids == earliest)
+        yield found.settled_marks(earliest < latest)
 
 
 def _extensions(
@@ -178,9 +179,9 @@ def _extensions(
         }
         ids = chunk["doc_id"].to_numpy()[words.row[at]]
         earliest, _ = _id_range(keys, ids)
-        owners = chunk.select(["doc_id", "version"])
-        yield _open_rows(owners, words, at, keys, ids == earliest)
-        yield _settled_rows(owners, words, at[ids > earliest], keys, anchoring.window)
+        found = _Occurrences(chunk.select(["doc_id", "version"]), words, at, keys, anchoring.window)
+        yield found.open_marks(ids == earliest)
+        yield found.settled_marks(ids > earliest)
 
 
 def _cut_windows(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,7 +189,9 @@ def _cut_windows(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.
         texts = Texts.of(chunk["text"])
         words = texts.words()
         is_removed = _marked(chunk["marks"], words, before=0, after=window - 1)
-        first, last = _stretches(words, np.flatnonzero(is_removed), reach=1)
+        removed = np.flatnonzero(is_removed)
+        opens = _stretch_starts(words, removed, reach=1)
+        first, last = removed[opens], removed[np.roll(opens, -1)]
         row = words.row[first]
         next_start = np.append(words.starts, len(texts.data))[last + 1]
         begins, ends = words.starts[first], np.minimum(next_start, texts.offsets[row + 1])
@@ -227,39 +230,55 @@ def _id_range(keys: dict[str, np.ndarray], ids: np.ndarray) -> tuple[np.ndarray,
     return np.minimum.reduceat(ids, firsts)[group], np.maximum.reduceat(ids, firsts)[group]
 
 
-def _open_rows(
-    owners: pa.RecordBatch, words: Words, at: np.ndarray, keys: dict, chosen: np.ndarray
-) -> pa.RecordBatch:
-    keys = {name: key[chosen] for name, key in keys.items()}
-    return _mark_rows(owners, words, at[chosen], keys, pa.nulls(chosen.sum(), pa.int32()))
-
-
-def _settled_rows(
-    owners: pa.RecordBatch, words: Words, at: np.ndarray, key_names: Iterable[str], reach: int
-) -> pa.RecordBatch:
-    """One row per stretch of positions, under a key of its own so that such rows spread evenly."""
-    first, last = _stretches(words, at, reach)
-    ids = owners["doc_id"].to_numpy()[words.row[first]]
-    own_key = window_hashes(np.column_stack([ids, first]).ravel(), 2)[::2]
-    more = pa.array(last - first, pa.int32())
-    return _mark_rows(owners, words, first, dict.fromkeys(key_names, own_key), more)
+@dataclass(frozen=True)
+class _Occurrences:
+    """Hashed windows that start ``at`` some words of a chunk, whose texts have these ``owners``.
 
+    Positions that are at most ``reach`` apart have the effect of all between them, so they are one
+    mark. That keeps copies, and texts that repeat one phrase, down to a few rows.
+    """
 
-def _mark_rows(
-    owners: pa.RecordBatch, words: Words, at: np.ndarray, keys: dict, more: pa.Array
-) -> pa.RecordBatch:
-    return pa.record_batch(
-        {name: key.view(np.int64) for name, key in keys.items()}
-        | dict(zip(owners.schema.names, owners.take(words.row[at]).columns))
-        | {"start": words.position[at].astype(np.int32), "more": more}
-    )
+    owners: pa.RecordBatch
+    words: Words
+    at: np.ndarray
+    keys: dict[str, np.ndarray]
+    reach: int
+
+    def open_marks(self, chosen: np.ndarray) -> pa.RecordBatch:
+        """Marks under their hashes."""
+        order = np.flatnonzero(chosen)[np.argsort(self.keys["key"][chosen], kind="stable")]
+        at, keys = self.at[order], [key[order] for key in self.keys.values()]
+        opens = _stretch_starts(self.words, at, self.reach)
+        return self._marks(at, keys, np.logical_or.reduce([opens, *map(run_starts, keys)]), False)
+
+    def settled_marks(self, chosen: np.ndarray) -> pa.RecordBatch:
+        """Marks under keys of their own, by which they spread evenly over a shuffle."""
+        at = self.at[chosen]
+        ids = self.owners["doc_id"].to_numpy()[self.words.row[at]]
+        own_key = window_hashes(np.column_stack([ids, at]).ravel(), 2)[::2]
+        opens = _stretch_starts(self.words, at, self.reach)
+        return self._marks(at, [own_key] * len(self.keys), opens, True)
+
+    def _marks(
+        self, at: np.ndarray, keys: list[np.ndarray], opens: np.ndarray, settled: bool
+    ) -> pa.RecordBatch:
+        first, last = at[opens], at[np.roll(opens, -1)]
+        return pa.record_batch(
+            {name: key[opens].view(np.int64) for name, key in zip(self.keys, keys)}
+            | dict(zip(self.owners.schema.names, self.owners.take(self.words.row[first]).columns))
+            | {
+                "start": self.words.position[first].astype(np.int32),
+                "more": (last - first).astype(np.int32),
+                "settled": np.full(len(first), settled),
+            }
+        )
 
 
-def _stretches(words: Words, at: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first and last of each run of words of one text that are at most ``reach`` apart."""
-    begins = run_starts(words.row[at])
-    begins[1:] |= np.diff(at) > reach
-    return at[begins], at[np.roll(begins, -1)]
+def _stretch_starts(words: Words, at: np.ndarray, reach: int) -> np.ndarray:
+    """Whether each word is in another text than the one before, or over ``reach`` after it."""
+    opens = run_starts(words.row[at])
+    opens[1:] |= np.diff(at) > reach
+    return opens
 
 
 def _marked(marks: pa.ListArray, words: Words, before: int, after: int) -> np.ndarray:
