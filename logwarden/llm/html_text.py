@@ -72,7 +72,7 @@ class Boilerplate:
     percent: int = 5
     template_percent: int = 40
     article_pages: int = 5
-    shard_bytes: int = 2 << 20
+    shard_bytes: int = 1 << 19
 
 
 def extract_articles(pages: DataFrame, rule: Boilerplate = Boilerplate()) -> DataFrame:
