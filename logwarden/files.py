@@ -91,14 +91,15 @@ class Journal:
 
         Probes in growing strides from the last number seen, as a listing would grow with the job.
         """
-        stride = 1
+        known, stride = self._known, 1
         while stride:
-            if exists(self._spark, f"{self._folder}/{self._known + stride}"):
-                self._known += stride
+            if exists(self._spark, f"{self._folder}/{known + stride}"):
+                known += stride
                 stride *= 2
             else:
                 stride //= 2
-        return self._known
+        self._known = known
+        return known
 
     def read(self, number: int) -> dict:
         """One record."""

@@ -26,6 +26,9 @@ HOUR_SLOTS = 1024
 # Chooses some rows of a table, treating all versions of a row alike.
 Keep = Callable[[DataFrame], DataFrame]
 
+# Makes a staged change take effect.
+Commit = Callable[[], None]
+
 _PART = "part"
 
 
@@ -156,7 +159,7 @@ class KeyedTable:
         self, change: Callable[[DataFrame], DataFrame], batch_id: int | None = None
     ) -> None:
         """Replace the whole table by a function of its rows."""
-        self._commit(lambda old: self._with_rows(old, {}, change(self._rows(old))), batch_id, {})
+        self._prepare(lambda old: self._with_rows(old, {}, change(self._rows(old))), batch_id, {})()
 
     def upsert(
         self,
@@ -169,6 +172,16 @@ class KeyedTable:
 
         Where ``delete`` holds, by default a column :data:`DELETED`, that key is removed instead.
         """
+        self.stage(changes, delete, batch_id, **marks)()
+
+    def stage(
+        self,
+        changes: DataFrame | None,
+        delete: Column | None = None,
+        batch_id: int | None = None,
+        **marks: int,
+    ) -> Commit:
+        """Write the files of an :meth:`upsert`, which takes effect only once it is committed."""
 
         def apply(old: _Version) -> _Version:
             if changes is None:
@@ -179,7 +192,7 @@ class KeyedTable:
                 return new
             return self._with_rows(new, new.untouched, self._merged(new))
 
-        self._commit(apply, batch_id, marks)
+        return self._prepare(apply, batch_id, marks)
 
     def _rows(self, version: _Version, keep: Keep = _all) -> DataFrame:
         if not version.unmerged:
@@ -250,17 +263,21 @@ class KeyedTable:
             self._known = number, _Version(**self._versions.read(number))
         return self._known[1]
 
-    def _commit(
+    def _prepare(
         self, apply: Callable[[_Version], _Version], batch_id: int | None, marks: Mapping[str, int]
-    ) -> None:
-        if self.has_applied(batch_id):
-            return
-        old, number = self._newest(), self._known[0] + 1
-        batch = old.batch if batch_id is None else batch_id
-        new = replace(apply(old), batch=batch, marks={**old.marks, **marks})
-        if new != old:
-            self._versions.write(number, asdict(new))
-            self._discard_superseded(number, new.folders)
+    ) -> Commit:
+        new = old = self._newest()
+        number = self._known[0] + 1
+        if not self.has_applied(batch_id):
+            batch = old.batch if batch_id is None else batch_id
+            new = replace(apply(old), batch=batch, marks={**old.marks, **marks})
+
+        def commit() -> None:
+            if new != old:
+                self._versions.write(number, asdict(new))
+                self._discard_superseded(number, new.folders)
+
+        return commit
 
     def _discard_superseded(self, number: int, folders: Iterable[str]) -> None:
         in_use = {folder.partition("/")[0] for folder in folders}

@@ -46,10 +46,16 @@ class Batch:
         nothing = {name: rows.limit(0) for name, rows in self.messages.items()}
         return replace(self, number=None, messages=nothing, sizes=dict.fromkeys(nothing, 0))
 
-    def store(self, topic: str, table: KeyedTable, **marks: int) -> None:
-        """Add a topic's messages to ``table``, once."""
+    def store(
+        self, topic: str, table: KeyedTable, after: Callable[[], None] = lambda: None, **marks: int
+    ) -> None:
+        """Add a topic's messages to ``table``, once, and only ``after`` some work has succeeded.
+
+        Their files are written while that work goes on.
+        """
         messages = self.messages[topic] if self.sizes[topic] else None
-        table.upsert(messages, batch_id=self.number, **marks)
+        commit, _ = together(lambda: table.stage(messages, batch_id=self.number, **marks), after)
+        commit()
 
 
 def consume(
@@ -126,10 +132,13 @@ class Results:
         slack = settings.ARRIVAL_SLACK_MS.of(self.table.spark)
         return min(self._newest(batch).values()) - slack - self.wait
 
-    def update(self, batch: Batch, changes: DataFrame | None) -> None:
-        """Store the ``changes`` that a batch makes, and move the clock."""
+    def update(
+        self, batch: Batch, changes: DataFrame | None, after: Callable[[], None] = lambda: None
+    ) -> None:
+        """Store a batch's ``changes`` and move the clock, ``after`` some work has succeeded."""
         newly_due = self.due_before(), self.due_before(batch) - 1
-        self.table.upsert(changes, **self._newest(batch))
+        commit, _ = together(lambda: self.table.stage(changes, **self._newest(batch)), after)
+        commit()
         if self.run.echo:
             self.run.show(self.name, self.table.during(newly_due))
 

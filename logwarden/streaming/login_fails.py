@@ -1,6 +1,7 @@
 """Live warnings about failed logins. Unreadable and late lines go to ``set_aside``."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,11 +48,14 @@ class LoginWarnings:
 
     def apply(self, batch: Batch) -> None:
         """Take in one micro-batch."""
-        batch = batch.new_to(self._logins)
+        news = batch.new_to(self._logins)
+        news.store("login_log", self._logins, after=lambda: self._revise(news))
+
+    def _revise(self, batch: Batch) -> None:
         changes = materialize(_sequence_changes(batch, self._logins, self._table, warning_rows))
-        update_flags(self._store, self._table, changes, self.results.due_before(batch))
-        self.results.update(batch, changes)
-        batch.store("login_log", self._logins)
+        before = self.results.due_before(batch)
+        flags = partial(update_flags, self._store, self._table, changes, before)
+        self.results.update(batch, changes, after=flags)
 
 
 def login_fail_job(

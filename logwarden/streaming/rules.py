@@ -1,5 +1,7 @@
 """Rules that change while the jobs run. Rule lines are a second stream of the same query."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -101,8 +103,8 @@ class RuleAlerts:
         """Take in one micro-batch."""
         news = batch.new_to(self._logins)
         last_due = self.results.due_before(news) - 1
-        self._revise(news, self._logins.marks.get("last_checked", DAWN), last_due)
-        news.store("login_log", self._logins, last_checked=last_due)
+        revise = partial(self._revise, news, self._logins.marks.get("last_checked", DAWN), last_due)
+        news.store("login_log", self._logins, after=revise, last_checked=last_due)
         if batch.sizes["login_rule"]:
             batch.store("login_rule", self._rules.table)
 

@@ -103,9 +103,9 @@ def for_each_batch(
         raise
 
 
-def together(*tasks: Callable[[], object]) -> None:
-    """Run tasks side by side, in the caller's job group and scratch scope, and wait for all."""
+def together(*tasks: Callable[[], object]) -> list:
+    """Run tasks side by side, in the caller's job group and scratch scope, for their results."""
     inheriting = inheritable_thread_target(SparkSession.active())
     with ThreadPoolExecutor(len(tasks)) as pool:
-        for started in [pool.submit(copy_context().run, inheriting(task)) for task in tasks]:
-            started.result()
+        started = [pool.submit(copy_context().run, inheriting(task)) for task in tasks]
+        return [task.result() for task in started]
