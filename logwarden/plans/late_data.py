@@ -167,8 +167,9 @@ def late_warning_corrections(
 
 def _replayed_windows(spark: SparkSession, source: Source) -> DataFrame:
     """Each readable request line with its ``mark``, once for each of its windows."""
-    marked = with_mark(request_lines(spark, source), "timest")
-    return HOT_WINDOWS.assign(marked, "timest")
+    # Marking reads its rows twice, and storing these few columns costs less than parsing again.
+    requests = request_lines(spark, source).select("msg_id", "arrived_at", "timest", "url")
+    return HOT_WINDOWS.assign(with_mark(materialize(requests), "timest"), "timest")
 
 
 def _reports_and_updates(spark: SparkSession, source: Source) -> tuple[DataFrame, DataFrame]:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from logwarden import settings, sql_parts
+from logwarden.operators import graphs
 from logwarden.operators.cooldown import cooled_down
 from logwarden.operators.graphs import connected_components, nearest_sources, page_rank
 from logwarden.plans.rule_alerts import dynamic_rule_arrival_replay
@@ -40,6 +41,29 @@ def test_cooldown_follows_a_chain_over_many_hours(spark, wait):
     assert rows_of(result) == [tuple(notice) for notice in notices]
 
 
+def test_short_stretches_of_warnings_need_no_python(spark):
+    warnings = [(n, 1, f"ip{n}", time) for n, time in enumerate([0, 600, 999, 1999, 1999])]
+    columns = "msg_id bigint, user_id bigint, fail_ip string, last_fail_time bigint"
+    notices = cooled_down(spark.createDataFrame(warnings, columns), 1000)
+    assert rows_of(notices) == [(1, 0, "ip0", 2), (1, 1999, "ip3", 1)]
+    assert "Arrow" not in notices._jdf.queryExecution().executedPlan().toString()
+
+
+def test_links_shrink_while_the_search_goes_on(spark, monkeypatch):
+    sizes, counted = [], graphs._counted
+
+    def noting(rows):
+        stored, size = counted(rows)
+        sizes.append(size)
+        return stored, size
+
+    monkeypatch.setattr(graphs, "_counted", noting)
+    chain = [(via + end, via) for via in range(5) for end in (0, 1)]
+    links = spark.createDataFrame(chain + [(n, 100 + n) for n in range(6)], "node long, via long")
+    assert nearest_sources(links, spark.range(1).toDF("node")).count() == 6
+    assert sizes[0] == len(chain) and len(sizes) > 2 and sizes == sorted(set(sizes), reverse=True)
+
+
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     chain = Random(5).sample(range(300), 300)
     star = [(1000, leaf) for leaf in range(1001, 1100)]
