@@ -7,7 +7,7 @@ than one period. So the search has two steps:
 1. *Anchors.* Hash a shorter window at the cover positions only, a fifth of all for 50 words, and
    find the anchors that occur in more than one document.
 2. *Extension.* Extend each shared anchor to the full windows around it, and find the earliest
-   document of each of those by its 128-bit hash. Occurrences are never compared in pairs.
+   document of each of those by its 96-bit hash. Occurrences are never compared in pairs.
 
 Both steps settle what they can inside a chunk of a task and send only the chunk's earliest holder
 of a hash through the shuffle, so a passage that a third of the corpus shares makes no large group.
@@ -175,7 +175,7 @@ def _extensions(
         at = np.flatnonzero(holds_anchor & (words.remaining >= anchoring.window))
         keys = {
             "key": window_hashes(word_hashes, anchoring.window, seed=1)[at],
-            "check": window_hashes(word_hashes, anchoring.window, seed=2)[at],
+            "check": window_hashes(word_hashes, anchoring.window, seed=2)[at] >> np.uint64(32),
         }
         ids = chunk["doc_id"].to_numpy()[words.row[at]]
         earliest, _ = _id_range(keys, ids)
@@ -262,9 +262,11 @@ class _Occurrences:
     def _marks(
         self, at: np.ndarray, keys: list[np.ndarray], opens: np.ndarray, settled: bool
     ) -> pa.RecordBatch:
-        first, last = at[opens], at[np.roll(opens, -1)]
+        # In the order of the text, neighbouring rows are alike and compress well.
+        order = np.argsort(at[opens])
+        first, last = at[opens][order], at[np.roll(opens, -1)][order]
         return pa.record_batch(
-            {name: key[opens].view(np.int64) for name, key in zip(self.keys, keys)}
+            {name: key[opens][order].view(np.int64) for name, key in zip(self.keys, keys)}
             | dict(zip(self.owners.schema.names, self.owners.take(self.words.row[first]).columns))
             | {
                 "start": self.words.position[first].astype(np.int32),
