@@ -4,19 +4,24 @@ A turn is written as ``<turn>ROLE<says>TEXT</turn>`` and a line break. Where a r
 one of these marks itself, a backslash is put after its ``<``, and one more where there are some
 already; so ``</turn>`` becomes ``<\/turn>``. Other text is unchanged, and escaping can be undone.
 
-Everything is built-in expressions after one shuffle by conversation. The last example holds its
-whole conversation in one string, so a conversation must fit into a row; examples are made one at a
-time from that row.
+Everything is built-in expressions. An ordinary conversation takes one shuffle, and each of its
+examples is one row. A long one is cut into parts of a bounded number of turns, and an example is
+then one row per part, so that no row, group or task has to hold the conversation.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logwarden import settings
 from logwarden.llm.corpus import whole_text
+from logwarden.operators.joins import skew_join
+from logwarden.scratch import materialize, materialize_measured
 
 ASSISTANT = "assistant"
+PART_TURNS = 256
 TURN_START, TEXT_START, TURN_END = "<turn>", "<says>", "</turn>\n"
 
+_EXAMPLE = "conv_id n_turns is_last in_parts part text loss_start loss_length".split()
 _REST_OF_MARK = r"(\\*+(?:/?turn|says)>)"
 
 
@@ -30,8 +35,10 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, rf"<\\{_REST_OF_MARK}", "<$1")
 
 
-def expand_conversations(turns: DataFrame, keep_unanswered: bool = False) -> DataFrame:
-    """``conv_id, n_turns, is_last, text, loss_start, loss_length`` for each assistant turn.
+def expand_conversations(
+    turns: DataFrame, keep_unanswered: bool = False, part_turns: int = PART_TURNS
+) -> DataFrame:
+    """``conv_id, n_turns, is_last, in_parts, part, text, loss_start, loss_length`` for each reply.
 
     ``turns`` has ``conv_id, turn, role, text``. An example's ``text`` is its first ``n_turns``
     turns. Only the reply that ends it is trainable: ``loss_length`` code points after the first
@@ -39,44 +46,38 @@ def expand_conversations(turns: DataFrame, keep_unanswered: bool = False) -> Dat
     ``keep_unanswered`` a conversation that ends otherwise gets such an example too, with nothing
     trainable, so that no turn is lost.
 
+    The examples of a conversation of more than ``part_turns`` turns come ``in_parts`` of that many:
+    rows whose texts, in the order of ``part``, make up the example, each with a mask of its own.
+
     A null role or text is empty. Turns are ordered by ``turn`` with null last, then by role and
-    text; a repeated row is a turn each time. Rows without ``conv_id`` are one conversation.
+    text; a repeated row is a turn each time. Rows without ``conv_id`` are one conversation. No
+    turns give no examples.
     """
+    if part_turns < 1:
+        raise ValueError(f"a part needs at least one turn, not {part_turns}")
     turn = F.struct(
         F.isnull("turn").alias("unnumbered"),
         "turn",
         whole_text("role").alias("role"),
         whole_text("text").alias("text"),
     )
-
-    def rendered(turn: Column) -> Column:
-        role, text = escape(turn["role"]), escape(turn["text"])
-        return F.concat(F.lit(TURN_START), role, F.lit(TEXT_START), text, F.lit(TURN_END))
-
-    def ending(turn: Column, index: Column) -> Column:
-        return F.struct(
-            (index + 1).alias("n_turns"),
-            (index + 1 == F.size("turns")).alias("is_last"),
-            (turn["role"] == ASSISTANT).alias("is_reply"),
-        )
-
-    endings = F.filter(
-        F.transform("turns", ending), lambda end: end["is_reply"] | (
-            end["is_last"] & keep_unanswered
-        )
+    rows = turns.select("conv_id", _conversation().alias("conv"), turn.alias("turn"))
+    long, measured = materialize_measured(
+        rows.groupBy("conv").count().where(F.col("count") > part_turns).select("conv"),
+        size=F.count("*"),
     )
-    marks = len(TURN_START + ASSISTANT + TEXT_START + TURN_END)
-    reply_length = F.length(F.element_at("rendered", F.col("n_turns"))) - marks
-    return (
-        turns.groupBy("conv_id")
-        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-        .withColumn("rendered", F.transform("turns", rendered))
-        .select("conv_id", "rendered", F.inline(endings))
-        .withColumn("text", F.array_join(F.slice("rendered", 1, "n_turns"), ""))
-        .withColumn("loss_length", F.when(F.col("is_reply"), reply_length).otherwise(0))
-        .withColumn("loss_start", F.length("text") - len(TURN_END) - F.col("loss_length"))
-        .select("conv_id", "n_turns", "is_last", "text", "loss_start", "loss_length")
+    whole = (
+        skew_join(rows, long, ["conv"], "left_anti")
+        .groupBy("conv_id")
+        .agg(_turns_in_order(), F.count("*").alias("size"), F.lit(0).cast("bigint").alias("part"))
     )
+    examples = _replies(_rendered(whole, keep_unanswered, part_turns), part_turns, in_parts=False)
+    if not measured["size"]:
+        return examples
+    cut = _cut_into_parts(skew_join(rows, long, ["conv"], "left_semi"), part_turns)
+    parts = materialize(_rendered(cut, keep_unanswered, part_turns))
+    replies = _replies(_spread(parts), part_turns, in_parts=True)
+    return examples.unionByName(replies).unionByName(_contexts(parts))
 
 
 def parse_turns(text: Column | str) -> Column:
@@ -95,11 +96,119 @@ def read_conversations(examples: DataFrame) -> DataFrame:
 
     ``turns`` are those of the last example, null if that was not kept. ``trained`` is all text
     under the loss masks, unescaped and in order. ``formatted_chars`` is the length of all examples.
+    Unlike the examples, this result has a whole conversation in a row.
     """
     reply = unescape(F.col("text").substr(F.col("loss_start") + 1, F.col("loss_length")))
-    replies = F.sort_array(F.collect_list(F.struct("n_turns", reply.alias("reply"))))
-    return examples.groupBy("conv_id").agg(
-        parse_turns(F.max(F.when(F.col("is_last"), F.col("text")))).alias("turns"),
-        F.array_join(replies["reply"], "").alias("trained"),
+    masked = F.when(F.col("loss_length") > 0, F.struct("n_turns", reply.alias("text")))
+    replies = F.sort_array(F.collect_list(masked))["text"]
+    last = F.sort_array(F.collect_list(F.when(F.col("is_last"), F.struct("part", "text"))))["text"]
+    columns = [
+        F.when(F.bool_or("is_last"), parse_turns(F.array_join(last, ""))).alias("turns"),
+        F.array_join(replies, "").alias("trained"),
         F.sum(F.length("text")).alias("formatted_chars"),
+    ]
+    # Ordinary conversations still lie together. Taken by themselves, they are not shuffled again.
+    whole, cut = (
+        examples.where(F.col("in_parts") == in_parts).groupBy("conv_id").agg(*columns)
+        for in_parts in (False, True)
+    )
+    return whole.unionByName(cut)
+
+
+def _conversation() -> Column:
+    """A join key that is never null, and equal only for equal ``conv_id``."""
+    return F.concat_ws(":", F.lit(""), "conv_id")
+
+
+def _turns_in_order() -> Column:
+    return F.sort_array(F.collect_list("turn")).alias("turns")
+
+
+def _cut_into_parts(rows: DataFrame, part_turns: int) -> DataFrame:
+    """``conv_id, size, part, turns``, where ``size`` counts the turns of the conversation.
+
+    Turns are numbered within sorted ranges, and only the sizes of the ranges are added up per
+    conversation. Equal rows are told apart by where they came from, so a flood of them is cut too.
+    """
+    ranged = materialize(
+        rows.withColumn("origin", F.spark_partition_id())
+        .repartitionByRange("conv", "turn", "origin")
+        .sortWithinPartitions("conv", "turn")
+        .withColumns({"range": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
+    )
+    conversation = Window.partitionBy("conv")
+    earlier = F.sum("n").over(conversation.orderBy("range")) - F.col("n")
+    ranges = (
+        ranged.groupBy("conv", "range")
+        .agg(F.count("*").alias("n"), F.min("serial").alias("first"))
+        .withColumns({"earlier": earlier, "size": F.sum("n").over(conversation)})
+    )
+    part = F.expr(f"(earlier + serial - first) DIV {part_turns}").alias("part")
+    numbered = ranged.join(ranges, ["conv", "range"])
+    return numbered.groupBy("conv_id", "size", part).agg(_turns_in_order())
+
+
+def _rendered(parts: DataFrame, keep_unanswered: bool, part_turns: int) -> DataFrame:
+    """Each part's ``rendered`` turns, and the ``endings`` of the examples that end in it."""
+
+    def rendered(turn: Column) -> Column:
+        role, text = escape(turn["role"]), escape(turn["text"])
+        return F.concat(F.lit(TURN_START), role, F.lit(TEXT_START), text, F.lit(TURN_END))
+
+    def ending(turn: Column, index: Column) -> Column:
+        n_turns = F.col("part") * part_turns + index + 1
+        return F.struct(
+            n_turns.alias("n_turns"),
+            (n_turns == F.col("size")).alias("is_last"),
+            (turn["role"] == ASSISTANT).alias("is_reply"),
+        )
+
+    def is_wanted(end: Column) -> Column:
+        return end["is_reply"] | (end["is_last"] & keep_unanswered)
+
+    return parts.select(
+        "conv_id",
+        "part",
+        F.transform("turns", rendered).alias("rendered"),
+        F.filter(F.transform("turns", ending), is_wanted).alias("endings"),
+    )
+
+
+def _replies(parts: DataFrame, part_turns: int, in_parts: bool) -> DataFrame:
+    """The last part of every example, which has its reply."""
+    place = (F.col("n_turns") - F.col("part") * part_turns).cast("int")
+    marks = len(TURN_START + ASSISTANT + TEXT_START + TURN_END)
+    reply_length = F.length(F.element_at("rendered", place)) - marks
+    return (
+        _per_ending(parts, "rendered")
+        .withColumn("in_parts", F.lit(in_parts))
+        .withColumn("text", F.array_join(F.slice("rendered", 1, place), ""))
+        .withColumn("loss_length", F.when(F.col("is_reply"), reply_length).otherwise(0))
+        .withColumn("loss_start", F.length("text") - len(TURN_END) - F.col("loss_length"))
+        .select(*_EXAMPLE)
+    )
+
+
+def _contexts(parts: DataFrame) -> DataFrame:
+    """The earlier parts of every example. A part's text is shuffled once and repeated in place."""
+    wanted = parts.where("part > 0").selectExpr(
+        "conv_id", "endings", "explode(sequence(0L, part - 1)) AS part"
+    )
+    texts = parts.select("conv_id", "part", F.array_join("rendered", "").alias("text"))
+    joined = _spread(wanted).join(_spread(texts).drop("conv_id").hint("merge"), ["conv", "part"])
+    return (
+        _per_ending(joined, "text")
+        .withColumns({"in_parts": F.lit(True), "loss_start": F.lit(0), "loss_length": F.lit(0)})
+        .select(*_EXAMPLE)
     )
+
+
+def _per_ending(parts: DataFrame, carried: str) -> DataFrame:
+    kept = ["conv_id", "part", carried]
+    return parts.select(*kept, F.explode("endings").alias("ending")).select(*kept, "ending.*")
+
+
+def _spread(parts: DataFrame) -> DataFrame:
+    """Parts are small for the examples that they cause, so their tasks are not merged by size."""
+    tasks = settings.SHUFFLE_PARTITIONS.of(parts.sparkSession)
+    return parts.withColumn("conv", _conversation()).repartition(tasks, "conv", "part")

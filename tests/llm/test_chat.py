@@ -3,6 +3,9 @@
 import random
 from collections import defaultdict
 
+import pytest
+from pyspark.sql import functions as F
+
 from logwarden.llm import chat
 
 SCHEMA = "conv_id bigint, turn bigint, role string, text string"
@@ -10,7 +13,8 @@ SCHEMA = "conv_id bigint, turn bigint, role string, text string"
 
 def turns_of(spark, rows):
     turns = spark.createDataFrame(rows, SCHEMA).repartition(3)
-    return turns.selectExpr("*", "0 AS turns", "0 AS rendered", "0 AS n_turns", "0 AS loss_start")
+    clashing = "turns rendered n_turns loss_start conv part size count range serial".split()
+    return turns.withColumns(dict.fromkeys(clashing, F.lit(0)))
 
 
 def test_each_reply_is_an_example_in_which_only_it_is_trainable(spark):
@@ -27,7 +31,8 @@ def test_each_reply_is_an_example_in_which_only_it_is_trainable(spark):
     assert masked == ["Héllo 🙂", "<\\says>"]
 
 
-def test_any_conversation_is_read_back_exactly(spark):
+@pytest.mark.parametrize("part_turns", [chat.PART_TURNS, 5])
+def test_any_conversation_is_read_back_exactly(spark, part_turns):
     draw = random.Random(10)
     bits = [
         "<turn>",
@@ -62,12 +67,42 @@ def test_any_conversation_is_read_back_exactly(spark):
         ((c, t is None, t or 0, r or "", s or "") for c, t, r, s in rows), key=lambda row: row[1:]
     ):
         expected[conv].append((role, said))
-    examples = chat.expand_conversations(turns_of(spark, rows), keep_unanswered=True)
+    examples = chat.expand_conversations(turns_of(spark, rows), True, part_turns)
     found = chat.read_conversations(examples).collect()
     assert {row.conv_id: list(map(tuple, row.turns)) for row in found} == expected
     for row in found:
         assert row.trained == "".join(s for role, s in expected[row.conv_id] if role == "assistant")
 
 
+def test_parts_make_up_the_same_examples_as_whole_conversations(slicing):
+    roles = ["user", "assistant", "assistant"]
+    sizes = {None: 23, 1: 4, 2: 5, 3: 8, 4: 90}
+    rows = [(c, 7 * n, roles[n % 3], f"<says>{n}") for c, k in sizes.items() for n in range(k)]
+    turns = turns_of(slicing, rows + [(4, 14, "assistant", "again")] * 40)
+
+    def examples(part_turns):
+        found = defaultdict(lambda: ["", ""])
+        expanded = chat.expand_conversations(turns, part_turns=part_turns).collect()
+        for row in sorted(expanded, key=lambda row: row.part):
+            assert row.text.count(chat.TURN_END) <= part_turns
+            example = found[row.conv_id, row.n_turns, row.is_last]
+            example[0] += row.text
+            example[1] += row.text[row.loss_start :][: row.loss_length]
+        return found
+
+    assert examples(4) == examples(1000)
+
+
+def test_no_task_expands_much_of_one_long_conversation(slicing):
+    turns = slicing.range(0, 3000, 1, 6).selectExpr(
+        "1 AS conv_id", "least(id, 1500) AS turn", "'assistant' AS role", "'ok' AS text"
+    )
+    examples = chat.expand_conversations(turns, part_turns=20)
+    per_task = examples.select(F.spark_partition_id().alias("task"), F.length("text").alias("n"))
+    sizes = [size for _, size in per_task.groupBy("task").sum("n").collect()]
+    assert sum(sizes) == len("<turn>assistant<says>ok</turn>\n") * 3000 * 3001 // 2
+    assert max(sizes) < sum(sizes) / 8
+
+
 def test_no_turns(spark):
     assert chat.read_conversations(chat.expand_conversations(turns_of(spark, []))).collect() == []
