@@ -6,10 +6,9 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
-
 from logwarden import schemas
 from logwarden.catalog import JOBS
+from logwarden.session import session_builder
 from logwarden.sinks.day_table import Days
 from logwarden.sources.formats import UnreadableLineError
 from logwarden.sources.tables import MissingInputError, topic_of
@@ -33,8 +32,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
     job = JOBS[options.job]
-    builder = SparkSession.builder.appName(f"logwarden {options.job}")
-    spark = builder.config("spark.ui.enabled", options.spark_ui).getOrCreate()
+    spark = session_builder(options.spark_ui).appName(f"logwarden {options.job}").getOrCreate()
     try:
         result = job(spark, _source(options), **_job_arguments(job, options))
     except (UnreadableLineError, MissingInputError) as error:
