@@ -37,6 +37,9 @@ TILE_ROWS = 4096
 # Comparing a fingerprint with so many others costs about as much as computing it.
 COMPARISONS = 500_000
 
+# More buckets cost no further shuffle, only smaller tiles, so there are so many times those needed.
+_SPARE_BUCKETS = 16
+
 _STRIP_CELLS = 1 << 16
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
 
@@ -92,7 +95,7 @@ def near_links(
     """Pairs ``a, b`` that connect the same fingerprints as all pairs within ``radius`` would.
 
     ``fingerprints`` has ``size`` distinct values of ``fingerprint``. A tile holds about
-    ``tile_rows`` of them at most, and each shares its buckets with about ``comparisons`` others.
+    ``tile_rows`` of them at most, and each shares its buckets with up to ``comparisons`` others.
     """
     if not 0 <= radius < BITS:
         raise ValueError(f"the radius must be from 0 to {BITS - 1}, not {radius}")
@@ -143,13 +146,13 @@ def divisions(size: int, radius: int, comparisons: int) -> tuple[list[int], int]
     for equal in count():
         blocks = max(radius + equal, 1)
         buckets = max(math.ceil(size * math.comb(blocks, equal) / comparisons), 1)
-        if buckets <= 2 ** (BITS // blocks * equal):
+        if buckets <= (most := 2 ** (BITS // blocks * equal)):
             break
         if blocks == BITS:
             return [0], 1
     block_masks = [sum(1 << bit for bit in range(first, BITS, blocks)) for first in range(blocks)]
     masks = np.array([sum(chosen) for chosen in combinations(block_masks, equal)], np.uint64)
-    return masks.view(np.int64).tolist(), buckets
+    return masks.view(np.int64).tolist(), min(buckets * _SPARE_BUCKETS, most)
 
 
 def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:

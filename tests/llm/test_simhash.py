@@ -91,6 +91,12 @@ def test_work_per_fingerprint_is_bounded_at_any_size(size, tables):
     assert len(masks) == tables and tables * size / buckets <= simhash.COMPARISONS
 
 
+def test_a_divided_corpus_takes_far_fewer_comparisons_than_the_bound():
+    size = 3_000_000
+    masks, buckets = simhash.divisions(size, 4, simhash.COMPARISONS)
+    assert len(masks) * size / buckets <= simhash.COMPARISONS / 10
+
+
 def test_a_dense_group_gives_a_forest_and_not_all_pairs():
     tile = np.array([1 << a | 1 << b for a, b in combinations(range(60), 2)])
     a, b = simhash.spanning_links(tile, tile, 4)
