@@ -13,11 +13,11 @@ _RECURRING_WEIGHT = 1 / 8
 _HEADLINE_REACH = 2
 
 
-def article_of(blocks: list[Block], unique: list[str], recurs: list[bool]) -> str:
+def article_of(blocks: list[Block], unique: list[str], pages: list[int]) -> str:
     """The text of a page from its headline to the end of its body.
 
-    ``unique`` is what is left of each block without furniture and template, and ``recurs`` says
-    whether most of the block is on some other pages too.
+    ``unique`` is what is left of each block without furniture and template, and ``pages`` says on
+    how many pages most of the block is. A block recurs if it is on more pages than the article.
     """
     whole = ["" if block.furniture else block.text for block in blocks]
     declared = [i for i, block in enumerate(blocks) if block.declared and whole[i]]
@@ -28,6 +28,8 @@ def article_of(blocks: list[Block], unique: list[str], recurs: list[bool]) -> st
         # A body that is covered along with its headline is no template, but a near copy.
         if 4 * _size(unique, body) < _size(whole, body) and (declared or has_common_title):
             return " ".join(whole[i] for i in _with_lead(blocks, whole, body, bool(declared)))
+    copies = _article_pages(blocks, unique, pages)
+    recurs = [count > copies for count in pages]
     weights = [len(text) * (_RECURRING_WEIGHT if seen else 1) for text, seen in zip(unique, recurs)]
     body = _with_lead(blocks, unique, declared or _densest_part(blocks, weights), bool(declared))
     own = [i for i in body if not recurs[i]]
@@ -37,6 +39,21 @@ def article_of(blocks: list[Block], unique: list[str], recurs: list[bool]) -> st
     return " ".join(unique[i] for i in body)
 
 
+def _article_pages(blocks: list[Block], unique: list[str], pages: list[int]) -> int:
+    """On how many pages the article itself is, going by its headline and longest paragraph.
+
+    Without a headline, that is as many as the rarest block is on.
+    """
+    left = [i for i, text in enumerate(unique) if text]
+    title = min((i for i in left if blocks[i].headline), key=pages.__getitem__, default=None)
+    if title is None:
+        return min((pages[i] for i in left), default=1)
+    after = [i for i in left if i > title]
+    beside = [i for i in after if blocks[i].layout == blocks[title].layout]
+    longest = max(beside or after[:_HEADLINE_REACH] or left, key=lambda i: len(unique[i]))
+    return min(pages[title], pages[longest])
+
+
 def _size(texts: list[str], chosen: list[int]) -> int:
     return sum(len(texts[i]) for i in chosen)
 

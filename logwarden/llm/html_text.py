@@ -4,18 +4,20 @@
 2. The streams of a host's distinct pages are concatenated and their suffixes sorted. Suffixes that
    begin with the same long substring are then neighbours, which shows on how many pages it occurs.
    Substrings on a large share of the pages are the host's *template*.
-3. Text that the template covers is removed, as are boxes of less common repeats. So is furniture
-   that the markup announces, such as comments and adverts, which differ from page to page. The
-   unique runs of the article remain.
+3. Text that the template covers is removed, as are boxes whose text is on other pages too, however
+   few. So is furniture that the markup announces, such as comments and adverts, which differ from
+   page to page. The unique runs of the article remain.
 
 A large host is dealt into shards of bounded size, each with its own suffix array. A substring on
 some share of the host's pages has at least that share in one shard, so counting every shard's
-findings in all shards gives exactly the template that one array over the whole host would.
+findings in all shards gives exactly the template that one array over the whole host would. A rare
+repeat may be on just one page of each shard, so the shards' counts of all substrings are also added
+up by hash, and the totals go back to the blocks that hold them.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import compress, groupby, pairwise
 
 import numpy as np
@@ -48,9 +50,14 @@ from logwarden.scratch import materialize, materialize_compactly
 # So many tokens stand for the markup on each side of a block.
 _MARKUP_TOKENS = 2
 
-# The recurring share of a shard should be about so many pages, or single pages would reach it.
+# The template's share of a shard should be about so many pages, or single pages would reach it.
 _PAGES_PER_SHARE = 8
 
+# The hashes of all substrings outweigh the text, so they are shuffled in so many parts, in turn.
+_PARTS = 4
+
+_SHARD = ["host", "shard"]
+
 _ARROW_TYPES = {str: pa.string(), int: pa.int64(), bool: pa.bool_()}
 _BLOCK = pa.struct({name: _ARROW_TYPES[kind] for name, kind in Block.__annotations__.items()})
 _PARSED = pa.schema({"content": pa.int64(), "size": pa.int64(), "blocks": pa.list_(_BLOCK)})
@@ -60,19 +67,19 @@ _PARSED = pa.schema({"content": pa.int64(), "size": pa.int64(), "blocks": pa.lis
 class Boilerplate:
     """What counts as a host's boilerplate.
 
-    A substring of ``tokens`` tokens *recurs* if it is on at least ``pages`` distinct pages and
-    ``percent`` of them; that is enough to remove it outside the article's own paragraphs. From
-    ``template_percent`` on it is removed there too, though from an element that a page declares as
-    its article only if it is on ``article_pages``. About ``shard_bytes`` of text go into one suffix
-    array; this changes no result.
+    A substring of ``tokens`` tokens *recurs* if it is on at least ``pages`` distinct pages, on a
+    host of any size; that is enough to remove it outside the article's own paragraphs. If those are
+    ``percent`` of the host's pages it is removed there too, though from an element that a page
+    declares as its article only if it is on ``article_pages``. About ``shard_bytes`` of text go
+    into one suffix array, and ``broadcast_blocks`` chooses a kind of join; these change no result.
     """
 
     tokens: int = 8
     pages: int = 2
-    percent: int = 5
-    template_percent: int = 40
+    percent: int = 40
     article_pages: int = 5
     shard_bytes: int = 1 << 19
+    broadcast_blocks: int = 2_000_000
 
 
 def extract_articles(pages: DataFrame, rule: Boilerplate = Boilerplate()) -> DataFrame:
@@ -86,9 +93,14 @@ def extract_articles(pages: DataFrame, rule: Boilerplate = Boilerplate()) -> Dat
     rows = pages.select("page_id", "url", _host().alias("host"), whole_text("html").alias("html"))
     schema = f"{rows.drop('html').schema.toDDL()}, {from_arrow_schema(_PARSED).toDDL()}"
     parsed = materialize_compactly(map_batches(rows, _parse, schema))
-    templates = materialize_compactly(_templates(parsed.where("host IS NOT NULL"), rule))
+    hosts = materialize(_hosts(parsed.where("host IS NOT NULL"), rule))
+    streams = materialize_compactly(_distinct_streams(parsed.where("host IS NOT NULL"), hosts))
+    templates = materialize_compactly(_templates(streams, hosts, rule))
+    recurring = _recurring_blocks(streams, rule)
     return map_batches(
-        skew_join(parsed, templates, ["host"], "left"),
+        skew_join(
+            skew_join(parsed, recurring, ["host", "content"], "left"), templates, ["host"], "left"
+        ),
         partial(_articles, rule),
         f"{rows.select('page_id', 'url').schema.toDDL()}, text string",
     )
@@ -126,36 +138,45 @@ def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([*kept.columns, *new.columns], [*kept.schema.names, *_PARSED.names])
 
 
-def _templates(parsed: DataFrame, rule: Boilerplate) -> DataFrame:
-    """``host, recurring, template, sure_template``: hashes of ever more common substrings.
-
-    A host cannot have more of them than its mean page has tokens, divided by the share.
-    """
+def _hosts(parsed: DataFrame, rule: Boilerplate) -> DataFrame:
+    """``host, host_pages, shards`` of the hosts with enough distinct pages for a repeat."""
     needed = F.least(
         (F.sum("size") + 1) / rule.shard_bytes, F.count("*") * rule.percent / 100 / _PAGES_PER_SHARE
     )
-    hosts = materialize(
+    return (
         parsed.groupBy("host", "content")
         .agg(F.max("size").alias("size"))
         .groupBy("host")
         .agg(F.count("*").alias("host_pages"), F.greatest(F.ceil(needed), F.lit(1)).alias("shards"))
         .where(F.col("host_pages") >= rule.pages)
     )
+
+
+def _distinct_streams(parsed: DataFrame, hosts: DataFrame) -> DataFrame:
+    """``host, shard, shards, content, tokens, bounds`` of each distinct page, shard by shard."""
     streams = map_batches(
         parsed.select("host", "content", "size", "blocks"),
         _token_streams,
-        "host string, content bigint, tokens binary",
+        "host string, content bigint, tokens binary, bounds binary",
     )
-    shard = ["host", "shard"]
-    shards = (
+    return (
         skew_join(streams, hosts, ["host"])
         .withColumn("shard", F.pmod("content", "shards"))
-        .repartition(settings.SHUFFLE_PARTITIONS.of(parsed.sparkSession), *shard)
-        .groupBy(*shard, "shards", "content")
-        .agg(F.min("tokens").alias("tokens"))
-        .groupBy(*shard)
+        .repartition(settings.SHUFFLE_PARTITIONS.of(parsed.sparkSession), *_SHARD)
+        .groupBy(*_SHARD, "shards", "content")
+        .agg(F.min(F.struct("tokens", "bounds")).alias("stream"))
+        .select(*_SHARD, "shards", "content", "stream.*")
+        .sortWithinPartitions(*_SHARD)
     )
 
+
+def _templates(streams: DataFrame, hosts: DataFrame, rule: Boilerplate) -> DataFrame:
+    """``host, template, sure_template``: the hashes of the substrings on a large share of pages.
+
+    A host cannot have more of them than its mean page has tokens, divided by the share.
+    """
+    shards = streams.select(*_SHARD, "shards", "tokens").groupBy(*_SHARD)
+
     def search(pages: pa.Table) -> pa.Table:
         is_whole_host = pages["shards"][0].as_py() == 1
         least = max(rule.percent * len(pages) / 100, rule.pages if is_whole_host else 1)
@@ -173,10 +194,9 @@ def _templates(parsed: DataFrame, rule: Boilerplate) -> DataFrame:
         .join(hosts, "host")
         .selectExpr("host", "explode(sequence(0, shards - 1)) AS shard", "substring")
     )
-    is_template = 100 * F.col("pages") >= rule.template_percent * F.col("host_pages")
-    is_sure = is_template & (F.col("pages") >= rule.article_pages)
+    is_sure = F.col("pages") >= rule.article_pages
     return (
-        shards.cogroup(candidates.groupBy(*shard))
+        shards.cogroup(materialize_compactly(candidates).groupBy(*_SHARD))
         .applyInArrow(count, "host string, substring bigint, pages bigint")
         .groupBy("host", "substring")
         .agg(F.sum("pages").alias("pages"))
@@ -185,13 +205,135 @@ def _templates(parsed: DataFrame, rule: Boilerplate) -> DataFrame:
         .where(100 * F.col("pages") >= rule.percent * F.col("host_pages"))
         .groupBy("host")
         .agg(
-            F.collect_list("substring").alias("recurring"),
-            F.collect_list(F.when(is_template, F.col("substring"))).alias("template"),
+            F.collect_list("substring").alias("template"),
             F.collect_list(F.when(is_sure, F.col("substring"))).alias("sure_template"),
         )
     )
 
 
+def _recurring_blocks(streams: DataFrame, rule: Boilerplate) -> DataFrame:
+    """``host, content, block_pages`` of the distinct pages that have a recurring block.
+
+    ``block_pages`` says of each block that is no furniture on how many pages most of it is.
+    """
+
+    def judge(pages: pa.Table, repeats: pa.Table) -> pa.Table:
+        counts, offsets = _block_pages(pages, repeats, rule)
+        judged = pages.select(["host", "content"]).append_column(
+            "block_pages", pa.ListArray.from_arrays(offsets, counts)
+        )
+        return judged.filter(row_sums(counts > 1, offsets) > 0)
+
+    divided = streams.where("shards > 1").select(*_SHARD, "shards", "tokens")
+    parts = [materialize_compactly(_repeats(divided, rule, part)) for part in range(_PARTS)]
+    blocks = materialize_compactly(
+        streams.groupBy(*_SHARD)
+        .cogroup(reduce(DataFrame.union, parts).groupBy(*_SHARD))
+        .applyInArrow(judge, "host string, content bigint, block_pages array<int>")
+    )
+    (size,) = blocks.agg(F.zeroifnull(F.sum(F.size("block_pages")))).first()
+    return F.broadcast(blocks) if size <= rule.broadcast_blocks else blocks
+
+
+def _repeats(streams: DataFrame, rule: Boilerplate, part: int) -> DataFrame:
+    """``host, shard, substring, pages``: what recurs in a shard, counted over its whole host."""
+
+    def total(tallies: pa.Table) -> pa.Table:
+        lists = tallies["substrings"].combine_chunks()
+        substrings, shards = lists.flatten(), tallies["shard"].take(lists.value_parent_indices())
+        which = substrings.dictionary_encode().indices.to_numpy()
+        pages = np.bincount(which, pc.list_flatten(tallies["pages"])).astype(np.int32)[which]
+        totals = _with_host(tallies, shard=shards, substring=substrings, pages=pages)
+        return totals.filter(pages >= rule.pages)
+
+    schema = "host string, shard bigint, bucket bigint, substrings array<bigint>, pages array<int>"
+    return (
+        map_batches(streams, partial(_tallies, rule.tokens, part), schema)
+        .groupBy("host", "bucket")
+        .applyInArrow(total, "host string, shard bigint, substring bigint, pages int")
+    )
+
+
+def _tallies(width: int, part: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each shard's page counts for one part of the hashes, in buckets that fill up to a shard."""
+    for batch in batches:
+        first = 0
+        keys = zip(*(batch[name].to_pylist() for name in (*_SHARD, "shards")))
+        for (host, shard, shards), run in groupby(keys):
+            pages = pa.table(batch.slice(first, len(list(run))))
+            first += len(pages)
+            _, page, hashes = _substrings(*_concatenated(pages), width)
+            in_part = hashes % _PARTS == part
+            substrings, which = np.unique(hashes[in_part], return_inverse=True)
+            counts = _distinct_pages(which, page[in_part], len(substrings)).astype(np.int32)
+            bucket = substrings // _PARTS % (shards // _PARTS + 1)
+            order = np.argsort(bucket)
+            starts = np.flatnonzero(run_starts(bucket[order]))
+            offsets = np.append(starts, len(order))
+            yield pa.record_batch(
+                {
+                    "host": pa.repeat(host, len(starts)),
+                    "shard": pa.repeat(shard, len(starts)),
+                    "bucket": bucket[order[starts]],
+                    "substrings": pa.ListArray.from_arrays(offsets, substrings[order]),
+                    "pages": pa.ListArray.from_arrays(offsets, counts[order]),
+                }
+            )
+
+
+def _substrings(
+    tokens: np.ndarray, offsets: np.ndarray, width: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The start, the page and the hash of each substring of ``width`` tokens within a page."""
+    page = rows_of(offsets)
+    at = np.flatnonzero(np.arange(len(tokens)) + width <= offsets[page + 1])
+    return at, page[at], window_hashes(tokens, width).view(np.int64)[at]
+
+
+def _block_pages(
+    pages: pa.Table, repeats: pa.Table, rule: Boilerplate
+) -> tuple[np.ndarray, np.ndarray]:
+    """On how many pages most words of each block of a shard are, and each page's first block."""
+    tokens, offsets = _concatenated(pages)
+    at, page, hashes = _substrings(tokens, offsets, rule.tokens)
+    if pages["shards"][0].as_py() == 1:
+        distinct, which = np.unique(hashes, return_inverse=True)
+        counts = _distinct_pages(which, page, len(distinct))
+    else:
+        which = pc.index_in(hashes, repeats["substring"].combine_chunks()).fill_null(-1).to_numpy()
+        counts = np.append(repeats["pages"].to_numpy(), 1)
+    from_here = np.ones(len(tokens), np.int32)
+    from_here[at] = np.where(counts >= rule.pages, counts, 1)[which]
+
+    bounds = Texts.of(pages["bounds"].combine_chunks())
+    pairs = bounds.data.view(np.int32).reshape(-1, 2)
+    first_blocks = bounds.offsets // (2 * pairs.itemsize)
+    starts, ends = pairs.T + offsets[rows_of(first_blocks)]
+    from_here[_single_cells(tokens, starts[ends - starts == 1], rule.tokens)] = 1
+    over = from_here.copy()
+    for back in range(1, rule.tokens):
+        np.maximum(over[back:], from_here[:-back], out=over[back:])
+    words = offsets_of(ends - starts)
+    ascending = np.sort(rows_of(words) << 32 | over[covered(len(tokens), starts, ends)])
+    medians = ascending[(words[:-1] + words[1:] - 1) // 2] & 0xFFFFFFFF
+    return medians.astype(np.int32), first_blocks
+
+
+def _single_cells(tokens: np.ndarray, lone_words: np.ndarray, width: int) -> np.ndarray:
+    """The starts of the substrings whose only word is one of a row of like blocks.
+
+    On a large host nearly any such word is in a cell of some other table, which makes no repeat.
+    """
+
+    def token(distance: int) -> np.ndarray:
+        return tokens.take(lone_words + distance, mode="clip")
+
+    edge, gap = _MARKUP_TOKENS, 2 * _MARKUP_TOKENS
+    cells = lone_words[(token(-edge) == token(edge + 1)) | (token(edge) == token(-edge - 1))]
+    starts = (cells[:, None] + np.arange(-gap, gap + 2 - width)).ravel()
+    return starts[(starts >= 0) & (starts < len(tokens))]
+
+
 def _with_host(group: pa.Table, **columns: Sequence) -> pa.Table:
     first = np.zeros(len(columns["substring"]), np.int64)
     return pa.table({"host": group["host"].take(first), **columns})
@@ -217,18 +359,31 @@ def _tokenized(pages: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def _token_streams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One stream per distinct page of a batch, so that a flood of copies is not shuffled."""
+    """One stream per distinct page of a batch, so that a flood of copies is not shuffled.
+
+    ``bounds`` says where in it the words of each block that is no furniture begin and end.
+    """
+
+    def packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        return Texts(values.view(np.uint8), offsets * values.itemsize).to_arrow().cast(pa.binary())
+
     for batch in batches:
-        streams = []
+        streams, bounds = [], []
         for rows in chunk_ranges(batch["size"]):
-            tokens, block_offsets, first_blocks = _tokenized(batch["blocks"][rows])
-            pages = Texts(tokens.view(np.uint8), block_offsets[first_blocks] * tokens.itemsize)
-            streams.append(pages.to_arrow().cast(pa.binary()))
+            blocks = batch["blocks"][rows]
+            tokens, block_offsets, first_blocks = _tokenized(blocks)
+            offsets = block_offsets[first_blocks]
+            is_text = ~blocks.flatten().field("furniture").to_numpy(zero_copy_only=False)
+            edges = block_offsets[:-1] + _MARKUP_TOKENS, block_offsets[1:] - _MARKUP_TOKENS
+            pairs = (np.stack(edges) - offsets[rows_of(first_blocks)]).T[is_text].astype(np.int32)
+            streams.append(packed(tokens, offsets))
+            bounds.append(packed(pairs.ravel(), 2 * offsets_of(is_text)[first_blocks]))
         pages = pa.table(batch.select(["host", "content"]))
         pages = pages.append_column("tokens", pa.chunked_array(streams, pa.binary()))
-        copies = pages.group_by(["host", "content"], use_threads=False)
-        distinct = copies.aggregate([("tokens", "min")])
-        yield from distinct.rename_columns(pages.schema.names).to_batches()
+        pages = pages.append_column("bounds", pa.chunked_array(bounds, pa.binary()))
+        order = pc.sort_indices(pages, [(name, "ascending") for name in pages.schema.names])
+        hosts, contents = (pages[name].take(order).to_numpy() for name in ("host", "content"))
+        yield from pages.take(order.filter(run_starts(hosts) | run_starts(contents))).to_batches()
 
 
 def _concatenated(pages: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -299,7 +454,10 @@ def _host_articles(pages: pa.RecordBatch, rule: Boilerplate) -> list[str]:
 
     declared = flat.field("declared").to_numpy(zero_copy_only=False).repeat(np.diff(block_offsets))
     is_template = np.where(declared, words_under("sure_template"), words_under("template"))
-    recurs = (2 * row_sums(words_under("recurring"), block_offsets) > ends - starts).tolist()
+    is_text = ~flat.field("furniture").to_numpy(zero_copy_only=False)
+    has_repeats = pages["block_pages"].is_valid().to_numpy(zero_copy_only=False)
+    counts = np.ones(len(flat), np.int32)
+    counts[is_text & has_repeats[rows_of(first_blocks)]] = pages["block_pages"].flatten().to_numpy()
     columns = (field.to_numpy(zero_copy_only=False).tolist() for field in flat.flatten())
     blocks = list(map(Block, *columns))
     unique = ["" if block.furniture else block.text for block in blocks]
@@ -308,7 +466,7 @@ def _host_articles(pages: pa.RecordBatch, rule: Boilerplate) -> list[str]:
             cover = is_template[starts[i] : ends[i]].tolist()
             unique[i] = _unique_runs(unique[i], cover, rule.tokens)
     page_ranges = (slice(*bounds) for bounds in pairwise(first_blocks.tolist()))
-    return [article_of(blocks[page], unique[page], recurs[page]) for page in page_ranges]
+    return [article_of(blocks[page], unique[page], counts[page].tolist()) for page in page_ranges]
 
 
 def _unique_runs(text: str, cover: list[bool], width: int) -> str:

@@ -120,6 +120,39 @@ def test_rotating_notices_go_but_a_paragraph_that_some_articles_share_stays(spar
     assert extracted(spark, rows) == in_order((n, page(n)[1]) for n in range(30))
 
 
+def boxed_page(n, box):
+    title, first, second, third = article(n)
+    return f"<div><h1>{title}</h1><p>{first}<div class=x>{box}</div><p>{second}<p>{third}</div>"
+
+
+@pytest.mark.parametrize(
+    "notices, options",
+    [
+        (60, {}),
+        (500, {"shard_bytes": 1 << 30}),
+        (500, {"shard_bytes": 9000, "broadcast_blocks": 0}),
+    ],
+)
+def test_rare_notices_go_from_a_large_host(spark, notices, options):
+    rows = [(n, "//big.example", boxed_page(n, prose(-30 - n % notices, 14))) for n in range(1000)]
+    expected = in_order((n, " ".join(article(n))) for n in range(1000))
+    assert extracted(spark, rows, Boilerplate(**options)) == expected
+
+
+def test_an_article_on_two_pages_stays_and_loses_its_notices(spark):
+    rows = [(n, "//big.example", boxed_page(n // 2, prose(-30 - n % 25, 14))) for n in range(200)]
+    assert extracted(spark, rows) == in_order((n, " ".join(article(n // 2))) for n in range(200))
+
+
+def test_a_table_stays_though_each_of_its_cells_is_in_other_tables(spark):
+    rows, expected = [], []
+    for n in range(100):
+        cells = [str((n + 1) * column % 101) for column in range(1, 6)]
+        rows.append((n, "//big.example", boxed_page(n, f"<table><td>{'<td>'.join(cells)}</table>")))
+        expected.append((n, " ".join(article(n)[:2] + cells + article(n)[2:])))
+    assert extracted(spark, rows) == in_order(expected)
+
+
 def test_unlabelled_columns_comments_and_wrappers(spark):
     title, first, second, third = article(1)
     body, noise = f"<h1>{title}</h1><p>{first}<p>{second}<p>{third}", prose(-6, 150)
