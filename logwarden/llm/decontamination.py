@@ -4,7 +4,8 @@
    capitalised word is a slot of that type.
 2. All windows of the documents' templates are hash-joined with those of the benchmark.
 3. Matches with the same distance between document and item positions form an *alignment*. Its slots
-   must be exchanged consistently: one value of the item for one of the document, both ways.
+   must be exchanged consistently: one value of the item for one of the document, both ways. Windows that
+   are mostly slots match by themselves only unchanged, but extend an alignment that others open.
 4. A document holds an item if enough of the item lies in unchanged windows or consistent
    alignments.
 
@@ -113,25 +114,61 @@ def without_leaks(
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     index, measured = materialize_measured(
-        _item_windows(benchmark, matching), size=F.count("*"), widths=F.collect_set("width")
+        _item_windows(benchmark, matching),
+        size=F.count("*"),
+        widths=F.collect_set("width"),
+        slot_heavy=F.count_if(~F.col("telling")),
     )
     texts = docs.select(doc_id(), row_key().alias("row"), whole_text().alias("text"))
-    widths = F.lit(sorted(measured["widths"]) or [matching.window])
-    windows = (
+    widths = sorted(measured["widths"]) or [matching.window]
+    windows = _document_windows(texts, widths, _window_key(matching))
+    if measured["size"] <= matching.broadcast_windows:
+        windows = windows.join(F.broadcast(index.select("key")), "key", "left_semi")
+    hits = windows.join(index, "key").withColumn("extends", F.lit(False))
+    if measured["slot_heavy"]:
+        hits = materialize(hits)
+        hits = hits.unionByName(_extensions(hits, texts, index, widths, matching))
+    return _judged(hits, matching)
+
+
+def _document_windows(texts: DataFrame, widths: list[int], key: Column) -> DataFrame:
+    """The ``key`` and the words of each window of each text."""
+    return (
         _with_templates(texts, mind_case=F.lit(True))
-        .withColumn("width", F.explode(widths))
+        .withColumn("width", F.explode(F.lit(widths)))
         .withColumn("at", F.explode(_window_starts()))
         .select(
             "doc_id",
             "row",
             F.col("at").alias("doc_at"),
-            _window_key(matching).alias("key"),
+            key.alias("key"),
             F.slice("words", F.col("at") + 1, "width").alias("values"),
         )
     )
+
+
+def _extensions(
+    hits: DataFrame, texts: DataFrame, index: DataFrame, widths: list[int], matching: Matching
+) -> DataFrame:
+    """The matches of slot-heavy templates in the alignments that a telling window has opened."""
+    slot_heavy = index.where("NOT telling").withColumn("key", F.col("shape"))
+    opened, measured = materialize_measured(
+        hits.where("telling")
+        .select("row", "item", (F.col("doc_at") - F.col("at")).alias("shift"))
+        .distinct()
+        .join(slot_heavy, "item", "left_semi"),
+        size=F.count("*"),
+    )
+    rows = opened.select(F.xxhash64("row").alias("opened"))
     if measured["size"] <= matching.broadcast_windows:
-        windows = windows.join(F.broadcast(index.select("key")), "key", "left_semi")
-    return _judged(windows.join(index, "key"), matching)
+        rows = F.broadcast(rows)
+    texts = texts.join(rows, F.xxhash64("row") == F.col("opened"), "left_semi")
+    wanted = opened.join(slot_heavy, "item").withColumn("doc_at", F.col("at") + F.col("shift"))
+    return (
+        _document_windows(texts, widths, _window_shape(matching))
+        .join(wanted.drop("shift"), ["row", "doc_at", "key"])
+        .withColumn("extends", F.lit(True))
+    )
 
 
 def _with_templates(texts: DataFrame, mind_case: Column) -> DataFrame:
@@ -163,17 +200,24 @@ def _window_key(matching: Matching) -> Column:
     A window that is mostly slots would match any list of numbers or names, so it is hashed with
     their values.
     """
+    literal = F.xxhash64(*_window_of("words", matching))
+    return F.when(_is_telling(matching), _window_shape(matching)).otherwise(literal)
+
+
+def _window_shape(matching: Matching) -> Column:
+    return F.xxhash64(*_window_of("template", matching))
+
 
-    def window_of(name: str) -> list[Column]:
-        return [
-            F.when(F.col("width") > offset, F.get(name, F.col("at") + offset))
-            for offset in range(matching.window)
-        ]
+def _is_telling(matching: Matching) -> Column:
+    slots = [F.when(_is_slot(shape), 1).otherwise(0) for shape in _window_of("template", matching)]
+    return 3 * reduce(operator.add, slots) <= 2 * F.col("width")
 
-    shapes = window_of("template")
-    slots = reduce(operator.add, [F.when(_is_slot(shape), 1).otherwise(0) for shape in shapes])
-    is_telling = 3 * slots <= 2 * F.col("width")
-    return F.when(is_telling, F.xxhash64(*shapes)).otherwise(F.xxhash64(*window_of("words")))
+
+def _window_of(name: str, matching: Matching) -> list[Column]:
+    return [
+        F.when(F.col("width") > offset, F.get(name, F.col("at") + offset))
+        for offset in range(matching.window)
+    ]
 
 
 def _is_slot(shape: Column) -> Column:
@@ -206,6 +250,8 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
         .select(
             *["item_id", "item", "item_tokens", "width", "at"],
             _window_key(matching).alias("key"),
+            _window_shape(matching).alias("shape"),
+            _is_telling(matching).alias("telling"),
             F.filter(places, lambda place: _is_slot(place["kind"])).alias("slots"),
         )
         .distinct()
@@ -213,7 +259,17 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
 
 
 def _judged(hits: DataFrame, matching: Matching) -> DataFrame:
-    """From matching windows to the pairs of a document and an item that share enough."""
+    """From matching windows to the pairs of a document and an item that share enough.
+
+    Extensions that do not fit their alignment are left out, and take nothing else with them.
+    """
+
+    def is_consistent(name: str) -> Column:
+        values = F.least(*[F.size(F.array_distinct(f"{name}.{side}")) for side in ("old", "new")])
+        return values >= matching.consistency * F.size(name)
+
+    def gathered(exchanges: Column) -> Column:
+        return F.array_distinct(F.flatten(F.collect_set(exchanges)))
 
     def exchange(slot: Column) -> Column:
         return F.struct(slot["value"].alias("old"), F.get("values", slot["offset"]).alias("new"))
@@ -224,16 +280,17 @@ def _judged(hits: DataFrame, matching: Matching) -> DataFrame:
         hits.withColumn("exchanges", F.transform("slots", exchange))
         .groupBy(*pair, "width", (F.col("doc_at") - F.col("at")).alias("shift"))
         .agg(
-            F.collect_set(F.struct("at", changed.alias("changed"))).alias("windows"),
-            F.array_distinct(F.flatten(F.collect_set("exchanges"))).alias("exchanges"),
+            F.collect_set(F.struct("at", "extends", changed.alias("changed"))).alias("windows"),
+            gathered(F.col("exchanges")).alias("exchanges"),
+            gathered(F.when(~F.col("extends"), F.col("exchanges"))).alias("opening"),
         )
+        .withColumn("consistent", is_consistent("exchanges"))
+        .withColumn("opening_consistent", is_consistent("opening"))
     )
-    values = F.least(*[F.size(F.array_distinct(f"exchanges.{side}")) for side in ("old", "new")])
-    is_consistent = values >= matching.consistency * F.size("exchanges")
     enough = F.least(F.lit(matching.enough_tokens), matching.enough_share * F.col("item_tokens"))
     return (
-        alignments.select(*pair, "width", is_consistent.alias("consistent"), F.inline("windows"))
-        .where("consistent OR NOT changed")
+        alignments.select(*pair, "width", "consistent", "opening_consistent", F.inline("windows"))
+        .where("consistent OR (opening_consistent AND NOT extends) OR NOT changed")
         .withColumn("position", F.expr("explode(sequence(at, at + width - 1))"))
         .groupBy(*pair)
         .agg(

@@ -67,6 +67,26 @@ def test_copied_and_reparameterised_items_are_found(spark, broadcast_windows):
     assert in_order(found) == [(doc, *leak[1:]) for doc, leak in LEAKS.items()]
 
 
+@pytest.mark.parametrize("broadcast_windows", [0, 1000])
+def test_exchanged_numbers_extend_an_alignment_if_they_are_consistent(spark, broadcast_windows):
+    others, lead = "41, 43, 47, 53, 59, 61, 67, 71, 73, 79", prose(3, 10)
+    items = [
+        (1, "What is the mean of 12, 15, 18, 21, 24, 27, 30, 33, 36, 39?"),
+        (2, "Please add up all of 1, 2, 3, 4, 5, 1, 2, 3, 4, 5"),
+        (3, f"{lead} 1, 2, 3, 4, 5, 1, 2, 3, 4, 5"),
+    ]
+    texts = [
+        (1, f"{prose(4, 9)} What is the mean of {others}?"),
+        (2, f"Please add up all of {others}"),
+        (3, f"{lead} {others}"),
+        (4, f"{others}, {others}"),
+        (5, f"What is the mean of 7, 8, 9 and not of {others}?"),
+    ]
+    matching = Matching(broadcast_windows=broadcast_windows)
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, items), matching)
+    assert in_order(leaks.collect()) == [(1, 1, 15, 15, True), (3, 3, 20, 15, True)]
+
+
 def test_flags_and_filter_agree(spark):
     docs = corpus(spark)
     flags = flag_contaminated(docs, benchmark(spark)).collect()
