@@ -132,11 +132,32 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
 
 
 def _document_windows(texts: DataFrame, widths: list[int], key: Column) -> DataFrame:
-    """The ``key`` and the words of each window of each text."""
+    """The ``key`` and the words of each window of each text.
+
+    A capital need not mean a name, so a window with one comes again with its names as plain words.
+    """
+    last = F.size("words") - F.col("width")
+
+    def starts_over_name(shape: Column, at: Column) -> Column:
+        first = F.greatest(at - F.col("width") + 1, F.lit(0))
+        return F.when((shape == NAME) & (last >= 0), F.sequence(first, F.least(at, last)))
+
+    def unnamed(shape: Column, word: Column) -> Column:
+        return F.when(shape == NAME, F.xxhash64(word)).otherwise(shape)
+
+    differing = F.flatten(F.array_compact(F.transform("template", starts_over_name)))
+    as_written = F.struct("template", _window_starts().alias("starts"))
+    caseless = F.struct(
+        F.zip_with("template", "words", unnamed).alias("template"),
+        F.array_distinct(differing).alias("starts"),
+    )
+    forms = F.array(as_written, F.when(F.array_contains("template", NAME), caseless))
     return (
         _with_templates(texts, mind_case=F.lit(True))
         .withColumn("width", F.explode(F.lit(widths)))
-        .withColumn("at", F.explode(_window_starts()))
+        .select("doc_id", "row", "words", "width", F.explode(forms).alias("form"))
+        .select("doc_id", "row", "words", "width", "form.*")
+        .withColumn("at", F.explode("starts"))
         .select(
             "doc_id",
             "row",

@@ -87,6 +87,13 @@ def test_exchanged_numbers_extend_an_alignment_if_they_are_consistent(spark, bro
     assert in_order(leaks.collect()) == [(1, 1, 15, 15, True), (3, 3, 20, 15, True)]
 
 
+def test_copies_are_found_whichever_words_they_capitalise(spark):
+    text = prose(5, 20)
+    docs = documents(spark, [(1, f"{SHORT.capitalize()}?"), (2, text.title()), (3, "Which Planet")])
+    leaks = find_leaks(docs, benchmark(spark, [(1, SHORT), (2, text), (3, prose(6, 20).title())]))
+    assert in_order(leaks.collect()) == [(1, 1, 6, 6, False), (2, 2, 20, 20, False)]
+
+
 def test_flags_and_filter_agree(spark):
     docs = corpus(spark)
     flags = flag_contaminated(docs, benchmark(spark)).collect()
