@@ -16,7 +16,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwarden.llm.corpus import doc_id, row_key, whole_text
@@ -25,7 +25,6 @@ from logwarden.llm.texts import Texts, chunks, map_batches, per_text, row_sums
 UNDETERMINED = "und"
 ORDER = 3
 SAMPLE_DOCS = 10_000
-MAX_GRAMS = 2_000_000
 MAX_LANGUAGES = 1000
 MIN_SCORE = 0.5
 
@@ -49,11 +48,17 @@ class _Level:
 
 
 class ContextTree:
-    """One language's counts, stored level by level in sorted arrays."""
+    """One language's counts, stored level by level in sorted arrays.
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int):
+    A ``limit`` on the longest grams leaves the rarest of their contexts to the shorter ones.
+    """
+
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int, limit: int | None = None):
         self._levels: list[_Level] = []
         for depth in range(order + 1):
+            if depth == order and limit is not None:
+                kept = _in_commonest_contexts(grams, counts, limit)
+                grams, counts = grams[kept], counts[kept]
             known, which = np.unique(_last_bytes(grams, depth + 1), return_inverse=True)
             known_counts = np.bincount(which, counts)
             contexts, context, escapes = np.unique(
@@ -121,13 +126,13 @@ def fit_languages(
     labelled: DataFrame,
     order: int = ORDER,
     sample_docs: int = SAMPLE_DOCS,
-    max_grams: int = MAX_GRAMS,
+    max_grams: int | None = None,
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of documents that have both.
 
     Of a language with more than ``sample_docs`` rows, about so many whole texts are drawn by their
-    hash. The languages share ``max_grams`` evenly, each keeping its most frequent, which bounds the
-    size of the model.
+    hash. All their grams are kept, unless a smaller model is asked for: the languages then share
+    ``max_grams`` of the highest order evenly, and every context that stays keeps its exact counts.
     """
     if not 0 <= order <= 6:
         raise ValueError(f"the order must be from 0 to 6, not {order}")
@@ -146,22 +151,19 @@ def fit_languages(
         F.lit([float(_DRAWS * sample_docs / size) for _, size in sizes]),
     )
     sample = rows.where(F.col("draw") < quotas[F.col("lang")])
-    by_frequency = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     counts = (
         map_batches(sample, partial(_count_grams, order), "lang string, gram bigint, n bigint")
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"))
-        .withColumn("place", F.row_number().over(by_frequency))
-        .where(F.col("place") <= max(max_grams // len(sizes), 1))
         .groupBy("lang")
         .agg(F.collect_list(F.struct("gram", "n")).alias("counts"))
         .toArrow()
         .sort_by("lang")
     )
-    trees = {}
+    trees, limit = {}, None if max_grams is None else max_grams // len(sizes)
     for lang, pairs in zip(counts["lang"].to_pylist(), counts["counts"]):
         grams, times = (field.to_numpy() for field in pairs.values.flatten())
-        trees[lang] = ContextTree(grams.astype(np.uint64), times, order)
+        trees[lang] = ContextTree(grams.astype(np.uint64), times, order, limit)
     return LanguageModel(trees, order)
 
 
@@ -221,6 +223,14 @@ def _grams(texts: Texts, order: int) -> np.ndarray:
     return grams
 
 
+def _in_commonest_contexts(grams: np.ndarray, counts: np.ndarray, limit: int) -> np.ndarray:
+    """Which grams are in the most frequent contexts that fit ``limit`` whole, or in the first."""
+    _, context, sizes = np.unique(grams >> _BYTE, return_inverse=True, return_counts=True)
+    ranked = np.argsort(-np.bincount(context, counts), kind="stable")
+    fitting = np.cumsum(sizes[ranked]).searchsorted(limit, "right")
+    return np.isin(context, ranked[: max(fitting, 1)])
+
+
 def _last_bytes(grams: np.ndarray, size: int) -> np.ndarray:
     return grams & np.uint64(256**size - 1)
 

@@ -59,6 +59,20 @@ def test_chances_after_any_context_sum_to_one(spark):
         assert np.exp2(-tree.code_lengths(grams)).sum() == pytest.approx(1)
 
 
+def test_a_language_keeps_its_rare_grams_among_many_languages(spark):
+    training = f"{prose(1, 5000)} žžž"
+    model = fitted(spark, [("aa", training), *[(f"x{n}", "word") for n in range(199)]])
+    texts = ["žžž", prose(2, 50)]
+    expected = [plain_code_length([training], text, model.order) for text in texts]
+    assert model.code_lengths(pa.array(texts))[0] == pytest.approx(expected)
+
+
+def test_a_smaller_model_keeps_the_lower_orders_whole(spark):
+    grams = np.arange(256, dtype=np.uint64) + np.uint64(int.from_bytes(b"qla") << 8)
+    whole, small = (fitted(spark, **options).trees["aa"] for options in ({}, {"max_grams": 30}))
+    assert small.code_lengths(grams) == pytest.approx(whole.code_lengths(grams))
+
+
 def test_new_texts_and_odd_rows(spark):
     model = fitted(spark, [*TRAINING, (None, "unlabelled"), ("dd", None)], sample_docs=12)
     fresh = [(n, prose(500 + n, 20, list(LETTERS.values())[n % 3])) for n in range(30)]
