@@ -4,8 +4,9 @@
    capitalised word is a slot of that type.
 2. All windows of the documents' templates are hash-joined with those of the benchmark.
 3. Matches with the same distance between document and item positions form an *alignment*. Its slots
-   must be exchanged consistently: one value of the item for one of the document, both ways. Windows that
-   are mostly slots match by themselves only unchanged, but extend an alignment that others open.
+   must be exchanged consistently: one value of the item for one of the document, both ways.
+   Windows that are mostly slots match by themselves only unchanged, but extend an alignment that
+   others have opened.
 4. A document holds an item if enough of the item lies in unchanged windows or consistent
    alignments.
 
