@@ -12,9 +12,9 @@ from itertools import cycle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logwarden import settings
 from logwarden.functions.frames import one_row_each, stacked
 from logwarden.operators.joins import skew_join
+from logwarden.operators.wiring import block_count, block_of, wired
 from logwarden.scratch import materialize, materialize_measured, output_folder, save_measured
 
 _PASSES_PER_HASH = 4
@@ -102,68 +102,42 @@ def page_rank(
     follows an edge in proportion to its weight; otherwise, and from nodes without one, it jumps to
     any node.
     """
-    # The edges of a hub are dealt to several lanes, and its score is sent to each.
-    lane_size = settings.MIN_SLICE_ROWS.of(nodes.sparkSession)
     outgoing = edges.groupBy(F.col("src").alias("node")).agg(
-        F.sum("weight").alias("total"), F.ceil(F.count("*") / lane_size).alias("lanes")
+        F.sum("weight").alias("total"), F.count("*").alias("degree")
     )
-    masses = {"mass": F.sum("score"), "moving": F.sum(F.expr("IF(lanes IS NULL, 0, score)"))}
+    masses = {"mass": F.sum("score"), "moving": F.sum(F.expr("IF(degree IS NULL, 0, score)"))}
     numbered, measured = materialize_measured(
         nodes.join(outgoing, "node", "left").withColumns(
             {"id": F.monotonically_increasing_id(), "score": F.lit(1.0)}
         ),
-        has_hubs=F.max("lanes") > 1,
+        items=F.sum(F.zeroifnull("degree") + 1),
         **masses,
     )
-    size, route = measured["mass"], ["id", "lane"] if measured["has_hubs"] else ["id"]
+    size = measured["mass"]
     if not size:
         return numbered.select(*nodes.columns, "score")
-    shares = materialize(
-        edges.join(numbered.selectExpr("node AS src", "id", "total", "lanes AS ways"), "src")
-        .join(numbered.selectExpr("node AS dst", "id AS target", "lanes"), "dst")
-        .selectExpr(
-            "id", "pmod(hash(target), ways) AS lane", "target", "lanes", "weight / total AS share"
-        )
-    )
+    blocks = block_count(nodes.sparkSession, measured["items"])
+    block = block_of("node", blocks).alias("block")
+    scores = numbered.select(block, "id", "node", "total", "degree", "score")
     # Changes shrink geometrically, so one this small leaves less than the tolerance to come.
     negligible = tolerance * (1 - damping**_WALK_STEPS_PER_PASS)
-    scores = numbered.select("id", "lanes", "score")
     # A pass needs only the one before it, so two tables take turns.
     tables = cycle([f"{output_folder(nodes.sparkSession, None)}/scores" for _ in range(2)])
-    while measured.get("change", math.inf) > negligible:
-        jump = (measured["mass"] - damping * measured["moving"]) / size
-        scores, measured = save_measured(
-            _walk(scores, shares, route, f"{jump!r}D + {damping!r}D * coalesce(inflow, 0)"),
-            next(tables),
-            change=F.max(F.expr("abs(score / previous - 1)")),
-            **masses,
-        )
+    with wired(scores, edges, blocks) as wiring:
+        while measured.get("change", math.inf) > negligible:
+            # The limit is the same up to scale for any fixed jump, so a pass needs no new totals.
+            jump = (measured["mass"] - damping * measured["moving"]) / size
+            start = scores.select("block", "id", "degree", "score")
+            scores, measured = save_measured(
+                wiring.walk(start, _WALK_STEPS_PER_PASS, jump, damping),
+                next(tables),
+                change=F.max(F.expr("abs(score / previous - 1)")),
+                **masses,
+            )
     final = scores.select("id", (F.col("score") / measured["mass"]).alias("score"))
     return numbered.drop("score").join(final, "id").select(*nodes.columns, "score")
 
 
-def _walk(scores: DataFrame, shares: DataFrame, route: list[str], new_score: str) -> DataFrame:
-    """Several steps of the walk, in each of which a node gets ``new_score`` from its ``inflow``.
-
-    The limit is the same up to scale for any fixed jump, so the steps need no totals in between.
-    """
-    current, score = scores, "score"
-    for _ in range(_WALK_STEPS_PER_PASS):
-        sent = current.withColumn("lane", F.expr("explode(sequence(0, lanes - 1))")).drop("lanes")
-        current = (
-            shares.join(sent.hint("shuffle_hash"), route, "left")
-            .groupBy(F.col("target").alias("id"))
-            .agg(F.expr("max(lanes) AS lanes"), F.expr(f"sum(share * ({score})) AS inflow"))
-        )
-        score = new_score
-    return (
-        stacked(scores.withColumnRenamed("score", "start"), current)
-        .groupBy("id")
-        .agg(*[F.max(name).alias(name) for name in ("lanes", "start", "inflow")])
-        .selectExpr("id", "lanes", "start AS previous", f"{new_score} AS score")
-    )
-
-
 def _counted(rows: DataFrame) -> tuple[DataFrame, int]:
     stored, measured = materialize_measured(rows, count=F.count("*"))
     return stored, measured["count"]

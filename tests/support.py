@@ -1,6 +1,7 @@
 """Writing small tables, and comparing results with plain SQL."""
 
 import os
+import uuid
 from collections.abc import Callable
 from importlib import import_module
 from importlib.util import find_spec
@@ -32,6 +33,22 @@ def session_with(spark: SparkSession, options: dict) -> SparkSession:
     return session
 
 
+def shuffles_of(spark: SparkSession, action: Callable[[], object]) -> list[int]:
+    """The bytes that each stage of ``action`` writes to a shuffle."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    java = context._jsc.sc()
+    java.listenerBus().waitUntilEmpty(120_000)
+    jobs = map(context.statusTracker().getJobInfo, java.statusTracker().getJobIdsForTag(tag))
+    # Adaptive execution runs every shuffle as the last stage of a job of its own.
+    stages = sorted({max(job.stageIds) for job in jobs})
+    return [java.statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in stages]
+
+
 def write_rows(path: Path, table: str, rows: list[tuple]) -> None:
     """Write rows under the schema of a table. Instants are given in epoch milliseconds."""
     columns = {}

@@ -1,6 +1,7 @@
 """Operators against row-by-row versions in plain Python."""
 
 from collections import defaultdict
+from functools import partial
 from itertools import pairwise
 from random import Random
 
@@ -14,7 +15,7 @@ from logwarden.operators.graphs import connected_components, nearest_sources, pa
 from logwarden.plans.rule_alerts import dynamic_rule_arrival_replay
 from logwarden.plans.rule_log import rule_fanout, rule_version_load
 from logwarden.plans.traffic import page_importance
-from tests.support import assert_matches_sql, connect, rows_of, session_with, sql_of
+from tests.support import assert_matches_sql, connect, rows_of, session_with, shuffles_of, sql_of
 
 
 @pytest.mark.parametrize("wait", [1000, 120_000, 3_600_000])
@@ -111,6 +112,40 @@ def test_page_rank_reaches_its_limit_on_a_chain_that_ends_in_a_loop(spark):
     assert dict(scores.collect()) == pytest.approx(expected, rel=1e-3)
 
 
+def test_page_rank_of_hubs_in_both_directions_over_several_blocks(slicing):
+    edges = [(0, n, n % 3 + 1) for n in range(1, 90)] + [(n, 1, 1) for n in range(2, 70)]
+    edges += [(1, 0, 5)] + [(n, 7 * n % 90 + 2, 2) for n in range(2, 50)]
+    scores = page_rank(
+        slicing.range(95).selectExpr("CAST(id AS INT) AS node"),
+        slicing.createDataFrame(edges, ["src", "dst", "weight"]),
+    )
+    expected = exact_page_rank(list(range(95)), edges)
+    assert dict(scores.collect()) == pytest.approx(expected, rel=1e-3)
+
+
+@pytest.mark.parametrize("edges", [[], [("a", "b", 1)]])
+def test_page_rank_with_blocks_that_lack_nodes_or_edges(slicing, edges):
+    strays = [(None, "a", 1), ("unknown", "c", 1)] if edges else []
+    scores = page_rank(
+        slicing.createDataFrame(zip("abcde"), ["node"]),
+        slicing.createDataFrame(edges + strays, "src string, dst string, weight bigint"),
+    )
+    assert dict(scores.collect()) == pytest.approx(exact_page_rank(list("abcde"), edges), rel=1e-3)
+
+
+def test_further_steps_of_page_rank_do_not_shuffle_the_edges(spark):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": -1})
+    nodes = session.range(300).toDF("node")
+    edges = session.range(300 * 300).selectExpr(
+        "id DIV 300 AS src", "id % 300 AS dst", "pmod(hash(id), 1000) + 1 AS weight"
+    )
+    rough, fine = (
+        sum(shuffles_of(session, partial(page_rank, nodes, edges, tolerance=tolerance)))
+        for tolerance in (1, 1e-3)
+    )
+    assert 0 < fine - rough < 4 * edges.count()
+
+
 def test_page_importance_solves_the_walk_over_users_moves(spark, awkward_tables):
     views = f"""
         FROM {sql_parts.PAGE_VIEWS} WHERE user_id IS NOT NULL ORDER BY user_id, timest, msg_id"""
