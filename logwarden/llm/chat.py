@@ -66,10 +66,9 @@ def expand_conversations(
         rows.groupBy("conv").count().where(F.col("count") > part_turns).select("conv"),
         size=F.count("*"),
     )
-    whole = (
-        skew_join(rows, long, ["conv"], "left_anti")
-        .groupBy("conv_id")
-        .agg(_turns_in_order(), F.count("*").alias("size"), F.lit(0).cast("bigint").alias("part"))
+    ordinary = skew_join(rows, long, ["conv"], "left_anti") if measured["size"] else rows
+    whole = ordinary.groupBy("conv_id").agg(
+        _turns_in_order(), F.count("*").alias("size"), F.lit(0).cast("bigint").alias("part")
     )
     examples = _replies(_rendered(whole, keep_unanswered, part_turns), part_turns, in_parts=False)
     if not measured["size"]:
