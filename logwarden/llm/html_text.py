@@ -13,22 +13,27 @@ some share of the host's pages has at least that share in one shard, so counting
 findings in all shards gives exactly the template that one array over the whole host would. A rare
 repeat may be on just one page of each shard, so the shards' counts of all substrings are also added
 up by hash, and the totals go back to the blocks that hold them.
+
+A large corpus goes through each shuffle in turns. A turn's shuffle files are freed before the next
+begins, so the disk holds little more than the parsed pages and their tokens.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from itertools import compress, groupby, pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh64_intdigest
 
 from logwarden import settings
+from logwarden.functions.frames import stacked
 from logwarden.llm.corpus import whole_text
 from logwarden.llm.html_article import article_of
 from logwarden.llm.html_blocks import Block, page_blocks
@@ -45,7 +50,7 @@ from logwarden.llm.texts import (
     window_hashes,
 )
 from logwarden.operators.joins import skew_join
-from logwarden.scratch import materialize, materialize_compactly
+from logwarden.scratch import materialize, materialize_compactly, working_tables
 
 # So many tokens stand for the markup on each side of a block.
 _MARKUP_TOKENS = 2
@@ -53,8 +58,15 @@ _MARKUP_TOKENS = 2
 # The template's share of a shard should be about so many pages, or single pages would reach it.
 _PAGES_PER_SHARE = 8
 
-# The hashes of all substrings outweigh the text, so they are shuffled in so many parts, in turn.
-_PARTS = 4
+# The tokens of a large corpus are shuffled in so many turns.
+_TURNS = 4
+
+# Parsed pages and the hashes of all substrings outweigh the tokens, and take so many times as many.
+_PAGE_PARTS = 2
+_HASH_PARTS = 3
+
+# A host with about this share of the corpus or more is spread over the turns.
+_DOMINANT_SHARE = 1e-3
 
 _SHARD = ["host", "shard"]
 
@@ -71,7 +83,8 @@ class Boilerplate:
     host of any size; that is enough to remove it outside the article's own paragraphs. If those are
     ``percent`` of the host's pages it is removed there too, though from an element that a page
     declares as its article only if it is on ``article_pages``. About ``shard_bytes`` of text go
-    into one suffix array, and ``broadcast_blocks`` chooses a kind of join; these change no result.
+    into one suffix array, ``broadcast_blocks`` chooses a kind of join, and more than ``turn_bytes``
+    of text are shuffled in turns; these change no result.
     """
 
     tokens: int = 8
@@ -80,6 +93,35 @@ class Boilerplate:
     article_pages: int = 5
     shard_bytes: int = 1 << 19
     broadcast_blocks: int = 2_000_000
+    turn_bytes: int = 1 << 25
+
+
+@dataclass(frozen=True)
+class _Turns:
+    """Deals hosts to ``count`` turns of ``tasks`` tasks, the few ``dominant`` ones by shard."""
+
+    tasks: int
+    count: int = 1
+    dominant: tuple[str, ...] = ()
+
+    @classmethod
+    def plan(cls, parsed: DataFrame, hosts: DataFrame, rule: Boilerplate) -> "_Turns":
+        (size,) = parsed.agg(F.zeroifnull(F.sum("size"))).first()
+        tasks = settings.SHUFFLE_PARTITIONS.of(parsed.sparkSession)
+        if size <= rule.turn_bytes:
+            return cls(tasks)
+        least = max(_TURNS, _DOMINANT_SHARE * size / rule.shard_bytes)
+        dominant = hosts.where(F.col("shards") >= least).collect()
+        return cls(ceil(tasks / _TURNS), _TURNS, tuple(row.host for row in dominant))
+
+    def split(self, rows: DataFrame, place: str) -> list[DataFrame]:
+        """The rows of each turn; ``place`` is their ``shard``, or the ``content`` behind it."""
+        lot = F.when(F.col("host").isin(*self.dominant), F.col(place)).otherwise(F.hash("host"))
+        return [rows.where(F.pmod(lot, self.count) == turn) for turn in range(self.count)]
+
+    def grouped(self, rows: DataFrame, keys: Sequence[str] = _SHARD) -> GroupedData:
+        """The groups of one turn, in its share of the tasks."""
+        return (rows if self.count == 1 else rows.repartition(self.tasks, *keys)).groupBy(*keys)
 
 
 def extract_articles(pages: DataFrame, rule: Boilerplate = Boilerplate()) -> DataFrame:
@@ -93,34 +135,36 @@ def extract_articles(pages: DataFrame, rule: Boilerplate = Boilerplate()) -> Dat
     rows = pages.select("page_id", "url", _host().alias("host"), whole_text("html").alias("html"))
     schema = f"{rows.drop('html').schema.toDDL()}, {from_arrow_schema(_PARSED).toDDL()}"
     parsed = materialize_compactly(map_batches(rows, _parse, schema))
-    hosts = materialize(_hosts(parsed.where("host IS NOT NULL"), rule))
-    streams = materialize_compactly(_distinct_streams(parsed.where("host IS NOT NULL"), hosts))
-    templates = materialize_compactly(_templates(streams, hosts, rule))
-    recurring = _recurring_blocks(streams, rule)
-    return map_batches(
-        skew_join(
-            skew_join(parsed, recurring, ["host", "content"], "left"), templates, ["host"], "left"
-        ),
-        partial(_articles, rule),
-        f"{rows.select('page_id', 'url').schema.toDDL()}, text string",
-    )
+    hosted = parsed.where("host IS NOT NULL")
+    with working_tables() as keep:
+        hosts = materialize(_hosts(hosted, rule))
+        turns = _Turns.plan(parsed, hosts, rule)
+        streams = [
+            materialize_compactly(_distinct_streams(turn, hosts, turns.tasks))
+            for turn in turns.split(hosted, "content")
+        ]
+        templates = keep(_templates(streams, hosts, turns, rule))
+        recurring = keep(_recurring_blocks(streams, turns, rule))
+    return _main_texts(parsed, recurring, templates, turns.count, rule)
 
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The suffixes in the order of their first ``depth`` tokens, by prefix doubling.
 
-    Also says for each whether it differs in those tokens from the suffix before it.
+    A key holds as many ranks as fit, so one sort may more than double the prefix. Also says for
+    each suffix whether it differs in those tokens from the suffix before it.
     """
-    keys, reach = tokens.astype(np.int64), 1
+    ranks, reach = np.append(tokens.astype(np.int64) + 1, np.zeros(depth, np.int64)), 1
     while True:
+        bits = int(ranks.max(initial=1)).bit_length()
+        keys, further = 0, min(63 // bits * reach, depth)
+        for step in (*range(0, further - reach, reach), further - reach):
+            keys = keys << bits | ranks[step : step + len(tokens)]
         suffixes = np.argsort(keys)
         differs = run_starts(keys[suffixes])
-        if reach >= depth:
+        if further == depth:
             return suffixes, differs
-        step = min(reach, depth - reach)
-        ranks = np.zeros(len(keys) + step, np.int64)
-        ranks[suffixes] = np.cumsum(differs)
-        keys, reach = ranks[:-step] * (len(keys) + 1) + ranks[step:], reach + step
+        ranks[suffixes], reach = np.cumsum(differs), further
 
 
 def _host() -> Column:
@@ -138,21 +182,28 @@ def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([*kept.columns, *new.columns], [*kept.schema.names, *_PARSED.names])
 
 
+def _in_turn(steps: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all ``steps``, each computed once the shuffle files of the last are freed."""
+    return stacked(*map(materialize_compactly, steps))
+
+
 def _hosts(parsed: DataFrame, rule: Boilerplate) -> DataFrame:
     """``host, host_pages, shards`` of the hosts with enough distinct pages for a repeat."""
     needed = F.least(
         (F.sum("size") + 1) / rule.shard_bytes, F.count("*") * rule.percent / 100 / _PAGES_PER_SHARE
     )
+    # With a multiple of the turns, a page's content tells its turn before its shard is known.
+    shards = F.when(needed > _TURNS, F.ceil(needed / _TURNS) * _TURNS).otherwise(F.ceil(needed))
     return (
         parsed.groupBy("host", "content")
         .agg(F.max("size").alias("size"))
         .groupBy("host")
-        .agg(F.count("*").alias("host_pages"), F.greatest(F.ceil(needed), F.lit(1)).alias("shards"))
+        .agg(F.count("*").alias("host_pages"), F.greatest(shards, F.lit(1)).alias("shards"))
         .where(F.col("host_pages") >= rule.pages)
     )
 
 
-def _distinct_streams(parsed: DataFrame, hosts: DataFrame) -> DataFrame:
+def _distinct_streams(parsed: DataFrame, hosts: DataFrame, tasks: int) -> DataFrame:
     """``host, shard, shards, content, tokens, bounds`` of each distinct page, shard by shard."""
     streams = map_batches(
         parsed.select("host", "content", "size", "blocks"),
@@ -162,7 +213,7 @@ def _distinct_streams(parsed: DataFrame, hosts: DataFrame) -> DataFrame:
     return (
         skew_join(streams, hosts, ["host"])
         .withColumn("shard", F.pmod("content", "shards"))
-        .repartition(settings.SHUFFLE_PARTITIONS.of(parsed.sparkSession), *_SHARD)
+        .repartition(tasks, *_SHARD)
         .groupBy(*_SHARD, "shards", "content")
         .agg(F.min(F.struct("tokens", "bounds")).alias("stream"))
         .select(*_SHARD, "shards", "content", "stream.*")
@@ -170,12 +221,14 @@ def _distinct_streams(parsed: DataFrame, hosts: DataFrame) -> DataFrame:
     )
 
 
-def _templates(streams: DataFrame, hosts: DataFrame, rule: Boilerplate) -> DataFrame:
+def _templates(
+    streams: list[DataFrame], hosts: DataFrame, turns: _Turns, rule: Boilerplate
+) -> DataFrame:
     """``host, template, sure_template``: the hashes of the substrings on a large share of pages.
 
     A host cannot have more of them than its mean page has tokens, divided by the share.
     """
-    shards = streams.select(*_SHARD, "shards", "tokens").groupBy(*_SHARD)
+    shards = [turns.grouped(turn.select(*_SHARD, "shards", "tokens")) for turn in streams]
 
     def search(pages: pa.Table) -> pa.Table:
         is_whole_host = pages["shards"][0].as_py() == 1
@@ -188,17 +241,21 @@ def _templates(streams: DataFrame, hosts: DataFrame, rule: Boilerplate) -> DataF
         counts = _page_counts(*_concatenated(pages), substrings, rule.tokens)
         return _with_host(candidates, substring=substrings, pages=counts)
 
-    candidates = (
-        shards.applyInArrow(search, "host string, substring bigint")
+    candidates = materialize_compactly(
+        _in_turn(turn.applyInArrow(search, "host string, substring bigint") for turn in shards)
         .distinct()
         .join(hosts, "host")
         .selectExpr("host", "explode(sequence(0, shards - 1)) AS shard", "substring")
     )
+    counted = _in_turn(
+        turn.cogroup(turns.grouped(wanted)).applyInArrow(
+            count, "host string, substring bigint, pages bigint"
+        )
+        for turn, wanted in zip(shards, turns.split(candidates, "shard"))
+    )
     is_sure = F.col("pages") >= rule.article_pages
     return (
-        shards.cogroup(materialize_compactly(candidates).groupBy(*_SHARD))
-        .applyInArrow(count, "host string, substring bigint, pages bigint")
-        .groupBy("host", "substring")
+        counted.groupBy("host", "substring")
         .agg(F.sum("pages").alias("pages"))
         .join(hosts, "host")
         .where(F.col("pages") >= rule.pages)
@@ -211,7 +268,7 @@ def _templates(streams: DataFrame, hosts: DataFrame, rule: Boilerplate) -> DataF
     )
 
 
-def _recurring_blocks(streams: DataFrame, rule: Boilerplate) -> DataFrame:
+def _recurring_blocks(streams: list[DataFrame], turns: _Turns, rule: Boilerplate) -> DataFrame:
     """``host, content, block_pages`` of the distinct pages that have a recurring block.
 
     ``block_pages`` says of each block that is no furniture on how many pages most of it is.
@@ -224,59 +281,95 @@ def _recurring_blocks(streams: DataFrame, rule: Boilerplate) -> DataFrame:
         )
         return judged.filter(row_sums(counts > 1, offsets) > 0)
 
-    divided = streams.where("shards > 1").select(*_SHARD, "shards", "tokens")
-    parts = [materialize_compactly(_repeats(divided, rule, part)) for part in range(_PARTS)]
-    blocks = materialize_compactly(
-        streams.groupBy(*_SHARD)
-        .cogroup(reduce(DataFrame.union, parts).groupBy(*_SHARD))
+    divided = stacked(*streams).where("shards > 1").select(*_SHARD, "shards", "tokens")
+    parts = _HASH_PARTS * turns.count
+    repeats = _in_turn(_repeats(divided, turns, rule, part, parts) for part in range(parts))
+    return _in_turn(
+        turns.grouped(turn)
+        .cogroup(turns.grouped(found))
         .applyInArrow(judge, "host string, content bigint, block_pages array<int>")
+        for turn, found in zip(streams, turns.split(repeats, "shard"))
     )
-    (size,) = blocks.agg(F.zeroifnull(F.sum(F.size("block_pages")))).first()
-    return F.broadcast(blocks) if size <= rule.broadcast_blocks else blocks
 
 
-def _repeats(streams: DataFrame, rule: Boilerplate, part: int) -> DataFrame:
-    """``host, shard, substring, pages``: what recurs in a shard, counted over its whole host."""
+def _main_texts(
+    parsed: DataFrame, recurring: DataFrame, templates: DataFrame, turns: int, rule: Boilerplate
+) -> DataFrame:
+    """``page_id, url, text``. Pages are shuffled only if the boilerplate is too much to send."""
+
+    def texts(pages: DataFrame, blocks: DataFrame, substrings: DataFrame) -> DataFrame:
+        judged = skew_join(pages, blocks, ["host", "content"], "left")
+        return map_batches(
+            skew_join(judged, substrings, ["host"], "left"),
+            partial(_articles, rule),
+            f"{parsed.select('page_id', 'url').schema.toDDL()}, text string",
+        )
+
+    sizes = recurring.select(F.size("block_pages").alias("items")).union(
+        templates.select(F.size("template") + F.size("sure_template"))
+    )
+    (size,) = sizes.agg(F.zeroifnull(F.sum("items"))).first()
+    if size <= rule.broadcast_blocks:
+        return texts(parsed, F.broadcast(recurring), F.broadcast(templates))
+    parts = _PAGE_PARTS * turns
+    part = F.pmod(F.hash("page_id", "content"), parts)
+    return _in_turn(texts(parsed.where(part == n), recurring, templates) for n in range(parts))
+
+
+def _repeats(
+    streams: DataFrame, turns: _Turns, rule: Boilerplate, part: int, parts: int
+) -> DataFrame:
+    """``host, shard, substrings, pages``: what recurs in a shard, counted over its whole host."""
 
     def total(tallies: pa.Table) -> pa.Table:
-        lists = tallies["substrings"].combine_chunks()
-        substrings, shards = lists.flatten(), tallies["shard"].take(lists.value_parent_indices())
-        which = substrings.dictionary_encode().indices.to_numpy()
-        pages = np.bincount(which, pc.list_flatten(tallies["pages"])).astype(np.int32)[which]
-        totals = _with_host(tallies, shard=shards, substring=substrings, pages=pages)
-        return totals.filter(pages >= rule.pages)
-
-    schema = "host string, shard bigint, bucket bigint, substrings array<bigint>, pages array<int>"
-    return (
-        map_batches(streams, partial(_tallies, rule.tokens, part), schema)
-        .groupBy("host", "bucket")
-        .applyInArrow(total, "host string, shard bigint, substring bigint, pages int")
+        substrings, offsets = _unpacked(tallies["substrings"], np.int64)
+        counts, _ = _unpacked(tallies["pages"], np.int32)
+        which = pa.array(substrings).dictionary_encode().indices.to_numpy()
+        pages = np.bincount(which, counts).astype(np.int32)[which]
+        at = np.flatnonzero(pages >= rule.pages)
+        offsets = np.searchsorted(at, offsets)
+        return (
+            tallies.select(_SHARD)
+            .append_column("substrings", _packed(substrings[at], offsets))
+            .append_column("pages", _packed(pages[at], offsets))
+            .filter(np.diff(offsets) > 0)
+        )
+
+    tallies = map_batches(
+        streams.coalesce(turns.tasks),
+        partial(_tallies, rule.tokens, part, parts),
+        "host string, shard bigint, bucket bigint, substrings binary, pages binary",
+    )
+    return turns.grouped(tallies, ["host", "bucket"]).applyInArrow(
+        total, "host string, shard bigint, substrings binary, pages binary"
     )
 
 
-def _tallies(width: int, part: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tallies(
+    width: int, part: int, parts: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Each shard's page counts for one part of the hashes, in buckets that fill up to a shard."""
     for batch in batches:
-        first = 0
-        keys = zip(*(batch[name].to_pylist() for name in (*_SHARD, "shards")))
-        for (host, shard, shards), run in groupby(keys):
-            pages = pa.table(batch.slice(first, len(list(run))))
-            first += len(pages)
-            _, page, hashes = _substrings(*_concatenated(pages), width)
-            in_part = hashes % _PARTS == part
-            substrings, which = np.unique(hashes[in_part], return_inverse=True)
-            counts = _distinct_pages(which, page[in_part], len(substrings)).astype(np.int32)
-            bucket = substrings // _PARTS % (shards // _PARTS + 1)
+        hosts, shard, shards = (
+            batch[name].to_numpy(zero_copy_only=False) for name in (*_SHARD, "shards")
+        )
+        firsts = np.flatnonzero(run_starts(hosts) | run_starts(shard))
+        for first, end in pairwise([*firsts, len(batch)]):
+            pages = pa.table(batch[first:end])
+            page, hashes = _part_of_substrings(*_concatenated(pages), width, part, parts)
+            substrings, which = np.unique(hashes, return_inverse=True)
+            counts = _distinct_pages(which, page, len(substrings)).astype(np.int32)
+            bucket = substrings % (shards[first] // parts + 1)
             order = np.argsort(bucket)
             starts = np.flatnonzero(run_starts(bucket[order]))
             offsets = np.append(starts, len(order))
             yield pa.record_batch(
                 {
-                    "host": pa.repeat(host, len(starts)),
-                    "shard": pa.repeat(shard, len(starts)),
+                    "host": pa.repeat(batch["host"][first], len(starts)),
+                    "shard": pa.repeat(batch["shard"][first], len(starts)),
                     "bucket": bucket[order[starts]],
-                    "substrings": pa.ListArray.from_arrays(offsets, substrings[order]),
-                    "pages": pa.ListArray.from_arrays(offsets, counts[order]),
+                    "substrings": _packed(substrings[order], offsets),
+                    "pages": _packed(counts[order], offsets),
                 }
             )
 
@@ -290,6 +383,19 @@ def _substrings(
     return at, page[at], window_hashes(tokens, width).view(np.int64)[at]
 
 
+def _part_of_substrings(
+    tokens: np.ndarray, offsets: np.ndarray, width: int, part: int, parts: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The page and the hash of the substrings in one part, chosen by the sum of their tokens."""
+    starts = max(len(tokens) - width + 1, 0)
+    sums = sum(tokens[i : i + starts] for i in range(width))
+    at = np.flatnonzero(sums // (0xFFFF // parts + 1) == part)
+    page = rows_of(np.searchsorted(at, offsets))
+    within_page = at + width <= offsets[page + 1]
+    windows = tokens[at[within_page] + np.arange(width)[:, None]]
+    return page[within_page], window_hashes(windows, width)[0].view(np.int64)
+
+
 def _block_pages(
     pages: pa.Table, repeats: pa.Table, rule: Boilerplate
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -300,8 +406,9 @@ def _block_pages(
         distinct, which = np.unique(hashes, return_inverse=True)
         counts = _distinct_pages(which, page, len(distinct))
     else:
-        which = pc.index_in(hashes, repeats["substring"].combine_chunks()).fill_null(-1).to_numpy()
-        counts = np.append(repeats["pages"].to_numpy(), 1)
+        substrings, _ = _unpacked(repeats["substrings"], np.int64)
+        which = pc.index_in(hashes, pa.array(substrings)).fill_null(-1).to_numpy()
+        counts = np.append(_unpacked(repeats["pages"], np.int32)[0], 1)
     from_here = np.ones(len(tokens), np.int32)
     from_here[at] = np.where(counts >= rule.pages, counts, 1)[which]
 
@@ -350,7 +457,7 @@ def _tokenized(pages: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     block_offsets = offsets_of(words.counts + 2 * _MARKUP_TOKENS)
     tokens = np.empty(block_offsets[-1], np.uint16)
     at = block_offsets[words.row] + _MARKUP_TOKENS + words.position
-    tokens[at] = texts.hashes(words.starts, words.ends)
+    tokens[at] = texts.word_hashes(words)
     place = blocks.field("place").to_numpy()
     for i in range(_MARKUP_TOKENS):
         tokens[block_offsets[:-1] + i] = place + i
@@ -363,10 +470,6 @@ def _token_streams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
     ``bounds`` says where in it the words of each block that is no furniture begin and end.
     """
-
-    def packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-        return Texts(values.view(np.uint8), offsets * values.itemsize).to_arrow().cast(pa.binary())
-
     for batch in batches:
         streams, bounds = [], []
         for rows in chunk_ranges(batch["size"]):
@@ -376,8 +479,8 @@ def _token_streams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             is_text = ~blocks.flatten().field("furniture").to_numpy(zero_copy_only=False)
             edges = block_offsets[:-1] + _MARKUP_TOKENS, block_offsets[1:] - _MARKUP_TOKENS
             pairs = (np.stack(edges) - offsets[rows_of(first_blocks)]).T[is_text].astype(np.int32)
-            streams.append(packed(tokens, offsets))
-            bounds.append(packed(pairs.ravel(), 2 * offsets_of(is_text)[first_blocks]))
+            streams.append(_packed(tokens, offsets))
+            bounds.append(_packed(pairs.ravel(), 2 * offsets_of(is_text)[first_blocks]))
         pages = pa.table(batch.select(["host", "content"]))
         pages = pages.append_column("tokens", pa.chunked_array(streams, pa.binary()))
         pages = pages.append_column("bounds", pa.chunked_array(bounds, pa.binary()))
@@ -386,10 +489,19 @@ def _token_streams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield from pages.take(order.filter(run_starts(hosts) | run_starts(contents))).to_batches()
 
 
+def _packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Rows of numbers as bytes, which Spark passes on much faster than arrays."""
+    return Texts(values.view(np.uint8), offsets * values.itemsize).to_arrow().cast(pa.binary())
+
+
+def _unpacked(rows: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    packed = Texts.of(rows.combine_chunks())
+    values = packed.data.view(kind)
+    return values, packed.offsets // values.itemsize
+
+
 def _concatenated(pages: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    streams = Texts.of(pages["tokens"].combine_chunks())
-    tokens = streams.data.view(np.uint16)
-    return tokens, streams.offsets // tokens.itemsize
+    return _unpacked(pages["tokens"], np.uint16)
 
 
 def _frequent_substrings(

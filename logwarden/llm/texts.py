@@ -24,6 +24,16 @@ CHUNK_BYTES = 2 << 20
 _ROW_BYTES = 256
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+# The primes of XXH64, and how it takes in 8, 4 and 1 bytes of an input shorter than its stripe.
+_P1, _P2, _P3 = 0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9
+_P4, _P5 = 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5
+_STRIPE_BYTES = 32
+_INTAKE = {
+    8: lambda state, lane: _rotated(state ^ _rotated(lane * _P2, 31) * _P1, 27) * _P1 + _P4,
+    4: lambda state, lane: _rotated(state ^ lane * _P1, 23) * _P2 + _P3,
+    1: lambda state, lane: _rotated(state ^ lane * _P5, 11) * _P1,
+}
+
 
 @dataclass(frozen=True)
 class Words:
@@ -101,6 +111,25 @@ class Texts:
         digests = (xxh64_intdigest(data[a:b], seed) for a, b in zip(starts.data, ends.data))
         return np.fromiter(digests, np.uint64, len(starts))
 
+    def word_hashes(self, words: Words) -> np.ndarray:
+        """The :meth:`hashes` of words. All short ones are hashed at once, which is much faster."""
+        sizes, at = words.ends - words.starts, words.starts.copy()
+        left, state = sizes % _STRIPE_BYTES, sizes.astype(np.uint64) + _P5
+        padded = np.append(self.data, np.zeros(max(_INTAKE), np.uint8))
+        for width, take_in in _INTAKE.items():
+            lanes = np.ndarray(len(self.data), f"<u{width}", padded, strides=1)
+            for done in range(0, left.max(initial=0) - width + 1, width):
+                some = np.flatnonzero(left >= done + width)
+                state[some] = take_in(state[some], lanes[at[some] + done].astype(np.uint64))
+            at += left & -width
+            left &= width - 1
+        state = (state ^ state >> 33) * _P2
+        state = (state ^ state >> 29) * _P3
+        state ^= state >> 32
+        long = np.flatnonzero(sizes >= _STRIPE_BYTES)
+        state[long] = self.hashes(words.starts[long], words.ends[long])
+        return state
+
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where rows of these sizes begin when laid end to end, and where the last one ends."""
@@ -147,6 +176,10 @@ def window_hashes(items: np.ndarray, width: int, seed: int = 1) -> np.ndarray:
     return hashes
 
 
+def _rotated(values: np.ndarray, bits: int) -> np.ndarray:
+    return values << bits | values >> (64 - bits)
+
+
 def _stirred(values: np.ndarray) -> np.ndarray:
     values *= _ODD_MULTIPLIER
     values ^= values >> np.uint64(29)

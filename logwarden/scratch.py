@@ -4,9 +4,10 @@ A written table cuts lineage, survives the loss of any executor and gives the op
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -89,6 +90,14 @@ def scratch_scope() -> Iterator[None]:
             folder.discard()
 
 
+@contextmanager
+def working_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A :func:`scratch_scope`, with a :func:`materialize_compactly` for results that outlast it."""
+    keep = partial(copy_context().run, materialize_compactly)
+    with scratch_scope():
+        yield keep
+
+
 def _scratch_path(spark: SparkSession) -> str:
     folder = NewFolder(spark, shared_folder(spark), "logwarden-scratch").until_exit()
     if (made := _made_in_scope.get()) is not None:

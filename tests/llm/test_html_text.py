@@ -3,11 +3,18 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from xxhash import xxh64_intdigest
 
+from logwarden import scratch
 from logwarden.llm.html_blocks import page_blocks
 from logwarden.llm.html_text import Boilerplate, extract_articles, suffix_array
+from logwarden.llm.texts import Texts
+from logwarden.workers import share_library
 from tests.llm.corpora import in_order, prose
+from tests.support import session_with, shuffles_of
 
 
 def extracted(spark, rows, rule=Boilerplate()):
@@ -54,6 +61,15 @@ def test_suffixes_are_sorted_and_equal_beginnings_are_marked(depth):
     assert list(differs) == [True, *(a != b for a, b in zip(heads, heads[1:]))]
 
 
+@pytest.mark.parametrize("longest", [0, 3, 70])
+def test_words_of_any_length_hash_as_the_library_does(longest):
+    words = [f"{prose(size, 70)}é".replace(" ", "")[-size:] for size in range(1, longest)]
+    words += [word[:-1] for word in words[1:]]
+    texts = Texts.of(pa.array([" ".join(words), None, *words]))
+    expected = [xxh64_intdigest(word.encode()) for word in words]
+    assert texts.word_hashes(texts.words()).tolist() == 2 * expected
+
+
 @pytest.mark.parametrize(
     "html, texts",
     [
@@ -139,6 +155,35 @@ def test_rare_notices_go_from_a_large_host(spark, notices, options):
     assert extracted(spark, rows, Boilerplate(**options)) == expected
 
 
+def test_a_large_corpus_is_shuffled_in_turns_and_gives_the_same_texts(spark):
+    def page(n):
+        url = "//big.example" if n < 900 else f"//small{n // 10}.example"
+        return url, unmarked_page(n, f"<div class=x>{prose(-30 - n // 2, 14)}</div>")
+
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": -1})
+    rows = [(n, *page(n % 1000)) for n in range(1050)] + [(1050, None, marked_page(50))]
+    expected = in_order((n, " ".join(article(n % 1000))) for n in range(1051))
+    pages = session.createDataFrame(rows, "page_id bigint, url string, html string")
+
+    def largest_shuffle(turn_bytes):
+        rule = Boilerplate(shard_bytes=60_000, broadcast_blocks=0, turn_bytes=turn_bytes)
+        found = []
+        sizes = shuffles_of(session, lambda: found.extend(extract_articles(pages, rule).collect()))
+        assert in_order((row.page_id, row.text) for row in found) == expected
+        return max(sizes)
+
+    assert 2 * largest_shuffle(1) < largest_shuffle(1 << 30)
+
+
+def test_token_tables_are_discarded_before_the_texts_are_read(spark, tmp_path, monkeypatch):
+    share_library(spark)
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+    rows = [(n, "//plain.example", unmarked_page(n)) for n in range(6)]
+    assert extracted(spark, rows) == in_order((n, " ".join(article(n))) for n in range(6))
+    stored = {name for file in tmp_path.rglob("*.parquet") for name in pq.read_schema(file).names}
+    assert "blocks" in stored and "tokens" not in stored
+
+
 def test_an_article_on_two_pages_stays_and_loses_its_notices(spark):
     rows = [(n, "//big.example", boxed_page(n // 2, prose(-30 - n % 25, 14))) for n in range(200)]
     assert extracted(spark, rows) == in_order((n, " ".join(article(n // 2))) for n in range(200))
