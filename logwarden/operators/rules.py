@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from logwarden import settings
 from logwarden.functions.fields import all_known, group_key, row_group_key
 from logwarden.functions.frames import computed_once, one_row_each
+from logwarden.scratch import materialize_measured
 
 # The actions of a rule change. Adding and updating both set a rule, whether or not it exists.
 SET_STATES = ("add", "update")
@@ -96,15 +97,17 @@ def fan_out_in_force(logins: DataFrame, versions: DataFrame) -> DataFrame:
     """Like :func:`fan_out`, with the :func:`versions_of` in force at each login's arrival.
 
     The time over which the rules changed is divided into buckets, and a login is joined only to the
-    versions that reach into its bucket.
+    versions that reach into its bucket. They are stored, as the copies may be read several times.
     """
     limit = settings.MAX_INLINE_RULES.of(logins.sparkSession)
-    count, first, last, key_lists = versions.selectExpr(
-        "count(*)",
-        "coalesce(unix_micros(min(valid_from)), 0)",
-        "coalesce(unix_micros(max(coalesce(valid_to, valid_from))), 0)",
-        f"slice(sort_array(collect_set(grouping_keys)), 1, {limit + 1})",
-    ).first()
+    versions, seen = materialize_measured(
+        versions,
+        count=F.count("*"),
+        first=F.expr("coalesce(unix_micros(min(valid_from)), 0)"),
+        last=F.expr("coalesce(unix_micros(max(coalesce(valid_to, valid_from))), 0)"),
+        key_lists=F.expr(f"slice(sort_array(collect_set(grouping_keys)), 1, {limit + 1})"),
+    )
+    count, first, last, key_lists = seen["count"], seen["first"], seen["last"], seen["key_lists"]
     width = (last - first) // _PERIOD_BUCKETS + 1
 
     def bucket(instant: str) -> Column:

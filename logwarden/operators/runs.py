@@ -57,7 +57,7 @@ class FailRuns:
         """Continue earlier runs, each given by the ``pieces`` columns of its last marked login."""
         return replace(self, pieces=self.pieces.unionByName(open_runs))
 
-    def marked(self, wanted: Column, *, reused: bool = False) -> DataFrame:
+    def marked(self, wanted: Column, *, reused: bool = False, **uses: Column) -> DataFrame:
         """The logins that are ``wanted``, a condition on these marks:
 
         * ``in_run``, ``opens_run``, ``ends_run``: whether the login is a fail, the first fail of a
@@ -67,13 +67,20 @@ class FailRuns:
         * ``until``: where in the order the group's next login comes, or :data:`FOREVER`;
         * ``leftovers_until``: if runs note a ``deadline``, no earlier run has one after this.
 
-        Say if the result is ``reused``, so that it is computed only once.
+        Say if the result is ``reused``, so that it is computed only once. Its ``uses`` are further
+        conditions that become columns; a filter on one of them skips the other stored logins.
         """
         rows = self.timeline.per_slice(self.pieces, self._mark)
+        uses = {name: use.eqNullSafe(True) for name, use in uses.items()}
         if not self.timeline.large:
-            rows = rows.where(wanted).drop(SLICE, "_leading", "_start")
-            return materialize(rows) if reused else rows
-        stitched = self._stitch(materialize(rows.where(wanted | F.expr(_AT_EDGE))))
+            rows = rows.where(wanted).withColumns(uses).drop(SLICE, "_leading", "_start")
+            return materialize(rows, split_by=list(uses)) if reused else rows
+        # Until it is stitched, a login at an edge may turn out to have any use.
+        at_edge = F.expr(_AT_EDGE)
+        possible = {name: use | at_edge for name, use in uses.items()}
+        certain = {name: F.col(name) & use for name, use in uses.items()}
+        rows = materialize(rows.where(wanted | at_edge).withColumns(possible), split_by=list(uses))
+        stitched = self._stitch(rows, reused).withColumns(certain)
         return stitched.where(wanted).drop(SLICE, "_leading", "_start")
 
     def _mark(self, pieces: DataFrame, window: WindowSpec) -> DataFrame:
@@ -95,7 +102,7 @@ class FailRuns:
         leftovers = F.when(F.col(SLICE).isNull(), at_last_break).otherwise(FOREVER)
         return _join_up(rows, window, continues="_after_fail", leftovers_until=leftovers)
 
-    def _stitch(self, rows: DataFrame) -> DataFrame:
+    def _stitch(self, rows: DataFrame, reused: bool) -> DataFrame:
         """Correct the marks at the edges of slices.
 
         The last row of a slice stands for all of it, so joining up the last rows gives the run that
@@ -123,7 +130,7 @@ class FailRuns:
             "until": "least(until, _next_start)",
         }
         return (
-            rows.join(F.broadcast(cuts), "_part", "left")
+            rows.join(F.broadcast(materialize(cuts) if reused else cuts), "_part", "left")
             .withColumns({name: F.expr(value) for name, value in corrections.items()})
             .drop("_part", "_open", "_next_start")
         )

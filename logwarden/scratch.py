@@ -4,7 +4,7 @@ A written table cuts lineage, survives the loss of any executor and gives the op
 """
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from functools import partial
@@ -16,6 +16,15 @@ from logwarden.files import NewFolder
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
+# The files that a task has open share the buffers that Parquet would give to a single one.
+_MAX_OPEN_FILES = 8
+_SHARED_BUFFERS = {
+    "parquet.block.size": 128 * 2**20 // _MAX_OPEN_FILES,
+    "parquet.page.size": 2**20 // _MAX_OPEN_FILES,
+    "parquet.dictionary.page.size": 2**20 // _MAX_OPEN_FILES,
+}
 
 _made_in_scope: ContextVar[list[NewFolder] | None] = ContextVar("scratch", default=None)
 
@@ -37,27 +46,46 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return NewFolder(spark, shared_folder(spark), "logwarden-output").until_exit().path
 
 
-def save(rows: DataFrame, path: str) -> DataFrame:
-    """Make ``rows`` the content of the table at ``path`` and read them back from there."""
-    rows.write.mode("overwrite").parquet(path)
+def allow_split_tables(spark: SparkSession) -> None:
+    """Let a task write to several folders of a table at once, so that it need not sort its rows.
+
+    This lasts as long as the session, so it is meant for a private one, such as that of a stream.
+    """
+    spark.conf.set(_OPEN_FILES, _MAX_OPEN_FILES)
+
+
+def save(rows: DataFrame, path: str, split_by: Sequence[str] = ()) -> DataFrame:
+    """Make ``rows`` the content of the table at ``path`` and read them back from there.
+
+    After :func:`allow_split_tables`, each combination of the ``split_by`` columns gets a folder, so
+    that a filter on them reads no other rows. There should be fewer than eight combinations.
+    """
+    writer = rows.write.mode("overwrite")
+    if split_by and int(rows.sparkSession.conf.get(_OPEN_FILES)) >= _MAX_OPEN_FILES:
+        writer = writer.partitionBy(*split_by).options(**_SHARED_BUFFERS)
+    writer.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def save_measured(rows: DataFrame, path: str, **measures: Column) -> tuple[DataFrame, dict]:
+def save_measured(
+    rows: DataFrame, path: str, split_by: Sequence[str] = (), **measures: Column
+) -> tuple[DataFrame, dict]:
     """Like :func:`save`, also returning aggregates that are taken during the same pass."""
     observation = Observation()
     observed = rows.observe(observation, *[value.alias(name) for name, value in measures.items()])
-    return save(observed, path), observation.get
+    return save(observed, path, split_by), observation.get
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once, into a table that lasts as long as the scope or the application."""
-    return save(rows, _scratch_path(rows.sparkSession))
+    return save(rows, _scratch_path(rows.sparkSession), split_by)
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+def materialize_measured(
+    rows: DataFrame, split_by: Sequence[str] = (), **measures: Column
+) -> tuple[DataFrame, dict]:
     """Like :func:`materialize`, also returning aggregates that are taken during the same pass."""
-    return save_measured(rows, _scratch_path(rows.sparkSession), **measures)
+    return save_measured(rows, _scratch_path(rows.sparkSession), split_by, **measures)
 
 
 def materialize_compactly(rows: DataFrame) -> DataFrame:

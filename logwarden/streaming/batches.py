@@ -20,7 +20,7 @@ from logwarden import settings
 from logwarden.functions.frames import empty, stacked
 from logwarden.functions.times import DAWN, DUSK, arrival_ms, now_ms
 from logwarden.operators.lateness import LATE
-from logwarden.scratch import materialize_measured, save
+from logwarden.scratch import allow_split_tables, materialize_measured, save
 from logwarden.sinks.keyed_table import KeyedTable
 from logwarden.sources.formats import readable, refuse_unreadable, unreadable
 from logwarden.sources.tables import Source, topic_of
@@ -87,14 +87,20 @@ def consume(
             )
             for name in topics
         }
-        lines, seen = materialize_measured(rows, faults=F.count("fault"), **measures)
+        allow_split_tables(rows.sparkSession)
+        lines, seen = materialize_measured(
+            rows.withColumn("usable", F.col("fault").isNull()),
+            split_by=["topic", "usable"],
+            faults=F.count("fault"),
+            **measures,
+        )
         sizes, newest = ({name: seen[name][i] for name in topics} for i in range(2))
         log.info("batch %d: %s messages, %d set aside", number, sizes, seen["faults"])
-        rejects = unreadable(lines, "topic")
+        rejects = unreadable(lines.where("NOT usable"), "topic")
         if strict:
             refuse_unreadable(rejects.where(F.col("reason") != LATE))
         messages = {
-            name: lines.where(f"{sizes[name] > 0} AND topic = '{name}' AND fault IS NULL").select(
+            name: lines.where(f"{sizes[name] > 0} AND topic = '{name}' AND usable").select(
                 *nothing[name].columns
             )
             for name in topics

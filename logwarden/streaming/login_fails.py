@@ -115,7 +115,7 @@ def open_fail_runs_stream(
         runs = FailRuns.of(
             revision.read(logins, "event_time").unionByName(fresh), keys, keep=["ip"]
         )
-        latest, store_states = history.follow(revision, runs, F.col("until") == FOREVER)
+        (latest,), store_states = history.follow(revision, runs, F.col("until") == FOREVER)
         changes = latest.selectExpr(
             "user_id",
             "fails AS n_fails",

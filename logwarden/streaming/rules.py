@@ -112,11 +112,16 @@ class RuleAlerts:
         newly_due = last_checked + 1, last_due
         revision, logins = self._affected(batch, self._deadlines.during(newly_due))
         runs = FailRuns.of(logins, RULE_KEYS, note=rule_terms("user_id"))
-        wanted = F.col("opens_run") | keeps_deadline_alive() | over_limit(runs.timeline)
-        marked, store_states = self._runs.follow(revision, runs, wanted)
+        exposed = over_limit(runs.timeline)
+        if revision.starts is None:
+            # No stored deadline is checked then, so only those of these runs can catch a login.
+            exposed &= F.expr("event_time <= leftovers_until")
+        (openers, marked), store_states = self._runs.follow(
+            revision, runs, F.col("opens_run"), keeps_deadline_alive() | exposed
+        )
 
         replaced = revision.read(self._deadlines, "set_at")
-        deadlines = revision.keep(marked.where("opens_run"), "event_time").selectExpr(
+        deadlines = revision.keep(openers, "event_time").selectExpr(
             *RULE_KEYS, "run.deadline AS fire_time", "event_time AS set_at", "msg_id AS set_by"
         )
         checks = (
@@ -150,7 +155,8 @@ class RuleAlerts:
             touched += [before.exceptAll(after), after.exceptAll(before)]
         revision = Revision.of(RULE_KEYS, *touched)
         stored = self._rules.key(self._logins.during((revision.first, DUSK)), batch)
-        return revision, revision.keep(stored, "event_time").unionByName(fresh)
+        # A union has the session of its first part, and only the batch's can split its tables.
+        return revision, fresh.unionByName(revision.keep(stored, "event_time"))
 
 
 def dynamic_rule_job(

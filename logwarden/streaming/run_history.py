@@ -8,6 +8,8 @@ logins, punctual or not, need only the stored logins of their own groups from th
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,17 +72,20 @@ class RunHistory:
         )
 
     def follow(
-        self, revision: Revision, runs: FailRuns, wanted: Column
-    ) -> tuple[DataFrame, Callable[[], None]]:
+        self, revision: Revision, runs: FailRuns, *wanted: Column
+    ) -> tuple[list[DataFrame], Callable[[], None]]:
         """Continue the revised groups with ``runs``, which has all their logins since their starts.
 
-        Returns the marked logins that are ``wanted``, and a function that stores the new states.
+        Returns the marked logins that meet each of the ``wanted`` conditions, and a function that
+        stores the new states.
         """
         old = revision.read(self._table, "until")
         if revision.starts is not None:
             resumed = skew_join(old, revision.starts, revision.keys).where("event_time < since")
             runs = runs.resuming(resumed.select(*runs.pieces.columns))
         spans_steps = F.col("in_run") & (floor_to("until", STEP) > F.col("event_time"))
-        marked = runs.marked(spans_steps | wanted, reused=True)
-        changes = self._table.differences(old, marked.where(spans_steps))
-        return marked.where(wanted), lambda: self._table.upsert(changes)
+        uses = {f"use_{number}": use for number, use in enumerate([spans_steps, *wanted])}
+        marked = runs.marked(reduce(or_, uses.values()), reused=True, **uses)
+        states, *found = [marked.where(name).drop(*uses) for name in uses]
+        changes = self._table.differences(old, states)
+        return found, lambda: self._table.upsert(changes)

@@ -35,6 +35,11 @@ def session_with(spark: SparkSession, options: dict) -> SparkSession:
 
 def shuffles_of(spark: SparkSession, action: Callable[[], object]) -> list[int]:
     """The bytes that each stage of ``action`` writes to a shuffle."""
+    return [stage.shuffleWriteBytes() for stage in stages_of(spark, action)]
+
+
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
+    """Spark's counters for each stage of ``action``."""
     context, tag = spark.sparkContext, uuid.uuid4().hex
     context.addJobTag(tag)
     try:
@@ -45,8 +50,8 @@ def shuffles_of(spark: SparkSession, action: Callable[[], object]) -> list[int]:
     java.listenerBus().waitUntilEmpty(120_000)
     jobs = map(context.statusTracker().getJobInfo, java.statusTracker().getJobIdsForTag(tag))
     # Adaptive execution runs every shuffle as the last stage of a job of its own.
-    stages = sorted({max(job.stageIds) for job in jobs})
-    return [java.statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in stages]
+    stages = sorted({max(job.stageIds) for job in jobs if len(job.stageIds)})
+    return [java.statusStore().lastStageAttempt(stage) for stage in stages]
 
 
 def write_rows(path: Path, table: str, rows: list[tuple]) -> None:
