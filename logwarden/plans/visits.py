visit_sessions: shuffle ordinary users' requests only once

Symptom: 52 MB of requests caused 431 MB of shuffle.
Evidence: Every user took the route made for crawlers, with shuffles of 74 MB to drop replays, 99 MB to join the visit starts, and 120 and 90 MB to count pages.
Fix: Only users with over an eighth of a partition's rows keep that route; for the others, one shuffle by user serves to drop replays, cut visits and sum them up.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 623 -> 462 s, shuffle 4.67 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 1.00 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 445 -> 470 MB; at 6 GB of input CPU 2520 -> 1399 s, shuffle 29.14 -> 5.66 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 6.03 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 436 -> 503 MB; with hot keys, at 1 GB of input CPU 598 -> 514 s, shuffle 4.18 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 1.07 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 445 -> 403 MB.

@@ -1,16 +1,23 @@
 """Users' visits: stretches of requests without a long pause."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logwarden import settings
 from logwarden.functions.times import floor_to, utc_date
 from logwarden.operators.intervals import activity_buckets, with_stretch_start
 from logwarden.operators.joins import skew_join
 from logwarden.plans.traffic import VISIT_GAP
-from logwarden.scratch import output_folder
+from logwarden.scratch import materialize, output_folder
 from logwarden.sinks.day_table import replace_table
 from logwarden.sources.tables import Source, read_table
 
+# A user is busy with more requests than this share of an average shuffle partition.
+_BUSY_SHARE = 1 / 8
+
+# What tells a user's requests apart, in the order in which they follow each other.
+_REQUEST = ("timest", "msg_id", "req_uri")
+
 
 def visit_sessions(
     spark: SparkSession, source: Source, output: str | None = None, gap_ms: int = VISIT_GAP
@@ -23,15 +30,51 @@ def visit_sessions(
     if gap_ms < 1:
         raise ValueError(f"the gap must be positive, not {gap_ms}")
     requests = read_table(spark, source, "requests", "user_id", "timest")
-    # Visits are found among buckets of time, so no task sorts the requests of a crawler.
-    buckets = activity_buckets(requests, ["user_id"], "timest", gap_ms)
+    is_busy = F.col("user_id").isin(_busy_users(requests))
+    messages = requests.select("user_id", "timest", "msg_id", "req_uri")
+    ordinary = _started_by_user(messages.where(~is_busy), gap_ms)
+    busy = _started_by_bucket(messages.where(is_busy), gap_ms)
+    visits = _summed_up(ordinary).unionByName(_summed_up(busy))
+    return replace_table(visits, f"{output_folder(spark, output)}/visits", "event_day")
+
+
+def _busy_users(requests: DataFrame) -> list[int]:
+    """The users who would unbalance a task: a few per partition at most, however long the log."""
+    partitions = settings.SHUFFLE_PARTITIONS.of(requests.sparkSession)
+    sizes = requests.groupBy("user_id").count()
+    total = sizes.agg(F.sum("count")).scalar()
+    busy = sizes.where(F.col("count") > _BUSY_SHARE * total / partitions)
+    return [row.user_id for row in busy.collect()]
+
+
+def _started_by_user(messages: DataFrame, gap_ms: int) -> DataFrame:
+    """The distinct ``messages`` with their visit's ``start_time``, after one shuffle by user.
+
+    Each request is a bucket of its own. Summing up the visits needs no further shuffle.
+    """
+    in_order = Window.partitionBy("user_id").orderBy(*_REQUEST)
+    previous = F.struct(*[F.lag(name).over(in_order).alias(name) for name in _REQUEST])
+    distinct = (
+        messages.withColumn("is_replay", F.struct(*_REQUEST).eqNullSafe(previous))
+        .where("NOT is_replay")
+        .selectExpr(*messages.columns, "timest AS bucket", "timest AS first", "timest AS last")
+    )
+    return with_stretch_start(distinct, ["user_id"], gap_ms)
+
+
+def _started_by_bucket(messages: DataFrame, gap_ms: int) -> DataFrame:
+    """The same, with visits found among buckets of time, so no task sorts a crawler's requests."""
+    distinct = materialize(messages.distinct())
+    buckets = activity_buckets(distinct, ["user_id"], "timest", gap_ms)
     starts = with_stretch_start(buckets, ["user_id"], gap_ms)
     bucket = floor_to("timest", gap_ms).alias("bucket")
-    messages = requests.select("user_id", "timest", "msg_id", "req_uri").distinct()
-    request = F.struct("timest", "msg_id", "req_uri")
-    visits = (
-        skew_join(messages.select("*", bucket), starts, ["user_id", "bucket"])
-        .groupBy("user_id", "start_time")
+    return skew_join(distinct.select("*", bucket), starts, ["user_id", "bucket"])
+
+
+def _summed_up(started: DataFrame) -> DataFrame:
+    request = F.struct(*_REQUEST)
+    return (
+        started.groupBy("user_id", "start_time")
         .agg(
             F.max("timest").alias("end_time"),
             F.count("*").alias("n_requests"),
@@ -41,4 +84,3 @@ def visit_sessions(
         )
         .withColumn("event_day", utc_date("start_time"))
     )
-    return replace_table(visits, f"{output_folder(spark, output)}/visits", "event_day")
