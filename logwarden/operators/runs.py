rule_redundancy: keep derived columns out of the shuffle

Symptom: 22 MB of logins caused 196 MB of shuffle, 195 MB of it to put each group's logins in order.
Evidence: Each of the 6,003,077 rows took 32 bytes; every fail carried a struct that repeated its time and added a deadline, and with a hot group all rows also carried a hash.
Fix: The run's struct and the hash are computed after the shuffle, for every job that follows runs of fails or slices a hot group.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 569 -> 501 s, shuffle 2.45 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.43 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 336 -> 470 MB; at 6 GB of input CPU 2243 -> 1504 s, shuffle 14.66 -> 6.30 GB, spill 0.00 -> 0.00 GB, read 2.27 -> 2.31 GB, longest task 39 -> 20 s, peak JVM execution memory of a task 503 -> 470 MB; with hot keys, at 1 GB of input CPU 620 -> 449 s, shuffle 2.43 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 336 -> 470 MB.

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from logwarden.functions.fields import FAIL, has_status
 from logwarden.operators.sequences import EVENT_ORDER
 from logwarden.operators.timeline import SLICE, Timeline, so_far
-from logwarden.schemas import ROW_IDENTITY
 from logwarden.scratch import materialize
 
 # The ``until`` of a group's last login.
@@ -27,11 +26,14 @@ _AT_EDGE = f"{SLICE} IS NOT NULL AND (_leading OR until = {FOREVER})"
 class FailRuns:
     """The runs in some logins.
 
-    ``pieces`` has each login as if it stood alone: a fail is a run of one, any other is no run.
+    A login's piece has its ``kept`` columns and its ``run``. That mostly repeats what the login
+    holds anyway, so it is built only after the shuffle.
     """
 
     timeline: Timeline
-    pieces: DataFrame
+    logins: DataFrame
+    kept: Sequence[str]
+    run: Column
 
     @classmethod
     def of(
@@ -45,17 +47,21 @@ class FailRuns:
         """The runs of each group of ``keys``; ``note`` is what a run keeps of its first login."""
         noted = [value.alias(name) for name, value in (note or {}).items()]
         run = F.struct(F.col("event_time").alias("first_fail_time"), *noted)
-        identity = [name for name in ROW_IDENTITY if name in logins.columns]
-        pieces = logins.select(
-            *dict.fromkeys([*keys, *order, *identity, "event_time", *keep]),
-            has_status(FAIL).cast("bigint").alias("fails"),
-            F.when(has_status(FAIL), run).alias("run"),
+        return cls(
+            Timeline.plan(logins, keys, order),
+            logins.withColumn("fails", has_status(FAIL).cast("bigint")),
+            list(dict.fromkeys([*keys, *order, "event_time", *keep, "fails"])),
+            F.when(F.col("fails") > 0, run),
         )
-        return cls(Timeline.plan(logins, keys, order), pieces)
+
+    @property
+    def pieces(self) -> DataFrame:
+        """Each login as if it stood alone: a fail is a run of one, any other is no run."""
+        return self.logins.select(*self.kept, self.run.alias("run"))
 
     def resuming(self, open_runs: DataFrame) -> "FailRuns":
         """Continue earlier runs, each given by the ``pieces`` columns of its last marked login."""
-        return replace(self, pieces=self.pieces.unionByName(open_runs))
+        return replace(self, logins=self.pieces.unionByName(open_runs), run=F.col("run"))
 
     def marked(self, wanted: Column, *, reused: bool = False, **uses: Column) -> DataFrame:
         """The logins that are ``wanted``, a condition on these marks:
@@ -70,7 +76,7 @@ class FailRuns:
         Say if the result is ``reused``, so that it is computed only once. Its ``uses`` are further
         conditions that become columns; a filter on one of them skips the other stored logins.
         """
-        rows = self.timeline.per_slice(self.pieces, self._mark)
+        rows = self.timeline.per_slice(self.logins, self._mark)
         uses = {name: use.eqNullSafe(True) for name, use in uses.items()}
         if not self.timeline.large:
             rows = rows.where(wanted).withColumns(uses).drop(SLICE, "_leading", "_start")
@@ -83,8 +89,10 @@ class FailRuns:
         stitched = self._stitch(rows, reused).withColumns(certain)
         return stitched.where(wanted).drop(SLICE, "_leading", "_start")
 
-    def _mark(self, pieces: DataFrame, window: WindowSpec) -> DataFrame:
+    def _mark(self, logins: DataFrame, window: WindowSpec) -> DataFrame:
         """Mark a slice as if it were a whole group. ``_leading`` rows follow nothing but fails."""
+        spent = set(self.logins.columns) - {*self.kept, "run"}
+        pieces = logins.withColumn("run", self.run).drop(*spent)
         major = self.timeline.order[0]
         has_deadline = "deadline" in pieces.schema["run"].dataType.names
         deadline = F.col("run.deadline") if has_deadline else F.lit(None).cast("bigint")

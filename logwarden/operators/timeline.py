@@ -180,8 +180,10 @@ class Timeline:
         return annotate(whole, self._window()).drop(_LANE)
 
     def _walk_slices(self, rows: DataFrame, annotate: Annotate, *tie_break: str) -> DataFrame:
-        lanes = rows.selectExpr("*", f"{_GROUP} ^ coalesce({SLICE}, 0) AS {_LANE}")
-        return annotate(lanes.repartition(_LANE), self._window(*tie_break)).drop(_GROUP, _LANE)
+        # Hashes do not compress, so the lane is computed again after the shuffle.
+        lane = F.expr(f"{_group_hash(self.keys)} ^ coalesce({SLICE}, 0)")
+        lanes = rows.repartition(lane).withColumn(_LANE, lane)
+        return annotate(lanes, self._window(*tie_break)).drop(_GROUP, _LANE)
 
     def _walk_with_context(self, rows: DataFrame, annotate: Annotate) -> DataFrame:
         return self._walk_slices(rows, annotate, _OWN).where(_OWN).drop(SLICE, _OWN)

@@ -7,11 +7,13 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from logwarden import settings, sql_parts
 from logwarden.operators import graphs
 from logwarden.operators.cooldown import cooled_down
 from logwarden.operators.graphs import connected_components, nearest_sources, page_rank
+from logwarden.operators.runs import FailRuns
 from logwarden.plans.rule_alerts import dynamic_rule_arrival_replay
 from logwarden.plans.rule_log import rule_fanout, rule_version_load
 from logwarden.plans.traffic import page_importance
@@ -50,6 +52,19 @@ def test_short_stretches_of_warnings_need_no_python(spark):
     assert "Arrow" not in notices._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("session", ["spark", "slicing"])
+def test_runs_count_replays_end_at_a_null_status_and_may_have_a_null_key(request, session):
+    statuses = ["fail", "fail", None, "fail", ""]
+    attempts = [(None, n, n, status, f"ip{n}" if n else None) for n, status in enumerate(statuses)]
+    columns = "user_id bigint, msg_id bigint, event_time bigint, event_type string, ip string"
+    logins = request.getfixturevalue(session).createDataFrame(
+        [(*row, n) for n, row in enumerate(attempts * 40)], f"{columns}, row_no bigint"
+    )
+    runs = FailRuns.of(logins, ["user_id"], note={"ip": F.col("ip")})
+    ended = runs.marked(F.col("ends_run")).select("user_id", "run.*", "fails")
+    assert rows_of(ended) == [(None, 0, None, 80), (None, 3, "ip3", 40)]
+
+
 def test_links_shrink_while_the_search_goes_on(spark, monkeypatch):
     sizes, counted = [], graphs._counted
 

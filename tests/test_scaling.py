@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logwarden import settings
-from logwarden.operators.deadlines import deadline_alerts, rule_terms
+from logwarden.operators.deadlines import deadline_alerts, own_deadline_alerts, rule_terms
 from logwarden.operators.joins import skew_join
 from logwarden.operators.runs import FailRuns
 from logwarden.operators.timeline import Timeline
@@ -15,7 +15,7 @@ from logwarden.plans.hot_pages import hot_page_streaks, sliding_page_counts
 from logwarden.plans.login_fails import fail_runs
 from logwarden.plans.rule_alerts import rule_backtest_alerts
 from logwarden.plans.rule_log import rule_fanout
-from tests.support import session_with
+from tests.support import session_with, shuffles_of
 
 ROWS = 90_000
 SPREADS = ("over_time", "at_one_instant", "as_copies")
@@ -92,6 +92,19 @@ def test_deadlines_far_beyond_the_logins_are_divided_too(spark, monkeypatch):
     assert min(place.major for place in sample) >= 1_000_000
 
 
+@pytest.mark.parametrize("has_hot_user", [False, True])
+def test_runs_shuffle_nothing_that_can_be_derived_afterwards(spark, has_hot_user):
+    rows = with_hot_user(spark, "over_time").where(f"user_id > 0 OR {has_hot_user}")
+    logins = rows.selectExpr(
+        "*", "time AS event_time", "'fail' AS event_type", "10 AS duration_s", "1 AS max_times"
+    )
+    runs = FailRuns.of(logins, ["user_id"], note=rule_terms("user_id"))
+    assert bool(runs.timeline.large) == has_hot_user
+    bare = logins.drop("time", "row_no").repartition("user_id").write.format("noop").mode("append")
+    shuffled = sum(shuffles_of(spark, lambda: own_deadline_alerts(runs).collect()))
+    assert shuffled < 1.15 * sum(shuffles_of(spark, bare.save))
+
+
 def test_spark_can_split_a_skewed_join_between_two_aggregates(spark, plan_of):
     small_thresholds = {
         "spark.sql.autoBroadcastJoinThreshold": -1,
