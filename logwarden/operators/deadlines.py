rule_redundancy: follow runs once for rules with the same keys

Symptom: Shuffle grew with every rule: 160 MB for 22 MB of logins under five rules.
Evidence: 1,216,858 logins became 6,003,077 shuffled rows, though rules with equal key names have the same runs and a group keyed by a status other than fail has none.
Fix: A login is copied once per key list that can put it in a run, and each rule applies its own duration and limit after the runs are found.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 569 -> 501 s, shuffle 2.45 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.43 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 336 -> 470 MB; at 6 GB of input CPU 2243 -> 1504 s, shuffle 14.66 -> 6.30 GB, spill 0.00 -> 0.00 GB, read 2.27 -> 2.31 GB, longest task 39 -> 20 s, peak JVM execution memory of a task 503 -> 470 MB; with hot keys, at 1 GB of input CPU 620 -> 449 s, shuffle 2.43 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 336 -> 470 MB.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from logwarden.functions.frames import one_row_each, stacked
 from logwarden.functions.times import SECOND
+from logwarden.operators.rules import unmerged
 from logwarden.operators.runs import FailRuns, open_at
 from logwarden.operators.timeline import Timeline
 from logwarden.schemas import ROW_NO
@@ -18,11 +19,11 @@ from logwarden.schemas import ROW_NO
 ALERT_MESSAGE = "loginfail times:"
 
 
-def rule_terms(*more: str) -> dict[str, Column]:
+def rule_terms(*more: str, start: str = "event_time") -> dict[str, Column]:
     """What a run notes of its first login and that login's rule; later changes do not reach it."""
     return {
         "max_times": F.col("max_times"),
-        "deadline": F.col("event_time") + F.col("duration_s") * SECOND,
+        "deadline": F.col(start) + F.col("duration_s") * SECOND,
         **{name: F.col(name) for name in more},
     }
 
@@ -45,9 +46,24 @@ def keeps_deadline_alive() -> Column:
     return _alerts_at_own_deadline() | F.expr("ends_run AND until <= run.deadline")
 
 
-def own_deadline_alerts(runs: FailRuns) -> DataFrame:
-    """At most one alert per run: if it is still open, and too long, at its own deadline."""
-    return runs.marked(_alerts_at_own_deadline()).selectExpr(
+def own_deadline_alerts(runs: FailRuns, merged_from: DataFrame | None = None) -> DataFrame:
+    """At most one alert per run: if it is still open, and too long, at its own deadline.
+
+    If the runs' rules were ``merged_from`` others, each of those judges them by its own terms. Such
+    runs must also note ``shortest_s``.
+    """
+    if merged_from is None:
+        alerting = runs.marked(_alerts_at_own_deadline())
+    else:
+        earliest = f"run.first_fail_time + run.shortest_s * {SECOND}"
+        near_deadline = F.expr(f"{earliest} < until AND event_time <= run.deadline")
+        suspects = runs.marked(over_limit(runs.timeline) & near_deadline)
+        run = F.col("run")
+        for name, term in rule_terms(start="run.first_fail_time").items():
+            run = run.withField(name, term)
+        per_rule = unmerged(suspects, merged_from).withColumn("run", run)
+        alerting = per_rule.where(_alerts_at_own_deadline())
+    return alerting.selectExpr(
         *runs.timeline.keys,
         "run.*",
         "run.deadline AS fire_time",

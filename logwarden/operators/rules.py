@@ -1,11 +1,13 @@
 """Rules as data: from a log of changes to rule versions, and from versions to keyed logins."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from logwarden import settings
-from logwarden.functions.fields import all_known, group_key, row_group_key
-from logwarden.functions.frames import computed_once, one_row_each
+from logwarden.functions.fields import FAIL, all_known, group_key, row_group_key
+from logwarden.functions.frames import computed_once, literal_array, one_row_each
 from logwarden.scratch import materialize_measured
 
 # The actions of a rule change. Adding and updating both set a rule, whether or not it exists.
@@ -71,22 +73,57 @@ def final_rules(changes: DataFrame) -> DataFrame:
     return versions_of(changes).where("valid_to IS NULL").drop("valid_from", "valid_to")
 
 
-def fan_out(logins: DataFrame, rules: DataFrame) -> DataFrame:
+def merged_rules(rules: DataFrame) -> DataFrame:
+    """One rule for all that have the same key names, and so the same groups and runs.
+
+    It has the least of their ids, the lowest limit, the longest duration and the ``shortest_s``.
+    """
+    alike = Window.partitionBy("grouping_keys")
+    merged = {
+        "_merged_id": F.min("rule_id").over(alike),
+        "shortest_s": F.min("duration_s").over(alike),
+        "duration_s": F.max("duration_s").over(alike),
+        "max_times": F.min("max_times").over(alike),
+    }
+    return rules.withColumns(merged).where("rule_id = _merged_id").drop("_merged_id")
+
+
+def unmerged(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """Copy ``rows`` of :func:`merged_rules` once per rule behind them, with its id and terms."""
+    merged_id = F.min("rule_id").over(Window.partitionBy("grouping_keys")).alias("_merged_id")
+    members, seen = materialize_measured(
+        rules.select(merged_id, "rule_id", "duration_s", "max_times"), count=F.count("*")
+    )
+    rows = rows.withColumnRenamed("rule_id", "_merged_id")
+    return _join_rules(rows, members, ["_merged_id"], seen["count"]).drop("_merged_id", "_lane")
+
+
+def fan_out(logins: DataFrame, rules: DataFrame, *, for_runs: bool = False) -> DataFrame:
     """A copy of each login per rule, with its ``group_key`` and the rule's terms.
 
     A login with null in one of a rule's key fields gets no copy for that rule. A few rules become
     constants of the plan, so that the copies are made during the scan with no join at all.
+
+    Copies ``for_runs`` leave out the groups that are keyed by a status other than fail.
     """
+
+    def if_needed(key: Column, names: Column) -> Column:
+        may_fail = ~F.array_contains(names, "eventType") | key.contains(f"eventType={FAIL}")
+        return F.when(may_fail, key) if for_runs else key
+
     limit = settings.MAX_INLINE_RULES.of(logins.sparkSession)
     few = rules.orderBy("rule_id").take(limit + 1)
+    terms = [name for name in (*_TERMS, "shortest_s") if name in rules.columns]
     if not 0 < len(few) <= limit:
-        met = _join_rules(logins, rules, [], rules.count())
-        return _keyed(met, logins, row_group_key(F.col("grouping_keys")))
+        met, names = _join_rules(logins, rules, [], rules.count()), F.col("grouping_keys")
+        return _keyed(met, logins, if_needed(row_group_key(names), names), terms)
     types = dict(rules.dtypes)
     copies = [
         {
-            "group_key": group_key(rule.grouping_keys),
-            **{term: F.expr(f"CAST({rule[term]} AS {types[term]})") for term in _TERMS},
+            "group_key": if_needed(
+                group_key(rule.grouping_keys), literal_array(rule.grouping_keys, "string")
+            ),
+            **{term: F.expr(f"CAST({rule[term]} AS {types[term]})") for term in terms},
         }
         for rule in few
     ]
@@ -127,7 +164,7 @@ def fan_out_in_force(logins: DataFrame, versions: DataFrame) -> DataFrame:
     met = _join_rules(arrivals, periods, ["_bucket"], count * _PERIOD_BUCKETS).where(
         "valid_from <= arrived_at AND (valid_to IS NULL OR arrived_at < valid_to)"
     )
-    return _keyed(met, logins, key)
+    return _keyed(met, logins, key, _TERMS)
 
 
 def _join_rules(logins: DataFrame, rules: DataFrame, on: list[str], at_most: int) -> DataFrame:
@@ -146,6 +183,6 @@ def _join_rules(logins: DataFrame, rules: DataFrame, on: list[str], at_most: int
     return logins.withColumn("_lane", lane).join(in_lanes, ["_lane", *on])
 
 
-def _keyed(met: DataFrame, logins: DataFrame, key: Column) -> DataFrame:
-    keyed = met.select(*logins.columns, computed_once(group_key=key), *_TERMS)
+def _keyed(met: DataFrame, logins: DataFrame, key: Column, terms: Sequence[str]) -> DataFrame:
+    keyed = met.select(*logins.columns, computed_once(group_key=key), *terms)
     return keyed.where("group_key IS NOT NULL")

@@ -85,7 +85,9 @@ class FailRuns:
         at_edge = F.expr(_AT_EDGE)
         possible = {name: use | at_edge for name, use in uses.items()}
         certain = {name: F.col(name) & use for name, use in uses.items()}
-        rows = materialize(rows.where(wanted | at_edge).withColumns(possible), split_by=list(uses))
+        # In a slice, ``leftovers_until`` is always forever, so stitching does not need it stored.
+        rows = rows.where(wanted | at_edge).withColumns(possible).drop("leftovers_until")
+        rows = materialize(rows, split_by=list(uses)).withColumn("leftovers_until", F.lit(FOREVER))
         stitched = self._stitch(rows, reused).withColumns(certain)
         return stitched.where(wanted).drop(SLICE, "_leading", "_start")
 

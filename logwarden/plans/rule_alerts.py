@@ -27,6 +27,7 @@ from logwarden.operators.rules import (
     change_fault,
     fan_out,
     fan_out_in_force,
+    merged_rules,
     versions_of,
 )
 from logwarden.operators.runs import FailRuns
@@ -123,11 +124,15 @@ def dynamic_rule_arrival_replay(spark: SparkSession, source: Source) -> DataFram
     return alerts.select(*ALERT_COLUMNS, alert_message().alias("msg"))
 
 
-def runs_under_current_rules(spark: SparkSession, source: Source) -> FailRuns:
-    """The runs of all stored logins under each rule that holds now."""
+def runs_under_current_rules(
+    spark: SparkSession, source: Source, *, merged: bool = False
+) -> FailRuns:
+    """The runs of all stored logins under each rule that holds now, or under those ``merged``."""
     logins = read_history(spark, source, "logins", "event_time")
-    keyed = fan_out(logins, active_rules(spark, source))
-    return FailRuns.of(keyed, RULE_KEYS, note=rule_terms("user_id"))
+    rules = active_rules(spark, source)
+    keyed = fan_out(logins, merged_rules(rules) if merged else rules, for_runs=True)
+    noted = ["user_id", "shortest_s"] if merged else ["user_id"]
+    return FailRuns.of(keyed, RULE_KEYS, note=rule_terms(*noted))
 
 
 def _runs_under_rules_in_force(spark: SparkSession, source: Source, *noted: str) -> FailRuns:

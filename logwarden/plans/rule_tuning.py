@@ -86,11 +86,13 @@ def rule_tuning(spark: SparkSession, source: Source) -> DataFrame:
 def rule_redundancy(spark: SparkSession, source: Source) -> DataFrame:
     """Compare the users that each two current rules alert on, to find rules that add nothing.
 
+    Runs depend on the keys alone, so they are followed once for all rules with the same key names.
     Users are first counted by the set of rules that caught them, so only those few sets are paired.
     """
+    rules = active_rules(spark, source)
     rule_set = F.sort_array(F.collect_set("rule_id")).alias("rules")
     caught = (
-        own_deadline_alerts(runs_under_current_rules(spark, source))
+        own_deadline_alerts(runs_under_current_rules(spark, source, merged=True), merged_from=rules)
         .where("user_id IS NOT NULL")
         .groupBy("user_id")
         .agg(rule_set)
@@ -98,7 +100,7 @@ def rule_redundancy(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.count("*").alias("users"))
     )
     # The set of all rules, with no users, brings in the pairs that share none.
-    every_rule = active_rules(spark, source).agg(rule_set, F.lit(0).alias("users"))
+    every_rule = rules.agg(rule_set, F.lit(0).alias("users"))
     shared = materialize(
         stacked(caught, every_rule)
         .withColumn("rule_a", F.explode("rules"))
